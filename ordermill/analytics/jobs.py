@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import customers, estimates, history, journeys, products, sales
-from ordermill.entities import CUSTOMERS
+from ordermill.entities import CUSTOMERS, PRODUCTS
 from ordermill.operators.sampling import stratified_sample
 from ordermill.plans.reporting import read_report
 from ordermill.schemas import CUSTOMERS_RAW, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, ORDERS_RAW
@@ -99,6 +99,11 @@ def customer_version_history(spark: SparkSession, location: str) -> DataFrame:
     return history.version_history(Warehouse(spark, location).read(CUSTOMERS_RAW), CUSTOMERS)
 
 
+def product_version_history(spark: SparkSession, location: str) -> DataFrame:
+    """Each product's dated history of names and categories."""
+    return history.version_history(Warehouse(spark, location).read(PRODUCTS.raw), PRODUCTS)
+
+
 def region_sales_restatement(spark: SparkSession, location: str) -> DataFrame:
     """The revenue that moves between regions because reports use a customer's current one."""
     read = Warehouse(spark, location).read

@@ -14,19 +14,20 @@ from ordermill.sources.scratch import materialize
 def sales_cube(report: DataFrame) -> DataFrame:
     """Sales and exact customer counts for every combination of month, region and category.
 
-    A column that a subtotal leaves out is null. Orders are summed per customer first, so that it
-    is these sums, and not the orders, that are copied for the eight groupings.
+    A column that a subtotal leaves out is null. A customer has one region, so the customers of
+    all regions add up, and only four of the eight groupings have to tell customers apart.
     """
-    axes = ["order_month", "region", "category"]
-    per_customer = (
+    pairs = [["order_month", "category"], ["order_month"], ["category"], []]
+    regional = (
         report.withColumn("order_month", month_of("order_date"))
-        .groupBy(*axes, "customer_id")
-        .agg(*sales_totals())
+        .groupingSets([[*axes, "region"] for axes in pairs], "order_month", "category", "region")
+        .agg(*sales_totals(), F.count_distinct("customer_id").alias("customers"))
     )
+    orders, quantity, revenue = merged_sales_totals()
     return (
-        per_customer.cube(*axes)
-        .agg(*merged_sales_totals(), F.count_distinct("customer_id").alias("customers"))
-        .select(*axes, "orders", "customers", "quantity", "revenue")
+        regional.withColumn("region", F.expr("explode(array(region, NULL))"))
+        .groupBy("order_month", "region", "category")
+        .agg(orders, F.sum("customers").alias("customers"), quantity, revenue)
     )
 
 

@@ -113,3 +113,30 @@ def dimension_changes(staged: DataFrame, dimension: DataFrame, entity: Entity) -
         .where("old_value IS DISTINCT FROM new_value")
         .select("natural_id", "field_name", "change_type", "old_value", "new_value", "load_seq")
     )
+
+
+def merge_impact(
+    staged: DataFrame, dimension: DataFrame, facts: DataFrame, entity: Entity, attribute: str
+) -> DataFrame:
+    """The loaded sales that the next merge will move from one value of ``attribute`` to another.
+
+    The report shows current attributes, so these are the amounts by which closed periods change.
+    """
+    incoming = current_versions(staged, entity).selectExpr(entity.key, f"{attribute} AS new_value")
+    moves = (
+        dimension.withColumnRenamed(attribute, "old_value")
+        .join(incoming, entity.key)
+        .where("old_value <> new_value")
+    )
+    sales = facts.groupBy(entity.surrogate_key).agg(
+        F.count("*").alias("orders"), sum_money("sales_amount").alias("revenue")
+    )
+    return (
+        moves.join(sales, entity.surrogate_key, "left")
+        .groupBy(F.lit(attribute).alias("field_name"), "old_value", "new_value")
+        .agg(
+            F.count("*").alias("moved_ids"),
+            F.expr("coalesce(sum(orders), 0) AS orders"),
+            sum_money("revenue").alias("revenue"),
+        )
+    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.audit import core, feeds, layers, orders, raw_layer, rejects, runs
-from ordermill.entities import DIMENSIONS, ORDERS, per_entity
+from ordermill.entities import CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS, Entity, per_entity
 from ordermill.operators.validation import classify
 from ordermill.plans.run_log import CORE_LAYER
 from ordermill.schemas import (
@@ -26,6 +26,11 @@ def layer_row_counts(spark: SparkSession, location: str) -> DataFrame:
     return layers.layer_row_counts(Warehouse(spark, location))
 
 
+def row_count(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of the three raw tables and of the sales report."""
+    return layers.intake_and_output(Warehouse(spark, location))
+
+
 def table_sample(spark: SparkSession, location: str) -> DataFrame:
     """A few rows of each core table, the quarantine and the report."""
     return layers.table_sample(Warehouse(spark, location))
@@ -53,6 +58,12 @@ def file_quality_report(spark: SparkSession, location: str) -> DataFrame:
     return per_entity(lambda feed: raw_layer.file_quality(read(feed.raw), feed))
 
 
+def feed_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Each feed's rows per day, marked where they are far from the usual for that weekday."""
+    read = Warehouse(spark, location).read
+    return raw_layer.daily_volumes(per_entity(lambda feed: read(feed.raw).select("load_timestamp")))
+
+
 def raw_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, blanks, padding, length, cardinality and commonest value of every raw field."""
     read = Warehouse(spark, location).read
@@ -92,6 +103,18 @@ def order_arrival_lag(spark: SparkSession, location: str) -> DataFrame:
     return orders.arrival_lag(Warehouse(spark, location).read(ORDERS_RAW))
 
 
+def vanished_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The orders that are neither loaded nor quarantined, because their quantity is unreadable."""
+    read = Warehouse(spark, location).read
+    return orders.vanished_orders(read(ORDERS_RAW), read(ORDERS_STG))
+
+
+def order_id_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """The runs of order ids that no layer has seen, which point to lost deliveries."""
+    read = Warehouse(spark, location).read
+    return orders.id_gaps(read(ORDERS_RAW), read(ORDERS_STG), read(FACT_ORDER))
+
+
 def reject_summary(spark: SparkSession, location: str) -> DataFrame:
     """The quarantined records, counted by source table and reason."""
     return rejects.reject_summary(Warehouse(spark, location).read(REJECTED_RECORDS))
@@ -132,6 +155,18 @@ def dimension_change_preview(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def dimension_merge_impact(spark: SparkSession, location: str) -> DataFrame:
+    """The loaded revenue that the next merges will move between regions and between categories."""
+    read = Warehouse(spark, location).read
+    reported_by = {CUSTOMERS: "region", PRODUCTS: "category"}
+
+    def impact(feed: Entity) -> DataFrame:
+        tables = map(read, (feed.staging, feed.core, FACT_ORDER))
+        return core.merge_impact(*tables, feed, reported_by[feed])
+
+    return per_entity(impact, reported_by)
+
+
 def run_log_history(spark: SparkSession, location: str) -> DataFrame:
     """Every logged load, newest first."""
     return runs.run_log_history(Warehouse(spark, location).read(RUN_LOG))

@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 
 from ordermill.entities import Entity, per_entity
 from ordermill.operators.star import sales_report
-from ordermill.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, REJECTED_RECORDS, SALES_REPORT
+from ordermill.schemas import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_ORDER,
+    RAW_TABLES,
+    REJECTED_RECORDS,
+    SALES_REPORT,
+)
 from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
 
+_STAR = (FACT_ORDER, DIM_CUSTOMER, DIM_PRODUCT)
+_WHOLE_ROW = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 SAMPLE_SIZES = {
     DIM_CUSTOMER: 10,
     DIM_PRODUCT: 10,
@@ -33,12 +43,23 @@ def layer_row_counts(warehouse: Warehouse) -> DataFrame:
     return per_entity(counts).orderBy("entity", "layer")
 
 
+def intake_and_output(warehouse: Warehouse) -> DataFrame:
+    """The rows of the three raw tables, and those of the report at the other end."""
+    tables = {spec: warehouse.read(spec) for spec in RAW_TABLES}
+    tables[SALES_REPORT] = sales_report(*map(warehouse.read, _STAR))
+    counts = [
+        rows.selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
+        for spec, rows in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def table_sample(warehouse: Warehouse) -> DataFrame:
     """A few rows of each core table, the quarantine and the report, as JSON."""
     samples = []
     for spec, size in SAMPLE_SIZES.items():
         rows = _report_rows(warehouse, size) if spec is SALES_REPORT else warehouse.read(spec)
-        as_json = F.to_json(F.struct(*spec.columns), {"ignoreNullFields": "false"})
+        as_json = F.to_json(F.struct(*spec.columns), _WHOLE_ROW)
         samples.append(
             rows.limit(size)
             .agg(F.collect_list(as_json).alias("sample"))
@@ -50,6 +71,6 @@ def table_sample(warehouse: Warehouse) -> DataFrame:
 
 def _report_rows(warehouse: Warehouse, wanted: int) -> DataFrame:
     """Enough rows of the report. A few facts nearly always yield them, sparing the whole join."""
-    facts, *dimensions = map(warehouse.read, (FACT_ORDER, DIM_CUSTOMER, DIM_PRODUCT))
+    facts, *dimensions = map(warehouse.read, _STAR)
     few = materialize(sales_report(facts.limit(10 * wanted), *dimensions))
     return few if few.count() >= wanted else sales_report(facts, *dimensions)

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from ordermill.entities import ORDERS
 from ordermill.functions.money import sum_money
+from ordermill.functions.parsing import parse_integer
 from ordermill.functions.times import day_of, week_of
-from ordermill.operators.joins import join_per_key
-from ordermill.operators.ordering import first_per_key
-from ordermill.operators.staging import latest_valid
-from ordermill.operators.validation import VALID, classify, valid_rows
+from ordermill.operators.joins import join_per_key, without_keys_of
+from ordermill.operators.ordering import accumulate, first_per_key
+from ordermill.operators.staging import latest_per_id, latest_valid
+from ordermill.operators.validation import UNACCOUNTED, VALID, classify, has_verdict, valid_rows
+
+# Gaps between ids are first looked for within blocks of 2^16 consecutive ids.
+_BLOCK_BITS = 16
 
 
 def reconciliation(orders_raw: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
@@ -55,14 +59,21 @@ def reconciliation(orders_raw: DataFrame, staged: DataFrame, facts: DataFrame) -
 
 
 def batch_overlap(orders_raw: DataFrame) -> DataFrame:
-    """For each two files, how many orders first seen in one come again in the other, and changed."""
+    """For each two files, the orders first seen in one that the other repeats or changes."""
     versions = (
         valid_rows(orders_raw, ORDERS)
         .groupBy(*ORDERS.fields, "file_name")
         .agg(F.min("load_timestamp").alias("load_timestamp"))
     )
-    first_files = first_per_key(versions, ["order_id"], ["load_timestamp", "file_name"])
-    first_files = first_files.selectExpr("order_id", "file_name AS first_file")
+    # Most orders come in one file only, and take no part in the later shuffles.
+    first_files = (
+        versions.groupBy("order_id")
+        .agg(
+            F.expr("min((load_timestamp, file_name)).file_name AS first_file"),
+            F.expr("min(file_name) < max(file_name) AS is_resent"),
+        )
+        .where("is_resent")
+    )
     # Equal values have at most one row per file here, however often they were sent.
     same_values = Window.partitionBy(*ORDERS.fields)
     in_first_file = F.max(F.expr("file_name = first_file")).over(same_values)
@@ -124,3 +135,46 @@ def arrival_lag(orders_raw: DataFrame) -> DataFrame:
             F.expr("max(lag) AS max_lag"),
         )
     )
+
+
+def vanished_orders(orders_raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """Orders that neither load nor show up in the quarantine, for want of a readable quantity.
+
+    Gives the last such row of each order that has no valid row and is not staged either.
+    """
+    unaccounted = classify(orders_raw, ORDERS).where(has_verdict(UNACCOUNTED))
+    as_sent = unaccounted.withColumn("quantity", F.col("original.quantity"))
+    rescued = valid_rows(orders_raw, ORDERS).select("order_id").union(staged.select("order_id"))
+    return (
+        without_keys_of(latest_per_id(as_sent, ORDERS), rescued, "order_id")
+        .withColumnRenamed("quantity", "quantity_text")
+        .drop("verdict", "original")
+    )
+
+
+def id_gaps(orders_raw: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """The runs of order ids that no layer has seen, between ids that one has.
+
+    A shop numbers its orders consecutively, so a long run points to a file that never arrived.
+    """
+    ids = orders_raw.select(parse_integer(F.col("order_id")).alias("id"))
+    ids = ids.union(staged.select("order_id")).union(facts.select("order_id"))
+    in_block = Window.partitionBy(F.shiftright("id", _BLOCK_BITS)).orderBy("id")
+    # Only the two ends of each run of consecutive ids have to be brought into one order.
+    run_ends = (
+        ids.distinct()
+        .withColumn("starts_run", F.col("id") - F.lag("id").over(in_block) > 1)
+        .withColumn("ends_run", F.lead("id").over(in_block) - F.col("id") > 1)
+        .fillna(True)
+        .where("id IS NOT NULL AND (starts_run OR ends_run)")
+    )
+    return (
+        accumulate(run_ends, [], ["id"], previous={"id_before": "id"})
+        .withColumn("missing_ids", F.expr("CAST(id AS decimal(19,0)) - id_before - 1"))
+        .where("starts_run AND missing_ids > 0")
+        .selectExpr(
+            "id_before + 1 AS first_missing",
+            "id - 1 AS last_missing",
+            "CAST(missing_ids AS decimal(20,0)) AS missing_ids",
+        )
+    )

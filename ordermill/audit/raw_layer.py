@@ -1,10 +1,12 @@
-"""Profiles of one raw table: its files, its fields and the spellings of its ids."""
+"""Profiles of the raw tables: their files, volumes, fields and the spellings of their ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.entities import Entity
+from ordermill.functions.times import day_of
 from ordermill.operators.joins import overall
+from ordermill.operators.series import fill_gaps
 from ordermill.operators.validation import classify, verdict_counts
 
 
@@ -34,6 +36,26 @@ def file_quality(raw: DataFrame, entity: Entity, tolerance: int = 2) -> DataFram
     )
 
 
+def daily_volumes(landed: DataFrame, weeks: int = 4, tolerance: int = 2) -> DataFrame:
+    """The rows that each ``entity`` landed on every day, against the usual for that weekday.
+
+    The usual is the median over the ``weeks`` before. A day is ``high`` or ``low`` if it is off by
+    more than the factor ``tolerance``, as after a file landed twice or a delivery was cut short.
+    """
+    daily = landed.groupBy("entity", day_of("load_timestamp").alias("load_date"))
+    daily = fill_gaps(daily.agg(F.count("*").alias("row_count")), ["entity"], "load_date")
+    weekday = Window.partitionBy("entity", F.weekday("load_date")).orderBy("load_date")
+    earlier = F.sort_array(F.collect_list("row_count").over(weekday.rowsBetween(-weeks, -1)))
+    return daily.withColumn("earlier", earlier).selectExpr(
+        *daily.columns,
+        f"if(size(earlier) = {weeks}, (earlier[{(weeks - 1) // 2}] + earlier[{weeks // 2}]) / 2,"
+        " NULL) AS usual_rows",
+        f"""CASE WHEN row_count > {tolerance} * usual_rows THEN 'high'
+                 WHEN {tolerance} * row_count < usual_rows THEN 'low'
+                 WHEN usual_rows IS NOT NULL THEN 'usual' END AS volume""",
+    )
+
+
 def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
     """Nulls, blanks, padding, cardinality, greatest length and commonest value of each field."""
     cells = raw.select(F.posexplode(F.array(*entity.fields)).alias("field", "value"))

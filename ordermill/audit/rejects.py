@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.entities import ENTITIES, ORDERS, Entity, Field
 from ordermill.functions.parsing import parse_integer
+from ordermill.functions.planning import computed_once
 from ordermill.functions.text import json_to_fields
 
 
@@ -55,8 +56,7 @@ def order_recovery(rejects: DataFrame, staged: DataFrame, facts: DataFrame) -> D
 
 
 def _with_original_fields(rejects: DataFrame, entity: Entity) -> DataFrame:
-    # Exploding a one-element array makes Spark read the JSON once, however many fields are used.
-    original = F.explode(F.array(json_to_fields(F.col("raw_data"), entity.fields)))
+    original = computed_once(json_to_fields(F.col("raw_data"), entity.fields))
     of_feed = rejects.where(F.col("source_table") == entity.source_table)
     return of_feed.select("source_table", "rejected_at", original.alias("original"))
 

@@ -1,17 +1,23 @@
-"""All jobs of ``(spark, location)`` by name."""
+"""All jobs and streams by name."""
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.analytics import jobs as analytics
 from ordermill.audit import jobs as audit
+from ordermill.entities import CUSTOMERS, PRODUCTS
 from ordermill.models import jobs as models
 from ordermill.plans import jobs as plans
 from ordermill.plans import steps
+from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming import core, orders, sales, stalls
 from ordermill.streaming import jobs as streaming
 
+# A job takes a session and a warehouse's location, and returns a result without changing it.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
     for module in (plans, steps, streaming, audit, analytics, models)
@@ -20,3 +26,16 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     and member.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+# A stream takes a warehouse and an interval, and keeps some of its tables up to date.
+STREAMS: dict[str, Callable[[Warehouse, str | None], StreamingQuery]] = {
+    "order_validation": orders.start_validation,
+    "order_dedup": orders.start_deduplication,
+    "customer_matching": orders.start_customer_matching,
+    "customers_upsert": partial(core.start_dimension_upsert, entity=CUSTOMERS),
+    "products_upsert": partial(core.start_dimension_upsert, entity=PRODUCTS),
+    "fact_load": core.start_fact_load,
+    "weekly_sales": sales.start_weekly_sales,
+    "buying_spells": sales.start_buying_spells,
+    "feed_stalls": stalls.start_stall_watch,
+}

@@ -1,0 +1,13 @@
+"""Keeping the optimizer from repeating costly expressions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """The same value for a ``select``, but computed once per row however often it is used later.
+
+    Spark copies an expression into each filter that it pushes below it, so a parser would run
+    again for every condition. It pushes nothing below ``explode``, here of a one-element array.
+    """
+    return F.explode(F.array(value))

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of the data.
 
-No side is forced into a broadcast. Spark broadcasts what it knows to be small, and otherwise
+No table is forced into a broadcast. Spark broadcasts what it knows to be small, and otherwise
 adaptive execution splits the partition of a hot key over many tasks. That needs no help where two
 tables are joined as they are read; the functions here cover the other cases.
 """
@@ -10,6 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Integer keys are compared in ranges of 2^12 before they are compared one by one.
+_RANGE_BITS = 12
+_MAX_BROADCAST_RANGES = 1_000_000
+# The extra pass over a batch pays once the history has this many times its rows.
+_LONG_HISTORY = 10
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -31,6 +37,24 @@ def without_keys_of(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return join_per_key(rows, known.select(key).distinct(), key, "left_anti")
 
 
+def history_near(
+    history: DataFrame, batch: DataFrame, key: str, history_rows: int, batch_rows: int
+) -> DataFrame:
+    """A part of ``history`` that has all its rows whose integer key also occurs in ``batch``.
+
+    Ids are handed out in rising order, so a day's orders fall into few ranges of ids. With the
+    list of these ranges broadcast, years of history are scanned in one column but not shuffled.
+    If the ids are too scattered for that, the part is the whole.
+    """
+    if history_rows <= _LONG_HISTORY * batch_rows:
+        return history
+    id_range = F.shiftright(key, _RANGE_BITS)
+    ranges = batch.select(id_range.alias("id_range")).distinct()
+    if ranges.count() > _MAX_BROADCAST_RANGES:
+        return history
+    return history.join(F.broadcast(ranges), id_range == F.col("id_range"), "left_semi")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all the rows, for use in an expression on any DataFrame."""
     return rows.agg(aggregate).scalar()

@@ -1,30 +1,41 @@
 """The star schema: merging dimensions, keying facts, and joining them back into the report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.entities import Entity
+from ordermill.entities import DIMENSIONS, Entity
 from ordermill.operators.joins import overall, without_keys_of
 from ordermill.operators.ordering import accumulate
 from ordermill.schemas import SALES_REPORT
 
 
-def with_surrogate_keys(rows: DataFrame, entity: Entity, *key_holders: DataFrame) -> DataFrame:
-    """Number new dimension rows in id order, continuing above every key of ``key_holders``."""
-    key = entity.surrogate_key
-    taken = F.array_max(F.array(F.lit(0), *[overall(table, F.max(key)) for table in key_holders]))
+def with_surrogate_keys(rows: DataFrame, entity: Entity, above: Column | int = 0) -> DataFrame:
+    """Number new dimension rows in id order, without gaps, starting right ``above`` a key."""
     numbered = accumulate(rows, by=[], order=[entity.key])
-    return numbered.select((taken + F.col("position")).alias(key), *rows.columns)
+    return numbered.select((F.col("position") + above).alias(entity.surrogate_key), *rows.columns)
+
+
+def highest_key(dimension: DataFrame, entity: Entity, at_least: int = 0) -> Column:
+    """The greatest key of a dimension, for use in an expression; never below 0 or ``at_least``."""
+    return overall(dimension, F.greatest(F.max(entity.surrogate_key), F.lit(max(at_least, 0))))
+
+
+def highest_keys_in_use(facts: DataFrame) -> dict[Entity, int]:
+    """The greatest key of each dimension that a fact refers to.
+
+    New keys have to lie above it, or facts whose dimension row is gone would go to a stranger.
+    """
+    highest = facts.agg(*[F.max(entity.surrogate_key) for entity in DIMENSIONS]).first()
+    return {entity: key or 0 for entity, key in zip(DIMENSIONS, highest, strict=True)}
 
 
 def merge_dimension(
-    dimension: DataFrame, source: DataFrame, entity: Entity, facts: DataFrame | None = None
+    dimension: DataFrame, source: DataFrame, entity: Entity, keys_above: int = 0
 ) -> DataFrame:
     """Upsert ``source``, one row per id with its ``updated_at``, into the dimension (SCD type 1).
 
-    A known id keeps its surrogate key and takes the new attributes, an unknown id gets a new key,
-    and nothing is deleted. If ``facts`` is given, no key that it uses is handed out: facts whose
-    dimension row is gone must not be adopted by a stranger.
+    A known id keeps its surrogate key and takes the new attributes, and nothing is deleted. An
+    unknown id gets a key above all those of the dimension, and above ``keys_above``.
     """
     values = [*entity.attributes, "updated_at"]
     incoming = source.select(entity.key, F.struct(*values).alias("incoming"))
@@ -34,8 +45,8 @@ def merge_dimension(
         *[f"if(incoming IS NULL, {name}, incoming.{name}) AS {name}" for name in values],
     )
     unknown = source.join(dimension, entity.key, "left_anti").select(entity.key, *values)
-    key_holders = [dimension] if facts is None else [dimension, facts]
-    return existing.unionByName(with_surrogate_keys(unknown, entity, *key_holders))
+    inserted = with_surrogate_keys(unknown, entity, highest_key(dimension, entity, keys_above))
+    return existing.unionByName(inserted)
 
 
 def with_dimension_keys(
@@ -61,6 +72,12 @@ def new_facts(
     )
 
 
+def blocked_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders whose customer or product is not in the dimensions."""
+    keyed = with_dimension_keys(orders, customers, products, how="left")
+    return keyed.where("customer_key IS NULL OR product_key IS NULL").select(*orders.columns)
+
+
 def sales_report(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order whose customer and product are known, with their current attributes.
 

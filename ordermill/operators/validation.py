@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import Entity
+from ordermill.functions.planning import computed_once
 from ordermill.functions.text import fields_to_json
 from ordermill.schemas import LINEAGE
 
@@ -20,10 +21,8 @@ VERDICTS = (VALID, REJECTED, UNACCOUNTED)
 
 def classify(raw: DataFrame, entity: Entity, strict: bool = False) -> DataFrame:
     """Each raw row typed, with its ``verdict``, its lineage and its ``original`` fields."""
-    # Exploding a one-element array keeps later filters from being pushed below the parsing, where
-    # each of their conditions would parse its field once more.
     parsed = raw.select(
-        F.explode(F.array(entity.parsed_fields)).alias("parsed"),
+        computed_once(entity.parsed_fields).alias("parsed"),
         F.struct(*entity.fields).alias("original"),
         *LINEAGE,
     )

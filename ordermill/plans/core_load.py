@@ -1,5 +1,6 @@
 """From staging to the star schema: merge both dimensions, then append the new facts."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -7,51 +8,83 @@ from pyspark.sql import DataFrame
 
 from ordermill.entities import DIMENSIONS, ORDERS, Entity
 from ordermill.functions.times import timestamp, utc_now
+from ordermill.operators.joins import history_near
 from ordermill.operators.staging import current_versions, latest_valid
 from ordermill.operators.star import (
+    blocked_orders,
+    highest_keys_in_use,
     merge_dimension,
     new_facts,
     with_dimension_keys,
     with_surrogate_keys,
 )
 from ordermill.plans.run_log import CORE_LAYER, LoadResult, run_logged
-from ordermill.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, ORDERS_STG, RAW_TABLES
+from ordermill.schemas import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_ORDER,
+    ORDERS_STG,
+    RAW_TABLES,
+    TableSpec,
+)
 from ordermill.session import run_together
-from ordermill.sources.stored_table import Commit
+from ordermill.sources.stored_table import APPEND, Commit
 from ordermill.sources.warehouse import Warehouse
 
+# The staged orders that incremental loads have met and could not load yet. Each version of the
+# table is labelled with the number of the last write to order staging that it takes into account.
+ORDER_BACKLOG = TableSpec("staging", "order_backlog", ORDERS_STG.columns)
 
-def load_dimension(
-    warehouse: Warehouse, entity: Entity, run_time: datetime, facts: DataFrame | None = None
-) -> Commit:
-    """Merge the current staged versions into the dimension, avoiding the keys that ``facts`` use.
-
-    Every staged id is stamped with the run time, whether or not it has changed.
-    """
-    source = current_versions(warehouse.read(entity.staging), entity)
-    source = source.withColumn("updated_at", timestamp(run_time))
-    merged = merge_dimension(warehouse.read(entity.core), source, entity, facts)
-    return warehouse.table(entity.core).replace(merged)
+Check = Callable[[Warehouse], None]
 
 
-def load_core(warehouse: Warehouse, run_time: datetime | None = None) -> LoadResult:
+def load_core(
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    incremental: bool = False,
+    before_facts: Check | None = None,
+) -> LoadResult:
     """Bring the star schema up to date with staging, and log the number of new facts.
 
     The dimensions are stored before any fact refers to their keys, so a load that stops in between
-    leaves a sound warehouse and only needs to be run again.
+    leaves a sound warehouse and only needs to be run again. ``before_facts`` is called at that
+    point, and can stop the load by raising an error. An ``incremental`` load appends the same
+    facts, but reads only the orders that are newly staged or still waiting.
     """
     run_time = run_time or utc_now()
+    append_facts = _append_recent_facts if incremental else _append_all_facts
 
     def write() -> tuple[int, int]:
-        facts = warehouse.read(FACT_ORDER)
-        merges = [partial(load_dimension, warehouse, each, run_time, facts) for each in DIMENSIONS]
-        run_together(warehouse.spark, merges)
-        rows = new_facts(warehouse.read(ORDERS_STG), facts, *read_dimensions(warehouse))
-        return warehouse.table(FACT_ORDER).append(rows, now=run_time).row_count, 0
+        load_dimensions(warehouse, run_time)
+        if before_facts:
+            before_facts(warehouse)
+        return append_facts(warehouse, run_time).row_count, 0
 
     return run_logged(warehouse, CORE_LAYER, write)
 
 
+def load_dimensions(warehouse: Warehouse, run_time: datetime) -> None:
+    """Merge both dimensions, handing out no key that a fact already uses."""
+    merges = [
+        partial(load_dimension, warehouse, entity, run_time, highest_key)
+        for entity, highest_key in highest_keys_in_use(warehouse.read(FACT_ORDER)).items()
+    ]
+    run_together(warehouse.spark, merges)
+
+
+def load_dimension(
+    warehouse: Warehouse, entity: Entity, run_time: datetime, keys_above: int = 0
+) -> Commit:
+    """Merge the current staged versions into the dimension, with new keys above ``keys_above``.
+
+    Every staged id is stamped with the run time, whether or not it has changed.
+    """
+    source = current_versions(warehouse.read(entity.staging), entity)
+    source = source.withColumn("updated_at", timestamp(run_time))
+    merged = merge_dimension(warehouse.read(entity.core), source, entity, keys_above)
+    return warehouse.table(entity.core).replace(merged)
+
+
 def rebuild(
     source: Warehouse, location: str | None = None, run_time: datetime | None = None
 ) -> Warehouse:
@@ -78,3 +111,29 @@ def rebuild(
 def read_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The customer and the product dimension."""
     return warehouse.read(DIM_CUSTOMER), warehouse.read(DIM_PRODUCT)
+
+
+def _append_all_facts(warehouse: Warehouse, run_time: datetime) -> Commit:
+    facts = warehouse.table(FACT_ORDER)
+    rows = new_facts(warehouse.read(ORDERS_STG), facts.read(), *read_dimensions(warehouse))
+    return facts.append(rows, now=run_time)
+
+
+def _append_recent_facts(warehouse: Warehouse, run_time: datetime) -> Commit:
+    """The backlog moves on last. A load that stops before meets its orders again and skips them."""
+    staging, facts, backlog = map(warehouse.table, (ORDERS_STG, FACT_ORDER, ORDER_BACKLOG))
+    writes, versions = staging.commits(), backlog.commits()
+    reached = int(versions[-1].label) if versions else 0
+    recent = [write for write in writes if write.number > reached]
+    # Once staging has been rewritten, its new rows can no longer be told from the old ones.
+    if versions and all(write.kind == APPEND for write in recent):
+        orders = backlog.read().unionByName(staging.written_by(recent))
+        order_count = sum(write.row_count for write in [versions[-1], *recent])
+        loaded = history_near(facts.read(), orders, "order_id", facts.row_count(), order_count)
+    else:
+        orders, loaded = staging.read(writes), facts.read()
+
+    dimensions = read_dimensions(warehouse)
+    appended = facts.append(new_facts(orders, loaded, *dimensions), now=run_time)
+    backlog.replace(blocked_orders(orders, *dimensions), str(writes[-1].number if writes else 0))
+    return appended

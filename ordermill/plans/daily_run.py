@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.audit.runs import run_summary
 from ordermill.entities import ENTITIES
 from ordermill.functions.times import as_utc, timestamp, utc_now
-from ordermill.plans.core_load import load_core
+from ordermill.plans.core_load import Check, load_core
 from ordermill.plans.incremental_load import IncrementalLoad
 from ordermill.plans.reporting import publish_report
 from ordermill.plans.run_log import LoadResult
@@ -67,12 +67,14 @@ def run_daily(
     run_time: datetime | None = None,
     incremental: bool = False,
     strict: bool = False,
+    before_facts: Check | None = None,
 ) -> RunOutcome:
     """Take the raw layer through to the sales report. A step starts only if the last succeeded.
 
     After a failure, call this again with the same run time: every step works out from the stored
-    tables what is left to do. An ``incremental`` run stages only the raw rows landed since the
+    tables what is left to do. An ``incremental`` run takes only the raw rows landed since the
     last such run, and a ``strict`` one also quarantines orders without a readable quantity.
+    ``before_facts`` may inspect the merged dimensions, and stops the run if it raises an error.
     """
     run_time = as_utc(run_time) if run_time else utc_now()
     attempt = _Attempt(warehouse, run_time)
@@ -83,7 +85,7 @@ def run_daily(
         else:
             loads = load_staging(warehouse, run_time, strict)
     with attempt.step("load_dim_fact"):
-        loads.append(load_core(warehouse, run_time))
+        loads.append(load_core(warehouse, run_time, incremental, before_facts))
     with attempt.step("refresh_reporting"):
         publish_report(warehouse)
     with attempt.step("run_summary"):

@@ -1,80 +1,106 @@
 """Staging only the raw rows that have landed since the last run."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import Entity
 from ordermill.functions.times import as_utc, timestamp
+from ordermill.operators.joins import history_near
 from ordermill.plans.run_log import LoadResult
 from ordermill.plans.staging_load import StagingLoad
-from ordermill.schemas import REJECTED_RECORDS, TEXT, TIMESTAMP, TableSpec
+from ordermill.schemas import REJECTED_RECORDS
+from ordermill.sources.stored_table import Commit, StoredTable
 from ordermill.sources.warehouse import Warehouse
 
-STAGING_RUNS = TableSpec(
-    "audit",
-    "staging_runs",
-    {"entity": TEXT, "run_no": "int", "landed_from": TIMESTAMP, "landed_before": TIMESTAMP},
-)
+
+@dataclass(frozen=True, order=True)
+class _Run:
+    """A run and the rows it covers: those landed from ``start`` on and before ``end``."""
+
+    number: int
+    start: datetime
+    end: datetime
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        number, start, end = text.split("_")
+        return cls(int(number), datetime.fromisoformat(start), datetime.fromisoformat(end))
+
+    def __str__(self) -> str:
+        return f"{self.number}_{self.start.isoformat()}_{self.end.isoformat()}".replace(":", "")
+
+
+_BEFORE_FIRST_RUN = _Run(0, datetime.min, datetime.min)
 
 
 class IncrementalLoad:
     """Successive staging runs of one feed, each over its own span of ``load_timestamp``.
 
-    A run saves its span before it writes, and labels its writes with its number. If it stops
-    halfway, the next call finishes it first. So each raw row belongs to exactly one run, and a bad
-    row is quarantined once. The span reaches the Parquet scan, which skips older landings unread.
+    Both writes of a run are labelled with its span, so the progress is saved with the rows. If a
+    run stops between them, the next call finishes it first. Each raw row thus belongs to exactly
+    one run, and a bad row is quarantined once. The span reaches the Parquet scan, which skips
+    older landings unread.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity, strict: bool = False):
         self._warehouse = warehouse
         self._entity = entity
         self._strict = strict
+        self._staging = warehouse.table(entity.staging)
+        self._label_prefix = f"{entity.folder}-run-"
 
     def run(self, before: datetime | None = None, run_time: datetime | None = None) -> LoadResult:
         """Load the rows landed since the last run: all, or those landed before ``before``."""
-        last = self._last_run()
-        if last and not self._is_finished(last["run_no"]):
-            self._load(last["run_no"], last["landed_from"], last["landed_before"], run_time)
-
-        run_no, start = (last["run_no"] + 1, last["landed_before"]) if last else (1, datetime.min)
+        last = self._finish_last_run(run_time)
+        waiting = self._landed(last.end, as_utc(before) if before else datetime.max)
+        newest, row_count = waiting.agg(F.max("load_timestamp"), F.count("*")).first()
         # The span ends right after its newest row, so that it never covers a later landing.
-        waiting = self._landed(start, as_utc(before) if before else datetime.max)
-        newest = waiting.agg(F.max("load_timestamp")).first()[0]
-        end = newest + timedelta(microseconds=1) if newest else start
-        self._warehouse.table(STAGING_RUNS).append_row(
-            entity=self._entity.name, run_no=run_no, landed_from=start, landed_before=end
-        )
-        return self._load(run_no, start, end, run_time)
+        end = newest + timedelta(microseconds=1) if newest else last.end
+
+        staged = self._staging.read()
+        if not self._entity.is_dimension:
+            key = self._entity.key
+            ids = waiting.select(self._entity.parsed_fields[key].alias(key))
+            staged = history_near(staged, ids, key, self._staging.row_count(), row_count)
+        return self._load(_Run(last.number + 1, last.end, end), staged, run_time)
 
     def staged_rows(self) -> DataFrame:
         """The rows that the runs have staged, each with the number ``staged_in_run``."""
-        staging = self._warehouse.table(self._entity.staging)
-        runs = [staging.written_by([]).withColumn("staged_in_run", F.lit(0))]
-        while commit := staging.find(self._label(len(runs))):
-            runs.append(staging.written_by([commit]).withColumn("staged_in_run", F.lit(len(runs))))
+        commits = {run.number: [commit] for run, commit in self._runs_in(self._staging).items()}
+        runs = [
+            self._staging.written_by(written).withColumn("staged_in_run", F.lit(number))
+            for number, written in (commits or {0: []}).items()
+        ]
         return reduce(DataFrame.unionByName, runs)
 
-    def _last_run(self) -> Row | None:
-        runs = self._warehouse.read(STAGING_RUNS).where(F.col("entity") == self._entity.name)
-        return runs.orderBy(F.desc("run_no")).first()
-
-    def _is_finished(self, run_no: int) -> bool:
-        tables = (self._entity.staging, REJECTED_RECORDS)
-        return all(self._warehouse.table(spec).find(self._label(run_no)) for spec in tables)
-
-    def _load(
-        self, run_no: int, start: datetime, end: datetime, run_time: datetime | None
-    ) -> LoadResult:
-        raw, label = self._landed(start, end), self._label(run_no)
-        return StagingLoad(self._warehouse, self._entity, raw, run_time, self._strict, label).run()
+    def _finish_last_run(self, run_time: datetime | None) -> _Run:
+        staged = self._runs_in(self._staging)
+        quarantined = self._runs_in(self._warehouse.table(REJECTED_RECORDS))
+        last = max([_BEFORE_FIRST_RUN, *staged, *quarantined])
+        if (last in staged) != (last in quarantined):
+            self._load(last, self._staging.read(), run_time)
+        return last
+
+    def _runs_in(self, table: StoredTable) -> dict[_Run, Commit]:
+        return {
+            _Run.parse(commit.label.removeprefix(self._label_prefix)): commit
+            for commit in table.commits()
+            if commit.label.startswith(self._label_prefix)
+        }
+
+    def _load(self, run: _Run, staged: DataFrame, run_time: datetime | None) -> LoadResult:
+        raw, label = self._landed(run.start, run.end), f"{self._label_prefix}{run}"
+        load = StagingLoad(
+            self._warehouse, self._entity, raw, staged, run_time, self._strict, label
+        )
+        return load.run()
 
     def _landed(self, start: datetime, end: datetime) -> DataFrame:
         landed_at = F.col("load_timestamp")
         in_span = (landed_at >= timestamp(start)) & (landed_at < timestamp(end))
         return self._warehouse.read(self._entity.raw).where(in_span)
-
-    def _label(self, run_no: int) -> str:
-        return f"{self._entity.folder}-run-{run_no}"

@@ -34,7 +34,8 @@ def quarantine_rejects(
 ) -> DataFrame:
     """Append every invalid raw row to the reject table, and return the appended records."""
     warehouse = Warehouse(spark, location).clone()
-    records = per_entity(lambda feed: reject_records(classify(warehouse.read(feed.raw), feed), feed))
+    read = warehouse.read
+    records = per_entity(lambda feed: reject_records(classify(read(feed.raw), feed), feed))
     rejects = warehouse.table(REJECTED_RECORDS)
     return rejects.written_by([rejects.append(records, now=run_time)])
 
@@ -132,6 +133,11 @@ def double_ingest_repair(spark: SparkSession, location: str) -> DataFrame:
     return per_entity(repaired.get)
 
 
+def repeated_fact_repair(spark: SparkSession, location: str) -> DataFrame:
+    """Leave one fact row per order, and list the orders that had been counted more than once."""
+    return recovery.remove_repeated_facts(Warehouse(spark, location).clone())
+
+
 def reject_log_compaction(spark: SparkSession, location: str) -> DataFrame:
     """Store the reject table shrunk to one record per distinct bad row, and return it."""
     return recovery.compact_rejects(Warehouse(spark, location).clone())

@@ -1,26 +1,29 @@
-"""Putting things right: files landed twice, rejects logged again, and runs that stop halfway."""
+"""Putting things right: rows landed, loaded or quarantined twice, and runs that stop halfway."""
 
 from contextlib import suppress
 from datetime import datetime
 from typing import NoReturn
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import Entity
+from ordermill.functions.money import sum_money
 from ordermill.functions.times import day_of
+from ordermill.operators.joins import join_per_key
+from ordermill.operators.ordering import descending, first_per_key
 from ordermill.plans.daily_run import STEP_HISTORY, run_daily
 from ordermill.schemas import (
     FACT_ORDER,
     INTEGER,
     LINEAGE,
+    MONEY_TOTAL,
     REJECTED_RECORDS,
     TEXT,
     TIMESTAMP,
     TableSpec,
 )
 from ordermill.sources.scratch import materialize
-from ordermill.sources.stored_table import StoredTable
 from ordermill.sources.warehouse import Warehouse
 
 _BAD_ROW = ("source_table", "raw_data", "reject_reason")
@@ -45,22 +48,50 @@ def remove_later_landings(warehouse: Warehouse, entity: Entity) -> DataFrame:
     needed. A table with nothing to remove is not written again.
     """
     raw = warehouse.read(entity.raw)
-    of_file = Window.partitionBy("file_name")
-    landings = materialize(
+    repeated = materialize(
         raw.groupBy(*LINEAGE)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("landings", F.count("*").over(of_file))
-        .withColumn("is_later", F.col("load_timestamp") > F.min("load_timestamp").over(of_file))
+        .count()
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("landings"),
+            F.min("load_timestamp").alias("first_load_time"),
+            F.max("load_timestamp").alias("last_load_time"),
+            F.min_by("count", "load_timestamp").alias("rows_kept"),
+            (F.sum("count") - F.min_by("count", "load_timestamp")).alias("rows_removed"),
+        )
         .where("landings > 1")
     )
-    if not landings.isEmpty():
-        kept = raw.join(landings.where("is_later"), list(LINEAGE), "left_anti")
+    if not repeated.isEmpty():
+        kept = raw.join(repeated, "file_name", "left").where(
+            "first_load_time IS NULL OR load_timestamp = first_load_time"
+        )
         warehouse.table(entity.raw).replace(kept)
-    return landings.groupBy("file_name", "landings").agg(
-        F.min("load_timestamp").alias("first_load_time"),
-        F.max("load_timestamp").alias("last_load_time"),
-        F.expr("sum(row_count) FILTER (WHERE NOT is_later) AS rows_kept"),
-        F.expr("sum(row_count) FILTER (WHERE is_later) AS rows_removed"),
+    return repeated
+
+
+def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
+    """Keep one fact row per order, and report the rows and the revenue taken from each order.
+
+    The row loaded first stays; of rows loaded together, the one with the greatest values. Only the
+    repeated orders are sorted, and a table without any is not written again.
+    """
+    facts = warehouse.read(FACT_ORDER)
+    repeated = materialize(
+        facts.groupBy("order_id")
+        .agg(F.count("*").alias("row_count"), sum_money("sales_amount").alias("revenue"))
+        .where("row_count > 1")
+    )
+    values = [name for name in facts.columns if name not in ("order_id", "load_timestamp")]
+    copies = join_per_key(facts, repeated, "order_id")
+    first_loaded = ["load_timestamp", *descending(*values)]
+    kept = materialize(first_per_key(copies, ["order_id"], first_loaded))
+    if not kept.isEmpty():
+        single = join_per_key(facts, repeated, "order_id", "left_anti")
+        warehouse.table(FACT_ORDER).replace(single.unionByName(kept.select(*facts.columns)))
+    return kept.selectExpr(
+        "order_id",
+        "row_count - 1 AS rows_removed",
+        f"CAST(revenue - sales_amount AS {MONEY_TOTAL}) AS revenue_removed",
     )
 
 
@@ -93,25 +124,17 @@ def rehearse_restart(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     The first attempt is stopped at the worst moment, with the dimensions stored and the facts
     not. The second knows nothing but the clone's location. Returns the step history of both.
     """
-    location = warehouse.clone().location
+    clone = warehouse.clone()
     with suppress(_RehearsedOutage):
-        run_daily(_FactsUnwritable(warehouse.spark, location), run_time)
-    restarted = Warehouse(warehouse.spark, location)
+        run_daily(clone, run_time, before_facts=_break_down)
+    restarted = Warehouse(warehouse.spark, clone.location)
     run_daily(restarted, run_time)
     return restarted.read(STEP_HISTORY)
 
 
-class _RehearsedOutage(OSError):
+class _RehearsedOutage(RuntimeError):
     pass
 
 
-class _UnwritableTable(StoredTable):
-    def _save(self, rows: DataFrame, path: str) -> NoReturn:
-        raise _RehearsedOutage(f"rehearsed outage: {self.spec.name} cannot be written")
-
-
-class _FactsUnwritable(Warehouse):
-    def table(self, spec: TableSpec) -> StoredTable:
-        if spec is not FACT_ORDER:
-            return super().table(spec)
-        return _UnwritableTable(self.spark, spec, self.folder(spec), self._initial[spec.name])
+def _break_down(warehouse: Warehouse) -> NoReturn:
+    raise _RehearsedOutage(f"rehearsed outage in {warehouse.location} before the facts were loaded")

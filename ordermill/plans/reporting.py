@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import merged_sales_totals, sales_totals, sum_money
@@ -19,7 +19,8 @@ from ordermill.schemas import (
     TIMESTAMP,
     TableSpec,
 )
-from ordermill.sources.monthly_table import MonthlyCsvTable, MonthlyTable
+from ordermill.sources.csv_extracts import read_extracts, write_extracts
+from ordermill.sources.monthly_table import MonthlyTable
 from ordermill.sources.warehouse import Warehouse
 
 DAILY_PRODUCT_SALES = TableSpec(
@@ -48,22 +49,16 @@ def publish_report(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.table(SALES_REPORT.name)
 
 
-def report_extracts(spark: SparkSession, folder: str) -> MonthlyCsvTable:
-    """The CSV extracts in ``folder``; ``month_folders`` tells which of them are current."""
-    return MonthlyCsvTable(spark, SALES_REPORT, folder)
-
-
 def export_report(report: DataFrame, folder: str) -> DataFrame:
     """Write a CSV extract for each month of the report, in place of that month's earlier one.
 
     Returns the manifest. Its control totals are taken from the files as read back, so they show
     what a consumer will get and not what was meant to be written.
     """
-    extracts = report_extracts(report.sparkSession, folder)
-    extracts.replace_months(report)
+    write_extracts(report, folder)
     texts = [name for name, kind in SALES_REPORT.columns.items() if kind == TEXT]
     return (
-        extracts.read()
+        read_extracts(report.sparkSession, folder, SALES_REPORT)
         .groupBy(month_of("order_date").alias("order_month"))
         .agg(
             F.count("*").alias("row_count"),

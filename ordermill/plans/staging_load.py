@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ordermill.entities import ENTITIES, Entity
 from ordermill.operators.staging import rows_to_stage
-from ordermill.operators.validation import classify, reject_records, verdict_counts
+from ordermill.operators.validation import VALID, classify, has_verdict, reject_records
 from ordermill.plans.run_log import LoadResult, run_logged
 from ordermill.schemas import REJECTED_RECORDS
 from ordermill.session import run_together
@@ -17,7 +18,7 @@ from ordermill.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class StagingLoad:
-    """One load of a feed's ``raw`` rows.
+    """One load of a feed's ``raw`` rows, which are compared with the ``staged`` ones.
 
     With a ``label`` the load can be repeated after a failure, and then writes only what is still
     missing. A ``strict`` load also quarantines the rows that would stay unaccounted.
@@ -26,6 +27,7 @@ class StagingLoad:
     warehouse: Warehouse
     entity: Entity
     raw: DataFrame
+    staged: DataFrame
     run_time: datetime | None = None
     strict: bool = False
     label: str | None = None
@@ -36,21 +38,24 @@ class StagingLoad:
 
     def _write(self) -> tuple[int, int]:
         # Each write scans the raw rows itself. A cache for both would be as large as the table.
-        counts, _ = run_together(self.warehouse.spark, [self._quarantine, self._stage])
-        return counts
+        actions = [self._quarantine, self._stage, self.raw.count]
+        (invalid_rows, rejected_rows), _, raw_rows = run_together(self.warehouse.spark, actions)
+        return raw_rows - invalid_rows, rejected_rows
 
     def _quarantine(self) -> tuple[int, int]:
+        """Returns how many rows are not valid, and how many of them went to the reject table."""
         rejects = self.warehouse.table(REJECTED_RECORDS)
-        classified = classify(self.raw, self.entity, self.strict)
+        invalid = classify(self.raw, self.entity, self.strict).where(~has_verdict(VALID))
         if self.label and (earlier := rejects.find(self.label)):
-            return classified.agg(*verdict_counts()).first()["valid_rows"], earlier.row_count
-        verdicts = Observation()
-        records = reject_records(classified.observe(verdicts, *verdict_counts()), self.entity)
+            return invalid.count(), earlier.row_count
+        # Observing a row costs more than parsing it, so the many valid rows are not observed.
+        seen = Observation()
+        records = reject_records(invalid.observe(seen, F.expr("count(*) AS rows")), self.entity)
         written = rejects.append(records, self.label, self.run_time)
-        return verdicts.get["valid_rows"], written.row_count
+        return seen.get["rows"], written.row_count
 
     def _stage(self) -> Commit:
-        new_rows = rows_to_stage(self.raw, self.warehouse.read(self.entity.staging), self.entity)
+        new_rows = rows_to_stage(self.raw, self.staged, self.entity)
         return self.warehouse.table(self.entity.staging).append(new_rows, self.label)
 
 
@@ -61,7 +66,8 @@ def load_feed(
 
     Running this again stages nothing twice, but does quarantine the same bad rows again.
     """
-    return StagingLoad(warehouse, entity, warehouse.read(entity.raw), run_time, strict).run()
+    raw, staged = warehouse.read(entity.raw), warehouse.read(entity.staging)
+    return StagingLoad(warehouse, entity, raw, staged, run_time, strict).run()
 
 
 def load_staging(

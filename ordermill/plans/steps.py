@@ -4,7 +4,8 @@ They show where a row is changed or lost on its way to the report. None changes
 """
 
 from collections.abc import Callable
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,21 @@ from ordermill.entities import (
 )
 from ordermill.functions.parsing import parse_date, parse_integer, parse_money
 from ordermill.functions.text import clean_code, clean_text, fields_to_json
+from ordermill.functions.times import within_hours
+from ordermill.operators.joins import overall
 from ordermill.operators.staging import current_versions, latest_valid, rows_to_stage
-from ordermill.operators.star import new_facts, with_dimension_keys, with_surrogate_keys
+from ordermill.operators.star import (
+    highest_key,
+    highest_keys_in_use,
+    new_facts,
+    with_dimension_keys,
+    with_surrogate_keys,
+)
 from ordermill.operators.validation import classify, reject_records, valid_rows, verdict_counts
 from ordermill.plans.core_load import read_dimensions
-from ordermill.schemas import FACT_ORDER, FEED_LINES, ORDERS_STG
+from ordermill.plans.jobs import TRIAL_TIME
+from ordermill.schemas import FACT_ORDER, FEED_LINES, ORDERS_RAW, ORDERS_STG, REJECTED_RECORDS
+from ordermill.session import run_together
 from ordermill.sources.csv_feed import read_feed, read_records
 from ordermill.sources.feed_replay import FeedReplay
 from ordermill.sources.warehouse import Warehouse
@@ -49,6 +60,21 @@ def csv_skip_malformed(spark: SparkSession, location: str, entity: Entity = ORDE
     )
 
 
+def raw_land(
+    spark: SparkSession, location: str, entity: Entity = ORDERS, now: datetime = TRIAL_TIME
+) -> DataFrame:
+    """The rows that a feed's delivered files add to its raw table, stamped with file and time."""
+    raw = Warehouse(spark, location).clone().table(entity.raw)
+    return raw.written_by([raw.append(csv_scan(spark, location, entity), now=now)])
+
+
+def lookback_filter(spark: SparkSession, location: str, hours: int = 24) -> DataFrame:
+    """The raw orders that landed in the last hours up to the newest landing."""
+    raw = Warehouse(spark, location).read(ORDERS_RAW)
+    newest = overall(raw, F.max("load_timestamp"))
+    return raw.where(within_hours(F.col("load_timestamp"), newest, hours))
+
+
 def cast_integer(spark: SparkSession, location: str) -> DataFrame:
     """Every raw id and quantity beside the integer it is read as."""
     return _readings(Warehouse(spark, location), parse_integer)
@@ -148,12 +174,13 @@ def dedup_merge_source(spark: SparkSession, location: str, entity: Entity = CUST
 def surrogate_keys(spark: SparkSession, location: str) -> DataFrame:
     """The key that the next core load will give each new customer and product."""
     read = Warehouse(spark, location).read
+    in_use = highest_keys_in_use(read(FACT_ORDER))
 
     def keys(entity: Entity) -> DataFrame:
         dimension = read(entity.core)
         staged_ids = read(entity.staging).select(entity.key).distinct()
         new_ids = staged_ids.join(dimension, entity.key, "left_anti")
-        keyed = with_surrogate_keys(new_ids, entity, dimension, read(FACT_ORDER))
+        keyed = with_surrogate_keys(new_ids, entity, highest_key(dimension, entity, in_use[entity]))
         return keyed.toDF("surrogate_key", "natural_id")
 
     return per_entity(keys, DIMENSIONS)
@@ -173,6 +200,18 @@ def fact_new(spark: SparkSession, location: str) -> DataFrame:
     return new_facts(staged, facts, *read_dimensions(warehouse))
 
 
+def written_row_count(spark: SparkSession, location: str) -> DataFrame:
+    """How many rows appending the order rejects and the new facts writes, counted as they pass."""
+    warehouse = Warehouse(spark, location).clone()
+    rows = {REJECTED_RECORDS: _rejects(warehouse, ORDERS), FACT_ORDER: fact_new(spark, location)}
+    writes = [partial(warehouse.table(spec).append, rows[spec]) for spec in rows]
+    counts = [
+        F.struct(F.lit(spec.name).alias("table_name"), F.lit(commit.row_count).alias("row_count"))
+        for spec, commit in zip(rows, run_together(spark, writes), strict=True)
+    ]
+    return spark.tvf.inline(F.array(*counts)).withColumn("row_count", F.expr("bigint(row_count)"))
+
+
 def _readings(warehouse: Warehouse, parse: Callable[[Column], Column]) -> DataFrame:
     """Each value of the raw fields that are read with ``parse``, beside the result."""
     texts = [

@@ -1,6 +1,6 @@
 """Reading a feed's CSV files as untyped text with file lineage.
 
-The feeds use no quoting, and the first line of a file is skipped whatever it holds. Spark's CSV
+A record is one line, and the first line of a file is skipped whatever it holds. Spark's CSV
 reader would skip the first line that is not blank, so the files are read as lines and split here.
 
 A file too large to write in one piece may come as a folder ``file_name=<name>`` of parts, each
@@ -15,20 +15,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ordermill.entities import Entity
+from ordermill.functions.planning import computed_once
 from ordermill.sources.scratch import checkpoint, materialize
 
+# The size of an ordinary micro-batch. A row for each of these files is small enough to broadcast.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a feed is written. Without ``line_break``, LF, CRLF and CR all end a line."""
+    """How a feed is written.
+
+    Without ``line_break``, LF, CRLF and CR all end a line. Without ``quote``, quotes are ordinary
+    characters; with it, a field in quotes may hold the delimiter, and a quote if that is doubled.
+    """
 
     delimiter: str = ","
     null_words: tuple[str, ...] = ("", "NULL")
     line_break: str | None = None
+    quote: str | None = None
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or (self.quote is not None and len(self.quote) != 1):
+            raise ValueError("the delimiter and the quote must be one character each")
 
     def split(self, line: str) -> Column:
         """The fields of a line; an empty line has one."""
-        return F.split(line, re.escape(self.delimiter))
+        delimiter = re.escape(self.delimiter)
+        if self.quote is None:
+            return F.split(line, delimiter)
+        quote = re.escape(self.quote)
+        quoted = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
+        field = rf"({quoted}|[^{delimiter}]*+){delimiter}"
+
+        def unquote(text: Column) -> Column:
+            inner = F.substring(text, 2, F.length(text) - 2)
+            inner = F.replace(inner, F.lit(2 * self.quote), F.lit(self.quote))
+            return F.when(text.rlike(rf"\A{quoted}\z"), inner).otherwise(text)
+
+        closed = F.concat(line, F.lit(self.delimiter))
+        return F.transform(F.regexp_extract_all(closed, F.lit(field)), unquote)
 
     def field_count(self, line: str) -> Column:
         return F.size(self.split(line))
@@ -65,11 +91,12 @@ def stream_lines(
     return _lines(reader, folder, csv_format)
 
 
-def to_records(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+def to_records(lines: DataFrame, csv_format: CsvFormat, max_files: int | None = None) -> DataFrame:
     """Drop the first line of each file, and give the others as ``fields`` and ``file_name``.
 
     One pass notes where each file begins and a second skips those places, so the lines are not
     shuffled. Both passes must meet the same partitions, as in a micro-batch or a checkpoint.
+    ``max_files`` is the most files that the lines can be from, if that is known.
     """
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     files = (
@@ -78,10 +105,11 @@ def to_records(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
         .agg(F.min("place").alias("header_place"))
         .withColumn("file_name", _file_name(F.col("path")))
     )
+    is_bounded = max_files is not None and max_files <= FILES_PER_BATCH
     return (
-        placed.join(materialize(files), "path")
+        placed.join(F.broadcast(files) if is_bounded else materialize(files), "path")
         .where("place <> header_place")
-        .select(csv_format.split("line").alias("fields"), "file_name")
+        .select(computed_once(csv_format.split("line")).alias("fields"), "file_name")
     )
 
 

@@ -1,10 +1,14 @@
-"""Folder operations through Hadoop's file system API, so any store that Spark reads will do."""
+"""Folder operations through Hadoop's file system API, so they work wherever Spark writes."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds ``location``. It offers no way to delete anything."""
+    """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -23,11 +27,22 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in ``parent``, and remove that folder again at the end of the block."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
-        if not self._system.rename(self._path(source), self._path(target)):
+        """Rename a file or folder; fails if the target is taken."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, text: str) -> None:
         """Write a small new file; fails if the path is taken."""
         stream = self._system.create(self._path(path), False)
         try:

@@ -1,16 +1,33 @@
 """Tables of dated rows, kept in one folder per month so that a month can be replaced alone."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from ordermill.functions.times import month_of
+from ordermill.sources.files import Files
 from ordermill.sources.stored_table import Commit, StoredTable
 
 _MONTH = "order_month"
 
 
+def write_by_month(rows: DataFrame) -> DataFrameWriter:
+    """A writer that puts the rows into one folder for each month of their ``order_date``."""
+    # Rebalancing gathers a small month in one file and spreads a large one over many tasks.
+    dated = rows.withColumn(_MONTH, month_of("order_date")).hint("rebalance", _MONTH)
+    return dated.write.partitionBy(_MONTH)
+
+
+def month_folders(files: Files, parent: str) -> dict[date, str]:
+    """The names of the folders that ``write_by_month`` left in ``parent``, by month."""
+    return {
+        date.fromisoformat(name.removeprefix(f"{_MONTH}=")): name
+        for name in files.names(parent)
+        if name.startswith(f"{_MONTH}=")
+    }
+
+
 class MonthlyTable(StoredTable):
     """A table split by the month of ``order_date``. The newest write of each month counts."""
 
@@ -18,55 +35,20 @@ class MonthlyTable(StoredTable):
         """Replace the months that occur in the rows, all at once, and keep the others."""
         return self.append(rows)
 
-    def month_folders(self, commits: Iterable[Commit] | None = None) -> dict[date, str]:
-        """The folder that holds each month, by the month's first day."""
-        return {
-            date.fromisoformat(name.removeprefix(f"{_MONTH}=")): f"{path}/{name}"
-            for path in super().paths(commits)
-            for name in self._files.names(path)
-            if name.startswith(f"{_MONTH}=")
-        }
-
     def paths(self, commits: Iterable[Commit] | None = None) -> list[str]:
-        return list(self.month_folders(commits).values())
+        return list(self._month_paths(commits).values())
 
     def read_months(self, months: Iterable[date]) -> DataFrame:
         """The rows of the given months, without opening any other."""
-        folders = self.month_folders()
-        return self._load([folders[month] for month in months if month in folders])
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        self._by_month(rows).parquet(path)
+        paths = self._month_paths(None)
+        return self._load([paths[month] for month in months if month in paths])
 
-    @staticmethod
-    def _by_month(rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small month in one file and spreads a large one over many tasks.
-        dated = rows.withColumn(_MONTH, month_of("order_date")).hint("rebalance", _MONTH)
-        return dated.write.partitionBy(_MONTH)
-
-
-class MonthlyCsvTable(MonthlyTable):
-    """A monthly table in RFC 4180 CSV, for tools that cannot read Parquet.
-
-    Any text survives the trip, except that CSV cannot tell null text from empty text.
-    """
-
-    _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
-
-    # Files with line breaks inside quotes cannot be split, so each has to suit one task.
-    _ROWS_PER_FILE = 2_000_000
+    def _month_paths(self, commits: Iterable[Commit] | None) -> dict[date, str]:
+        return {
+            month: f"{path}/{name}"
+            for path in super().paths(commits)
+            for month, name in month_folders(self._files, path).items()
+        }
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        self._by_month(rows).option("maxRecordsPerFile", self._ROWS_PER_FILE).csv(
-            path,
-            quoteAll=True,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            **self._DIALECT,
-        )
-
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return super()._load(paths)
-        reader = self.spark.read.schema(self.spec.ddl)
-        return reader.csv(list(paths), multiLine=True, mode="FAILFAST", **self._DIALECT).fillna("")
+        write_by_month(rows).parquet(path)

@@ -5,39 +5,59 @@ What is written there outlives any executor, so losing one never restarts a job
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ordermill-"))
-    return configured or context.getCheckpointDir()
+from ordermill.sources.files import Files
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, below one folder for the whole application."""
-    application = f"ordermill-{spark.sparkContext.applicationId}"
-    return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, store them, and read them back, in session ``spark`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, store them, and read them back.
 
     Besides cutting the lineage, this tells Spark their true size: a later join broadcasts them
     if they turn out small and shuffles them otherwise.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the block, so that a stream leaves nothing behind.
+
+    The rows are read back in ``spark``: a micro-batch's own session may lack adaptive execution.
+    """
+    parent = _application_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        yield _stored(rows, f"{folder}/rows", spark)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store the rows partition by partition, so that every later read meets them in one order."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/ordermill-{spark.sparkContext.applicationId}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ordermill-"))
+    return configured or context.getCheckpointDir()

@@ -1,17 +1,14 @@
 """Parquet tables whose writes take effect whole or not at all.
 
 Spark cannot overwrite files that it is reading, and a plain append that fails can leave some of
-its files behind. So every write goes to a folder of its own and counts only once a marker file
-names it::
+its files behind. So every write goes to a hidden folder, which is renamed once it is complete::
 
     dim_customer/
-        replace-3f9a.../part-*.parquet
-        append-77c0.../part-*.parquet
-        _commits/00000001.replace-3f9a....<row count>.<label>
-        _commits/00000002.append-77c0....<row count>.<label>
+        00000001.replace.<row count>.<label>/part-*.parquet
+        00000002.append.<row count>.<label>/part-*.parquet
 
-Nothing is overwritten or deleted, so a reader is never disturbed by a writer. A table takes one
-writer at a time.
+Nothing is overwritten or deleted, so a reader is never disturbed by a writer. Appends may run side
+by side; while a table is being replaced, nothing else may write to it.
 """
 
 import uuid
@@ -19,6 +16,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,22 +34,18 @@ class Commit:
     """One finished write to a table."""
 
     number: int
-    folder: str
+    kind: str
     row_count: int
     label: str
 
     @classmethod
-    def from_marker(cls, marker: str) -> "Commit":
-        number, folder, row_count, label = marker.split(".", 3)
-        return cls(int(number), folder, int(row_count), label)
+    def from_folder(cls, folder: str) -> Self:
+        number, kind, row_count, label = folder.split(".", 3)
+        return cls(int(number), kind, int(row_count), label)
 
     @property
-    def marker(self) -> str:
-        return f"{self.number:08d}.{self.folder}.{self.row_count}.{self.label}"
-
-    @property
-    def replaces(self) -> bool:
-        return self.folder.startswith(REPLACE)
+    def folder(self) -> str:
+        return f"{self.number:08d}.{self.kind}.{self.row_count}.{self.label}"
 
 
 class StoredTable:
@@ -72,7 +66,8 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        return [Commit.from_marker(name) for name in self._files.names(f"{self.location}/_commits")]
+        names = self._files.names(self.location)
+        return [Commit.from_folder(name) for name in names if name[0].isdigit()]
 
     def find(self, label: str) -> Commit | None:
         """The write that carries the label, if there is one."""
@@ -80,9 +75,11 @@ class StoredTable:
 
     def paths(self, commits: Iterable[Commit] | None = None) -> list[str]:
         """Where the table's rows lie after the given writes, by default after all."""
-        paths = self._initial
+        paths = list(self._initial)
         for commit in self.commits() if commits is None else commits:
-            paths = [*([] if commit.replaces else paths), self._path(commit)]
+            if commit.kind == REPLACE:
+                paths.clear()
+            paths.append(self._path(commit))
         return paths
 
     def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
@@ -90,16 +87,16 @@ class StoredTable:
         return self._load(self.paths(commits))
 
     def written_by(self, commits: Iterable[Commit]) -> DataFrame:
-        """Only the rows that the given writes brought."""
-        return self._load([self._path(commit) for commit in commits])
+        """Like ``read``, but without the rows that the table started with."""
+        return self._load([path for path in self.paths(commits) if path not in self._initial])
 
     def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The initial rows, and those of every append as it is written, as a stream."""
+        """The initial rows, and those of every append once it is finished, as a stream."""
         reader = self.spark.readStream.schema(self.spec.ddl)
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # The file source refuses a single file, but takes a pattern that matches one.
         patterns = [f"{path[:-1]}[{path[-1]}]" for path in self._initial]
-        patterns.append(f"{self.location}/{APPEND}-*")
+        patterns.append(f"{self.location}/*.{APPEND}.*")
         return reduce(DataFrame.unionByName, [reader.parquet(pattern) for pattern in patterns])
 
     def row_count(self) -> int:
@@ -107,7 +104,7 @@ class StoredTable:
         count = 0
         for commit in reversed(self.commits()):
             count += commit.row_count
-            if commit.replaces:
+            if commit.kind == REPLACE:
                 return count
         return count + self._initial_row_count
 
@@ -135,6 +132,10 @@ class StoredTable:
         """Leave the table with its schema and no rows."""
         return self.replace(self._load([]), label)
 
+    def compact(self) -> Commit:
+        """Rewrite the table in files of a good size, for when many small writes slow its scans."""
+        return self.replace(self.read().hint("rebalance"))
+
     @cached_property
     def _initial_row_count(self) -> int:
         return self._load(self._initial).count() if self._initial else 0
@@ -144,12 +145,14 @@ class StoredTable:
     ) -> Commit:
         if label and (earlier := self.find(label)):
             return earlier
-        folder = f"{kind}-{uuid.uuid4().hex}"
+        write_id = uuid.uuid4().hex
+        unfinished = f"{self.location}/_writing-{write_id}"
         written = Observation()
-        rows = self._conform(rows, now or utc_now()).observe(written, F.count("*").alias("rows"))
-        self._save(rows, f"{self.location}/{folder}")
-        commit = Commit(len(self.commits()) + 1, folder, written.get["rows"], label or "unlabelled")
-        self._files.create(f"{self.location}/_commits/{commit.marker}")
+        rows = self._conform(rows, now or utc_now()).observe(written, F.expr("count(*) AS rows"))
+        self._save(rows, unfinished)
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        commit = Commit(number, kind, written.get["rows"], label or write_id)
+        self._files.move(unfinished, self._path(commit))
         return commit
 
     def _conform(self, rows: DataFrame, now: datetime) -> DataFrame:

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.entities import Entity
-from ordermill.operators.joins import without_keys_of
-from ordermill.operators.star import merge_dimension, new_facts, with_dimension_keys
+from ordermill.entities import CUSTOMERS, Entity
+from ordermill.operators.joins import history_near, without_keys_of
+from ordermill.operators.star import (
+    highest_keys_in_use,
+    merge_dimension,
+    new_facts,
+    with_dimension_keys,
+)
 from ordermill.operators.validation import valid_rows
 from ordermill.plans.core_load import read_dimensions
 from ordermill.schemas import FACT_ORDER, INTEGER, ORDERS_STG, TableSpec
 from ordermill.session import run_together
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import start_stream, stream_of
 
@@ -27,21 +32,17 @@ _FACT_LOAD = "fact_load"
 
 
 def start_dimension_upsert(
-    warehouse: Warehouse,
-    entity: Entity,
-    raw: DataFrame,
-    every: str | None = None,
-    facts: DataFrame | None = None,
+    warehouse: Warehouse, every: str | None = None, entity: Entity = CUSTOMERS
 ) -> StreamingQuery:
     """Merge the latest valid raw row of each customer or product into its dimension.
 
     The stream's state remembers the latest row of every id, so an older row that arrives late
-    overwrites nothing. ``updated_at`` becomes the time at which the row landed. No key that
-    ``facts`` uses is handed out.
+    overwrites nothing. ``updated_at`` becomes the time at which the row landed.
     """
+    keys_above = highest_keys_in_use(warehouse.table(FACT_ORDER).read())[entity]
     newest = F.max(F.struct("load_timestamp", "file_name", *entity.attributes))
     latest = (
-        valid_rows(raw, entity)
+        valid_rows(warehouse.stream(entity.raw), entity)
         .groupBy(entity.key)
         .agg(newest.alias("newest"))
         .select(entity.key, "newest.*")
@@ -50,16 +51,14 @@ def start_dimension_upsert(
 
     def merge(batch: DataFrame, label: str) -> None:
         # The merge reads its source twice, but a batch has to update the state exactly once.
-        source = materialize(batch, warehouse.spark)
-        merged = merge_dimension(warehouse.read(entity.core), source, entity, facts)
-        warehouse.table(entity.core).replace(merged, label)
+        with materialized(batch, warehouse.spark) as source:
+            merged = merge_dimension(warehouse.read(entity.core), source, entity, keys_above)
+            warehouse.table(entity.core).replace(merged, label)
 
     return start_stream(warehouse, f"{entity.folder}_upsert", latest, merge, every, "update")
 
 
-def start_fact_load(
-    warehouse: Warehouse, staged_orders: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def start_fact_load(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append staged orders to the fact table, and park those with an unknown customer or product.
 
     An order is skipped if something other than this stream has loaded its id. Staged rows that
@@ -69,19 +68,18 @@ def start_fact_load(
 
     def load(batch: DataFrame, label: str) -> None:
         earlier = facts.read(c for c in facts.commits() if stream_of(c) != _FACT_LOAD)
-        # The ids of a small batch are broadcast, so the fact table is scanned but not shuffled.
-        batch_ids = materialize(batch.select("order_id").distinct())
-        loaded = earlier.join(batch_ids, "order_id", "left_semi")
+        loaded = history_near(earlier, batch, "order_id", facts.row_count(), batch.count())
         pending = without_keys_of(batch, loaded, "order_id")
-        keyed = materialize(with_dimension_keys(pending, *read_dimensions(warehouse), how="left"))
+        keyed = with_dimension_keys(pending, *read_dimensions(warehouse), how="left")
         is_complete = F.expr("customer_key IS NOT NULL AND product_key IS NOT NULL")
-        writes = [
-            partial(facts.append, keyed.where(is_complete), label),
-            partial(waiting.append, keyed.where(~is_complete), label),
-        ]
-        run_together(warehouse.spark, writes)
+        with materialized(keyed, warehouse.spark) as rows:
+            writes = [
+                partial(facts.append, rows.where(is_complete), label),
+                partial(waiting.append, rows.where(~is_complete), label),
+            ]
+            run_together(warehouse.spark, writes)
 
-    return start_stream(warehouse, _FACT_LOAD, staged_orders, load, every)
+    return start_stream(warehouse, _FACT_LOAD, warehouse.stream(ORDERS_STG), load, every)
 
 
 def fact_load_outcome(warehouse: Warehouse) -> DataFrame:
@@ -94,13 +92,19 @@ def fact_load_outcome(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def retry_waiting_orders(warehouse: Warehouse) -> int:
-    """Load the parked orders whose customer and product have come, and return their number.
+def release_waiting_orders(warehouse: Warehouse) -> DataFrame:
+    """Load the parked orders whose customer and product have come, and return these facts.
 
     Run it while the fact stream is stopped. If it fails between its two writes, run it again.
     """
     facts, waiting = warehouse.table(FACT_ORDER), warehouse.table(WAITING_ORDERS)
-    parked = waiting.read().select(*ORDERS_STG.columns)
-    released = facts.append(new_facts(parked, facts.read(), *read_dimensions(warehouse)))
-    waiting.replace(without_keys_of(waiting.read(), facts.read(), "order_id"))
-    return released.row_count
+    parked, dimensions = waiting.read().select(*ORDERS_STG.columns), read_dimensions(warehouse)
+
+    def loaded() -> DataFrame:
+        counts = facts.row_count(), waiting.row_count()
+        return history_near(facts.read(), parked, "order_id", *counts)
+
+    released = facts.append(new_facts(parked, loaded(), *dimensions))
+    still_parked = without_keys_of(parked, loaded(), "order_id")
+    waiting.replace(with_dimension_keys(still_parked, *dimensions, how="left"))
+    return facts.written_by([released])

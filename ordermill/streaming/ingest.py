@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.entities import Entity
 from ordermill.sources.csv_feed import (
+    FILES_PER_BATCH,
     PLAIN_CSV,
     CsvFormat,
     stream_lines,
@@ -34,7 +35,7 @@ class FileIngest:
     inbox: str
     csv_format: CsvFormat = PLAIN_CSV
     arrivals: DataFrame | None = None
-    max_files_per_batch: int = 10_000
+    max_files_per_batch: int = FILES_PER_BATCH
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Land the files not landed yet, and with ``every`` keep watching for more."""
@@ -65,7 +66,7 @@ class FileIngest:
         every: str | None,
     ) -> StreamingQuery:
         def land(lines: DataFrame, label: str) -> None:
-            records = to_records(lines, self.csv_format)
+            records = to_records(lines, self.csv_format, max_files)
             rows = well_formed_rows(records, self.entity, self.csv_format)
             if self.arrivals is not None:
                 rows = rows.join(self.arrivals, "file_name", "left")

@@ -12,16 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
+from ordermill.functions.times import utc_now
+from ordermill.plans.core_load import load_dimensions
 from ordermill.plans.daily_run import run_daily
 from ordermill.plans.reporting import read_report
-from ordermill.schemas import (
-    CUSTOMERS_RAW,
-    DIM_CUSTOMER,
-    FACT_ORDER,
-    FEED_LINES,
-    ORDERS_RAW,
-    ORDERS_STG,
-)
+from ordermill.schemas import FEED_LINES, RAW_TABLES
 from ordermill.sources.feed_replay import FeedReplay
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import core, orders, sales, stalls
@@ -47,7 +42,7 @@ def ingest_orders(spark: SparkSession, location: str) -> DataFrame:
 def ingest_restart(spark: SparkSession, location: str) -> DataFrame:
     """Ingest the first day's files, restart for the rest, restart again, and count what landed."""
     replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES))
-    warehouse = Warehouse.create(spark, tables=[feed.raw for feed in ENTITIES])
+    warehouse = Warehouse.create(spark, tables=RAW_TABLES)
     tables = {feed: warehouse.table(feed.raw) for feed in ENTITIES}
     days, landed = replay.days(), []
     for run_no, wave in enumerate([days[:1], days[1:], []], start=1):
@@ -78,50 +73,60 @@ def files_to_report(spark: SparkSession, location: str) -> DataFrame:
 def stream_order_validation(spark: SparkSession, location: str) -> DataFrame:
     """Route raw orders to the clean, reject and unaccounted tables; return the daily counts."""
     warehouse = Warehouse(spark, location).clone()
-    finish(orders.start_validation(warehouse, warehouse.stream(ORDERS_RAW)))
+    finish(orders.start_validation(warehouse))
     return orders.validation_counts(warehouse).read()
 
 
 def stream_order_dedup(spark: SparkSession, location: str) -> DataFrame:
     """The first valid delivery of each order, with the number of its deliveries."""
     warehouse = Warehouse(spark, location).clone()
-    finish(orders.start_deduplication(warehouse, warehouse.stream(ORDERS_RAW)))
+    finish(orders.start_deduplication(warehouse))
     return orders.first_deliveries(warehouse).read().drop("file_name")
 
 
 def stream_orders_await_customers(spark: SparkSession, location: str) -> DataFrame:
     """The orders that landed before their customer, and how long they waited."""
     warehouse = Warehouse(spark, location).clone()
-    streams = warehouse.stream(ORDERS_RAW), warehouse.stream(CUSTOMERS_RAW)
-    finish(orders.start_customer_matching(warehouse, *streams))
+    finish(orders.start_customer_matching(warehouse))
     return orders.orders_ahead_of_customers(warehouse)
 
 
 def stream_customer_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The customer dimension, kept current from the raw stream."""
-    warehouse = Warehouse(spark, location).clone()
-    finish(core.start_dimension_upsert(warehouse, CUSTOMERS, warehouse.stream(CUSTOMERS_RAW)))
-    return warehouse.read(DIM_CUSTOMER)
+    return _dimension_after_upserts(spark, location, CUSTOMERS)
+
+
+def stream_product_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """The product dimension, kept current from the raw stream."""
+    return _dimension_after_upserts(spark, location, PRODUCTS)
 
 
 def stream_fact_load(spark: SparkSession, location: str) -> DataFrame:
     """Turn staged orders into facts, and tell which were loaded and which are waiting."""
     warehouse = Warehouse(spark, location).clone()
-    finish(core.start_fact_load(warehouse, warehouse.stream(ORDERS_STG)))
+    finish(core.start_fact_load(warehouse))
     return core.fact_load_outcome(warehouse)
 
 
+def waiting_order_release(spark: SparkSession, location: str) -> DataFrame:
+    """The orders that the fact stream had to park, and that load once the dimensions are merged."""
+    warehouse = Warehouse(spark, location).clone()
+    finish(core.start_fact_load(warehouse))
+    load_dimensions(warehouse, utc_now())
+    return core.release_waiting_orders(warehouse).drop("load_timestamp")
+
+
 def stream_weekly_sales(spark: SparkSession, location: str) -> DataFrame:
     """Weekly sales per category, with past weeks revised by late orders."""
     warehouse = Warehouse(spark, location).clone()
-    finish(sales.start_weekly_sales(warehouse, warehouse.stream(FACT_ORDER)))
+    finish(sales.start_weekly_sales(warehouse))
     return sales.weekly_sales(warehouse).read()
 
 
 def stream_buying_spells(spark: SparkSession, location: str) -> DataFrame:
     """Each customer's spells of activity, separated by more than 30 quiet days."""
     warehouse = Warehouse(spark, location).clone()
-    finish(sales.start_buying_spells(warehouse, warehouse.stream(FACT_ORDER)))
+    finish(sales.start_buying_spells(warehouse))
     return sales.buying_spells(warehouse).read()
 
 
@@ -130,11 +135,16 @@ def stream_feed_stalls(
 ) -> DataFrame:
     """The stretches longer than the limit in which a feed landed nothing."""
     warehouse = Warehouse(spark, location).clone()
-    streams = {feed: warehouse.stream(feed.raw) for feed in ENTITIES}
-    finish(stalls.start_stall_watch(warehouse, streams, limit))
+    finish(stalls.start_stall_watch(warehouse, limit=limit))
     return warehouse.read(stalls.FEED_STALLS)
 
 
+def _dimension_after_upserts(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
+    warehouse = Warehouse(spark, location).clone(keep=[entity.raw, entity.core])
+    finish(core.start_dimension_upsert(warehouse, entity=entity))
+    return warehouse.read(entity.core)
+
+
 def _ingest_all_files(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
     replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES), [entity])
     replay.deliver()

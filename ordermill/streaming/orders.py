@@ -58,13 +58,13 @@ SIGHTINGS = TableSpec(
 )
 
 
-def start_validation(
-    warehouse: Warehouse, orders_raw: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def start_validation(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Send each raw order to the clean, the reject or the unaccounted table, and count it."""
 
     def route(batch: DataFrame, label: str) -> None:
-        rows = classify(batch, ORDERS).persist()
+        # Only bad rows need their untouched fields, which would double the size of the cache.
+        untouched = F.when(~has_verdict(VALID), F.col("original"))
+        rows = classify(batch, ORDERS).withColumn("original", untouched).persist()
         valid_amount = sum_money(F.when(has_verdict(VALID), F.col("sales_amount")))
         counts = rows.groupBy(day_of("load_timestamp").alias("load_date")).agg(
             *verdict_counts(), valid_amount.alias("valid_amount")
@@ -81,7 +81,7 @@ def start_validation(
         finally:
             rows.unpersist()
 
-    return start_stream(warehouse, "order_validation", orders_raw, route, every)
+    return start_stream(warehouse, "order_validation", warehouse.stream(ORDERS_RAW), route, every)
 
 
 def validation_counts(warehouse: Warehouse) -> RunningTable:
@@ -96,14 +96,13 @@ def validation_counts(warehouse: Warehouse) -> RunningTable:
     return RunningTable(warehouse.table(VALIDATION_COUNTS), combine)
 
 
-def start_deduplication(
-    warehouse: Warehouse, orders_raw: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def start_deduplication(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the first valid delivery of each order and count all of them, however late they come."""
-    deliveries = valid_rows(orders_raw, ORDERS).selectExpr(
+    deliveries = valid_rows(warehouse.stream(ORDERS_RAW), ORDERS).selectExpr(
         *ORDERS.fields, "load_timestamp AS first_loaded_at", "1L AS deliveries", "file_name"
     )
-    return start_stream(warehouse, "order_dedup", deliveries, first_deliveries(warehouse).add, every)
+    add = first_deliveries(warehouse).add
+    return start_stream(warehouse, "order_dedup", deliveries, add, every)
 
 
 def first_deliveries(warehouse: Warehouse) -> RunningTable:
@@ -123,21 +122,20 @@ def first_deliveries(warehouse: Warehouse) -> RunningTable:
     return RunningTable(warehouse.table(FIRST_DELIVERIES), combine)
 
 
-def start_customer_matching(
-    warehouse: Warehouse, orders_raw: DataFrame, customers_raw: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def start_customer_matching(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Note when customers that the dimension lacks, and their orders, first land.
 
     A stream-to-stream join would need a limit on the wait, and would keep all orders of a hot
     customer in one task. The two streams are merged into one table of sightings instead.
     """
+    orders_raw, customers_raw = warehouse.stream(ORDERS_RAW), warehouse.stream(CUSTOMERS.raw)
     seen_at = "load_timestamp AS seen_at"
     orders = valid_rows(orders_raw, ORDERS).selectExpr("customer_id", "order_id", seen_at)
     customers = valid_rows(customers_raw, CUSTOMERS).selectExpr("customer_id", seen_at)
-    known = warehouse.read(DIM_CUSTOMER)
+    known = warehouse.read(DIM_CUSTOMER).select("customer_id")
 
     def note(batch: DataFrame, label: str) -> None:
-        _sightings(warehouse).add(batch.join(known, "customer_id", "left_anti"), label)
+        _sightings(warehouse).add(join_per_key(batch, known, "customer_id", "left_anti"), label)
 
     both = orders.unionByName(customers, allowMissingColumns=True)
     return start_stream(warehouse, "customer_matching", both, note, every)

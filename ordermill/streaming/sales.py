@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.money import merged_sales_totals, sales_totals, sum_money
 from ordermill.functions.times import day_of, week_of
-from ordermill.schemas import DATE, DIM_PRODUCT, INTEGER, MONEY_TOTAL, TEXT, TableSpec
+from ordermill.schemas import DATE, DIM_PRODUCT, FACT_ORDER, INTEGER, MONEY_TOTAL, TEXT, TableSpec
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import start_stream
 from ordermill.streaming.running_table import RunningTable
@@ -40,9 +40,7 @@ BUYING_SPELLS = TableSpec(
 MAX_QUIET_DAYS = 30
 
 
-def start_weekly_sales(
-    warehouse: Warehouse, facts: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def start_weekly_sales(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each fact to its week and to the category that its product has when the fact arrives.
 
     An order is late if it was loaded after the Monday that follows its week.
@@ -60,7 +58,7 @@ def start_weekly_sales(
         categorised = per_product.join(warehouse.read(DIM_PRODUCT), "product_key")
         weekly_sales(warehouse).add(categorised.select(*WEEKLY_SALES.columns), label)
 
-    return start_stream(warehouse, "weekly_sales", facts, add, every)
+    return start_stream(warehouse, "weekly_sales", warehouse.stream(FACT_ORDER), add, every)
 
 
 def weekly_sales(warehouse: Warehouse) -> RunningTable:
@@ -76,11 +74,9 @@ def weekly_sales(warehouse: Warehouse) -> RunningTable:
     return RunningTable(warehouse.table(WEEKLY_SALES), combine)
 
 
-def start_buying_spells(
-    warehouse: Warehouse, facts: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def start_buying_spells(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each fact to its customer's spells. A late order that bridges two spells joins them."""
-    one_order_spells = facts.selectExpr(
+    one_order_spells = warehouse.stream(FACT_ORDER).selectExpr(
         "customer_key",
         "order_date AS spell_start",
         "order_date AS spell_end",

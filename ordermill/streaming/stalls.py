@@ -1,13 +1,12 @@
 """Watching the feeds for stretches in which nothing landed, the sign of a halted ingest."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.entities import Entity, per_entity
+from ordermill.entities import per_entity
 from ordermill.functions.times import seconds_between
 from ordermill.schemas import INTEGER, TEXT, TIMESTAMP, TableSpec
 from ordermill.sources.warehouse import Warehouse
@@ -30,17 +29,14 @@ MAX_SILENCE = timedelta(hours=36)
 
 
 def start_stall_watch(
-    warehouse: Warehouse,
-    raw_streams: Mapping[Entity, DataFrame],
-    limit: timedelta = MAX_SILENCE,
-    every: str | None = None,
+    warehouse: Warehouse, every: str | None = None, limit: timedelta = MAX_SILENCE
 ) -> StreamingQuery:
     """Keep ``feed_stalls`` listing every silence of a feed that was longer than ``limit``.
 
     The state is one count per landing. The list is derived from it anew after each batch, so a
     landing that is reported late splits or removes the stall that it falls into.
     """
-    times = per_entity(lambda feed: raw_streams[feed].select("load_timestamp"), raw_streams)
+    times = per_entity(lambda feed: warehouse.stream(feed.raw).select("load_timestamp"))
     landings = times.groupBy("entity", "load_timestamp").count()
 
     def publish(all_landings: DataFrame, label: str) -> None:
