@@ -67,9 +67,10 @@ class _Maker:
         return rows
 
     def raw(self, folder, count):
-        return self.with_copies(
-            [[*self.raw_fields(folder), self.pick(_FILE_NAMES), self.moment()] for _ in range(count)]
-        )
+        def row():
+            return [*self.raw_fields(folder), self.pick(_FILE_NAMES), self.moment()]
+
+        return self.with_copies([row() for _ in range(count)])
 
     def versions(self, ids, kinds):
         return self.with_copies(
@@ -96,7 +97,8 @@ class _Maker:
         lines = [["x.csv", "returns", 1, "a,b", datetime(2020, 1, 1)]]
         for feed in ENTITIES:
             header = ",".join(feed.fields)
-            first_lines = [header, "﻿" + header.upper(), "", "  ", "1,2,3", "1,2,3,4,5,6", header]
+            marked = "\ufeff" + header.upper()
+            first_lines = [header, marked, "", "  ", "1,2,3", "1,2,3,4,5,6", header]
             sizes = [30, 30, 9, 9, 9, 9, 0]
             for file_name, first_line, size in zip(_FILE_NAMES, first_lines, sizes, strict=True):
                 body = [self.feed_line(feed.folder) for _ in range(size)]

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from ordermill.session import build_session
+from ordermill.sources.warehouse import Warehouse
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,28 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def locations(data_dir, tmp_path_factory):
+    """Three warehouses that tests read but do not change."""
+    return {
+        "sample": str(data_dir / "sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def location(request, locations):
+    """Each of the warehouses that have rows."""
+    return locations[request.param]
+
+
+@pytest.fixture
+def warehouse_with(spark, tmp_path_factory):
+    """A function that makes a warehouse of the given rows by table, which the test may change."""
+    return lambda tables: Warehouse(spark, write_tables(tmp_path_factory.mktemp("tables"), tables))
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""

@@ -40,6 +40,25 @@ def write_tables(folder, tables) -> str:
     return str(folder)
 
 
+def deliver(inbox, entity, file_name, lines):
+    """Put a CSV file with a header and these lines into the feed's folder."""
+    path = Path(inbox, entity.folder, file_name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([",".join(entity.fields), *lines, ""]), encoding="utf-8")
+
+
+def break_next_write(monkeypatch, table):
+    """Make the table's next write fail after its files are complete, but before they count."""
+    save = table._save
+
+    def save_and_fail(rows, path):
+        monkeypatch.setattr(table, "_save", save)
+        save(rows, path)
+        raise OSError("disk went away")
+
+    monkeypatch.setattr(table, "_save", save_and_fail)
+
+
 def query(location, sql):
     """Run SQL in DuckDB over the tables of a plain folder, and return an Arrow table."""
     with duckdb.connect() as database:

@@ -6,8 +6,7 @@ import pytest
 
 from ordermill.catalog import JOBS
 from ordermill.plain_sql import plain_sql
-from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, query, write_tables
+from tests.support import assert_same_rows, query
 
 # Jobs whose SQL has another name. It may state only the columns that involve no clock or model.
 _STATEMENTS = {
@@ -42,15 +41,6 @@ _AWKWARD_SETTINGS = {
 }
 
 
-@pytest.fixture(scope="module")
-def locations(data_dir, tmp_path_factory):
-    return {
-        "sample": str(data_dir / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, locations):
     """The results of the selected tests, computed a few at a time: one tiny job idles the cores."""
