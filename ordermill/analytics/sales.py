@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import merged_sales_totals, ratio, sales_totals, sum_money
 from ordermill.functions.times import month_number, month_of
 from ordermill.operators.joins import join_per_key, overall
+from ordermill.operators.partitioning import spread
 from ordermill.operators.series import fill_gaps
 from ordermill.schemas import MONEY_TOTAL
 from ordermill.sources.scratch import materialize
@@ -74,7 +75,8 @@ def category_affinity(report: DataFrame) -> DataFrame:
     """Support, confidence and lift of the categories that a customer buys on the same day.
 
     Equal baskets are counted before their categories are paired. A basket is a set of categories,
-    so it stays as small as the catalogue's list of them however much was ordered.
+    so it stays as small as the catalogue's list of them however much was ordered, and the
+    pairing of even one basket is spread over all tasks.
     """
     baskets = materialize(
         report.groupBy("customer_id", "order_date")
@@ -85,7 +87,8 @@ def category_affinity(report: DataFrame) -> DataFrame:
     members = baskets.withColumn("category", F.explode("categories"))
     singles = members.groupBy("category").agg(F.sum("count").alias("with_category"))
     pairs = (
-        members.withColumn("other_category", F.explode("categories"))
+        spread(members, "categories", "category")
+        .withColumn("other_category", F.explode("categories"))
         .where("category <> other_category")
         .groupBy("category", "other_category")
         .agg(F.sum("count").alias("baskets"))

@@ -3,8 +3,9 @@ WITH buyers AS (
 ),
 slots AS (
     SELECT active_months,
-           unnest((SELECT list(DISTINCT date_trunc('month', order_date)::DATE) FROM {{report_days}}))
-               AS order_month
+           unnest((
+               SELECT list(DISTINCT date_trunc('month', order_date)::DATE) FROM {{report_days}}
+           )) AS order_month
     FROM buyers
 ),
 states AS (

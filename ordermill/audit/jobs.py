@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.audit import core, feeds, layers, orders, raw_layer, rejects, runs
 from ordermill.entities import CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS, Entity, per_entity
 from ordermill.operators.validation import classify
-from ordermill.plans.run_log import CORE_LAYER
 from ordermill.schemas import (
+    CORE_LAYER,
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_ORDER,
@@ -110,7 +110,7 @@ def vanished_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_id_gaps(spark: SparkSession, location: str) -> DataFrame:
-    """The runs of order ids that no layer has seen, which point to lost deliveries."""
+    """The long runs of order ids that no layer has seen, which point to lost deliveries."""
     read = Warehouse(spark, location).read
     return orders.id_gaps(read(ORDERS_RAW), read(ORDERS_STG), read(FACT_ORDER))
 

@@ -12,9 +12,6 @@ from ordermill.operators.ordering import accumulate, first_per_key
 from ordermill.operators.staging import latest_per_id, latest_valid
 from ordermill.operators.validation import UNACCOUNTED, VALID, classify, has_verdict, valid_rows
 
-# Gaps between ids are first looked for within blocks of 2^16 consecutive ids.
-_BLOCK_BITS = 16
-
 
 def reconciliation(orders_raw: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Every raw order row and its amount, per day of landing, by what the next run does with it.
@@ -74,12 +71,13 @@ def batch_overlap(orders_raw: DataFrame) -> DataFrame:
         )
         .where("is_resent")
     )
-    # Equal values have at most one row per file here, however often they were sent.
+    # Equal values have at most one row per file here, however often they were sent. As both uses
+    # of the versions need all their columns, Spark parses and shuffles them once.
     same_values = Window.partitionBy(*ORDERS.fields)
-    in_first_file = F.max(F.expr("file_name = first_file")).over(same_values)
+    first_sent_at = F.expr("min(if(file_name = first_file, load_timestamp, NULL))")
     return (
         join_per_key(versions, first_files, "order_id")
-        .withColumn("differs", ~in_first_file)
+        .withColumn("differs", first_sent_at.over(same_values).isNull())
         .where("file_name <> first_file")
         .groupBy("first_file", F.col("file_name").alias("other_file"), "order_id")
         .agg(F.max("differs").alias("differs"))
@@ -152,29 +150,29 @@ def vanished_orders(orders_raw: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def id_gaps(orders_raw: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
-    """The runs of order ids that no layer has seen, between ids that one has.
+def id_gaps(
+    orders_raw: DataFrame, staged: DataFrame, facts: DataFrame, min_length: int = 10
+) -> DataFrame:
+    """The runs of at least ``min_length`` order ids that no layer has seen, between known ids.
 
-    A shop numbers its orders consecutively, so a long run points to a file that never arrived.
+    A shop skips an id now and then, but a long run points to a file that never arrived.
     """
     ids = orders_raw.select(parse_integer(F.col("order_id")).alias("id"))
     ids = ids.union(staged.select("order_id")).union(facts.select("order_id"))
-    in_block = Window.partitionBy(F.shiftright("id", _BLOCK_BITS)).orderBy("id")
-    # Only the two ends of each run of consecutive ids have to be brought into one order.
-    run_ends = (
-        ids.distinct()
-        .withColumn("starts_run", F.col("id") - F.lag("id").over(in_block) > 1)
-        .withColumn("ends_run", F.lead("id").over(in_block) - F.col("id") > 1)
-        .fillna(True)
-        .where("id IS NOT NULL AND (starts_run OR ends_run)")
+    # No such run fits between two ids of a block this short, so only its outer ids matter.
+    blocks = (
+        ids.groupBy(F.shiftright("id", min_length.bit_length() - 1))
+        .agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
+        .where("least IS NOT NULL")
+        .select("least", "greatest")
     )
     return (
-        accumulate(run_ends, [], ["id"], previous={"id_before": "id"})
-        .withColumn("missing_ids", F.expr("CAST(id AS decimal(19,0)) - id_before - 1"))
-        .where("starts_run AND missing_ids > 0")
+        accumulate(blocks, [], ["least"], previous={"id_before": "greatest"})
+        .withColumn("missing_ids", F.expr("CAST(least AS decimal(19,0)) - (id_before + 1)"))
+        .where(f"missing_ids >= {min_length}")
         .selectExpr(
             "id_before + 1 AS first_missing",
-            "id - 1 AS last_missing",
+            "least - 1 AS last_missing",
             "CAST(missing_ids AS decimal(20,0)) AS missing_ids",
         )
     )

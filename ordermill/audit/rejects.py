@@ -26,16 +26,16 @@ def field_breakdown(rejects: DataFrame) -> DataFrame:
     return (
         problems.where("problem IS NOT NULL")
         .groupBy("source_table", "field_name", "problem")
-        .agg(F.count("*").alias("record_count"), F.max("rejected_at").alias("last_rejected_at"))
+        .agg(F.sum("records").alias("record_count"), F.max("latest").alias("last_rejected_at"))
     )
 
 
 def order_recovery(rejects: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
     """For each quarantined order with a readable id, whether it reached the warehouse after all."""
     rejected = (
-        _with_original_fields(rejects, ORDERS)
+        _bad_rows(rejects, ORDERS)
         .groupBy(parse_integer(F.col("original.order_id")).alias("order_id"))
-        .agg(F.count("*").alias("times_rejected"), F.min("rejected_at").alias("first_rejected_at"))
+        .agg(F.sum("records").alias("times_rejected"), F.min("earliest").alias("first_rejected_at"))
         .where("order_id IS NOT NULL")
     )
     arrived = (
@@ -55,10 +55,19 @@ def order_recovery(rejects: DataFrame, staged: DataFrame, facts: DataFrame) -> D
     )
 
 
-def _with_original_fields(rejects: DataFrame, entity: Entity) -> DataFrame:
+def _bad_rows(rejects: DataFrame, entity: Entity) -> DataFrame:
+    """A feed's distinct bad rows. Every full run logs them again, but their JSON is read once."""
+    logged = (
+        rejects.where(F.col("source_table") == entity.source_table)
+        .groupBy("source_table", "raw_data")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("rejected_at").alias("earliest"),
+            F.max("rejected_at").alias("latest"),
+        )
+    )
     original = computed_once(json_to_fields(F.col("raw_data"), entity.fields))
-    of_feed = rejects.where(F.col("source_table") == entity.source_table)
-    return of_feed.select("source_table", "rejected_at", original.alias("original"))
+    return logged.withColumn("original", original)
 
 
 def _field_problems(rejects: DataFrame, entity: Entity) -> DataFrame:
@@ -66,8 +75,8 @@ def _field_problems(rejects: DataFrame, entity: Entity) -> DataFrame:
         _problem(F.col(f"original.{name}"), field).alias(name)
         for name, field in entity.fields.items()
     ]
-    record = ["source_table", "rejected_at"]
-    checked = _with_original_fields(rejects, entity).select(*record, *problems)
+    record = ["source_table", "records", "latest"]
+    checked = _bad_rows(rejects, entity).select(*record, *problems)
     return checked.unpivot(record, list(entity.fields), "field_name", "problem")
 
 

@@ -10,7 +10,7 @@ from ordermill.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from ordermill.functions.times import seconds_between, timestamp, within_hours
 from ordermill.operators.joins import overall
 from ordermill.operators.ordering import accumulate, descending
-from ordermill.plans.run_log import CORE_LAYER, SUCCESS
+from ordermill.schemas import CORE_LAYER, SUCCESS
 
 LOAD_LAYERS = (*[entity.staging_layer for entity in ENTITIES], CORE_LAYER)
 

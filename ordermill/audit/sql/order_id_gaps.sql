@@ -7,4 +7,4 @@ neighbours AS (SELECT order_id, lag(order_id) OVER (ORDER BY order_id) AS id_bef
 SELECT id_before + 1 AS first_missing, order_id - 1 AS last_missing,
        (order_id::HUGEINT - id_before - 1)::DECIMAL(20, 0) AS missing_ids
 FROM neighbours
-WHERE id_before + 1 < order_id
+WHERE missing_ids >= 10

@@ -1,4 +1,4 @@
-"""All jobs and streams by name."""
+"""All jobs, streams and readable tables by name."""
 
 import inspect
 from collections.abc import Callable
@@ -13,6 +13,10 @@ from ordermill.entities import CUSTOMERS, PRODUCTS
 from ordermill.models import jobs as models
 from ordermill.plans import jobs as plans
 from ordermill.plans import steps
+from ordermill.plans.core_load import ORDER_BACKLOG
+from ordermill.plans.daily_run import STEP_HISTORY
+from ordermill.plans.reporting import SalesSummary
+from ordermill.schemas import BASE_TABLES
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import core, orders, sales, stalls
 from ordermill.streaming import jobs as streaming
@@ -39,3 +43,24 @@ STREAMS: dict[str, Callable[[Warehouse, str | None], StreamingQuery]] = {
     "buying_spells": sales.start_buying_spells,
     "feed_stalls": stalls.start_stall_watch,
 }
+
+_PLAIN_TABLES = (
+    *BASE_TABLES,
+    STEP_HISTORY,
+    ORDER_BACKLOG,
+    core.WAITING_ORDERS,
+    orders.CLEAN_ORDERS,
+    orders.UNACCOUNTED_ORDERS,
+    stalls.FEED_STALLS,
+)
+
+# How to read what the loads and the streams have stored.
+TABLES: dict[str, Callable[[Warehouse], DataFrame]] = {
+    **{spec.name: partial(Warehouse.read, spec=spec) for spec in _PLAIN_TABLES},
+    "daily_product_sales": lambda warehouse: SalesSummary(warehouse).table.read(),
+    "validation_counts": lambda warehouse: orders.validation_counts(warehouse).read(),
+    "first_deliveries": lambda warehouse: orders.first_deliveries(warehouse).read(),
+    "orders_ahead_of_customers": orders.orders_ahead_of_customers,
+    "weekly_sales": lambda warehouse: sales.weekly_sales(warehouse).read(),
+    "buying_spells": lambda warehouse: sales.buying_spells(warehouse).read(),
+}

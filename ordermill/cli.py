@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from ordermill.audit import jobs as audit
-from ordermill.catalog import JOBS, STREAMS
+from ordermill.catalog import JOBS, STREAMS, TABLES
 from ordermill.entities import ENTITIES
 from ordermill.plans import core_load, recovery, reporting
 from ordermill.plans.daily_run import run_daily
@@ -24,7 +25,7 @@ Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], int | None]
 
 _FEEDS = {entity.folder: entity for entity in ENTITIES}
-_TABLES = {spec.name: spec for spec in BASE_TABLES}
+_SPECS = {spec.name: spec for spec in BASE_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -34,6 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, function in JOBS.items():
             print(f"{name:32} {_summary(function)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return options.command(Warehouse(build_session(), options.warehouse), options) or 0
 
 
@@ -81,6 +84,11 @@ def verify(warehouse: Warehouse, options: Options) -> int:
     return 0 if all(check.passed for check in checks) else 1
 
 
+def summarize(warehouse: Warehouse, options: Options) -> None:
+    """Fold the newly loaded facts into the table daily_product_sales."""
+    reporting.SalesSummary(warehouse).refresh()
+
+
 def export(warehouse: Warehouse, options: Options) -> None:
     """Publish the sales report as monthly CSV extracts, and give their control totals."""
     manifest = reporting.export_report(reporting.read_report(warehouse), options.folder)
@@ -91,7 +99,7 @@ def sql(warehouse: Warehouse, options: Options) -> None:
     """Query the view sales_report, and any tables named, in Spark SQL."""
     reporting.publish_report(warehouse)
     for name in options.tables:
-        warehouse.read(_TABLES[name]).createOrReplaceTempView(name)
+        TABLES[name](warehouse).createOrReplaceTempView(name)
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
@@ -116,7 +124,7 @@ def rebuild(warehouse: Warehouse, options: Options) -> None:
 def compact(warehouse: Warehouse, options: Options) -> None:
     """Rewrite tables that many small writes have scattered. Stop their writers first."""
     for name in options.tables:
-        print(f"{name}: {warehouse.table(_TABLES[name]).compact().row_count} rows")
+        print(f"{name}: {warehouse.table(_SPECS[name]).compact().row_count} rows")
 
 
 def _file_ingests(warehouse: Warehouse, options: Options) -> list[FileIngest]:
@@ -157,14 +165,15 @@ def _parser() -> argparse.ArgumentParser:
     add(stream, _interval_option).add_argument("streams", nargs="+", choices=STREAMS)
     add(release, _result_options)
     add(verify)
+    add(summarize)
     add(export, _result_options).add_argument("folder", help="where the extracts are published")
     query = add(sql, _result_options)
     query.add_argument("statement")
-    query.add_argument("--tables", nargs="+", choices=_TABLES, default=[], metavar="TABLE")
+    query.add_argument("--tables", nargs="+", choices=TABLES, default=[], metavar="TABLE")
     add(job, _result_options).add_argument("name", choices=JOBS, metavar="NAME")
     add(repair)
     add(rebuild).add_argument("target", help="the new warehouse's folder")
-    add(compact).add_argument("tables", nargs="+", choices=_TABLES, metavar="TABLE")
+    add(compact).add_argument("tables", nargs="+", choices=_SPECS, metavar="TABLE")
     return parser
 
 

@@ -31,7 +31,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _parse_decimal(text: Column, decimal_type: str) -> Column:
-    # The size is judged as a double first: rescaling 1e-99999999 exactly would stall the task.
+    # The size is checked as a double first: rescaling 1e-99999999 exactly would stall the task.
     size = F.abs(text.try_cast("double"))
     in_reach = F.when(size < 1e-3, F.lit("0")).when(size < 1e19, text)
     return F.when(_matches(text, _NUMBER), in_reach.try_cast(decimal_type))

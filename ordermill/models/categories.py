@@ -20,7 +20,7 @@ _WORD = r"[\p{L}\p{N}]+"
 def infer_categories(products_raw: DataFrame, folds: int = 5, smoothing: float = 0.5) -> DataFrame:
     """Each named product's ``given_category``, if any, and its ``suggested_category``.
 
-    The products are dealt into folds, and each fold is judged by a model of the other folds. No
+    The products are dealt into folds, and each fold is scored by a model of the other folds. No
     product's own category can thus confirm itself, and a suggestion that differs is worth a look.
     """
     named = classify(products_raw, PRODUCTS).dropna(subset=["product_id", "product_name"])

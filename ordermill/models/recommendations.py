@@ -12,8 +12,9 @@ lists, here called shelves, without scoring every product for every customer.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import join_per_key, overall
+from ordermill.operators.joins import as_lookup, join_per_key, overall
 from ordermill.operators.ordering import accumulate, count_out, top_per_key
+from ordermill.operators.partitioning import spread
 from ordermill.sources.scratch import materialize
 
 
@@ -29,8 +30,8 @@ def recommend(history: DataFrame, count: int = 10, prior_purchases: float = 10.0
     Everybody's mix of categories weighs as much as ``prior_purchases`` of the customer's own.
     """
     bought = materialize(history.select("customer_id", "product_id", "category").distinct())
-    # Every product stands on its category's shelf, and on the general one, whose name is null.
-    shelved = bought.withColumn("shelf", F.expr("explode(array(category, NULL))"))
+    # Every product stands on its category's shelf, and on the general one, whose number is null.
+    shelved = bought.withColumn("shelf", F.expr("explode(array(xxhash64(category), NULL))"))
 
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     places = accumulate(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
@@ -47,8 +48,9 @@ def recommend(history: DataFrame, count: int = 10, prior_purchases: float = 10.0
             f"{prior_purchases}D / all_buyers + if(shelf IS NULL, 0, owned / shelf_buyers) AS pull",
         )
     )
+    looks = count_out(spread(visits, "customer_id", "shelf"), "depth", "position")
     candidates = (
-        join_per_key(count_out(visits, "depth", "position"), places, ["shelf", "position"])
+        join_per_key(looks, as_lookup(places), ["shelf", "position"])
         .groupBy("customer_id", "product_id")
         .agg(F.expr("max(pull * buyers) AS score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import join_per_key
-from ordermill.sources.scratch import materialize
+from ordermill.operators.partitioning import spread
+from ordermill.sources.scratch import cached, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -47,36 +48,53 @@ def _forms_stars(edges: DataFrame) -> bool:
     return nodes.where("is_high = 1 AND links > 1").isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int,
+    damping: float,
+    edges_per_piece: int = 100_000,
+) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, starting from equal scores.
 
-    ``edges`` has one row per ``source`` and ``target`` with a ``weight``. A node without edges
-    shares its score among all nodes. That needs no edges of its own: scores add up to 1, so
-    whatever did not travel along an edge is the part that every node gets alike.
+    ``edges`` has one row per ``source`` and ``target`` with a ``weight``. They are partitioned
+    once, and in each iteration only the scores come to them.
+
+    A node without edges shares its score among all nodes. That needs no edges of its own: scores
+    add up to 1, so whatever did not travel along an edge is the part that every node gets alike.
     """
-    node_count = nodes.count()
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        join_per_key(edges, outflow, "source").selectExpr(
-            "source AS node", "target", f"{damping}D * weight / outflow AS share"
+    node_count = max(nodes.count(), 1)
+    received = nodes.limit(0).selectExpr("node", "1L AS pieces", "0D AS received")
+    score = F.lit(1 / node_count)
+    with cached(_shares(edges, damping, edges_per_piece)) as shares:
+        for _ in range(iterations):
+            per_piece = received.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
+            flow = Observation()
+            received = materialize(
+                shares.join(per_piece, ["node", "piece"], "left")
+                .groupBy("target", "target_pieces")
+                .agg(F.sum(F.col("share") * score))
+                .toDF(*received.columns)
+                .observe(flow, F.expr("coalesce(sum(received), 0D) AS total"))
+            )
+            score = F.coalesce("received", F.lit(0.0)) + (1 - flow.get["total"]) / node_count
+    return nodes.join(received, "node", "left").select("node", score.alias("score"))
+
+
+def _shares(edges: DataFrame, damping: float, edges_per_piece: int) -> DataFrame:
+    """The ``share`` of a node's score that each edge carries. A hub's edges come in pieces."""
+    senders = materialize(
+        edges.groupBy(F.col("source").alias("node")).agg(
+            F.sum("weight").alias("outflow"), F.ceil(F.count("*") / edges_per_piece).alias("pieces")
         )
     )
-
-    received = nodes.limit(0).select("node", F.lit(0.0).alias("received"))
-    travelled = 0.0
-
-    def scored(rows: DataFrame) -> DataFrame:
-        alike = (1 - travelled) / max(node_count, 1)
-        score = F.coalesce("received", F.lit(0.0)) + alike
-        return rows.join(received, "node", "left").withColumn("score", score).drop("received")
-
-    for _ in range(iterations):
-        flow = Observation()
-        received = materialize(
-            scored(shares)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(share * score) AS received"))
-            .observe(flow, F.expr("coalesce(sum(received), 0D) AS total"))
-        )
-        travelled = flow.get["total"]
-    return scored(nodes)
+    hubs = senders.where("pieces > 1").selectExpr("node AS target", "pieces AS target_pieces")
+    shares = join_per_key(edges.withColumnRenamed("source", "node"), senders, "node")
+    shares = join_per_key(shares, hubs, "target", "left").selectExpr(
+        "node",
+        "pmod(xxhash64(target), pieces) AS piece",
+        "target",
+        "coalesce(target_pieces, 1) AS target_pieces",
+        f"{damping}D * weight / outflow AS share",
+    )
+    return spread(shares, "node", "piece").sortWithinPartitions("node", "piece")

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of the data.
 
-No table is forced into a broadcast. Spark broadcasts what it knows to be small, and otherwise
+Nothing is broadcast unless it has been counted or Spark knows it to be small. In any other join,
 adaptive execution splits the partition of a hot key over many tasks. That needs no help where two
 tables are joined as they are read; the functions here cover the other cases.
 """
@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a few numbers each that are broadcast, some tens of megabytes.
+_MAX_BROADCAST_ROWS = 1_000_000
 # Integer keys are compared in ranges of 2^12 before they are compared one by one.
 _RANGE_BITS = 12
-_MAX_BROADCAST_RANGES = 1_000_000
 # The extra pass over a batch pays once the history has this many times its rows.
 _LONG_HISTORY = 10
 
@@ -37,6 +38,15 @@ def without_keys_of(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return join_per_key(rows, known.select(key).distinct(), key, "left_anti")
 
 
+def as_lookup(numbers: DataFrame) -> DataFrame:
+    """Prepare a stored table of a few numbers per row for a join with exploded rows.
+
+    Spark's estimates ignore ``explode``, so left alone it might broadcast the exploded side. The
+    table is broadcast if it proves small, and otherwise neither side is.
+    """
+    return numbers.hint("broadcast" if numbers.count() <= _MAX_BROADCAST_ROWS else "merge")
+
+
 def history_near(
     history: DataFrame, batch: DataFrame, key: str, history_rows: int, batch_rows: int
 ) -> DataFrame:
@@ -50,7 +60,7 @@ def history_near(
         return history
     id_range = F.shiftright(key, _RANGE_BITS)
     ranges = batch.select(id_range.alias("id_range")).distinct()
-    if ranges.count() > _MAX_BROADCAST_RANGES:
+    if ranges.count() > _MAX_BROADCAST_ROWS:
         return history
     return history.join(F.broadcast(ranges), id_range == F.col("id_range"), "left_semi")
 

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import as_lookup
+from ordermill.operators.partitioning import spread
 from ordermill.sources.scratch import materialize
 
 
@@ -19,14 +21,14 @@ def one_edit_links(texts: DataFrame, node: str, text: str, within: Sequence[str]
     An edit inserts, deletes or replaces one code point. Each text is linked only to the least node
     under each of its patterns, which connects the same groups as all pairs would.
     """
-    patterns = _patterns(texts, node, text, within)
+    patterns = _patterns(spread(texts, node), node, text, within)
     shared = (
         patterns.groupBy("hash_1", "hash_2")
         .agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
         .where("least < greatest")
         .drop("greatest")
     )
-    linked = patterns.join(materialize(shared), ["hash_1", "hash_2"])
+    linked = patterns.join(as_lookup(materialize(shared)), ["hash_1", "hash_2"])
     return linked.where("node <> least").select("node", "least")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import join_per_key
+from ordermill.operators.partitioning import spread
 from ordermill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -98,10 +99,10 @@ def count_out(rows: DataFrame, count: str, number: str, per_task: int = 100_000)
         return F.explode(F.expr(f"sequence(CAST({first} AS bigint), {last})"))
 
     few = rows.where(f"{count} <= {per_task}").withColumn(number, numbers("1", count))
-    many = (
-        rows.where(f"{count} > {per_task}")
-        .withColumn("_first", F.explode(F.expr(f"sequence(1, {count}, {per_task})")))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first")
-        .withColumn(number, numbers("_first", f"least(_first + {per_task - 1}, {count})"))
+    runs = rows.where(f"{count} > {per_task}").withColumn(
+        "_first", F.explode(F.expr(f"sequence(1, {count}, {per_task})"))
+    )
+    many = spread(runs, *runs.columns).withColumn(
+        number, numbers("_first", f"least(_first + {per_task - 1}, {count})")
     )
     return few.unionByName(many.drop("_first"))

@@ -18,8 +18,9 @@ from ordermill.operators.star import (
     with_dimension_keys,
     with_surrogate_keys,
 )
-from ordermill.plans.run_log import CORE_LAYER, LoadResult, run_logged
+from ordermill.plans.run_log import LoadResult, run_logged
 from ordermill.schemas import (
+    CORE_LAYER,
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_ORDER,

@@ -45,6 +45,7 @@ STEP_HISTORY = TableSpec(
         "attempt": "int",
         "name": TEXT,
         "state": TEXT,
+        "message": TEXT,
         "error_message": TEXT,
         **dict.fromkeys(TABLE_SIZES, INTEGER),
         "start_time": TIMESTAMP,
@@ -79,51 +80,61 @@ def run_daily(
     run_time = as_utc(run_time) if run_time else utc_now()
     attempt = _Attempt(warehouse, run_time)
 
-    with attempt.step("load_staging"):
+    with attempt.step("load_staging") as messages:
         if incremental:
-            loads = [IncrementalLoad(warehouse, e, strict).run(run_time=run_time) for e in ENTITIES]
+            loads = [
+                IncrementalLoad(warehouse, entity, strict).run(run_time=run_time)
+                for entity in ENTITIES
+            ]
         else:
             loads = load_staging(warehouse, run_time, strict)
-    with attempt.step("load_dim_fact"):
-        loads.append(load_core(warehouse, run_time, incremental, before_facts))
+        messages.extend(load.message for load in loads)
+    with attempt.step("load_dim_fact") as messages:
+        core = load_core(warehouse, run_time, incremental, before_facts)
+        messages.append(core.message)
     with attempt.step("refresh_reporting"):
         publish_report(warehouse)
-    with attempt.step("run_summary"):
-        own_loads = warehouse.read(RUN_LOG).where(F.col("start_time") >= timestamp(attempt.started))
-        summary = run_summary(own_loads).first()["body"]
-    return RunOutcome(loads, summary)
+    with attempt.step("run_summary") as messages:
+        summary = run_summary(attempt.logged_loads()).first()["body"]
+        messages.append(summary)
+    return RunOutcome([*loads, core], summary)
 
 
 class _Attempt:
     """One try at the run for a given run time, recorded step by step in the step history."""
 
     def __init__(self, warehouse: Warehouse, run_time: datetime):
-        self.started = utc_now()
         self._warehouse = warehouse
         self._run_time = run_time
+        self._earlier_log_entries = len(warehouse.table(RUN_LOG).commits())
         earlier = warehouse.read(STEP_HISTORY).where(F.col("run_time") == timestamp(run_time))
         last = earlier.select("attempt").orderBy(F.desc("attempt")).first()
         self._number = last["attempt"] + 1 if last else 1
 
     @contextmanager
-    def step(self, name: str) -> Iterator[None]:
-        start_time = utc_now()
+    def step(self, name: str) -> Iterator[list[str]]:
+        """Record how the block ends. It gets a list for the messages to be kept with it."""
+        start_time, messages = utc_now(), []
         try:
-            yield
+            yield messages
         except Exception as error:
-            self._record(name, start_time, "FAILED", error)
+            self._record(name, start_time, state="FAILED", error_message=error)
             raise
-        self._record(name, start_time, "SUCCEEDED", None)
+        self._record(name, start_time, state="SUCCEEDED", message="\n".join(messages) or None)
 
-    def _record(self, name: str, start_time: datetime, state: str, error: Exception | None) -> None:
+    def logged_loads(self) -> DataFrame:
+        """The rows that have been added to the run log since the attempt began."""
+        log = self._warehouse.table(RUN_LOG)
+        return log.written_by(log.commits()[self._earlier_log_entries :])
+
+    def _record(self, name: str, start_time: datetime, **outcome: object) -> None:
         counters = [self._warehouse.table(spec).row_count for spec in TABLE_SIZES.values()]
         sizes = dict(zip(TABLE_SIZES, run_together(self._warehouse.spark, counters), strict=True))
         self._warehouse.table(STEP_HISTORY).append_row(
             run_time=self._run_time,
             attempt=self._number,
             name=name,
-            state=state,
-            error_message=error,
             start_time=start_time,
+            **outcome,
             **sizes,
         )

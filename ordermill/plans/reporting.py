@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import merged_sales_totals, sales_totals, sum_money
+from ordermill.functions.money import merged_sales_totals, sum_money
 from ordermill.functions.times import month_of, timestamp
 from ordermill.operators.star import sales_report
 from ordermill.plans.core_load import read_dimensions
@@ -73,7 +73,8 @@ class SalesSummary:
     """Stored sales per day and product, kept current from the newly loaded facts alone.
 
     Each row notes when its facts were loaded. The latest of these times is how far the summary
-    reaches, so the totals and the progress are saved in one write and cannot disagree.
+    reaches, so the totals and the progress are saved in one write and cannot disagree. Facts that
+    are loaded after a refresh must therefore bear a later time than those before it.
     """
 
     _GRAIN = ("order_date", "product_key")
@@ -94,13 +95,17 @@ class SalesSummary:
         if before:
             facts = facts.where(F.col("load_timestamp") < timestamp(before))
 
+        # This list grows with the calendar only.
         months = [row[0] for row in facts.select(month_of("order_date")).distinct().collect()]
         if not months:
             return
-        additions = facts.groupBy(*self._GRAIN).agg(
-            *sales_totals(),
-            F.min("load_timestamp").alias("first_loaded_at"),
-            F.max("load_timestamp").alias("last_loaded_at"),
+        additions = facts.selectExpr(
+            *self._GRAIN,
+            "1L AS orders",
+            "quantity",
+            "sales_amount AS revenue",
+            "load_timestamp AS first_loaded_at",
+            "load_timestamp AS last_loaded_at",
         )
         self.table.replace_months(
             self.table.read_months(months)

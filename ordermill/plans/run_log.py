@@ -1,15 +1,15 @@
 """Recording every load in the run log, whether it succeeds or fails."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from ordermill.functions.times import utc_now
-from ordermill.schemas import RUN_LOG
+from ordermill.schemas import FAILED, RUN_LOG, SUCCESS
 from ordermill.sources.warehouse import Warehouse
 
-SUCCESS = "SUCCESS"
-FAILED = "FAILED"
-CORE_LAYER = "CORE"
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -33,20 +33,15 @@ def run_logged(
 
     An error is logged with its message and then raised again.
     """
-    log = warehouse.table(RUN_LOG)
-    entry = {"layer_name": layer_name, "start_time": utc_now()}
+    record = partial(
+        warehouse.table(RUN_LOG).append_row, layer_name=layer_name, start_time=utc_now()
+    )
     try:
         processed, rejected = load()
     except Exception as error:
-        log.append_row(
-            **entry, status=FAILED, rows_processed=None, rows_rejected=None, error_message=error
-        )
+        record(status=FAILED, error_message=error)
         raise
-    log.append_row(
-        **entry,
-        status=SUCCESS,
-        rows_processed=processed,
-        rows_rejected=rejected,
-        error_message=None,
-    )
-    return LoadResult(layer_name, processed, rejected)
+    record(status=SUCCESS, rows_processed=processed, rows_rejected=rejected)
+    result = LoadResult(layer_name, processed, rejected)
+    _logger.info("%s: %d rows processed, %d rejected", result.message, processed, rejected)
+    return result

@@ -135,6 +135,11 @@ RUN_LOG = TableSpec(
     time_column="end_time",
 )
 
+# The two statuses of the run log, and the layer name of the core load.
+SUCCESS = "SUCCESS"
+FAILED = "FAILED"
+CORE_LAYER = "CORE"
+
 RAW_TABLES = (CUSTOMERS_RAW, PRODUCTS_RAW, ORDERS_RAW)
 
 # The tables that every warehouse has.

@@ -38,6 +38,15 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         yield _stored(rows, f"{folder}/rows", spark)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store the rows partition by partition, so that every later read meets them in one order."""
     _shared_folder(rows.sparkSession)

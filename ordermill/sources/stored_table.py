@@ -115,10 +115,11 @@ class StoredTable:
         return self._commit(APPEND, rows, label, now)
 
     def append_row(self, **values: object) -> Commit:
-        """Add a single row, given by column name."""
+        """Add a single row, given by column name. Other columns take their default, or null."""
+        defaulted = {self.spec.uuid_column, self.spec.time_column}
+        row = {**dict.fromkeys(self.spec.columns.keys() - defaulted), **values}
         fields = [
-            F.lit(None if value is None else str(value)).alias(name)
-            for name, value in values.items()
+            F.lit(None if value is None else str(value)).alias(name) for name, value in row.items()
         ]
         return self.append(self.spark.range(1, numPartitions=1).select(*fields))
 

@@ -34,6 +34,7 @@ from ordermill.schemas import (
     TableSpec,
 )
 from ordermill.session import run_together
+from ordermill.sources.scratch import cached
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import start_stream
 from ordermill.streaming.running_table import RunningTable
@@ -64,22 +65,8 @@ def start_validation(warehouse: Warehouse, every: str | None = None) -> Streamin
     def route(batch: DataFrame, label: str) -> None:
         # Only bad rows need their untouched fields, which would double the size of the cache.
         untouched = F.when(~has_verdict(VALID), F.col("original"))
-        rows = classify(batch, ORDERS).withColumn("original", untouched).persist()
-        valid_amount = sum_money(F.when(has_verdict(VALID), F.col("sales_amount")))
-        counts = rows.groupBy(day_of("load_timestamp").alias("load_date")).agg(
-            *verdict_counts(), valid_amount.alias("valid_amount")
-        )
-        outputs = {
-            CLEAN_ORDERS: rows.where(has_verdict(VALID)),
-            REJECTED_RECORDS: reject_records(rows, ORDERS),
-            UNACCOUNTED_ORDERS: rows.where(has_verdict(UNACCOUNTED)).select("original.*", *LINEAGE),
-        }
-        writes = [partial(warehouse.table(to).append, out, label) for to, out in outputs.items()]
-        writes.append(partial(validation_counts(warehouse).add, counts, label))
-        try:
-            run_together(warehouse.spark, writes)
-        finally:
-            rows.unpersist()
+        with cached(classify(batch, ORDERS).withColumn("original", untouched)) as rows:
+            _write_by_verdict(warehouse, rows, label)
 
     return start_stream(warehouse, "order_validation", warehouse.stream(ORDERS_RAW), route, every)
 
@@ -162,6 +149,21 @@ def orders_ahead_of_customers(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _write_by_verdict(warehouse: Warehouse, rows: DataFrame, label: str) -> None:
+    valid_amount = sum_money(F.when(has_verdict(VALID), F.col("sales_amount")))
+    counts = rows.groupBy(day_of("load_timestamp").alias("load_date")).agg(
+        *verdict_counts(), valid_amount.alias("valid_amount")
+    )
+    outputs = {
+        CLEAN_ORDERS: rows.where(has_verdict(VALID)),
+        REJECTED_RECORDS: reject_records(rows, ORDERS),
+        UNACCOUNTED_ORDERS: rows.where(has_verdict(UNACCOUNTED)).select("original.*", *LINEAGE),
+    }
+    writes = [partial(warehouse.table(to).append, out, label) for to, out in outputs.items()]
+    writes.append(partial(validation_counts(warehouse).add, counts, label))
+    run_together(warehouse.spark, writes)
+
+
 def _sightings(warehouse: Warehouse) -> RunningTable:
     def combine(sightings: DataFrame) -> DataFrame:
         return sightings.groupBy("customer_id", "order_id").agg(F.min("seen_at").alias("seen_at"))

@@ -29,7 +29,10 @@ def test_from_an_empty_folder_to_the_report(spark, tmp_path, capsys):
     assert "0 orders were repeated" in output("repair")
     assert output("compact", "run_log") == "run_log: 4 rows\n"
     output("stream", "fact_load", "weekly_sales")
+    assert "Office" in output("sql", "TABLE weekly_sales", "--tables", "weekly_sales")
     output("release")
+    output("summarize")
+    assert "20.00" in output("sql", "TABLE daily_product_sales", "--tables", "daily_product_sales")
     output("rebuild", f"{tmp_path}/rebuilt")
     assert "Byron, Ada" in output("job", "sales_report", on=f"{tmp_path}/rebuilt")
 

@@ -1,4 +1,4 @@
-"""Three days of hand-written deliveries, made up for the tests, from the raw layer to the report."""
+"""Three days of deliveries, made up for the tests, from the raw layer to the report."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -131,6 +131,7 @@ def test_a_failed_load_is_logged_and_stops_the_run_until_it_is_repeated(
         "EXECUTION SUMMARY\n\nCustomers Processed: 2\nProducts Processed: 2\n"
         "Orders Processed: 3\nRejected Records: 7\nPipeline Status: SUCCESS"
     )
+    assert (outcome.summary,) in tuples(warehouse.read(STEP_HISTORY), "message")
     steps = tuples(warehouse.read(STEP_HISTORY), "start_time", "attempt", "name", "state")
     assert [step[1:] for step in steps] == [
         (1, "load_staging", "FAILED"),

@@ -66,7 +66,7 @@ def test_history_is_narrowed_to_a_batch_unless_its_keys_are_too_scattered(spark,
         return {key for (key,) in tuples(joins.history_near(history, batch, "id", 40_000, 2))}
 
     assert near() == {*range(-4096, 0), *range(8192, 12288)}
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_RANGES", 1)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 1)
     assert len(near()) == 40_000
 
 
@@ -82,7 +82,8 @@ def test_components_of_a_long_chain_a_hub_and_stray_links(spark):
     assert dict(tuples(connected_components(_frame(spark, links, "a", "b")))) == _components(links)
 
 
-def test_page_rank_equals_the_matrix_iteration(spark):
+@pytest.mark.parametrize("edges_per_piece", [1, 100])
+def test_page_rank_equals_the_matrix_iteration(spark, edges_per_piece):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 2), (2, 0, 1), (2, 3, 5)]
     weights = np.zeros((5, 5))
     for source, target, weight in edges:
@@ -93,7 +94,7 @@ def test_page_rank_equals_the_matrix_iteration(spark):
         scores = 0.15 / 5 + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
 
     graph = spark.range(5).toDF("node"), _frame(spark, edges, "source", "target", "weight")
-    ranked = page_rank(*graph, iterations=7, damping=0.85)
+    ranked = page_rank(*graph, iterations=7, damping=0.85, edges_per_piece=edges_per_piece)
     assert [score for _, score in tuples(ranked, "node", "score")] == pytest.approx(scores, 1e-12)
 
 

@@ -65,7 +65,8 @@ def test_repairs_leave_first_landings_and_single_facts_and_then_rest(spark, loca
 
     first_landings = """FROM orders_raw
         QUALIFY load_timestamp = min(load_timestamp) OVER (PARTITION BY file_name)"""
-    first_facts = "SELECT order_id, min(load_timestamp) AS load_timestamp FROM fact_order GROUP BY 1"
+    first_facts = """SELECT order_id, min(load_timestamp) AS load_timestamp
+        FROM fact_order GROUP BY order_id"""
     assert_same_rows(warehouse.read(ORDERS_RAW), query(location, first_landings))
     assert_same_rows(warehouse.read(FACT_ORDER), query(location, first_facts))
     assert [len(warehouse.table(spec).commits()) for spec in (ORDERS_RAW, FACT_ORDER)] == [1, 1]

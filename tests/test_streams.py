@@ -3,9 +3,19 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ordermill import schemas
-from ordermill.catalog import STREAMS
+from ordermill.catalog import STREAMS, TABLES
 from ordermill.plain_sql import plain_sql
+from ordermill.schemas import (
+    CUSTOMERS_RAW,
+    DIM_CUSTOMER,
+    FACT_ORDER,
+    INTEGER,
+    ORDERS_RAW,
+    ORDERS_STG,
+    RAW_TABLES,
+    REJECTED_RECORDS,
+    TableSpec,
+)
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import core, orders, runner, sales, stalls
 from ordermill.streaming.runner import finish
@@ -15,37 +25,17 @@ from tests.support import assert_same_rows, frame, query, tuples
 
 # For each stream: the tables it follows, the SQL of its result, and how that result is read.
 _CASES = {
-    "order_validation": (
-        [schemas.ORDERS_RAW],
-        "stream_order_validation",
-        lambda warehouse: orders.validation_counts(warehouse).read(),
-    ),
-    "order_dedup": (
-        [schemas.ORDERS_RAW],
-        "stream_order_dedup",
-        lambda warehouse: orders.first_deliveries(warehouse).read(),
-    ),
+    "order_validation": ([ORDERS_RAW], "stream_order_validation", TABLES["validation_counts"]),
+    "order_dedup": ([ORDERS_RAW], "stream_order_dedup", TABLES["first_deliveries"]),
     "customer_matching": (
-        [schemas.ORDERS_RAW, schemas.CUSTOMERS_RAW],
+        [ORDERS_RAW, CUSTOMERS_RAW],
         "stream_orders_await_customers",
-        orders.orders_ahead_of_customers,
-    ),
-    "fact_load": ([schemas.ORDERS_STG], "stream_fact_load", core.fact_load_outcome),
-    "weekly_sales": (
-        [schemas.FACT_ORDER],
-        "stream_weekly_sales",
-        lambda warehouse: sales.weekly_sales(warehouse).read(),
-    ),
-    "buying_spells": (
-        [schemas.FACT_ORDER],
-        "stream_buying_spells",
-        lambda warehouse: sales.buying_spells(warehouse).read(),
-    ),
-    "feed_stalls": (
-        schemas.RAW_TABLES,
-        "stream_feed_stalls",
-        lambda warehouse: warehouse.read(stalls.FEED_STALLS),
+        TABLES["orders_ahead_of_customers"],
     ),
+    "fact_load": ([ORDERS_STG], "stream_fact_load", core.fact_load_outcome),
+    "weekly_sales": ([FACT_ORDER], "stream_weekly_sales", TABLES["weekly_sales"]),
+    "buying_spells": ([FACT_ORDER], "stream_buying_spells", TABLES["buying_spells"]),
+    "feed_stalls": (RAW_TABLES, "stream_feed_stalls", TABLES["feed_stalls"]),
 }
 
 
@@ -93,8 +83,8 @@ def test_stream_result_does_not_depend_on_batches(in_three_waves, locations, nam
 
 def test_upserts_keep_keys_and_ignore_older_rows_that_come_late(in_three_waves, locations):
     keys = set()
-    for warehouse in in_three_waves("customers_upsert", [schemas.CUSTOMERS_RAW]):
-        dimension = warehouse.read(schemas.DIM_CUSTOMER)
+    for warehouse in in_three_waves("customers_upsert", [CUSTOMERS_RAW]):
+        dimension = warehouse.read(DIM_CUSTOMER)
         earlier_keys, keys = keys, set(tuples(dimension, "customer_key", "customer_id"))
         assert earlier_keys <= keys
 
@@ -107,7 +97,7 @@ def test_upserts_keep_keys_and_ignore_older_rows_that_come_late(in_three_waves,
 
 
 def test_validation_sends_every_row_to_exactly_one_table(spark, locations):
-    warehouse = Warehouse(spark, locations["awkward"]).clone(keep=[schemas.ORDERS_RAW])
+    warehouse = Warehouse(spark, locations["awkward"]).clone(keep=[ORDERS_RAW])
     finish(orders.start_validation(warehouse))
 
     def expected(sql):
@@ -117,12 +107,12 @@ def test_validation_sends_every_row_to_exactly_one_table(spark, locations):
     unaccounted = f"SELECT file_name, load_timestamp FROM ({typed}) WHERE verdict = 'unaccounted'"
     read = warehouse.read
     assert_same_rows(read(orders.CLEAN_ORDERS), expected(plain_sql("orders_clean")))
-    assert_same_rows(read(schemas.REJECTED_RECORDS), expected(plain_sql("orders_rejects")))
+    assert_same_rows(read(REJECTED_RECORDS), expected(plain_sql("orders_rejects")))
     assert_same_rows(read(orders.UNACCOUNTED_ORDERS), expected(unaccounted))
 
 
 def test_a_running_table_merges_its_parts_before_they_become_many(spark, warehouse_with):
-    table = warehouse_with({}).table(schemas.TableSpec("audit", "total", {"id": schemas.INTEGER}))
+    table = warehouse_with({}).table(TableSpec("audit", "total", {"id": INTEGER}))
     total = RunningTable(table, lambda rows: rows.selectExpr("sum(id) AS id"), max_parts=2)
     for batch in [1, 2, 3, 3, 4]:
         total.add(spark.range(batch, batch + 1), f"batch-{batch}")
