@@ -4,7 +4,7 @@ The guest checkout is one customer with a large share of all orders. So windows
 ever run over monthly totals here, and anything per order goes through ``accumulate``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import per_unit, sum_money
@@ -87,29 +87,12 @@ def rfm_scores(report: DataFrame, levels: int = 5) -> DataFrame:
     customers are then compared with these few thresholds.
     """
     buyers = rfm_values(report)
-    rated = {name: f"CAST({value} AS {MONEY_TOTAL})" for name, value in _RATED.items()}
-    values = (
-        buyers.selectExpr(*[f"{value} AS {name}" for name, value in rated.items()])
-        .unpivot([], None, "measure", "value")
-        .groupBy("measure", "value")
-        .count()
-    )
-    ranked = accumulate(values, ["measure"], ["value"], {"up_to": "count"})
-    ranked = ranked.withColumn("buyers", overall(buyers, F.count("*")))
-    scored = ranked.selectExpr("*", f"1 + {levels} * (up_to - count) div buyers AS score")
-
-    def least_values(measure: str) -> str:
-        earns = [f"measure = '{measure}' AND score >= {score}" for score in range(2, levels + 1)]
-        return f"array({', '.join(f'min(value) FILTER (WHERE {each})' for each in earns)})"
-
-    thresholds = F.struct(*[F.expr(least_values(name)).alias(name) for name in rated])
-    return buyers.withColumn("thresholds", overall(scored, thresholds)).selectExpr(
-        *buyers.columns,
-        *[
-            f"1 + size(filter(thresholds.{name}, least -> {value} >= least)) AS {name}_score"
-            for name, value in rated.items()
-        ],
-    )
+    scores = [
+        f"1 + size(filter(thresholds.{name}, least -> {value} >= least)) AS {name}_score"
+        for name, value in _RATED.items()
+    ]
+    with_thresholds = buyers.withColumn("thresholds", _score_thresholds(buyers, levels))
+    return with_thresholds.selectExpr(*buyers.columns, *scores)
 
 
 def cohort_retention(report: DataFrame) -> DataFrame:
@@ -161,3 +144,24 @@ def activity_flows(report: DataFrame) -> DataFrame:
     return months.join(before, "order_month", "left").selectExpr(
         *months.columns, "coalesce(active_before, 0) - retained_customers AS lapsed_customers"
     )
+
+
+def _score_thresholds(buyers: DataFrame, levels: int) -> Column:
+    """A struct with, for each rated measure, the least values that earn the scores from 2 on."""
+    measures = [f"CAST({value} AS {MONEY_TOTAL}) AS {name}" for name, value in _RATED.items()]
+    values = buyers.selectExpr(*measures).unpivot([], None, "measure", "value")
+    counts = values.groupBy("measure", "value").count()
+    scored = (
+        accumulate(counts, ["measure"], ["value"], {"up_to": "count"})
+        .withColumn("buyers", overall(buyers, F.count("*")))
+        .withColumn("score", F.expr(f"1 + {levels} * (up_to - count) div buyers"))
+    )
+
+    def thresholds(measure: str) -> Column:
+        least_values = [
+            F.expr(f"min(value) FILTER (WHERE measure = '{measure}' AND score >= {score})")
+            for score in range(2, levels + 1)
+        ]
+        return F.array(*least_values).alias(measure)
+
+    return overall(scored, F.struct(*map(thresholds, _RATED)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.entities import CUSTOMERS, ORDERS, Entity
 from ordermill.functions.money import sum_money
+from ordermill.functions.times import day_of
 from ordermill.operators.ordering import descending, first_per_key
 from ordermill.operators.staging import latest_valid
 from ordermill.operators.validation import valid_rows
@@ -16,11 +17,7 @@ def version_history(raw: DataFrame, entity: Entity) -> DataFrame:
     ``valid_to`` is exclusive, and null for the current version. Rows are first reduced to one per
     id and landing, so an id's window holds no more rows than ingest has run times.
     """
-    landed = first_per_key(
-        valid_rows(raw, entity),
-        [entity.key, "load_timestamp"],
-        descending("file_name", *entity.attributes),
-    )
+    landed = _one_per_landing(raw, entity)
     in_time = Window.partitionBy(entity.key).orderBy("load_timestamp")
     values = F.struct(*entity.attributes)
     return (
@@ -39,23 +36,30 @@ def version_history(raw: DataFrame, entity: Entity) -> DataFrame:
 def region_restatement(orders_raw: DataFrame, customers_raw: DataFrame) -> DataFrame:
     """Sales by the region their customer had on the day of the order, and the one it has now.
 
-    An order older than its customer's first version takes that version. Orders are summed per day
-    and sorted in between the versions, which avoids matching every order with every version.
+    An order older than its customer's first version takes that version. Orders and versions are
+    each reduced to one row per customer and day, and then sorted in between each other. That
+    avoids matching every order with every version.
     """
     sales = (
         latest_valid(orders_raw, ORDERS)
         .groupBy("customer_id", F.col("order_date").alias("day"))
         .agg(F.count("*").alias("orders"), sum_money("sales_amount").alias("revenue"))
     )
-    versions = version_history(customers_raw, CUSTOMERS).selectExpr(
-        "customer_id", "date(valid_from) AS day", "version_no", "region"
+    regions = (
+        _one_per_landing(customers_raw, CUSTOMERS)
+        .groupBy("customer_id", day_of("load_timestamp").alias("day"))
+        .agg(
+            F.min_by("region", "load_timestamp").alias("first_of_day"),
+            F.max_by("region", "load_timestamp").alias("last_of_day"),
+        )
     )
-    in_time = Window.partitionBy("customer_id").orderBy("day", F.asc_nulls_last("version_no"))
-    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first, last = F.first("region", ignorenulls=True), F.last("region", ignorenulls=True)
+    up_to_day = Window.partitionBy("customer_id").orderBy("day")
+    ever = up_to_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.first("first_of_day", ignorenulls=True)
+    last = F.last("last_of_day", ignorenulls=True)
     return (
-        sales.unionByName(versions, allowMissingColumns=True)
-        .withColumn("region_then", F.coalesce(last.over(in_time), first.over(ever)))
+        sales.unionByName(regions, allowMissingColumns=True)
+        .withColumn("region_then", F.coalesce(last.over(up_to_day), first.over(ever)))
         .withColumn("region_now", last.over(ever))
         .where("orders IS NOT NULL AND region_now IS NOT NULL")
         .groupBy("region_then", "region_now")
@@ -65,3 +69,9 @@ def region_restatement(orders_raw: DataFrame, customers_raw: DataFrame) -> DataF
             sum_money("revenue").alias("revenue"),
         )
     )
+
+
+def _one_per_landing(raw: DataFrame, entity: Entity) -> DataFrame:
+    """For each id and load time, the valid row that a staging load would choose."""
+    preferred = descending("file_name", *entity.attributes)
+    return first_per_key(valid_rows(raw, entity), [entity.key, "load_timestamp"], preferred)

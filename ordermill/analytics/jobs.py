@@ -12,7 +12,7 @@ from ordermill.sources.warehouse import Warehouse
 
 def sales_cube(spark: SparkSession, location: str) -> DataFrame:
     """Sales by month, region and category, with every subtotal."""
-    return sales.sales_cube(read_report(Warehouse(spark, location)))
+    return sales.sales_cube(read_report(Warehouse(spark, location), CUSTOMERS))
 
 
 def daily_sales_trend(spark: SparkSession, location: str) -> DataFrame:
@@ -27,7 +27,7 @@ def category_growth(spark: SparkSession, location: str) -> DataFrame:
 
 def category_affinity(spark: SparkSession, location: str) -> DataFrame:
     """The categories that are bought together on one day, with support, confidence and lift."""
-    return sales.category_affinity(read_report(Warehouse(spark, location)))
+    return sales.category_affinity(read_report(Warehouse(spark, location), CUSTOMERS))
 
 
 def top_products(spark: SparkSession, location: str) -> DataFrame:
@@ -71,7 +71,8 @@ def product_journey_rank(spark: SparkSession, location: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
     """Everything that each customer has bought, including those who never ordered."""
     warehouse = Warehouse(spark, location)
-    return customers.lifetime_value(read_report(warehouse), warehouse.read(DIM_CUSTOMER))
+    report = read_report(warehouse, CUSTOMERS)
+    return customers.lifetime_value(report, warehouse.read(DIM_CUSTOMER))
 
 
 def customer_order_sequence(spark: SparkSession, location: str) -> DataFrame:
@@ -81,17 +82,17 @@ def customer_order_sequence(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each customer's scores from 1 to 5 for recency, frequency and spend."""
-    return customers.rfm_scores(read_report(Warehouse(spark, location)))
+    return customers.rfm_scores(read_report(Warehouse(spark, location), CUSTOMERS))
 
 
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """How many customers of each first-order month keep ordering in later months."""
-    return customers.cohort_retention(read_report(Warehouse(spark, location)))
+    return customers.cohort_retention(read_report(Warehouse(spark, location), CUSTOMERS))
 
 
 def customer_activity_flows(spark: SparkSession, location: str) -> DataFrame:
     """Each month's new, retained, returning and lapsed customers."""
-    return customers.activity_flows(read_report(Warehouse(spark, location)))
+    return customers.activity_flows(read_report(Warehouse(spark, location), CUSTOMERS))
 
 
 def customer_version_history(spark: SparkSession, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.audit import core, feeds, layers, orders, raw_layer, rejects, runs
 from ordermill.entities import CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS, Entity, per_entity
+from ordermill.functions.times import day_of
 from ordermill.operators.validation import classify
 from ordermill.schemas import (
     CORE_LAYER,
@@ -17,6 +18,7 @@ from ordermill.schemas import (
     ORDERS_STG,
     REJECTED_RECORDS,
     RUN_LOG,
+    SUCCESS,
 )
 from ordermill.sources.warehouse import Warehouse
 
@@ -177,11 +179,18 @@ def latest_run_per_layer(spark: SparkSession, location: str) -> DataFrame:
     return runs.latest_run_per_layer(Warehouse(spark, location).read(RUN_LOG))
 
 
-def run_summary(spark: SparkSession, location: str, title: str = "EXECUTION SUMMARY") -> DataFrame:
+def run_summary(spark: SparkSession, location: str, title: str = runs.SUMMARY_TITLE) -> DataFrame:
     """The completion message, built from the newest run of each staging load."""
     return runs.run_summary(Warehouse(spark, location).read(RUN_LOG), title)
 
 
+def summary_text(spark: SparkSession, location: str, title: str = runs.SUMMARY_TITLE) -> DataFrame:
+    """The completion message of every day, built from the loads that succeeded on it."""
+    succeeded = Warehouse(spark, location).read(RUN_LOG).where(f"status = '{SUCCESS}'")
+    days = runs.run_summary(succeeded, title, per=[day_of("end_time").alias("run_date")])
+    return days.select("run_date", "body")
+
+
 def recent_step_history(
     spark: SparkSession, location: str, now: datetime | None = None
 ) -> DataFrame:

@@ -27,12 +27,15 @@ def file_quality(raw: DataFrame, entity: Entity, tolerance: int = 2) -> DataFram
     counts = files.columns[1:]
     # Summing every count, needed or not, lets Spark reuse the shuffle and parse the table once.
     feed = overall(files, F.struct(*[F.sum(name).alias(name) for name in counts]))
-    bad = "CAST({0}rejected_rows + {0}unaccounted_rows AS decimal(19,0))"
+    # Both shares are compared as exact fractions, whose products can outgrow 64 bits.
+    is_far_worse = f"""
+        CAST(row_count - valid_rows AS decimal(19,0)) * feed.row_count
+        > CAST(feed.row_count - feed.valid_rows AS decimal(19,0)) * row_count * {tolerance}
+    """
     return files.withColumn("feed", feed).selectExpr(
         *files.columns,
-        "(rejected_rows + unaccounted_rows) / row_count AS bad_share",
-        f"{bad.format('')} * feed.row_count > {bad.format('feed.')} * row_count * {tolerance}"
-        " AS flagged",
+        "(row_count - valid_rows) / row_count AS bad_share",
+        f"{is_far_worse} AS flagged",
     )
 
 

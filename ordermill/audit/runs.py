@@ -14,6 +14,7 @@ from ordermill.schemas import CORE_LAYER, SUCCESS
 
 LOAD_LAYERS = (*[entity.staging_layer for entity in ENTITIES], CORE_LAYER)
 
+SUMMARY_TITLE = "EXECUTION SUMMARY"
 # The lines of the summary below its title; each %d stands for a counter.
 _SUMMARY_LINES = (
     "Customers Processed: %d",
@@ -44,19 +45,25 @@ def latest_run_per_layer(run_log: DataFrame) -> DataFrame:
     return run_log.agg(F.array(*layers).alias("layers")).select(F.inline("layers"))
 
 
-def run_summary(run_log: DataFrame, title: str = "EXECUTION SUMMARY") -> DataFrame:
+def run_summary(
+    run_log: DataFrame, title: str = SUMMARY_TITLE, per: Sequence[Column] = ()
+) -> DataFrame:
     """One row with the newest staging counters and a message ``body`` that states them.
 
-    ``rejected`` counts orders only.
+    With ``per`` there is a row for each group of runs instead. ``rejected`` counts orders only.
     """
-    counters = run_log.agg(
-        _newest(CUSTOMERS, "rows_processed").alias("customers"),
-        _newest(PRODUCTS, "rows_processed").alias("products"),
-        _newest(ORDERS, "rows_processed").alias("orders"),
-        _newest(ORDERS, "rows_rejected").alias("rejected"),
-    )
+    counters = {
+        "customers": _newest(CUSTOMERS, "rows_processed"),
+        "products": _newest(PRODUCTS, "rows_processed"),
+        "orders": _newest(ORDERS, "rows_processed"),
+        "rejected": _newest(ORDERS, "rows_rejected"),
+    }
     template = "\n".join(["%s", "", *_SUMMARY_LINES])
-    return counters.withColumn("body", F.format_string(template, F.lit(title), *counters.columns))
+    return (
+        run_log.groupBy(*per)
+        .agg(*[counter.alias(name) for name, counter in counters.items()])
+        .withColumn("body", F.format_string(template, F.lit(title), *counters))
+    )
 
 
 def recent_step_history(

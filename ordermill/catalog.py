@@ -18,7 +18,7 @@ from ordermill.plans.daily_run import STEP_HISTORY
 from ordermill.plans.reporting import SalesSummary
 from ordermill.schemas import BASE_TABLES
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming import core, orders, sales, stalls
+from ordermill.streaming import core, ingest, orders, sales, stalls
 from ordermill.streaming import jobs as streaming
 
 # A job takes a session and a warehouse's location, and returns a result without changing it.
@@ -49,6 +49,7 @@ _PLAIN_TABLES = (
     STEP_HISTORY,
     ORDER_BACKLOG,
     core.WAITING_ORDERS,
+    ingest.SKIPPED_LINES,
     orders.CLEAN_ORDERS,
     orders.UNACCOUNTED_ORDERS,
     stalls.FEED_STALLS,

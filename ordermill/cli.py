@@ -129,8 +129,10 @@ def compact(warehouse: Warehouse, options: Options) -> None:
 
 def _file_ingests(warehouse: Warehouse, options: Options) -> list[FileIngest]:
     csv_format = CsvFormat(delimiter=options.delimiter, quote=options.quote)
-    feeds = [_FEEDS[name] for name in options.feeds]
-    return [FileIngest(warehouse, feed, options.inbox, csv_format) for feed in feeds]
+    return [
+        FileIngest(warehouse, feed, options.inbox, csv_format, keep_skipped=options.keep_skipped)
+        for feed in map(_FEEDS.get, options.feeds)
+    ]
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:
@@ -182,6 +184,7 @@ def _inbox_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feeds", nargs="+", choices=_FEEDS, default=list(_FEEDS))
     parser.add_argument("--delimiter", default=",")
     parser.add_argument("--quote", help="the character that encloses fields; by default none")
+    parser.add_argument("--keep-skipped", action="store_true", help="store the malformed lines")
 
 
 def _interval_option(parser: argparse.ArgumentParser) -> None:

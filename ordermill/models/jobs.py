@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.entities import CUSTOMERS
 from ordermill.models import categories, churn, duplicates, recommendations, regression, segments
 from ordermill.plans.reporting import read_report
 from ordermill.schemas import DIM_CUSTOMER, PRODUCTS_RAW
@@ -23,13 +24,13 @@ def customer_churn_scores(
     spark: SparkSession, location: str, model_path: str | None = None
 ) -> DataFrame:
     """Each customer's chance of not ordering within 90 days, beside what really happened."""
-    report = read_report(Warehouse(spark, location))
+    report = read_report(Warehouse(spark, location), CUSTOMERS)
     return churn.backtest(report, model_path or scratch_folder(spark, "churn-model"))
 
 
 def customer_segments(spark: SparkSession, location: str) -> DataFrame:
     """The customers in five segments of similar recency, frequency and spend."""
-    return segments.segment_customers(read_report(Warehouse(spark, location)))
+    return segments.segment_customers(read_report(Warehouse(spark, location), CUSTOMERS))
 
 
 def product_category_inference(spark: SparkSession, location: str) -> DataFrame:
@@ -41,7 +42,7 @@ def product_recommendations(
     spark: SparkSession, location: str, held_out_days: int = 90
 ) -> DataFrame:
     """Ten new products for every customer, chosen without the last days so these can test them."""
-    report = read_report(Warehouse(spark, location))
+    report = read_report(Warehouse(spark, location), CUSTOMERS)
     return recommendations.recommend(recommendations.without_last_days(report, held_out_days))
 
 

@@ -31,8 +31,9 @@ def segment_customers(report: DataFrame, segments: int = 5, seed: int = 0) -> Da
     points = materialize(buyers.withColumn("point", F.array(*coordinates)))
     points = points.withColumn("features", array_to_vector(F.col("point")))
 
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster").fit(points)
-    clustered = model.transform(points)
+    # The default solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row")
+    clustered = k_means.fit(points).transform(points).withColumnRenamed("prediction", "cluster")
     clusters = clustered.groupBy("cluster").agg(F.avg("revenue").alias("mean_revenue"))
     by_revenue = F.sort_array(F.collect_list(F.struct("mean_revenue", "cluster")))["cluster"]
     segment = F.array_position(overall(clusters, by_revenue), F.col("cluster"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.entities import DIMENSIONS, Entity
+from ordermill.entities import CUSTOMERS, DIMENSIONS, PRODUCTS, Entity
 from ordermill.operators.joins import overall, without_keys_of
 from ordermill.operators.ordering import accumulate
 from ordermill.schemas import SALES_REPORT
@@ -78,10 +78,16 @@ def blocked_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     return keyed.where("customer_key IS NULL OR product_key IS NULL").select(*orders.columns)
 
 
-def sales_report(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def sales_report(
+    facts: DataFrame, customers: DataFrame, products: DataFrame, clustered_by: Entity = PRODUCTS
+) -> DataFrame:
     """Every order whose customer and product are known, with their current attributes.
 
-    Products are joined first: they are the smaller dimension and the likelier to be broadcast.
+    The dimension ``clustered_by`` is joined last. If it is too large to broadcast, that leaves the
+    orders of each of its rows together, and totals by it need no further shuffle of the orders.
     """
-    joined = facts.join(products, "product_key").join(customers, "customer_key")
+    if clustered_by is CUSTOMERS:
+        joined = facts.join(products, "product_key").join(customers, "customer_key")
+    else:
+        joined = facts.join(customers, "customer_key").join(products, "product_key")
     return joined.select(*SALES_REPORT.columns)

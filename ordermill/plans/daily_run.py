@@ -5,13 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.audit.runs import run_summary
-from ordermill.entities import ENTITIES
 from ordermill.functions.times import as_utc, timestamp, utc_now
 from ordermill.plans.core_load import Check, load_core
-from ordermill.plans.incremental_load import IncrementalLoad
+from ordermill.plans.incremental_load import load_increments
 from ordermill.plans.reporting import publish_report
 from ordermill.plans.run_log import LoadResult
 from ordermill.plans.staging_load import load_staging
@@ -81,13 +81,8 @@ def run_daily(
     attempt = _Attempt(warehouse, run_time)
 
     with attempt.step("load_staging") as messages:
-        if incremental:
-            loads = [
-                IncrementalLoad(warehouse, entity, strict).run(run_time=run_time)
-                for entity in ENTITIES
-            ]
-        else:
-            loads = load_staging(warehouse, run_time, strict)
+        stage = load_increments if incremental else load_staging
+        loads = stage(warehouse, run_time, strict)
         messages.extend(load.message for load in loads)
     with attempt.step("load_dim_fact") as messages:
         core = load_core(warehouse, run_time, incremental, before_facts)

@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.entities import Entity
+from ordermill.entities import ENTITIES, Entity
 from ordermill.functions.times import as_utc, timestamp
 from ordermill.operators.joins import history_near
 from ordermill.plans.run_log import LoadResult
 from ordermill.plans.staging_load import StagingLoad
 from ordermill.schemas import REJECTED_RECORDS
+from ordermill.session import run_together
 from ordermill.sources.stored_table import Commit, StoredTable
 from ordermill.sources.warehouse import Warehouse
 
@@ -104,3 +105,11 @@ class IncrementalLoad:
         landed_at = F.col("load_timestamp")
         in_span = (landed_at >= timestamp(start)) & (landed_at < timestamp(end))
         return self._warehouse.read(self._entity.raw).where(in_span)
+
+
+def load_increments(
+    warehouse: Warehouse, run_time: datetime | None = None, strict: bool = False
+) -> list[LoadResult]:
+    """Stage the new rows of all feeds side by side, as one day of one feed fills no cluster."""
+    loads = [IncrementalLoad(warehouse, entity, strict) for entity in ENTITIES]
+    return run_together(warehouse.spark, [partial(load.run, run_time=run_time) for load in loads])

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.entities import PRODUCTS, Entity
 from ordermill.functions.money import merged_sales_totals, sum_money
 from ordermill.functions.times import month_of, timestamp
 from ordermill.operators.star import sales_report
@@ -38,9 +39,9 @@ DAILY_PRODUCT_SALES = TableSpec(
 )
 
 
-def read_report(warehouse: Warehouse) -> DataFrame:
-    """The sales report over the star schema as it stands now."""
-    return sales_report(warehouse.read(FACT_ORDER), *read_dimensions(warehouse))
+def read_report(warehouse: Warehouse, clustered_by: Entity = PRODUCTS) -> DataFrame:
+    """The sales report over the star schema as it stands now, laid out for totals by an entity."""
+    return sales_report(warehouse.read(FACT_ORDER), *read_dimensions(warehouse), clustered_by)
 
 
 def publish_report(warehouse: Warehouse) -> DataFrame:

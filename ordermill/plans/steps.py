@@ -32,9 +32,16 @@ from ordermill.operators.star import (
     with_surrogate_keys,
 )
 from ordermill.operators.validation import classify, reject_records, valid_rows, verdict_counts
-from ordermill.plans.core_load import read_dimensions
+from ordermill.plans.core_load import load_core, read_dimensions
 from ordermill.plans.jobs import TRIAL_TIME
-from ordermill.schemas import FACT_ORDER, FEED_LINES, ORDERS_RAW, ORDERS_STG, REJECTED_RECORDS
+from ordermill.schemas import (
+    FACT_ORDER,
+    FEED_LINES,
+    ORDERS_RAW,
+    ORDERS_STG,
+    REJECTED_RECORDS,
+    RUN_LOG,
+)
 from ordermill.session import run_together
 from ordermill.sources.csv_feed import read_feed, read_records
 from ordermill.sources.feed_replay import FeedReplay
@@ -146,6 +153,15 @@ def orders_rejects(spark: SparkSession, location: str) -> DataFrame:
     return _rejects(Warehouse(spark, location), ORDERS)
 
 
+def append_with_defaults(
+    spark: SparkSession, location: str, now: datetime = TRIAL_TIME
+) -> DataFrame:
+    """The reject table with the rejected orders appended, which get their id and time from it."""
+    warehouse = Warehouse(spark, location).clone()
+    warehouse.table(REJECTED_RECORDS).append(_rejects(warehouse, ORDERS), now=now)
+    return warehouse.read(REJECTED_RECORDS)
+
+
 def dedup_latest(spark: SparkSession, location: str, entity: Entity = ORDERS) -> DataFrame:
     """The raw row that wins for each id, with the file it came in."""
     return latest_valid(Warehouse(spark, location).read(entity.raw), entity)
@@ -212,6 +228,14 @@ def written_row_count(spark: SparkSession, location: str) -> DataFrame:
     return spark.tvf.inline(F.array(*counts)).withColumn("row_count", F.expr("bigint(row_count)"))
 
 
+def run_log_append(spark: SparkSession, location: str) -> DataFrame:
+    """The row that the next core load will add to the run log."""
+    warehouse = Warehouse(spark, location).clone()
+    load_core(warehouse)
+    log = warehouse.table(RUN_LOG)
+    return log.written_by(log.commits())
+
+
 def _readings(warehouse: Warehouse, parse: Callable[[Column], Column]) -> DataFrame:
     """Each value of the raw fields that are read with ``parse``, beside the result."""
     texts = [

@@ -76,7 +76,7 @@ def read_feed(
 
 
 def read_records(spark: SparkSession, folder: str, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
-    """The ``fields`` and ``file_name`` of every line in the folder but the headers."""
+    """Every ``line`` in the folder but the headers, with its ``fields`` and ``file_name``."""
     return to_records(checkpoint(_lines(spark.read, folder, csv_format)), csv_format)
 
 
@@ -92,7 +92,7 @@ def stream_lines(
 
 
 def to_records(lines: DataFrame, csv_format: CsvFormat, max_files: int | None = None) -> DataFrame:
-    """Drop the first line of each file, and give the others as ``fields`` and ``file_name``.
+    """Drop the first ``line`` of each file, and give the others ``fields`` and ``file_name``.
 
     One pass notes where each file begins and a second skips those places, so the lines are not
     shuffled. Both passes must meet the same partitions, as in a micro-batch or a checkpoint.
@@ -109,7 +109,7 @@ def to_records(lines: DataFrame, csv_format: CsvFormat, max_files: int | None =
     return (
         placed.join(F.broadcast(files) if is_bounded else materialize(files), "path")
         .where("place <> header_place")
-        .select(computed_once(csv_format.split("line")).alias("fields"), "file_name")
+        .select("line", computed_once(csv_format.split("line")).alias("fields"), "file_name")
     )
 
 
@@ -122,6 +122,12 @@ def well_formed_rows(records: DataFrame, entity: Entity, csv_format: CsvFormat)
     return records.where(F.size("fields") == len(columns)).select(*columns, "file_name")
 
 
+def malformed_records(records: DataFrame, entity: Entity) -> DataFrame:
+    """The lines that ``well_formed_rows`` skips, each with its number of fields."""
+    counted = records.selectExpr("file_name", "size(fields) AS field_count", "line AS line_text")
+    return counted.where(F.col("field_count") != len(entity.fields))
+
+
 def _lines(
     reader: DataFrameReader | DataStreamReader, folder: str, csv_format: CsvFormat
 ) -> DataFrame:

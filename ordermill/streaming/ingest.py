@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.entities import Entity
+from ordermill.schemas import LINEAGE, TEXT, TableSpec
 from ordermill.sources.csv_feed import (
     FILES_PER_BATCH,
     PLAIN_CSV,
     CsvFormat,
+    malformed_records,
     stream_lines,
     to_records,
     well_formed_rows,
@@ -21,13 +23,21 @@ from ordermill.sources.stored_table import Commit, StoredTable
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import finish, start_stream, stream_label, stream_of
 
+SKIPPED_LINES = TableSpec(
+    "audit",
+    "skipped_lines",
+    {"entity": TEXT, "line_text": TEXT, "field_count": "int", **LINEAGE},
+    time_column="load_timestamp",
+)
+
 
 @dataclass(frozen=True)
 class FileIngest:
     """Moves one feed's files from its folder in ``inbox`` into its raw table.
 
     Rows are stamped with the time of landing. To land old deliveries under their own times, give
-    ``arrivals``, with a ``load_timestamp`` for every ``file_name``.
+    ``arrivals``, with a ``load_timestamp`` for every ``file_name``. With ``keep_skipped``, at the
+    cost of reading the files again, malformed lines go to ``skipped_lines`` for their producer.
     """
 
     warehouse: Warehouse
@@ -36,6 +46,7 @@ class FileIngest:
     csv_format: CsvFormat = PLAIN_CSV
     arrivals: DataFrame | None = None
     max_files_per_batch: int = FILES_PER_BATCH
+    keep_skipped: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Land the files not landed yet, and with ``every`` keep watching for more."""
@@ -71,6 +82,10 @@ class FileIngest:
             if self.arrivals is not None:
                 rows = rows.join(self.arrivals, "file_name", "left")
             write(rows, label)
+            if self.keep_skipped:
+                skipped = malformed_records(records, self.entity)
+                skipped = skipped.withColumn("entity", F.lit(self.entity.name))
+                self.warehouse.table(SKIPPED_LINES).append(skipped, label)
 
         folder = f"{self.inbox}/{self.entity.folder}"
         lines = stream_lines(self.warehouse.spark, folder, self.csv_format, max_files)

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
+from ordermill.audit.raw_layer import ingest_history
+from ordermill.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity, per_entity
 from ordermill.functions.times import utc_now
 from ordermill.plans.core_load import load_dimensions
 from ordermill.plans.daily_run import run_daily
@@ -39,6 +40,15 @@ def ingest_orders(spark: SparkSession, location: str) -> DataFrame:
     return _ingest_all_files(spark, location, ORDERS)
 
 
+def stream_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """Land all three feeds on top of the present raw layer, and count the rows of each file."""
+    warehouse = Warehouse(spark, location).clone()
+    replay = FeedReplay(warehouse.read(FEED_LINES))
+    replay.deliver()
+    _land(warehouse, replay, ENTITIES)
+    return per_entity(lambda feed: ingest_history(warehouse.read(feed.raw))).drop("last_load_time")
+
+
 def ingest_restart(spark: SparkSession, location: str) -> DataFrame:
     """Ingest the first day's files, restart for the rest, restart again, and count what landed."""
     replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES))

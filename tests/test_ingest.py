@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill.entities import CUSTOMERS
 from ordermill.sources.csv_feed import CsvFormat, read_feed
-from ordermill.streaming.ingest import FileIngest, reload_report
+from ordermill.streaming.ingest import SKIPPED_LINES, FileIngest, reload_report
 from ordermill.streaming.runner import finish
 from tests.support import break_next_write, deliver, tuples
 
@@ -61,6 +61,17 @@ def test_only_the_first_line_of_a_split_or_compressed_file_is_skipped(ingest, co
     assert _landed(ingest) == [*large, ("packed.csv.gz", "2"), ("small.csv", "1")]
 
 
+def test_skipped_lines_are_kept_when_asked_to(ingest):
+    deliver(ingest.inbox, CUSTOMERS, "a.csv", ["1;Ada;north", "2,Bo,south", "3,Cy,Jr,east"])
+    finish(replace(ingest, keep_skipped=True).start())
+
+    assert _landed(ingest) == [("a.csv", "2")]
+    assert tuples(ingest.warehouse.read(SKIPPED_LINES).drop("load_timestamp")) == [
+        ("CUSTOMERS", "1;Ada;north", 1, "a.csv"),
+        ("CUSTOMERS", "3,Cy,Jr,east", 4, "a.csv"),
+    ]
+
+
 def test_each_file_lands_once_across_failures_and_restarts(ingest, monkeypatch):
     ingest = replace(ingest, max_files_per_batch=1)
     raw = ingest.warehouse.table(CUSTOMERS.raw)

@@ -17,7 +17,9 @@ _STATEMENTS = {
     "ingest_products": "delivered_products",
     "ingest_orders": "delivered_orders",
     "quarantine_rejects": "all_rejects",
+    "append_with_defaults": "rejects_after_orders",
     "load_staging": "staging_log_entries",
+    "run_log_append": "core_log_entry",
     "customer_churn_scores": "churn_outcomes",
     "customer_segments": "rfm_values",
     "product_category_inference": "named_products",

@@ -8,10 +8,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from ordermill.models import categories, churn, jobs
+from ordermill.models import categories, churn, jobs, segments
 from ordermill.plain_sql import plain_sql
 from ordermill.plans.reporting import read_report
-from ordermill.schemas import PRODUCTS_RAW
+from ordermill.schemas import PRODUCTS_RAW, SALES_REPORT
 from ordermill.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, query, tuples
 
@@ -57,6 +57,13 @@ def test_segments_are_tighter_than_groups_cut_by_revenue(spark, locations):
     assert (nearest == buyers.segment).mean() >= 0.95
 
 
+@pytest.mark.parametrize("spends", [[5], [5, 5], [5, 5, 9]])
+def test_fewer_kinds_of_customers_than_segments(spark, spends):
+    rows = [[n, "2024-01-05", n, "A", "N", 1, "P", "C", 1, spend] for n, spend in enumerate(spends)]
+    result = segments.segment_customers(frame(spark, SALES_REPORT, rows))
+    assert tuples(result, "revenue", "segment") == [(spend, 1 + (spend > 5)) for spend in spends]
+
+
 def test_suggested_categories_beat_the_commonest_by_far(spark, locations):
     result = jobs.product_category_inference(spark, locations["sample"])
     pairs = tuples(result, "given_category", "suggested_category")
