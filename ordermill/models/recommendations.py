@@ -9,7 +9,7 @@ customer has never tried. The best products are therefore found at the top of a
 lists, here called shelves, without scoring every product for every customer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import as_lookup, join_per_key, overall
@@ -17,6 +17,8 @@ from ordermill.operators.ordering import accumulate, count_out, top_per_key
 from ordermill.operators.partitioning import spread
 from ordermill.sources.scratch import materialize
 
+_PLACE = ("shelf", "position")
+
 
 def without_last_days(report: DataFrame, days: int) -> DataFrame:
     """The report as it stood ``days`` before its last day; the rest can then test a model."""
@@ -35,25 +37,42 @@ def recommend(history: DataFrame, count: int = 10, prior_purchases: float = 10.0
 
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     places = accumulate(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
-    shelves = places.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
+    visits = _visits(shelved, places, count, prior_purchases)
+
+    # A shelf offers `count` new products at least as good as the one at its `depth`. What scores
+    # below the best such floor cannot be among the best, and is dropped before the shuffle.
+    lookup = as_lookup(places)
+    deepest = join_per_key(visits.withColumn("position", F.col("depth")), lookup, _PLACE, "left")
+    floor = F.max(_score()).over(Window.partitionBy("customer_id"))
+    visits = spread(deepest, "customer_id").select(*visits.columns, floor.alias("floor"))
+
+    candidates = (
+        join_per_key(count_out(visits, "depth", "position"), lookup, _PLACE)
+        .where(_score() >= F.coalesce("floor", F.lit(0)))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(_score()).alias("score"))
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+    )
+    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
+    return best.select("customer_id", "position", "product_id", "score")
 
+
+def _visits(shelved: DataFrame, places: DataFrame, count: int, prior_purchases: float) -> DataFrame:
+    """For each shelf that a customer has bought from, its ``pull`` and the ``depth`` to look to."""
+    shelves = materialize(places.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers")))
+    owned = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
     # At most `owned` of a shelf's first `owned + count` products are bought already.
-    visits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
-    visits = join_per_key(visits, materialize(shelves), "shelf")
-    visits = materialize(
-        visits.withColumn("all_buyers", overall(bought, F.count("*"))).selectExpr(
+    return materialize(
+        join_per_key(owned, shelves, "shelf")
+        .withColumn("all_buyers", overall(shelves, F.max("shelf_buyers")))
+        .selectExpr(
             "customer_id",
             "shelf",
             f"owned + {count} AS depth",
             f"{prior_purchases}D / all_buyers + if(shelf IS NULL, 0, owned / shelf_buyers) AS pull",
         )
     )
-    looks = count_out(spread(visits, "customer_id", "shelf"), "depth", "position")
-    candidates = (
-        join_per_key(looks, as_lookup(places), ["shelf", "position"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("max(pull * buyers) AS score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-    )
-    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "position", "product_id", "score")
+
+
+def _score() -> Column:
+    return F.col("pull") * F.col("buyers")

@@ -97,4 +97,5 @@ def _shares(edges: DataFrame, damping: float, edges_per_piece: int) -> DataFrame
         "coalesce(target_pieces, 1) AS target_pieces",
         f"{damping}D * weight / outflow AS share",
     )
-    return spread(shares, "node", "piece").sortWithinPartitions("node", "piece")
+    tasks = edges.count() // edges_per_piece + 1
+    return spread(shares, "node", "piece", at_most=tasks).sortWithinPartitions("node", "piece")

@@ -91,7 +91,8 @@ def rebuild(
 ) -> Warehouse:
     """Build a new warehouse's star schema straight from the raw layer of ``source``.
 
-    ``source`` is left as it is, so it can serve reports until the new warehouse takes over.
+    ``source`` is left as it is, so it can serve reports until the new warehouse takes over. The
+    new one does not know which files have been landed, so its ingest has to begin with a reload.
     """
     run_time = run_time or utc_now()
     warehouse = source.clone(location, keep=RAW_TABLES)

@@ -45,9 +45,10 @@ def read_report(warehouse: Warehouse, clustered_by: Entity = PRODUCTS) -> DataFr
 
 
 def publish_report(warehouse: Warehouse) -> DataFrame:
-    """Point the SQL view ``sales_report`` at the present star schema, and return the view."""
-    read_report(warehouse).createOrReplaceTempView(SALES_REPORT.name)
-    return warehouse.spark.table(SALES_REPORT.name)
+    """Point the SQL view ``sales_report`` at the present star schema, and return its rows."""
+    report = read_report(warehouse)
+    report.createOrReplaceTempView(SALES_REPORT.name)
+    return report
 
 
 def export_report(report: DataFrame, folder: str) -> DataFrame:

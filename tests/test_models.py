@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from ordermill.models import categories, churn, jobs, segments
+from ordermill.models import categories, churn, jobs, recommendations, segments
 from ordermill.plain_sql import plain_sql
 from ordermill.plans.reporting import read_report
 from ordermill.schemas import PRODUCTS_RAW, SALES_REPORT
@@ -106,3 +106,23 @@ def test_recommendations_are_new_to_the_customer_and_hold_up_later(spark, locati
     if len(baseline & later) >= 100:
         assert len(recommended & later) >= 0.6 * len(baseline & later)
         assert len(recommended - baseline) >= 0.1 * len(recommended)
+
+
+def test_the_shelves_give_what_scoring_every_product_would(spark, location):
+    history = read_report(Warehouse(spark, location))
+    bought = set(tuples(history, "customer_id", "product_id", "category"))
+    buyers = Counter((product, category) for _, product, category in bought)
+    category_buyers = Counter(category for *_, category in bought)
+    owned = Counter((customer, category) for customer, _, category in bought)
+
+    expected = []
+    for customer in sorted({customer for customer, _ in owned}):
+        scores = [
+            count * (4 / len(bought) + owned[customer, category] / category_buyers[category])
+            for (product, category), count in buyers.items()
+            if (customer, product, category) not in bought
+        ]
+        expected += sorted(scores, reverse=True)[:3]
+
+    result = recommendations.recommend(history, count=3, prior_purchases=4)
+    assert [score for *_, score in tuples(result)] == pytest.approx(expected)
