@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import ENTITIES, ORDERS, Entity, Field
+from ordermill.functions.expressions import computed_once
 from ordermill.functions.parsing import parse_integer
-from ordermill.functions.planning import computed_once
 from ordermill.functions.text import json_to_fields
 
 

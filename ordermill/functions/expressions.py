@@ -1,7 +1,8 @@
-"""Keeping the optimizer from repeating costly expressions."""
+"""Expressions for which the obvious spelling has a catch."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def computed_once(value: Column) -> Column:
@@ -11,3 +12,8 @@ def computed_once(value: Column) -> Column:
     again for every condition. It pushes nothing below ``explode``, here of a one-element array.
     """
     return F.explode(F.array(value))
+
+
+def typed_literal(value: object, kind: DataType | str) -> Column:
+    """A literal that is passed as text. ``lit`` would read a datetime in the machine's zone."""
+    return F.lit(None if value is None else str(value)).cast(kind)

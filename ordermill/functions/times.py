@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermill.functions.expressions import typed_literal
 from ordermill.schemas import INTEGER, TIMESTAMP
 
 
@@ -19,8 +20,8 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def timestamp(moment: datetime) -> Column:
-    """A literal of the moment. ``lit`` alone would read it in the machine's time zone."""
-    return F.lit(as_utc(moment).isoformat()).cast(TIMESTAMP)
+    """A literal of the moment, as the warehouse stores it."""
+    return typed_literal(as_utc(moment), TIMESTAMP)
 
 
 def within_hours(moment: Column, now: Column, hours: int) -> Column:

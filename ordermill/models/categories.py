@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.entities import PRODUCTS
 from ordermill.operators.joins import join_per_key, overall
 from ordermill.operators.ordering import first_per_key
+from ordermill.operators.partitioning import spread
 from ordermill.operators.staging import latest_per_id
 from ordermill.operators.validation import classify
 from ordermill.sources.scratch import materialize
@@ -61,7 +62,8 @@ def _likeliest_category(
     """For each product, the best of the categories whose examples share a word with its name."""
     word = F.explode("words").alias("word")
     counts = examples.select("fold", "category", word).groupBy("fold", "category", "word").count()
-    words = products.select("product_id", "fold", F.size("words").alias("length"), word)
+    length = F.size("words").alias("length")
+    words = spread(products, "product_id").select("product_id", "fold", length, word)
     # A word that a category never had adds the same to every score, apart from the last term.
     evidence = (
         words.join(counts, ["fold", "word"])

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.expressions import typed_literal
 from ordermill.operators.joins import join_per_key
-from ordermill.operators.partitioning import spread
+from ordermill.operators.partitioning import shuffle_partitions, spread
 from ordermill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -50,11 +51,13 @@ def accumulate(
     totals, previous = dict(totals or {}), dict(previous or {})
 
     # With the source partition as the last sort key, even a run of equal rows can be cut. Unlike
-    # a random number it is the same when a task is retried.
+    # a random number it is the same when a task is retried. Each slice is then passed on whole:
+    # the shuffle that the window would add could hash several slices into one task.
     sliced = (
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*by, *order, "_source")
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows), "_slice")
     )
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,18 +74,8 @@ def accumulate(
     )
 
     sums = ["position", *totals]
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = local.where("_is_last").select(
-        *by,
-        "_slice",
-        F.struct(
-            *[F.sum(name).over(earlier).alias(name) for name in sums],
-            *[F.last(source).over(earlier).alias(name) for name, source in previous.items()],
-        ).alias("_carried"),
-    )
-    # Only one group continues over each cut, so this has fewer rows than there are partitions.
-    carried = F.broadcast(carried.where("_carried.position IS NOT NULL"))
-    return join_per_key(local, carried, [*by, "_slice"], "left").selectExpr(
+    carried = _carry_groups(local, by, sums, previous) if by else _carry_all(local, sums, previous)
+    return carried.selectExpr(
         *rows.columns,
         *[f"coalesce({name}, 0) + coalesce(_carried.{name}, 0) AS {name}" for name in sums],
         *[f"if(position = 1, _carried.{name}, {name}) AS {name}" for name in previous],
@@ -106,3 +99,37 @@ def count_out(rows: DataFrame, count: str, number: str, per_task: int = 100_000)
         number, numbers("_first", f"least(_first + {per_task - 1}, {count})")
     )
     return few.unionByName(many.drop("_first"))
+
+
+def _carry_groups(
+    local: DataFrame, by: Sequence[str], sums: Sequence[str], previous: Mapping[str, str]
+) -> DataFrame:
+    """Add the struct ``_carried``: what a row's group had reached before the row's slice."""
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.struct(
+        *[F.sum(name).over(earlier).alias(name) for name in sums],
+        *[F.last(source).over(earlier).alias(name) for name, source in previous.items()],
+    )
+    carried = local.where("_is_last").select(*by, "_slice", reached.alias("_carried"))
+    # Only one group continues over each cut, so this has fewer rows than there are partitions.
+    continued = carried.where("_carried.position IS NOT NULL")
+    return join_per_key(local, F.broadcast(continued), [*by, "_slice"], "left")
+
+
+def _carry_all(local: DataFrame, sums: Sequence[str], previous: Mapping[str, str]) -> DataFrame:
+    """The same for a single group. It has one last row per slice, few enough to add up here."""
+    ends = {end["_slice"]: end for end in local.where("_is_last").collect()}
+    reached = {**dict.fromkeys(sums, 0), **dict.fromkeys(previous)}
+    before_slice = []
+    for number in range(max(ends, default=0) + 1):
+        before_slice.append(reached)
+        if end := ends.get(number):
+            reached = {name: reached[name] + (end[name] or 0) for name in sums}
+            reached.update({name: end[source] for name, source in previous.items()})
+
+    def carried(name: str) -> Column:
+        kind = local.schema[name].dataType
+        values = F.array(*[typed_literal(state[name], kind) for state in before_slice])
+        return F.get(values, "_slice").alias(name)
+
+    return local.withColumn("_carried", F.struct(*map(carried, reached)))

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The most partitions that a shuffle of the rows yields."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
     """Hash the rows over all shuffle partitions, or ``at_most`` so many, whatever their size.
 
     Spark sizes tasks by what they read. Rows that are about to multiply, or to be used again and
     again, would otherwise be left to a few tasks.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     return rows.repartition(min(partitions, at_most or partitions), *keys)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import Entity
-from ordermill.functions.planning import computed_once
+from ordermill.functions.expressions import computed_once
 from ordermill.functions.text import fields_to_json
 from ordermill.schemas import LINEAGE
 

@@ -17,7 +17,7 @@ from ordermill.sources.monthly_table import month_folders, write_by_month
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 # Files with line breaks inside quotes cannot be split, so each has to suit one task.
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_FILE = 500_000
 
 
 def write_extracts(rows: DataFrame, folder: str) -> None:

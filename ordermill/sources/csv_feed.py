@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ordermill.entities import Entity
-from ordermill.functions.planning import computed_once
+from ordermill.functions.expressions import computed_once
 from ordermill.sources.scratch import checkpoint, materialize
 
 # The size of an ordinary micro-batch. A row for each of these files is small enough to broadcast.

@@ -21,6 +21,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.expressions import typed_literal
 from ordermill.functions.times import timestamp, utc_now
 from ordermill.schemas import TableSpec
 from ordermill.sources.files import Files
@@ -118,9 +119,7 @@ class StoredTable:
         """Add a single row, given by column name. Other columns take their default, or null."""
         defaulted = {self.spec.uuid_column, self.spec.time_column}
         row = {**dict.fromkeys(self.spec.columns.keys() - defaulted), **values}
-        fields = [
-            F.lit(None if value is None else str(value)).alias(name) for name, value in row.items()
-        ]
+        fields = [typed_literal(row[name], self.spec.columns[name]).alias(name) for name in row]
         return self.append(self.spark.range(1, numPartitions=1).select(*fields))
 
     def replace(

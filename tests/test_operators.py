@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,14 @@ def test_running_totals_continue_across_the_slices_of_a_hot_group(spark, many_pa
     assert Counter(tuples(result)) == Counter(expected)
 
 
+def test_running_totals_over_all_rows(spark, many_partitions):
+    values = sorted(Decimal(n % 37 - 5) / 4 for n in range(200))
+    expected = zip(values, itertools.count(1), itertools.accumulate(values), [None, *values])
+
+    rows = _frame(spark, [(value,) for value in reversed(values)], "v")
+    assert tuples(accumulate(rows, [], ["v"], {"sum": "v"}, {"last": "v"})) == list(expected)
+
+
 def test_long_counts_are_written_out_whole(spark):
     counts = [(1,), (4,), (5,), (8,), (9,)]
     result = count_out(_frame(spark, counts, "n"), "n", "i", per_task=4)
