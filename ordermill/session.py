@@ -1,5 +1,6 @@
 """Starting a Spark session and sharing it between concurrent actions."""
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,11 +10,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SKEWED_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark keeps only average sizes, which would hide hot keys.
+    _SKEWED_BLOCK_FACTOR: "5",
     # Streaming state holds a row per customer, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,6 +38,18 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def warn_if_blind_to_hot_keys(spark: SparkSession) -> None:
+    """Warn if a session that was built elsewhere would leave a join's hot key to one task."""
+    setting = spark.conf.get
+    sees_sizes = (
+        int(setting("spark.sql.shuffle.partitions")) <= 2000
+        or float(setting(_SKEWED_BLOCK_FACTOR, "0")) > 0
+    )
+    switches = [setting(f"spark.sql.adaptive.{name}") for name in ("enabled", "skewJoin.enabled")]
+    if not sees_sizes or "false" in map(str.lower, switches):
+        warnings.warn("this session will not split hot join keys; see build_session", stacklevel=2)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once and return their results in order.
 

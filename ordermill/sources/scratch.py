@@ -29,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for the block, so that a stream leaves nothing behind.
+    """Like ``materialize``, but only for the block, so that a stream does not pile them up.
 
     The rows are read back in ``spark``: a micro-batch's own session may lack adaptive execution.
     """

@@ -1,13 +1,13 @@
 """A warehouse: one folder with a subfolder per layer, and in it one per table."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.schemas import BASE_TABLES, TableSpec
-from ordermill.session import run_together
+from ordermill.session import run_together, warn_if_blind_to_hot_keys
 from ordermill.sources.files import Files
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.stored_table import StoredTable
@@ -22,8 +22,10 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        warn_if_blind_to_hot_keys(spark)
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self._files = Files(spark, str(location))
+        self.location = self._files.absolute(str(location))
         self._initial = self._initial_paths()
         self._tables: dict[TableSpec, StoredTable] = {}
 
@@ -36,23 +38,26 @@ class Warehouse:
     ) -> Self:
         """Create those of the tables that are missing, empty; by default in scratch space."""
         warehouse = cls(spark, location or scratch_folder(spark, "warehouse"))
-        missing = [table for table in map(warehouse.table, tables) if not table.paths()]
+        missing = [warehouse.table(spec) for spec in tables if not warehouse.has(spec)]
         run_together(spark, [table.truncate for table in missing])
         return warehouse
 
-    def clone(self, location: str | None = None, keep: Iterable[TableSpec] = BASE_TABLES) -> Self:
+    def clone(self, location: str | None = None, keep: Sequence[TableSpec] = BASE_TABLES) -> Self:
         """A warehouse that starts with this one's tables ``keep``; its other tables are empty.
 
         No data is copied: the clone reads the present files and writes to its own location, by
         default in scratch space. That makes it cheap to try a load on real data.
         """
         location = location or scratch_folder(self.spark, "warehouse")
-        origin = {spec.name: [] for spec in BASE_TABLES}
-        origin.update({spec.name: self.table(spec).paths() or None for spec in keep})
-        present = {name: paths for name, paths in origin.items() if paths is not None}
-        Files(self.spark, location).create(f"{location}/{_ORIGIN}", json.dumps(present, indent=2))
+        origin = {spec.name: [] for spec in BASE_TABLES if spec not in keep}
+        origin |= {spec.name: self.table(spec).paths() for spec in keep if self.has(spec)}
+        Files(self.spark, location).create(f"{location}/{_ORIGIN}", json.dumps(origin, indent=2))
         return type(self)(self.spark, location)
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table exists, even if it is empty."""
+        return spec.name in self._initial or bool(self.table(spec).commits())
+
     def table(self, spec: TableSpec) -> StoredTable:
         if spec not in self._tables:
             initial = self._initial.get(spec.name, ())
@@ -76,16 +81,14 @@ class Warehouse:
 
     def _existing(self, spec: TableSpec) -> StoredTable:
         """The table. A base table must exist, or a mistyped location would just look empty."""
-        table = self.table(spec)
-        if spec in BASE_TABLES and spec.name not in self._initial and not table.commits():
+        if spec in BASE_TABLES and not self.has(spec):
             raise FileNotFoundError(f"there is no table {spec.name} in {self.location}")
-        return table
+        return self.table(spec)
 
     def _initial_paths(self) -> dict[str, list[str]]:
-        files = Files(self.spark, self.location)
-        names = files.names(self.location)
+        names = self._files.names(self.location)
         if _ORIGIN in names:
-            return json.loads(files.read(f"{self.location}/{_ORIGIN}"))
+            return json.loads(self._files.read(f"{self.location}/{_ORIGIN}"))
         return {
             name.removesuffix(".parquet"): [f"{self.location}/{name}"]
             for name in names

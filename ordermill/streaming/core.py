@@ -20,7 +20,7 @@ from ordermill.schemas import FACT_ORDER, INTEGER, ORDERS_STG, TableSpec
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import start_stream, stream_of
+from ordermill.streaming.runner import is_same_stream, start_stream, stream_of
 
 WAITING_ORDERS = TableSpec(
     "staging",
@@ -67,15 +67,18 @@ def start_fact_load(warehouse: Warehouse, every: str | None = None) -> Streaming
     facts, waiting = warehouse.table(FACT_ORDER), warehouse.table(WAITING_ORDERS)
 
     def load(batch: DataFrame, label: str) -> None:
-        earlier = facts.read(c for c in facts.commits() if stream_of(c) != _FACT_LOAD)
+        earlier = facts.read(c for c in facts.commits() if not is_same_stream(c, label))
         loaded = history_near(earlier, batch, "order_id", facts.row_count(), batch.count())
         pending = without_keys_of(batch, loaded, "order_id")
         keyed = with_dimension_keys(pending, *read_dimensions(warehouse), how="left")
         is_complete = F.expr("customer_key IS NOT NULL AND product_key IS NOT NULL")
+        # A stream that has lost its progress meets the parked orders again, and parks them anew.
+        is_resumed = any(is_same_stream(commit, label) for commit in waiting.commits())
+        park = waiting.append if is_resumed else waiting.replace
         with materialized(keyed, warehouse.spark) as rows:
             writes = [
                 partial(facts.append, rows.where(is_complete), label),
-                partial(waiting.append, rows.where(~is_complete), label),
+                partial(park, rows.where(~is_complete), label),
             ]
             run_together(warehouse.spark, writes)
 

@@ -60,3 +60,8 @@ def stream_of(commit: Commit) -> str | None:
     """The name of the stream that made a write, if a stream did."""
     name, separator, _ = commit.label.partition(_SEPARATOR)
     return name if separator else None
+
+
+def is_same_stream(commit: Commit, label: str) -> bool:
+    """Whether a write was made by the labelled batch's stream, and since it began from nothing."""
+    return commit.label.rpartition("-")[0] == label.rpartition("-")[0]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +48,11 @@ def deliver(inbox, entity, file_name, lines):
     path.write_text("\n".join([",".join(entity.fields), *lines, ""]), encoding="utf-8")
 
 
+def local_files(rows):
+    """The files that the rows are read from."""
+    return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+
+
 def break_next_write(monkeypatch, table):
     """Make the table's next write fail after its files are complete, but before they count."""
     save = table._save

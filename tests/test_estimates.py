@@ -4,7 +4,6 @@ import bisect
 import json
 import math
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pytest
 
@@ -14,7 +13,7 @@ from ordermill.audit.layers import SAMPLE_SIZES
 from ordermill.plain_sql import plain_sql
 from ordermill.schemas import FACT_ORDER, SALES_REPORT
 from ordermill.sources.warehouse import Warehouse
-from tests.support import arrow_table, query, tuples
+from tests.support import arrow_table, local_files, query, tuples
 
 
 def _exact(location, statement, *columns):
@@ -79,7 +78,7 @@ def test_loaded_order_screen(spark, location):
 def test_the_stored_screen_takes_a_few_bytes_per_order(spark, data_dir):
     warehouse = Warehouse(spark, str(data_dir / "sf0.1")).clone()
     estimates.store_loaded_order_filter(warehouse)
-    files = Path(warehouse.folder(estimates.LOADED_ORDER_FILTER)).rglob("*.parquet")
+    files = local_files(warehouse.read(estimates.LOADED_ORDER_FILTER))
     assert 0 < sum(file.stat().st_size for file in files) <= 4 * warehouse.read(FACT_ORDER).count()
 
 

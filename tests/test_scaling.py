@@ -65,6 +65,22 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(hot_rows, config
     assert "skew=true" in _plan(totals, capsys)
 
 
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, configure, capsys):
+    configure({**_AS_IF_LARGE, "spark.sql.shuffle.partitions": "2500"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"})
+    keys = spark.range(1_000_000, numPartitions=8)
+    total = keys.selectExpr("if(id % 3 = 0, 0, id) AS id", "id AS amount").join(keys, "id")
+    total = total.agg(F.sum("amount"))
+    total.collect()
+    assert "skew=true" in _plan(total, capsys)
+
+
+def test_a_session_that_cannot_split_hot_keys_is_warned_about(spark, configure, locations):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    with pytest.warns(UserWarning, match="hot join keys"):
+        Warehouse(spark, locations["sample"])
+
+
 def test_no_task_numbers_a_whole_hot_group(hot_rows, configure, many_partitions):
     configure({"spark.sql.shuffle.partitions": "32"})
     copies = hot_rows.selectExpr("k", "1 AS same")

@@ -3,8 +3,6 @@
 import uuid
 from datetime import datetime
 from functools import partial
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -13,7 +11,7 @@ from ordermill.session import run_together
 from ordermill.sources.scratch import materialize, materialized
 from ordermill.sources.stored_table import StoredTable
 from ordermill.sources.warehouse import Warehouse
-from tests.support import break_next_write, frame, tuples
+from tests.support import break_next_write, frame, local_files, tuples
 
 NUMBERS = TableSpec("raw", "numbers", {"id": INTEGER})
 ORDER = [1, 2, 3, "2024-01-05", 1, "9.99"]
@@ -86,7 +84,7 @@ def test_a_clone_and_its_source_go_separate_ways(spark, warehouse_with):
 
     assert source.read(ORDERS_STG).count() == 0
     assert Warehouse(spark, clone.location).read(ORDERS_STG).count() == 2
-    assert clone.clone(keep=[RUN_LOG]).read(ORDERS_STG).count() == 0
+    assert clone.clone(keep=[RUN_LOG]).clone().read(ORDERS_STG).count() == 0
 
 
 def test_creating_a_warehouse_again_keeps_its_rows(spark, warehouse_with):
@@ -102,12 +100,9 @@ def test_a_mistyped_location_is_an_error_and_not_an_empty_warehouse(spark, tmp_p
 
 
 def test_intermediate_rows_go_to_the_shared_folder_and_temporary_ones_leave_it(spark):
-    def a_file_of(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path)
-
-    lasting = a_file_of(materialize(spark.range(3)))
+    lasting = local_files(materialize(spark.range(3)))[0]
     with materialized(spark.range(3), spark) as rows:
-        temporary = a_file_of(rows)
+        temporary = local_files(rows)[0]
 
     shared = spark.conf.get("spark.checkpoint.dir")
     assert lasting.is_relative_to(shared) and lasting.exists()

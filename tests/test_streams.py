@@ -5,6 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill.catalog import STREAMS, TABLES
 from ordermill.plain_sql import plain_sql
+from ordermill.plans.core_load import load_dimensions
+from ordermill.plans.jobs import TRIAL_TIME
 from ordermill.schemas import (
     CUSTOMERS_RAW,
     DIM_CUSTOMER,
@@ -96,6 +98,18 @@ def test_upserts_keep_keys_and_ignore_older_rows_that_come_late(in_three_waves,
     assert orphan_keys and not orphan_keys & dict(keys).keys()
 
 
+def test_a_fact_stream_that_has_lost_its_progress_doubles_no_fact(spark, locations, monkeypatch):
+    warehouse = Warehouse(spark, locations["awkward"]).clone()
+    finish(core.start_fact_load(warehouse))
+    monkeypatch.setattr(warehouse, "progress_folder", lambda name: f"{warehouse.location}/fresh")
+    finish(core.start_fact_load(warehouse))
+    load_dimensions(warehouse, TRIAL_TIME)
+    core.release_waiting_orders(warehouse)
+
+    expected = query(locations["awkward"], plain_sql("load_core"))
+    assert_same_rows(warehouse.read(FACT_ORDER), expected.select(["order_id", "sales_amount"]))
+
+
 def test_validation_sends_every_row_to_exactly_one_table(spark, locations):
     warehouse = Warehouse(spark, locations["awkward"]).clone(keep=[ORDERS_RAW])
     finish(orders.start_validation(warehouse))
