@@ -21,20 +21,22 @@ _RATED = {"recency": "-recency_days", "frequency": "orders", "monetary": "revenu
 
 def lifetime_value(report: DataFrame, customers: DataFrame) -> DataFrame:
     """All that each customer has bought, with zeros for those who never ordered."""
-    per_category = report.groupBy("customer_id", "category").agg(
+    # One shuffle yields both a row per product, to be counted, and the totals per category.
+    groupings = [["customer_id", "product_id"], ["customer_id", "category"]]
+    subtotals = report.groupingSets(groupings, "customer_id", "product_id", "category").agg(
         F.count("*").alias("orders"),
-        F.count_distinct("product_id").alias("products"),
         sum_money("sales_amount").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    bought = per_category.groupBy("customer_id").agg(
-        F.sum("orders").alias("orders"),
-        F.sum("products").alias("products"),
-        sum_money("revenue").alias("revenue"),
+    of_categories = "FILTER (WHERE product_id IS NULL)"
+    bought = subtotals.groupBy("customer_id").agg(
+        F.expr(f"sum(orders) {of_categories} AS orders"),
+        F.count("product_id").alias("products"),
+        F.expr(f"sum(revenue) {of_categories}").cast(MONEY_TOTAL).alias("revenue"),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
-        F.expr("min_by(category, (-revenue, category)) AS top_category"),
+        F.expr(f"min_by(category, (-revenue, category)) {of_categories} AS top_category"),
     )
     return customers.join(bought, "customer_id", "left").select(
         "customer_id",

@@ -1,14 +1,17 @@
-"""The past that the dimension overwrites, recovered from the raw layer."""
+"""The past that the dimensions overwrite, recovered from the raw layer."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.entities import CUSTOMERS, ORDERS, Entity
+from ordermill.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from ordermill.functions.money import sum_money
 from ordermill.functions.times import day_of
+from ordermill.operators.joins import join_per_key
 from ordermill.operators.ordering import descending, first_per_key
 from ordermill.operators.staging import latest_valid
 from ordermill.operators.validation import valid_rows
+from ordermill.schemas import SALES_REPORT
+from ordermill.sources.scratch import materialize
 
 
 def version_history(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -33,41 +36,66 @@ def version_history(raw: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def region_restatement(orders_raw: DataFrame, customers_raw: DataFrame) -> DataFrame:
-    """Sales by the region their customer had on the day of the order, and the one it has now.
+def orders_as_placed(
+    orders_raw: DataFrame, customers_raw: DataFrame, products_raw: DataFrame
+) -> DataFrame:
+    """The sales report with the names, regions and categories of each order's own day.
 
-    An order older than its customer's first version takes that version. Orders and versions are
-    each reduced to one row per customer and day, and then sorted in between each other. That
-    avoids matching every order with every version.
+    Unlike the report, it does not change when a customer moves or a product is filed elsewhere.
     """
+    orders = materialize(latest_valid(orders_raw, ORDERS).select(*ORDERS.fields))
+    placed = orders
+    for entity, raw in ((CUSTOMERS, customers_raw), (PRODUCTS, products_raw)):
+        on = [entity.key, "order_date"]
+        values = _with_values_of_the_day(orders.select(*on).distinct(), raw, entity)
+        placed = join_per_key(placed, values.select(*on, "then.*"), on)
+    return placed.select(*SALES_REPORT.columns)
+
+
+def region_restatement(orders_raw: DataFrame, customers_raw: DataFrame) -> DataFrame:
+    """Sales by the region their customer had on the day of the order, and the one it has now."""
     sales = (
         latest_valid(orders_raw, ORDERS)
-        .groupBy("customer_id", F.col("order_date").alias("day"))
+        .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("orders"), sum_money("sales_amount").alias("revenue"))
     )
-    regions = (
-        _one_per_landing(customers_raw, CUSTOMERS)
-        .groupBy("customer_id", day_of("load_timestamp").alias("day"))
+    return (
+        _with_values_of_the_day(sales, customers_raw, CUSTOMERS)
+        .groupBy(F.col("then.region").alias("region_then"), F.col("now.region").alias("region_now"))
         .agg(
-            F.min_by("region", "load_timestamp").alias("first_of_day"),
-            F.max_by("region", "load_timestamp").alias("last_of_day"),
+            F.sum("orders").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            sum_money("revenue").alias("revenue"),
         )
     )
-    up_to_day = Window.partitionBy("customer_id").orderBy("day")
+
+
+def _with_values_of_the_day(days: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
+    """Add the attributes that an id had on ``order_date`` as ``then``, and its last as ``now``.
+
+    ``days`` has one row per id and date. A date before the id's first version takes that version,
+    and an id without any is left out. The versions are reduced to one per day and sorted in between
+    the dates, so a window is no longer than the calendar and no date meets every version.
+    """
+    values = F.struct(*entity.attributes)
+    versions = (
+        _one_per_landing(raw, entity)
+        .groupBy(entity.key, day_of("load_timestamp").alias("order_date"))
+        .agg(
+            F.min_by(values, "load_timestamp").alias("first_of_day"),
+            F.max_by(values, "load_timestamp").alias("last_of_day"),
+        )
+    )
+    up_to_day = Window.partitionBy(entity.key).orderBy("order_date")
     ever = up_to_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.first("first_of_day", ignorenulls=True)
     last = F.last("last_of_day", ignorenulls=True)
+    then = F.coalesce(last.over(up_to_day), first.over(ever))
     return (
-        sales.unionByName(regions, allowMissingColumns=True)
-        .withColumn("region_then", F.coalesce(last.over(up_to_day), first.over(ever)))
-        .withColumn("region_now", last.over(ever))
-        .where("orders IS NOT NULL AND region_now IS NOT NULL")
-        .groupBy("region_then", "region_now")
-        .agg(
-            F.sum("orders").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            sum_money("revenue").alias("revenue"),
-        )
+        days.unionByName(versions, allowMissingColumns=True)
+        .withColumns({"then": then, "now": last.over(ever)})
+        .where("last_of_day IS NULL AND now IS NOT NULL")
+        .select(*days.columns, "then", "now")
     )
 
 

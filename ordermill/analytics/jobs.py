@@ -105,6 +105,12 @@ def product_version_history(spark: SparkSession, location: str) -> DataFrame:
     return history.version_history(Warehouse(spark, location).read(PRODUCTS.raw), PRODUCTS)
 
 
+def orders_as_placed(spark: SparkSession, location: str) -> DataFrame:
+    """Every raw order with the customer and product attributes of the day it was placed."""
+    read = Warehouse(spark, location).read
+    return history.orders_as_placed(read(ORDERS_RAW), read(CUSTOMERS_RAW), read(PRODUCTS.raw))
+
+
 def region_sales_restatement(spark: SparkSession, location: str) -> DataFrame:
     """The revenue that moves between regions because reports use a customer's current one."""
     read = Warehouse(spark, location).read

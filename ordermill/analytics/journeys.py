@@ -49,14 +49,17 @@ def product_families(report: DataFrame, products: DataFrame, min_transitions: in
     links = _most_frequent(frequent, 1).select("product_id", "next_product_id")
     revenue = report.groupBy("product_id").agg(sum_money("sales_amount").alias("revenue"))
     members = materialize(
-        products.join(connected_components(links).toDF("product_id", "least"), "product_id", "left")
+        products.select("product_id")
+        .distinct()
+        .join(connected_components(links).toDF("product_id", "least"), "product_id", "left")
         .join(revenue, "product_id", "left")
         .selectExpr("product_id", "coalesce(least, product_id) AS family_id", "revenue")
     )
     families = members.groupBy("family_id").agg(
         F.count("*").alias("family_size"), sum_money("revenue").alias("family_revenue")
     )
-    return join_per_key(members.drop("revenue"), families, "family_id")
+    listed = products.join(members, "product_id").select("product_id", "family_id")
+    return join_per_key(listed, families, "family_id")
 
 
 def journey_rank(
@@ -66,7 +69,8 @@ def journey_rank(
     edges = materialize(transitions(report).toDF("source", "target", "weight"))
     ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, ins, outs)")
     traffic = ends.groupBy("node").agg(F.sum("ins").alias("ins"), F.sum("outs").alias("outs"))
-    scores = page_rank(products.selectExpr("product_id AS node"), edges, iterations, damping)
+    nodes = products.selectExpr("product_id AS node").distinct()
+    scores = page_rank(nodes, edges, iterations, damping)
     return scores.join(traffic, "node", "left").selectExpr(
         "node AS product_id",
         "coalesce(ins, 0) AS transitions_in",

@@ -1,5 +1,7 @@
 """Sales over time, by region and by category."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,21 +17,21 @@ from ordermill.sources.scratch import materialize
 def sales_cube(report: DataFrame) -> DataFrame:
     """Sales and exact customer counts for every combination of month, region and category.
 
-    A column that a subtotal leaves out is null. A customer has one region, so the customers of
-    all regions add up, and only four of the eight groupings have to tell customers apart.
+    A column that a subtotal leaves out is null. Customers are counted as the bits of one word per
+    64 ids, so a subtotal shuffles a row for each word in use instead of one for each customer.
     """
-    pairs = [["order_month", "category"], ["order_month"], ["category"], []]
-    regional = (
-        report.withColumn("order_month", month_of("order_date"))
-        .groupingSets([[*axes, "region"] for axes in pairs], "order_month", "category", "region")
-        .agg(*sales_totals(), F.count_distinct("customer_id").alias("customers"))
+    axes = ["order_month", "region", "category"]
+    subsets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    words = (
+        report.withColumns(
+            {"order_month": month_of("order_date"), "word": F.shiftright("customer_id", 6)}
+        )
+        .groupingSets([[*subset, "word"] for subset in subsets], *axes, "word")
+        .agg(*sales_totals(), F.expr("bit_or(shiftleft(1L, int(customer_id & 63))) AS bits"))
     )
     orders, quantity, revenue = merged_sales_totals()
-    return (
-        regional.withColumn("region", F.expr("explode(array(region, NULL))"))
-        .groupBy("order_month", "region", "category")
-        .agg(orders, F.sum("customers").alias("customers"), quantity, revenue)
-    )
+    customers = F.sum(F.bit_count("bits")).alias("customers")
+    return words.groupBy(*axes).agg(orders, customers, quantity, revenue)
 
 
 def daily_sales_trend(report: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH report AS (
-    SELECT *, sum(sales_amount) OVER (PARTITION BY customer_id, category) AS category_revenue
+    SELECT * EXCLUDE (region),
+           sum(sales_amount) OVER (PARTITION BY customer_id, category) AS category_revenue
     FROM {{sales_report}}
 )
 SELECT customer_id, region, count(order_id) AS orders, count(DISTINCT product_id) AS products,
@@ -10,5 +11,5 @@ SELECT customer_id, region, count(order_id) AS orders, count(DISTINCT product_id
        )::DECIMAL(12, 2) AS average_order,
        first(category ORDER BY category_revenue DESC, category) AS top_category
 FROM dim_customer
-LEFT JOIN report USING (customer_id, region)
-GROUP BY customer_id, region
+LEFT JOIN report USING (customer_id)
+GROUP BY customer_key, customer_id, region

@@ -5,7 +5,7 @@ nodes AS MATERIALIZED (
                ::BIGINT AS transitions_in,
            (SELECT coalesce(sum(transitions), 0) FROM edges WHERE edges.product_id = p.product_id)
                ::BIGINT AS transitions_out
-    FROM dim_product AS p
+    FROM (SELECT DISTINCT product_id FROM dim_product) AS p
 ),
 ranks (iteration, product_id, score) AS (
     SELECT 0, product_id, 1 / n FROM nodes

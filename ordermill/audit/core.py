@@ -7,6 +7,8 @@ from ordermill.entities import CUSTOMERS, PRODUCTS, Entity
 from ordermill.functions.money import sum_money
 from ordermill.operators.joins import join_per_key, without_keys_of
 from ordermill.operators.staging import current_versions
+from ordermill.schemas import MONEY_TOTAL
+from ordermill.sources.scratch import materialize
 
 # What makes a fact row fail each check that needs no other fact row.
 _ROW_CHECKS = {
@@ -61,6 +63,53 @@ def _order_checks(facts: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def orphaned_keys(
+    facts: DataFrame, dimension: DataFrame, staged: DataFrame, entity: Entity
+) -> DataFrame:
+    """Each key that facts use but the dimension lacks, with the sales that the report loses by it.
+
+    ``staged_id`` is the id to restore it under, if staging has some of its orders and they agree.
+    """
+    orphans = materialize(
+        join_per_key(facts, dimension, entity.surrogate_key, "left_anti")
+        .withColumnRenamed(entity.surrogate_key, "missing_key")
+        .select("missing_key", "order_id", "order_date", "sales_amount")
+    )
+    clues = (
+        join_per_key(staged, orphans.select("order_id").distinct(), "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.min(entity.key).alias("least"), F.max(entity.key).alias("greatest"))
+    )
+    return (
+        join_per_key(orphans, clues, "order_id", "left")
+        .groupBy("missing_key")
+        .agg(
+            F.count("*").alias("orders"),
+            sum_money("sales_amount").alias("revenue"),
+            F.max("order_date").alias("last_order_date"),
+            F.expr("if(min(least) = max(greatest), min(least), NULL) AS staged_id"),
+        )
+    )
+
+
+def resubmitted_orders(facts: DataFrame) -> DataFrame:
+    """Facts that agree in all but their order id, as when a checkout is submitted twice.
+
+    Deduplication by id cannot find them. They may be real, so they are only listed.
+    """
+    values = ["customer_key", "product_key", "order_date", "quantity", "sales_amount"]
+    return (
+        facts.groupBy(*values)
+        .agg(
+            F.count_distinct("order_id").alias("order_ids"),
+            F.min("order_id").alias("first_order_id"),
+            F.max("order_id").alias("last_order_id"),
+        )
+        .where("order_ids > 1")
+        .withColumn("doubtful_revenue", F.expr("(order_ids - 1) * sales_amount").cast(MONEY_TOTAL))
+    )
+
+
 def orders_waiting(
     staged: DataFrame, facts: DataFrame, customer_ids: DataFrame, product_ids: DataFrame
 ) -> DataFrame:

@@ -149,6 +149,20 @@ def core_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
     return core.integrity_audit(*map(read, (FACT_ORDER, DIM_CUSTOMER, DIM_PRODUCT, ORDERS_STG)))
 
 
+def orphaned_fact_keys(spark: SparkSession, location: str) -> DataFrame:
+    """The keys whose dimension row is gone, with the sales that the report loses by each."""
+    read = Warehouse(spark, location).read
+    facts, staged = read(FACT_ORDER), read(ORDERS_STG)
+    return per_entity(
+        lambda feed: core.orphaned_keys(facts, read(feed.core), staged, feed), DIMENSIONS
+    )
+
+
+def resubmitted_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The loaded orders that differ only in their id, and so may have been submitted twice."""
+    return core.resubmitted_orders(Warehouse(spark, location).read(FACT_ORDER))
+
+
 def dimension_change_preview(spark: SparkSession, location: str) -> DataFrame:
     """The old values that the next merges will overwrite, and the new ones they will insert."""
     read = Warehouse(spark, location).read

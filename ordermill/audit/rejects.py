@@ -33,7 +33,7 @@ def field_breakdown(rejects: DataFrame) -> DataFrame:
 def order_recovery(rejects: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
     """For each quarantined order with a readable id, whether it reached the warehouse after all."""
     rejected = (
-        _bad_rows(rejects, ORDERS)
+        bad_rows(rejects, ORDERS)
         .groupBy(parse_integer(F.col("original.order_id")).alias("order_id"))
         .agg(F.sum("records").alias("times_rejected"), F.min("earliest").alias("first_rejected_at"))
         .where("order_id IS NOT NULL")
@@ -55,7 +55,7 @@ def order_recovery(rejects: DataFrame, staged: DataFrame, facts: DataFrame) -> D
     )
 
 
-def _bad_rows(rejects: DataFrame, entity: Entity) -> DataFrame:
+def bad_rows(rejects: DataFrame, entity: Entity) -> DataFrame:
     """A feed's distinct bad rows. Every full run logs them again, but their JSON is read once."""
     logged = (
         rejects.where(F.col("source_table") == entity.source_table)
@@ -76,7 +76,7 @@ def _field_problems(rejects: DataFrame, entity: Entity) -> DataFrame:
         for name, field in entity.fields.items()
     ]
     record = ["source_table", "records", "latest"]
-    checked = _bad_rows(rejects, entity).select(*record, *problems)
+    checked = bad_rows(rejects, entity).select(*record, *problems)
     return checked.unpivot(record, list(entity.fields), "field_name", "problem")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ordermill.audit import jobs as audit
 from ordermill.catalog import JOBS, STREAMS, TABLES
 from ordermill.entities import ENTITIES
-from ordermill.plans import core_load, recovery, reporting
+from ordermill.plans import core_load, mending, recovery, reporting
 from ordermill.plans.daily_run import run_daily
 from ordermill.schemas import BASE_TABLES
 from ordermill.session import build_session
@@ -58,7 +58,14 @@ def reload(warehouse: Warehouse, options: Options) -> None:
 
 def run(warehouse: Warehouse, options: Options) -> None:
     """Take the raw layer through staging and the star schema, and print the summary."""
-    outcome = run_daily(warehouse, options.run_time, options.incremental, options.strict)
+    outcome = run_daily(
+        warehouse,
+        options.run_time,
+        options.incremental,
+        options.strict,
+        landed_before=options.landed_before,
+        view=options.view,
+    )
     print(outcome.summary)
 
 
@@ -89,6 +96,11 @@ def summarize(warehouse: Warehouse, options: Options) -> None:
     reporting.SalesSummary(warehouse).refresh()
 
 
+def publish(warehouse: Warehouse, options: Options) -> None:
+    """Point a view in the catalog at the present sales report, for reporting tools."""
+    reporting.publish_to_catalog(warehouse, options.view)
+
+
 def export(warehouse: Warehouse, options: Options) -> None:
     """Publish the sales report as monthly CSV extracts, and give their control totals."""
     manifest = reporting.export_report(reporting.read_report(warehouse), options.folder)
@@ -116,6 +128,11 @@ def repair(warehouse: Warehouse, options: Options) -> None:
     print(f"fact_order: {recovery.remove_repeated_facts(warehouse).count()} orders were repeated")
 
 
+def replay(warehouse: Warehouse, options: Options) -> None:
+    """Mend the quarantined orders that are only misspelled, and land them for the next run."""
+    _deliver(mending.replay_quarantine(warehouse), options)
+
+
 def rebuild(warehouse: Warehouse, options: Options) -> None:
     """Build a new warehouse from this one's raw layer."""
     core_load.rebuild(warehouse, options.target)
@@ -168,12 +185,14 @@ def _parser() -> argparse.ArgumentParser:
     add(release, _result_options)
     add(verify)
     add(summarize)
+    add(publish).add_argument("view", help="for example reporting.sales_report")
     add(export, _result_options).add_argument("folder", help="where the extracts are published")
     query = add(sql, _result_options)
     query.add_argument("statement")
     query.add_argument("--tables", nargs="+", choices=TABLES, default=[], metavar="TABLE")
     add(job, _result_options).add_argument("name", choices=JOBS, metavar="NAME")
     add(repair)
+    add(replay, _result_options)
     add(rebuild).add_argument("target", help="the new warehouse's folder")
     add(compact).add_argument("tables", nargs="+", choices=_SPECS, metavar="TABLE")
     return parser
@@ -194,7 +213,11 @@ def _interval_option(parser: argparse.ArgumentParser) -> None:
 def _run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
     parser.add_argument("--incremental", action="store_true", help="take only newly landed rows")
+    parser.add_argument(
+        "--landed-before", type=datetime.fromisoformat, help="leave later rows to the next run"
+    )
     parser.add_argument("--strict", action="store_true", help="quarantine unreadable quantities")
+    parser.add_argument("--view", help="publish the report in the catalog under this name")
 
 
 def _result_options(parser: argparse.ArgumentParser) -> None:

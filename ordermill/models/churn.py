@@ -72,7 +72,8 @@ def score(model: PipelineModel, report: DataFrame, day: date) -> DataFrame:
 
 def backtest(report: DataFrame, model_path: str) -> DataFrame:
     """Train without the report's last horizon, store the model, and score it on that horizon."""
-    cutoff = (report.agg(F.max("order_date")).first()[0] or date.max) - HORIZON
-    model = train(report, cutoff)
+    orders = materialize(report.select("customer_id", "order_date"))
+    cutoff = (orders.agg(F.max("order_date")).first()[0] or date.max) - HORIZON
+    model = train(orders, cutoff)
     model.save(model_path)
-    return score(model, report, cutoff)
+    return score(model, orders, cutoff)

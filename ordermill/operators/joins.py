@@ -5,15 +5,21 @@ adaptive execution splits the partition of a hot key over many tasks. That needs
 tables are joined as they are read; the functions here cover the other cases.
 """
 
+import heapq
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.sources.scratch import materialize
+
 # The most rows of a few numbers each that are broadcast, some tens of megabytes.
 _MAX_BROADCAST_ROWS = 1_000_000
 # Integer keys are compared in ranges of 2^12 before they are compared one by one.
 _RANGE_BITS = 12
+# The most spans of keys that a Parquet scan is asked for.
+_MAX_SPANS = 16
 # The extra pass over a batch pays once the history has this many times its rows.
 _LONG_HISTORY = 10
 
@@ -38,6 +44,22 @@ def without_keys_of(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return join_per_key(rows, known.select(key).distinct(), key, "left_anti")
 
 
+def few_without_keys_of(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The same for two long tables that share most of their keys.
+
+    The missing keys are found from the key columns alone. Unless they turn out to be many, the
+    rows themselves are then not shuffled.
+    """
+    missing = (
+        rows.selectExpr(key, "false AS is_known")
+        .unionByName(known.selectExpr(key, "true AS is_known"))
+        .groupBy(key)
+        .agg(F.max("is_known").alias("is_known"))
+        .where("NOT is_known")
+    )
+    return join_per_key(rows, materialize(missing.select(key)), key, "left_semi")
+
+
 def as_lookup(numbers: DataFrame) -> DataFrame:
     """Prepare a stored table of a few numbers per row for a join with exploded rows.
 
@@ -52,19 +74,36 @@ def history_near(
 ) -> DataFrame:
     """A part of ``history`` that has all its rows whose integer key also occurs in ``batch``.
 
-    Ids are handed out in rising order, so a day's orders fall into few ranges of ids. With the
-    list of these ranges broadcast, years of history are scanned in one column but not shuffled.
-    If the ids are too scattered for that, the part is the whole.
+    Ids are handed out in rising order, so a day's orders fall into few ranges of ids. The spans
+    that these ranges form reach the Parquet scan, which skips older history unread, and of the
+    rest only the ranges themselves go on to be shuffled. If the ids are too scattered for that,
+    the part is the whole.
     """
     if history_rows <= _LONG_HISTORY * batch_rows:
         return history
     id_range = F.shiftright(key, _RANGE_BITS)
-    ranges = batch.select(id_range.alias("id_range")).distinct()
-    if ranges.count() > _MAX_BROADCAST_ROWS:
+    ranges = batch.select(id_range.alias("id_range")).distinct().dropna()
+    numbers = sorted(number for (number,) in ranges.take(_MAX_BROADCAST_ROWS + 1))
+    if len(numbers) > _MAX_BROADCAST_ROWS:
         return history
-    return history.join(F.broadcast(ranges), id_range == F.col("id_range"), "left_semi")
+    in_spans = [
+        f"{key} >= {first << _RANGE_BITS}L AND {key} <= {((last + 1) << _RANGE_BITS) - 1}L"
+        for first, last in _spans(numbers)
+    ]
+    return history.where(" OR ".join(in_spans) or "false").join(
+        F.broadcast(ranges), id_range == F.col("id_range"), "left_semi"
+    )
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all the rows, for use in an expression on any DataFrame."""
     return rows.agg(aggregate).scalar()
+
+
+def _spans(numbers: Sequence[int]) -> list[tuple[int, int]]:
+    """The first and last of each piece, when sorted numbers are cut at their widest gaps."""
+    gaps = [(left, right) for left, right in pairwise(numbers) if right - left > 1]
+    widest = sorted(heapq.nlargest(_MAX_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = [*numbers[:1], *[right for _, right in widest]]
+    lasts = [*[left for left, _ in widest], *numbers[-1:]]
+    return list(zip(firsts, lasts, strict=True))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import CUSTOMERS, DIMENSIONS, PRODUCTS, Entity
-from ordermill.operators.joins import overall, without_keys_of
+from ordermill.operators.joins import few_without_keys_of, overall
 from ordermill.operators.ordering import accumulate
 from ordermill.schemas import SALES_REPORT
 
@@ -66,7 +66,7 @@ def new_facts(
     An order with an unknown customer or product is left out. It stays in staging, and a later
     load picks it up once the missing row has come.
     """
-    pending = without_keys_of(staged_orders, facts, "order_id")
+    pending = few_without_keys_of(staged_orders, facts, "order_id")
     return with_dimension_keys(pending, customers, products).select(
         "order_id", "customer_key", "product_key", "order_date", "quantity", "sales_amount"
     )

@@ -1,14 +1,16 @@
 """From staging to the star schema: merge both dimensions, then append the new facts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from ordermill.entities import DIMENSIONS, ORDERS, Entity
 from ordermill.functions.times import timestamp, utc_now
-from ordermill.operators.joins import history_near
+from ordermill.operators.joins import few_without_keys_of, history_near, without_keys_of
 from ordermill.operators.staging import current_versions, latest_valid
 from ordermill.operators.star import (
     blocked_orders,
@@ -29,16 +31,37 @@ from ordermill.schemas import (
     TableSpec,
 )
 from ordermill.session import run_together
-from ordermill.sources.stored_table import APPEND, Commit
+from ordermill.sources.stored_table import Commit, changes_after, last_number, last_rewrite
 from ordermill.sources.warehouse import Warehouse
 
 # The staged orders that incremental loads have met and could not load yet. Each version of the
-# table is labelled with the number of the last write to order staging that it takes into account.
+# table is labelled with the progress of the load that wrote it.
 ORDER_BACKLOG = TableSpec("staging", "order_backlog", ORDERS_STG.columns)
 
 Check = Callable[[Warehouse], None]
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """The last writes to order staging and the facts that a load has read, and the keys it met."""
+
+    staging_write: int
+    fact_write: int
+    keys_in_use: Mapping[Entity, int]
+
+    @classmethod
+    def saved_in(cls, warehouse: Warehouse) -> Self | None:
+        versions = warehouse.table(ORDER_BACKLOG).commits()
+        if not versions:
+            return None
+        staging_write, fact_write, *keys = map(int, versions[-1].label.split("_"))
+        return cls(staging_write, fact_write, dict(zip(DIMENSIONS, keys, strict=True)))
+
+    def __str__(self) -> str:
+        keys = [self.keys_in_use[entity] for entity in DIMENSIONS]
+        return "_".join(map(str, [self.staging_write, self.fact_write, *keys]))
+
+
 def load_core(
     warehouse: Warehouse,
     run_time: datetime | None = None,
@@ -53,24 +76,37 @@ def load_core(
     facts, but reads only the orders that are newly staged or still waiting.
     """
     run_time = run_time or utc_now()
-    append_facts = _append_recent_facts if incremental else _append_all_facts
 
     def write() -> tuple[int, int]:
-        load_dimensions(warehouse, run_time)
+        keys_in_use = load_dimensions(warehouse, run_time)
         if before_facts:
             before_facts(warehouse)
-        return append_facts(warehouse, run_time).row_count, 0
+        if incremental:
+            return _append_recent_facts(warehouse, run_time, keys_in_use).row_count, 0
+        return _append_all_facts(warehouse, run_time).row_count, 0
 
     return run_logged(warehouse, CORE_LAYER, write)
 
 
-def load_dimensions(warehouse: Warehouse, run_time: datetime) -> None:
-    """Merge both dimensions, handing out no key that a fact already uses."""
+def load_dimensions(warehouse: Warehouse, run_time: datetime) -> Mapping[Entity, int]:
+    """Merge both dimensions. Returns the greatest keys in the facts, which new keys lie above."""
+    keys_in_use = highest_fact_keys(warehouse)
     merges = [
         partial(load_dimension, warehouse, entity, run_time, highest_key)
-        for entity, highest_key in highest_keys_in_use(warehouse.read(FACT_ORDER)).items()
+        for entity, highest_key in keys_in_use.items()
     ]
     run_together(warehouse.spark, merges)
+    return keys_in_use
+
+
+def highest_fact_keys(warehouse: Warehouse) -> Mapping[Entity, int]:
+    """The greatest key of each dimension in the facts, of which only unseen writes are read."""
+    facts, progress = warehouse.existing(FACT_ORDER), _Progress.saved_in(warehouse)
+    if not progress:
+        return highest_keys_in_use(facts.read())
+    unseen = changes_after(progress.fact_write, facts.commits())
+    recent = highest_keys_in_use(facts.written_by(unseen))
+    return {entity: max(key, progress.keys_in_use[entity]) for entity, key in recent.items()}
 
 
 def load_dimension(
@@ -82,8 +118,21 @@ def load_dimension(
     """
     source = current_versions(warehouse.read(entity.staging), entity)
     source = source.withColumn("updated_at", timestamp(run_time))
-    merged = merge_dimension(warehouse.read(entity.core), source, entity, keys_above)
-    return warehouse.table(entity.core).replace(merged)
+    return upsert(warehouse, entity, source, keys_above)
+
+
+def upsert(
+    warehouse: Warehouse,
+    entity: Entity,
+    source: DataFrame,
+    keys_above: int,
+    label: str | None = None,
+) -> Commit:
+    """Store the dimension with ``source`` merged into it, as ``merge_dimension`` describes."""
+    dimension = warehouse.existing(entity.core)
+    version = dimension.version()
+    merged = merge_dimension(dimension.read(), source, entity, keys_above)
+    return dimension.replace(merged, label, based_on=version)
 
 
 def rebuild(
@@ -117,25 +166,30 @@ def read_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 def _append_all_facts(warehouse: Warehouse, run_time: datetime) -> Commit:
     facts = warehouse.table(FACT_ORDER)
+    version = facts.version()
     rows = new_facts(warehouse.read(ORDERS_STG), facts.read(), *read_dimensions(warehouse))
-    return facts.append(rows, now=run_time)
+    return facts.append(rows, now=run_time, based_on=version)
 
 
-def _append_recent_facts(warehouse: Warehouse, run_time: datetime) -> Commit:
+def _append_recent_facts(
+    warehouse: Warehouse, run_time: datetime, keys_in_use: Mapping[Entity, int]
+) -> Commit:
     """The backlog moves on last. A load that stops before meets its orders again and skips them."""
-    staging, facts, backlog = map(warehouse.table, (ORDERS_STG, FACT_ORDER, ORDER_BACKLOG))
-    writes, versions = staging.commits(), backlog.commits()
-    reached = int(versions[-1].label) if versions else 0
-    recent = [write for write in writes if write.number > reached]
+    staging, facts, backlog = map(warehouse.existing, (ORDERS_STG, FACT_ORDER, ORDER_BACKLOG))
+    version, writes, progress = facts.version(), staging.commits(), _Progress.saved_in(warehouse)
     # Once staging has been rewritten, its new rows can no longer be told from the old ones.
-    if versions and all(write.kind == APPEND for write in recent):
+    if progress and last_rewrite(writes) <= progress.staging_write:
+        recent = changes_after(progress.staging_write, writes)
         orders = backlog.read().unionByName(staging.written_by(recent))
-        order_count = sum(write.row_count for write in [versions[-1], *recent])
+        order_count = backlog.row_count() + sum(write.row_count for write in recent)
         loaded = history_near(facts.read(), orders, "order_id", facts.row_count(), order_count)
+        pending = without_keys_of(orders, loaded, "order_id")
     else:
-        orders, loaded = staging.read(writes), facts.read()
+        orders = pending = few_without_keys_of(staging.read(writes), facts.read(), "order_id")
 
+    reached = _Progress(last_number(writes), last_number(facts.commits()), keys_in_use)
     dimensions = read_dimensions(warehouse)
-    appended = facts.append(new_facts(orders, loaded, *dimensions), now=run_time)
-    backlog.replace(blocked_orders(orders, *dimensions), str(writes[-1].number if writes else 0))
+    rows = with_dimension_keys(pending, *dimensions)
+    appended = facts.append(rows, now=run_time, based_on=version)
+    backlog.replace(blocked_orders(orders, *dimensions), str(reached))
     return appended

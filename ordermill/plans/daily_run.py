@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ordermill.audit.runs import run_summary
 from ordermill.functions.times import as_utc, timestamp, utc_now
 from ordermill.plans.core_load import Check, load_core
 from ordermill.plans.incremental_load import load_increments
-from ordermill.plans.reporting import publish_report
+from ordermill.plans.reporting import publish_report, publish_to_catalog
 from ordermill.plans.run_log import LoadResult
 from ordermill.plans.staging_load import load_staging
 from ordermill.schemas import (
@@ -69,19 +70,25 @@ def run_daily(
     incremental: bool = False,
     strict: bool = False,
     before_facts: Check | None = None,
+    landed_before: datetime | None = None,
+    view: str | None = None,
 ) -> RunOutcome:
     """Take the raw layer through to the sales report. A step starts only if the last succeeded.
 
     After a failure, call this again with the same run time: every step works out from the stored
     tables what is left to do. An ``incremental`` run takes only the raw rows landed since the
-    last such run, and a ``strict`` one also quarantines orders without a readable quantity.
-    ``before_facts`` may inspect the merged dimensions, and stops the run if it raises an error.
+    last such run; ``landed_before`` limits it further, to catch up on missed runs one by one.
+    A ``strict`` run also quarantines orders without a readable quantity. ``before_facts`` may
+    inspect the merged dimensions, and stops the run if it raises an error. The report becomes the
+    session's view ``sales_report``, and with ``view`` also one of that name in the catalog.
     """
+    if landed_before and not incremental:
+        raise ValueError("only an incremental run can leave later landings to the next")
     run_time = as_utc(run_time) if run_time else utc_now()
     attempt = _Attempt(warehouse, run_time)
 
     with attempt.step("load_staging") as messages:
-        stage = load_increments if incremental else load_staging
+        stage = partial(load_increments, before=landed_before) if incremental else load_staging
         loads = stage(warehouse, run_time, strict)
         messages.extend(load.message for load in loads)
     with attempt.step("load_dim_fact") as messages:
@@ -89,6 +96,8 @@ def run_daily(
         messages.append(core.message)
     with attempt.step("refresh_reporting"):
         publish_report(warehouse)
+        if view:
+            publish_to_catalog(warehouse, view)
     with attempt.step("run_summary") as messages:
         summary = run_summary(attempt.logged_loads()).first()["body"]
         messages.append(summary)
@@ -101,7 +110,7 @@ class _Attempt:
     def __init__(self, warehouse: Warehouse, run_time: datetime):
         self._warehouse = warehouse
         self._run_time = run_time
-        self._earlier_log_entries = len(warehouse.table(RUN_LOG).commits())
+        self._earlier_log_entries = warehouse.table(RUN_LOG).version()
         earlier = warehouse.read(STEP_HISTORY).where(F.col("run_time") == timestamp(run_time))
         last = earlier.select("attempt").orderBy(F.desc("attempt")).first()
         self._number = last["attempt"] + 1 if last else 1

@@ -1,115 +1,97 @@
 """Staging only the raw rows that have landed since the last run."""
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from datetime import datetime
 from functools import partial, reduce
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import ENTITIES, Entity
-from ordermill.functions.times import as_utc, timestamp
 from ordermill.operators.joins import history_near
 from ordermill.plans.run_log import LoadResult
 from ordermill.plans.staging_load import StagingLoad
 from ordermill.schemas import REJECTED_RECORDS
 from ordermill.session import run_together
+from ordermill.sources.bookmark import Bookmark
 from ordermill.sources.stored_table import Commit, StoredTable
 from ordermill.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True, order=True)
-class _Run:
-    """A run and the rows it covers: those landed from ``start`` on and before ``end``."""
-
-    number: int
-    start: datetime
-    end: datetime
-
-    @classmethod
-    def parse(cls, text: str) -> Self:
-        number, start, end = text.split("_")
-        return cls(int(number), datetime.fromisoformat(start), datetime.fromisoformat(end))
-
-    def __str__(self) -> str:
-        return f"{self.number}_{self.start.isoformat()}_{self.end.isoformat()}".replace(":", "")
-
-
-_BEFORE_FIRST_RUN = _Run(0, datetime.min, datetime.min)
-
-
 class IncrementalLoad:
-    """Successive staging runs of one feed, each over its own span of ``load_timestamp``.
+    """Successive staging runs of one feed, numbered from 1.
 
-    Both writes of a run are labelled with its span, so the progress is saved with the rows. If a
-    run stops between them, the next call finishes it first. Each raw row thus belongs to exactly
-    one run, and a bad row is quarantined once. The span reaches the Parquet scan, which skips
-    older landings unread.
+    Both writes of a run are labelled with its number and its bookmark in the raw table, so the
+    progress is saved with the rows. If a run stops between them, the next call finishes it first.
+    Each raw row thus belongs to exactly one run, and a bad row is quarantined once.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity, strict: bool = False):
         self._warehouse = warehouse
         self._entity = entity
         self._strict = strict
-        self._staging = warehouse.table(entity.staging)
+        self._raw = warehouse.existing(entity.raw)
+        self._staging = warehouse.existing(entity.staging)
         self._label_prefix = f"{entity.folder}-run-"
 
     def run(self, before: datetime | None = None, run_time: datetime | None = None) -> LoadResult:
         """Load the rows landed since the last run: all, or those landed before ``before``."""
-        last = self._finish_last_run(run_time)
-        waiting = self._landed(last.end, as_utc(before) if before else datetime.max)
-        newest, row_count = waiting.agg(F.max("load_timestamp"), F.count("*")).first()
-        # The span ends right after its newest row, so that it never covers a later landing.
-        end = newest + timedelta(microseconds=1) if newest else last.end
-
-        staged = self._staging.read()
-        if not self._entity.is_dimension:
-            key = self._entity.key
-            ids = waiting.select(self._entity.parsed_fields[key].alias(key))
-            staged = history_near(staged, ids, key, self._staging.row_count(), row_count)
-        return self._load(_Run(last.number + 1, last.end, end), staged, run_time)
+        number, start = self._finish_last_run(run_time)
+        end, row_count = start.advance(self._raw, before)
+        return self._load(number + 1, start, end, run_time, row_count)
 
     def staged_rows(self) -> DataFrame:
         """The rows that the runs have staged, each with the number ``staged_in_run``."""
-        commits = {run.number: [commit] for run, commit in self._runs_in(self._staging).items()}
+        commits = {number: [commit] for number, _, commit in self._runs_in(self._staging)}
         runs = [
             self._staging.written_by(written).withColumn("staged_in_run", F.lit(number))
             for number, written in (commits or {0: []}).items()
         ]
         return reduce(DataFrame.unionByName, runs)
 
-    def _finish_last_run(self, run_time: datetime | None) -> _Run:
-        staged = self._runs_in(self._staging)
-        quarantined = self._runs_in(self._warehouse.table(REJECTED_RECORDS))
-        last = max([_BEFORE_FIRST_RUN, *staged, *quarantined])
+    def _finish_last_run(self, run_time: datetime | None) -> tuple[int, Bookmark]:
+        staged, quarantined = (
+            {number: end for number, end, _ in self._runs_in(table)}
+            for table in (self._staging, self._warehouse.table(REJECTED_RECORDS))
+        )
+        ends = {0: Bookmark(), **staged, **quarantined}
+        last = max(ends)
         if (last in staged) != (last in quarantined):
-            self._load(last, self._staging.read(), run_time)
-        return last
-
-    def _runs_in(self, table: StoredTable) -> dict[_Run, Commit]:
-        return {
-            _Run.parse(commit.label.removeprefix(self._label_prefix)): commit
-            for commit in table.commits()
-            if commit.label.startswith(self._label_prefix)
-        }
-
-    def _load(self, run: _Run, staged: DataFrame, run_time: datetime | None) -> LoadResult:
-        raw, label = self._landed(run.start, run.end), f"{self._label_prefix}{run}"
+            self._load(last, ends[last - 1], ends[last], run_time)
+        return last, ends[last]
+
+    def _runs_in(self, table: StoredTable) -> Iterator[tuple[int, Bookmark, Commit]]:
+        for commit in table.commits():
+            if commit.label.startswith(self._label_prefix):
+                number, end = commit.label.removeprefix(self._label_prefix).split("_", 1)
+                yield int(number), Bookmark.parse(end), commit
+
+    def _load(
+        self,
+        number: int,
+        start: Bookmark,
+        end: Bookmark,
+        run_time: datetime | None,
+        row_count: int = 0,
+    ) -> LoadResult:
+        raw, key = start.rows_up_to(end, self._raw), self._entity.key
+        version, staged = self._staging.version(), self._staging.read()
+        if not self._entity.is_dimension:
+            ids = raw.select(self._entity.parsed_fields[key].alias(key))
+            staged = history_near(staged, ids, key, self._staging.row_count(), row_count)
+        label = f"{self._label_prefix}{number}_{end}"
         load = StagingLoad(
-            self._warehouse, self._entity, raw, staged, run_time, self._strict, label
+            self._warehouse, self._entity, raw, staged, version, run_time, self._strict, label
         )
         return load.run()
 
-    def _landed(self, start: datetime, end: datetime) -> DataFrame:
-        landed_at = F.col("load_timestamp")
-        in_span = (landed_at >= timestamp(start)) & (landed_at < timestamp(end))
-        return self._warehouse.read(self._entity.raw).where(in_span)
-
 
 def load_increments(
-    warehouse: Warehouse, run_time: datetime | None = None, strict: bool = False
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    strict: bool = False,
+    before: datetime | None = None,
 ) -> list[LoadResult]:
     """Stage the new rows of all feeds side by side, as one day of one feed fills no cluster."""
     loads = [IncrementalLoad(warehouse, entity, strict) for entity in ENTITIES]
-    return run_together(warehouse.spark, [partial(load.run, run_time=run_time) for load in loads])
+    return run_together(warehouse.spark, [partial(load.run, before, run_time) for load in loads])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity, per_entity
 from ordermill.operators.validation import classify, reject_records
-from ordermill.plans import core_load, recovery, reporting, staging_load
+from ordermill.plans import core_load, mending, recovery, reporting, staging_load
 from ordermill.plans.daily_run import TABLE_SIZES, run_daily
 from ordermill.plans.incremental_load import IncrementalLoad
 from ordermill.schemas import FACT_ORDER, REJECTED_RECORDS, RUN_LOG
@@ -22,6 +22,8 @@ from ordermill.sources.warehouse import Warehouse
 
 # A trial is stamped with a fixed time unless told otherwise, so that it can be repeated exactly.
 TRIAL_TIME = datetime(2025, 1, 1, 6)
+# Unless told otherwise, a trial of successive runs has earlier ones at these times.
+TRIAL_CUTOFFS = (datetime(2024, 5, 1, 6), datetime(2024, 8, 1, 6))
 
 
 def sales_report(spark: SparkSession, location: str) -> DataFrame:
@@ -64,9 +66,7 @@ def load_staging(spark: SparkSession, location: str) -> DataFrame:
 
 
 def incremental_order_staging(
-    spark: SparkSession,
-    location: str,
-    cutoffs: Sequence[datetime] = (datetime(2024, 5, 1, 6), datetime(2024, 8, 1, 6)),
+    spark: SparkSession, location: str, cutoffs: Sequence[datetime] = TRIAL_CUTOFFS
 ) -> DataFrame:
     """Stage orders in one run up to each cutoff and one for the rest; return what each staged."""
     warehouse = Warehouse(spark, location).clone()
@@ -110,6 +110,19 @@ def daily_run(spark: SparkSession, location: str, run_time: datetime = TRIAL_TIM
     return reporting.read_report(warehouse)
 
 
+def incremental_daily_run(
+    spark: SparkSession,
+    location: str,
+    cutoffs: Sequence[datetime] = TRIAL_CUTOFFS,
+    run_time: datetime = TRIAL_TIME,
+) -> DataFrame:
+    """Catch up with one whole run at each cutoff and one for the rest; return the report."""
+    warehouse = Warehouse(spark, location).clone()
+    for cutoff in [*cutoffs, None]:
+        run_daily(warehouse, cutoff or run_time, incremental=True, landed_before=cutoff)
+    return reporting.read_report(warehouse)
+
+
 def daily_run_restart(
     spark: SparkSession, location: str, run_time: datetime = TRIAL_TIME
 ) -> DataFrame:
@@ -138,6 +151,13 @@ def repeated_fact_repair(spark: SparkSession, location: str) -> DataFrame:
     return recovery.remove_repeated_facts(Warehouse(spark, location).clone())
 
 
+def quarantine_replay(
+    spark: SparkSession, location: str, run_time: datetime = TRIAL_TIME
+) -> DataFrame:
+    """Mend the lost orders that are only misspelled, land them, and return these raw rows."""
+    return mending.replay_quarantine(Warehouse(spark, location).clone(), now=run_time)
+
+
 def reject_log_compaction(spark: SparkSession, location: str) -> DataFrame:
     """Store the reject table shrunk to one record per distinct bad row, and return it."""
     return recovery.compact_rejects(Warehouse(spark, location).clone())

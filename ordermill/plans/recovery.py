@@ -47,7 +47,7 @@ def remove_later_landings(warehouse: Warehouse, entity: Entity) -> DataFrame:
     A landing is the rows that share a file name and a load time, so the files themselves are not
     needed. A table with nothing to remove is not written again.
     """
-    raw = warehouse.read(entity.raw)
+    version, raw = warehouse.table(entity.raw).version(), warehouse.read(entity.raw)
     repeated = materialize(
         raw.groupBy(*LINEAGE)
         .count()
@@ -65,7 +65,7 @@ def remove_later_landings(warehouse: Warehouse, entity: Entity) -> DataFrame:
         kept = raw.join(repeated, "file_name", "left").where(
             "first_load_time IS NULL OR load_timestamp = first_load_time"
         )
-        warehouse.table(entity.raw).replace(kept)
+        warehouse.table(entity.raw).replace(kept, based_on=version)
     return repeated
 
 
@@ -75,7 +75,7 @@ def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
     The row loaded first stays; of rows loaded together, the one with the greatest values. Only the
     repeated orders are sorted, and a table without any is not written again.
     """
-    facts = warehouse.read(FACT_ORDER)
+    version, facts = warehouse.table(FACT_ORDER).version(), warehouse.read(FACT_ORDER)
     repeated = materialize(
         facts.groupBy("order_id")
         .agg(F.count("*").alias("row_count"), sum_money("sales_amount").alias("revenue"))
@@ -87,7 +87,8 @@ def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
     kept = materialize(first_per_key(copies, ["order_id"], first_loaded))
     if not kept.isEmpty():
         single = join_per_key(facts, repeated, "order_id", "left_anti")
-        warehouse.table(FACT_ORDER).replace(single.unionByName(kept.select(*facts.columns)))
+        repaired = single.unionByName(kept.select(*facts.columns))
+        warehouse.table(FACT_ORDER).replace(repaired, based_on=version)
     return kept.selectExpr(
         "order_id",
         "row_count - 1 AS rows_removed",

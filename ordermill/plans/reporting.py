@@ -12,6 +12,8 @@ from ordermill.operators.star import sales_report
 from ordermill.plans.core_load import read_dimensions
 from ordermill.schemas import (
     DATE,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
     FACT_ORDER,
     INTEGER,
     MONEY_TOTAL,
@@ -20,8 +22,10 @@ from ordermill.schemas import (
     TIMESTAMP,
     TableSpec,
 )
+from ordermill.sources.bookmark import Bookmark
 from ordermill.sources.csv_extracts import read_extracts, write_extracts
 from ordermill.sources.monthly_table import MonthlyTable
+from ordermill.sources.stored_table import last_rewrite
 from ordermill.sources.warehouse import Warehouse
 
 DAILY_PRODUCT_SALES = TableSpec(
@@ -51,6 +55,24 @@ def publish_report(warehouse: Warehouse) -> DataFrame:
     return report
 
 
+def publish_to_catalog(warehouse: Warehouse, view: str) -> None:
+    """Point a lasting view, such as ``reporting.sales_report``, at the present star schema.
+
+    Reporting tools that share the catalog can query it and be granted access to it. They go on
+    seeing this state, whatever is loaded meanwhile, until it is published again.
+    """
+    facts, customers, products = (
+        warehouse.existing(spec).as_sql() for spec in (FACT_ORDER, DIM_CUSTOMER, DIM_PRODUCT)
+    )
+    warehouse.spark.sql(
+        f"""CREATE OR REPLACE VIEW {view} AS
+            SELECT {", ".join(SALES_REPORT.columns)}
+            FROM ({facts})
+            JOIN ({customers}) USING (customer_key)
+            JOIN ({products}) USING (product_key)"""
+    )
+
+
 def export_report(report: DataFrame, folder: str) -> DataFrame:
     """Write a CSV extract for each month of the report, in place of that month's earlier one.
 
@@ -74,34 +96,29 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
 class SalesSummary:
     """Stored sales per day and product, kept current from the newly loaded facts alone.
 
-    Each row notes when its facts were loaded. The latest of these times is how far the summary
-    reaches, so the totals and the progress are saved in one write and cannot disagree. Facts that
-    are loaded after a refresh must therefore bear a later time than those before it.
+    Each write is labelled with its bookmark in the facts, so the totals and the progress are
+    saved together and cannot disagree.
     """
 
     _GRAIN = ("order_date", "product_key")
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        self._facts = warehouse.existing(FACT_ORDER)
         folder = warehouse.folder(DAILY_PRODUCT_SALES)
         self.table = MonthlyTable(warehouse.spark, DAILY_PRODUCT_SALES, folder)
 
     def refresh(self, before: datetime | None = None) -> None:
         """Fold in the facts loaded since the last refresh: all, or those loaded before a time.
 
-        Only the months in which these facts were ordered are read and written again.
+        Only the months in which these facts were ordered are read and written again. If the facts
+        have been rewritten, as by a repair, the summary is built anew.
         """
-        facts = self._warehouse.read(FACT_ORDER)
-        if reached := self.table.read().agg(F.max("last_loaded_at")).first()[0]:
-            facts = facts.where(F.col("load_timestamp") > timestamp(reached))
-        if before:
-            facts = facts.where(F.col("load_timestamp") < timestamp(before))
-
-        # This list grows with the calendar only.
-        months = [row[0] for row in facts.select(month_of("order_date")).distinct().collect()]
-        if not months:
-            return
-        additions = facts.selectExpr(
+        versions = self.table.commits()
+        start = Bookmark.parse(versions[-1].label) if versions else Bookmark()
+        if last_rewrite(self._facts.commits()) > start.write:
+            start = Bookmark()
+        end, row_count = start.advance(self._facts, before)
+        additions = start.rows_up_to(end, self._facts).selectExpr(
             *self._GRAIN,
             "1L AS orders",
             "quantity",
@@ -109,16 +126,13 @@ class SalesSummary:
             "load_timestamp AS first_loaded_at",
             "load_timestamp AS last_loaded_at",
         )
-        self.table.replace_months(
-            self.table.read_months(months)
-            .unionByName(additions)
-            .groupBy(*self._GRAIN)
-            .agg(
-                *merged_sales_totals(),
-                F.min("first_loaded_at").alias("first_loaded_at"),
-                F.max("last_loaded_at").alias("last_loaded_at"),
-            )
-        )
+        if start == Bookmark():
+            self.table.replace(self._combine(additions), str(end))
+        elif row_count:
+            # This list grows with the calendar only.
+            months = additions.select(month_of("order_date")).distinct().collect()
+            stored = self.table.read_months(month for (month,) in months)
+            self.table.replace_months(self._combine(stored.unionByName(additions)), str(end))
 
     def changes_since(self, moment: datetime) -> DataFrame:
         """The summary, with what the facts loaded from ``moment`` on did to each row."""
@@ -130,3 +144,10 @@ class SalesSummary:
         return self.table.read().select(
             *self._GRAIN, "orders", "quantity", "revenue", change_type.alias("change_type")
         )
+
+    def _combine(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*self._GRAIN).agg(
+            *merged_sales_totals(),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+        )

@@ -1,23 +1,4 @@
--- Attributes come from the raw layer, failing that from staging, failing that from the dimension.
-WITH merged_customers AS (
-    SELECT DISTINCT ON (customer_id) customer_id, customer_name, region
-    FROM (
-        SELECT *, 1 AS choice FROM {{latest_customers}}
-        UNION ALL BY NAME SELECT *, 2 AS choice FROM {{current_customers}}
-        UNION ALL BY NAME SELECT *, 3 AS choice FROM dim_customer
-    )
-    ORDER BY choice
-),
-merged_products AS (
-    SELECT DISTINCT ON (product_id) product_id, product_name, category
-    FROM (
-        SELECT *, 1 AS choice FROM {{latest_products}}
-        UNION ALL BY NAME SELECT *, 2 AS choice FROM {{current_products}}
-        UNION ALL BY NAME SELECT *, 3 AS choice FROM dim_product
-    )
-    ORDER BY choice
-),
-all_orders AS (
+WITH all_orders AS (
     SELECT order_id, customer_id, product_id, order_date, quantity, sales_amount
     FROM {{sales_report}}
     UNION ALL BY NAME
@@ -26,5 +7,5 @@ all_orders AS (
 SELECT order_id, order_date, customer_id, customer_name, region,
        product_id, product_name, category, quantity, sales_amount
 FROM all_orders
-JOIN merged_customers USING (customer_id)
-JOIN merged_products USING (product_id)
+JOIN {{merged_customers}} USING (customer_id)
+JOIN {{merged_products}} USING (product_id)

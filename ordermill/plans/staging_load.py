@@ -18,7 +18,7 @@ from ordermill.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class StagingLoad:
-    """One load of a feed's ``raw`` rows, which are compared with the ``staged`` ones.
+    """One load of a feed's ``raw`` rows, which are compared with those ``staged`` at a version.
 
     With a ``label`` the load can be repeated after a failure, and then writes only what is still
     missing. A ``strict`` load also quarantines the rows that would stay unaccounted.
@@ -28,6 +28,7 @@ class StagingLoad:
     entity: Entity
     raw: DataFrame
     staged: DataFrame
+    staging_version: int
     run_time: datetime | None = None
     strict: bool = False
     label: str | None = None
@@ -56,7 +57,8 @@ class StagingLoad:
 
     def _stage(self) -> Commit:
         new_rows = rows_to_stage(self.raw, self.staged, self.entity)
-        return self.warehouse.table(self.entity.staging).append(new_rows, self.label)
+        staging = self.warehouse.table(self.entity.staging)
+        return staging.append(new_rows, self.label, based_on=self.staging_version)
 
 
 def load_feed(
@@ -66,8 +68,9 @@ def load_feed(
 
     Running this again stages nothing twice, but does quarantine the same bad rows again.
     """
+    version = warehouse.table(entity.staging).version()
     raw, staged = warehouse.read(entity.raw), warehouse.read(entity.staging)
-    return StagingLoad(warehouse, entity, raw, staged, run_time, strict).run()
+    return StagingLoad(warehouse, entity, raw, staged, version, run_time, strict).run()
 
 
 def load_staging(

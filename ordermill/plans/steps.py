@@ -153,6 +153,13 @@ def orders_rejects(spark: SparkSession, location: str) -> DataFrame:
     return _rejects(Warehouse(spark, location), ORDERS)
 
 
+def stamp_uuid(spark: SparkSession, location: str, entity: Entity = CUSTOMERS) -> DataFrame:
+    """A feed's rejects as the reject table stores them, each under a new id that then stays."""
+    warehouse = Warehouse(spark, location).clone()
+    rejects = warehouse.table(REJECTED_RECORDS)
+    return rejects.written_by([rejects.append(_rejects(warehouse, entity))]).drop("rejected_at")
+
+
 def append_with_defaults(
     spark: SparkSession, location: str, now: datetime = TRIAL_TIME
 ) -> DataFrame:
@@ -216,6 +223,12 @@ def fact_new(spark: SparkSession, location: str) -> DataFrame:
     return new_facts(staged, facts, *read_dimensions(warehouse))
 
 
+def stamp_time(spark: SparkSession, location: str, now: datetime = TRIAL_TIME) -> DataFrame:
+    """The facts that could be loaded now as they would be stored, with the time of the load."""
+    facts = Warehouse(spark, location).clone().table(FACT_ORDER)
+    return facts.written_by([facts.append(fact_new(spark, location), now=now)])
+
+
 def written_row_count(spark: SparkSession, location: str) -> DataFrame:
     """How many rows appending the order rejects and the new facts writes, counted as they pass."""
     warehouse = Warehouse(spark, location).clone()

@@ -20,7 +20,8 @@ class TableSpec:
     """Where a table lives and what it holds.
 
     A write may leave out ``uuid_column`` and ``time_column``; they then default to a new UUID and
-    to the time of the write.
+    to the time of the write. Files are sorted by ``sorted_by``, the column in which loads look
+    rows up, so that Parquet's statistics let them skip the rest.
     """
 
     layer: str
@@ -28,6 +29,7 @@ class TableSpec:
     columns: Mapping[str, str]
     uuid_column: str | None = None
     time_column: str | None = None
+    sorted_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -45,7 +47,7 @@ LINEAGE = {"file_name": TEXT, "load_timestamp": TIMESTAMP}
 def _raw(name: str, fields: Mapping[str, str]) -> TableSpec:
     """Raw tables keep every field as text, so that nothing is coerced before validation."""
     columns = {**dict.fromkeys(fields, TEXT), **LINEAGE}
-    return TableSpec("raw", name, columns, time_column="load_timestamp")
+    return TableSpec("raw", name, columns, time_column="load_timestamp", sorted_by="load_timestamp")
 
 
 FEED_LINES = TableSpec(
@@ -65,7 +67,7 @@ ORDERS_RAW = _raw("orders_raw", _ORDER)
 
 CUSTOMERS_STG = TableSpec("staging", "customers_stg", {**_CUSTOMER, "load_seq": INTEGER})
 PRODUCTS_STG = TableSpec("staging", "products_stg", {**_PRODUCT, "load_seq": INTEGER})
-ORDERS_STG = TableSpec("staging", "orders_stg", _ORDER)
+ORDERS_STG = TableSpec("staging", "orders_stg", _ORDER, sorted_by="order_id")
 
 DIM_CUSTOMER = TableSpec(
     "core",
@@ -90,6 +92,7 @@ FACT_ORDER = TableSpec(
         "load_timestamp": TIMESTAMP,
     },
     time_column="load_timestamp",
+    sorted_by="order_id",
 )
 
 SALES_REPORT = TableSpec(

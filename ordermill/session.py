@@ -24,6 +24,8 @@ _SETTINGS = {
     ),
     # A run or a micro-batch repeats more plans than the default cache of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column costs a dozen calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -64,17 +64,17 @@ class FeedReplay:
         return files.select("file_name", F.col("arrival").alias("load_timestamp"))
 
     def _write_files(self, lines: DataFrame, lines_per_part: int) -> None:
-        folders = ["day", "folder", "file_name"]
-        in_part = Window.partitionBy(*folders, "part").orderBy("line_no")
+        folders = ["day", "folder", "part", "file_name"]
+        in_part = Window.partitionBy(*folders).orderBy("line_no")
         opens_later_part = (F.col("part") > 0) & (F.row_number().over(in_part) == 1)
         text = F.when(opens_later_part, F.concat(F.lit("(continued)\n"), "line_text"))
         (
             lines.join(self._listing, ["folder", "file_name"])
             .withColumn("day", day_of("arrival"))
             .withColumn("part", F.expr(f"(line_no - first_line) div {lines_per_part}"))
-            .select(*folders, "part", "line_no", F.coalesce(text, "line_text").alias("text"))
-            .sortWithinPartitions(*folders, "part", "line_no")
+            .select(*folders, "line_no", F.coalesce(text, "line_text").alias("text"))
+            .sortWithinPartitions(*folders, "line_no")
             .drop("line_no")
-            .write.partitionBy(*folders, "part")
+            .write.partitionBy(*folders)
             .text(self._held, lineSep=self.csv_format.line_break)
         )

@@ -31,9 +31,9 @@ def month_folders(files: Files, parent: str) -> dict[date, str]:
 class MonthlyTable(StoredTable):
     """A table split by the month of ``order_date``. The newest write of each month counts."""
 
-    def replace_months(self, rows: DataFrame) -> Commit:
+    def replace_months(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Replace the months that occur in the rows, all at once, and keep the others."""
-        return self.append(rows)
+        return self.append(rows, label)
 
     def paths(self, commits: Iterable[Commit] | None = None) -> list[str]:
         return list(self._month_paths(commits).values())

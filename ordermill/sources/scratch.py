@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.files import Files
+from ordermill.sources.files import NO_SUCCESS_MARKER, Files
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -54,7 +54,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,11 +7,12 @@ its files behind. So every write goes to a hidden folder, which is renamed once
         00000001.replace.<row count>.<label>/part-*.parquet
         00000002.append.<row count>.<label>/part-*.parquet
 
-Nothing is overwritten or deleted, so a reader is never disturbed by a writer. Appends may run side
-by side; while a table is being replaced, nothing else may write to it.
+Nothing is overwritten or deleted, so a reader is never disturbed by a writer. Plain appends may
+run side by side. A write that depends on the table's rows fails if another write overtakes it.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,10 +25,16 @@ from pyspark.sql import functions as F
 from ordermill.functions.expressions import typed_literal
 from ordermill.functions.times import timestamp, utc_now
 from ordermill.schemas import TableSpec
-from ordermill.sources.files import Files
+from ordermill.sources.files import NO_SUCCESS_MARKER, Files
 
 APPEND = "append"
 REPLACE = "replace"
+# A replacement by the same rows in better files.
+COMPACT = "compact"
+
+
+class OvertakenError(RuntimeError):
+    """Rows were derived from a table that has changed since. Nothing was written; try again."""
 
 
 @dataclass(frozen=True)
@@ -49,11 +56,27 @@ class Commit:
         return f"{self.number:08d}.{self.kind}.{self.row_count}.{self.label}"
 
 
+def last_number(commits: Iterable[Commit]) -> int:
+    """The number of the newest of the writes; 0 stands for the table as it started."""
+    return max((commit.number for commit in commits), default=0)
+
+
+def last_rewrite(commits: Iterable[Commit]) -> int:
+    """The number of the newest of the writes that may have changed or removed rows, or 0."""
+    return last_number(commit for commit in commits if commit.kind == REPLACE)
+
+
+def changes_after(number: int, commits: Iterable[Commit]) -> list[Commit]:
+    """The writes that follow ``number``, less the compactions, which bring no new rows."""
+    return [commit for commit in commits if commit.number > number and commit.kind != COMPACT]
+
+
 class StoredTable:
     """A table in ``location``. Until it is replaced, it includes the Parquet paths ``initial``.
 
     A write may carry a label. Repeating a write under the same label changes nothing, which is
-    what makes a retried load or a replayed micro-batch harmless.
+    what makes a retried load or a replayed micro-batch harmless. It may also name the ``version``
+    that it is ``based_on``, so that two overlapping loads do not both add the same rows.
     """
 
     def __init__(
@@ -70,6 +93,10 @@ class StoredTable:
         names = self._files.names(self.location)
         return [Commit.from_folder(name) for name in names if name[0].isdigit()]
 
+    def version(self) -> int:
+        """The number of writes so far. Take it before reading the rows that a write depends on."""
+        return len(self.commits())
+
     def find(self, label: str) -> Commit | None:
         """The write that carries the label, if there is one."""
         return next((commit for commit in self.commits() if commit.label == label), None)
@@ -78,7 +105,7 @@ class StoredTable:
         """Where the table's rows lie after the given writes, by default after all."""
         paths = list(self._initial)
         for commit in self.commits() if commits is None else commits:
-            if commit.kind == REPLACE:
+            if commit.kind != APPEND:
                 paths.clear()
             paths.append(self._path(commit))
         return paths
@@ -100,20 +127,35 @@ class StoredTable:
         patterns.append(f"{self.location}/*.{APPEND}.*")
         return reduce(DataFrame.unionByName, [reader.parquet(pattern) for pattern in patterns])
 
+    def as_sql(self) -> str:
+        """A query of the present rows that any Spark session can run, without this library."""
+        folders = defaultdict(list)
+        for parent, _, name in (path.rpartition("/") for path in self.paths()):
+            folders[parent].append(name)
+        scans = [
+            f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{parent}/{{{','.join(names)}}}`"
+            for parent, names in folders.items()
+        ]
+        return " UNION ALL ".join(scans) or f"SELECT {', '.join(self._nulls())} LIMIT 0"
+
     def row_count(self) -> int:
         """The number of rows, from the counts noted at each write."""
         count = 0
         for commit in reversed(self.commits()):
             count += commit.row_count
-            if commit.kind == REPLACE:
+            if commit.kind != APPEND:
                 return count
         return count + self._initial_row_count
 
     def append(
-        self, rows: DataFrame, label: str | None = None, now: datetime | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        now: datetime | None = None,
+        based_on: int | None = None,
     ) -> Commit:
         """Add the rows. Columns with a default may be left out; ``now`` stands for the clock."""
-        return self._commit(APPEND, rows, label, now)
+        return self._commit(APPEND, rows, label, now, based_on)
 
     def append_row(self, **values: object) -> Commit:
         """Add a single row, given by column name. Other columns take their default, or null."""
@@ -123,10 +165,14 @@ class StoredTable:
         return self.append(self.spark.range(1, numPartitions=1).select(*fields))
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, now: datetime | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        now: datetime | None = None,
+        based_on: int | None = None,
     ) -> Commit:
         """Make the rows the whole content of the table. They may be derived from the table."""
-        return self._commit(REPLACE, rows, label, now)
+        return self._commit(REPLACE, rows, label, now, based_on)
 
     def truncate(self, label: str | None = None) -> Commit:
         """Leave the table with its schema and no rows."""
@@ -134,14 +180,26 @@ class StoredTable:
 
     def compact(self) -> Commit:
         """Rewrite the table in files of a good size, for when many small writes slow its scans."""
-        return self.replace(self.read().hint("rebalance"))
+        version, rows = self.version(), self.read()
+        if self.spec.sorted_by:
+            # Each file gets a range of its own. The source partition lets a hot value span several.
+            rows = rows.withColumn("_source", F.spark_partition_id())
+            rows = rows.repartitionByRange(self.spec.sorted_by, "_source")
+        else:
+            rows = rows.hint("rebalance")
+        return self._commit(COMPACT, rows, label=None, now=None, based_on=version)
 
     @cached_property
     def _initial_row_count(self) -> int:
         return self._load(self._initial).count() if self._initial else 0
 
     def _commit(
-        self, kind: str, rows: DataFrame, label: str | None, now: datetime | None
+        self,
+        kind: str,
+        rows: DataFrame,
+        label: str | None,
+        now: datetime | None,
+        based_on: int | None,
     ) -> Commit:
         if label and (earlier := self.find(label)):
             return earlier
@@ -150,8 +208,10 @@ class StoredTable:
         written = Observation()
         rows = self._conform(rows, now or utc_now()).observe(written, F.expr("count(*) AS rows"))
         self._save(rows, unfinished)
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        commit = Commit(number, kind, written.get["rows"], label or write_id)
+        commits = self.commits()
+        if based_on not in (None, len(commits)):
+            raise OvertakenError(f"something else has written to {self.location} in the meantime")
+        commit = Commit(last_number(commits) + 1, kind, written.get["rows"], label or write_id)
         self._files.move(unfinished, self._path(commit))
         return commit
 
@@ -161,18 +221,21 @@ class StoredTable:
             rows = rows.withColumn(self.spec.uuid_column, F.expr("uuid()"))
         if self.spec.time_column in omitted:
             rows = rows.withColumn(self.spec.time_column, timestamp(now))
-        return rows.selectExpr(
+        rows = rows.selectExpr(
             *[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         )
+        return rows.sortWithinPartitions(self.spec.sorted_by) if self.spec.sorted_by else rows
 
     def _path(self, commit: Commit) -> str:
         return f"{self.location}/{commit.folder}"
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls)
+            return self.spark.range(0).selectExpr(*self._nulls())
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+
+    def _nulls(self) -> list[str]:
+        return [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]

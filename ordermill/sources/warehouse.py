@@ -64,13 +64,19 @@ class Warehouse:
             self._tables[spec] = StoredTable(self.spark, spec, self.folder(spec), initial)
         return self._tables[spec]
 
+    def existing(self, spec: TableSpec) -> StoredTable:
+        """The table. A base table must exist, or a mistyped location would just look empty."""
+        if spec in BASE_TABLES and not self.has(spec):
+            raise FileNotFoundError(f"there is no table {spec.name} in {self.location}")
+        return self.table(spec)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The present rows of a table."""
-        return self._existing(spec).read()
+        return self.existing(spec).read()
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The rows that a table started with and those appended since, as a stream."""
-        return self._existing(spec).stream()
+        return self.existing(spec).stream()
 
     def folder(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.layer}/{spec.name}"
@@ -79,12 +85,6 @@ class Warehouse:
         """Where a stream that writes to this warehouse saves how far it has come."""
         return f"{self.location}/progress/{stream_name}"
 
-    def _existing(self, spec: TableSpec) -> StoredTable:
-        """The table. A base table must exist, or a mistyped location would just look empty."""
-        if spec in BASE_TABLES and not self.has(spec):
-            raise FileNotFoundError(f"there is no table {spec.name} in {self.location}")
-        return self.table(spec)
-
     def _initial_paths(self) -> dict[str, list[str]]:
         names = self._files.names(self.location)
         if _ORIGIN in names:

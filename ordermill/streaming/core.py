@@ -8,14 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.entities import CUSTOMERS, Entity
 from ordermill.operators.joins import history_near, without_keys_of
-from ordermill.operators.star import (
-    highest_keys_in_use,
-    merge_dimension,
-    new_facts,
-    with_dimension_keys,
-)
+from ordermill.operators.star import new_facts, with_dimension_keys
 from ordermill.operators.validation import valid_rows
-from ordermill.plans.core_load import read_dimensions
+from ordermill.plans.core_load import highest_fact_keys, read_dimensions, upsert
 from ordermill.schemas import FACT_ORDER, INTEGER, ORDERS_STG, TableSpec
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialized
@@ -39,7 +34,7 @@ def start_dimension_upsert(
     The stream's state remembers the latest row of every id, so an older row that arrives late
     overwrites nothing. ``updated_at`` becomes the time at which the row landed.
     """
-    keys_above = highest_keys_in_use(warehouse.table(FACT_ORDER).read())[entity]
+    keys_above = highest_fact_keys(warehouse)[entity]
     newest = F.max(F.struct("load_timestamp", "file_name", *entity.attributes))
     latest = (
         valid_rows(warehouse.stream(entity.raw), entity)
@@ -52,8 +47,7 @@ def start_dimension_upsert(
     def merge(batch: DataFrame, label: str) -> None:
         # The merge reads its source twice, but a batch has to update the state exactly once.
         with materialized(batch, warehouse.spark) as source:
-            merged = merge_dimension(warehouse.read(entity.core), source, entity, keys_above)
-            warehouse.table(entity.core).replace(merged, label)
+            upsert(warehouse, entity, source, keys_above, label)
 
     return start_stream(warehouse, f"{entity.folder}_upsert", latest, merge, every, "update")
 
@@ -67,6 +61,7 @@ def start_fact_load(warehouse: Warehouse, every: str | None = None) -> Streaming
     facts, waiting = warehouse.table(FACT_ORDER), warehouse.table(WAITING_ORDERS)
 
     def load(batch: DataFrame, label: str) -> None:
+        version = facts.version()
         earlier = facts.read(c for c in facts.commits() if not is_same_stream(c, label))
         loaded = history_near(earlier, batch, "order_id", facts.row_count(), batch.count())
         pending = without_keys_of(batch, loaded, "order_id")
@@ -77,7 +72,7 @@ def start_fact_load(warehouse: Warehouse, every: str | None = None) -> Streaming
         park = waiting.append if is_resumed else waiting.replace
         with materialized(keyed, warehouse.spark) as rows:
             writes = [
-                partial(facts.append, rows.where(is_complete), label),
+                partial(facts.append, rows.where(is_complete), label, based_on=version),
                 partial(park, rows.where(~is_complete), label),
             ]
             run_together(warehouse.spark, writes)
@@ -101,13 +96,14 @@ def release_waiting_orders(warehouse: Warehouse) -> DataFrame:
     Run it while the fact stream is stopped. If it fails between its two writes, run it again.
     """
     facts, waiting = warehouse.table(FACT_ORDER), warehouse.table(WAITING_ORDERS)
+    fact_version, waiting_version = facts.version(), waiting.version()
     parked, dimensions = waiting.read().select(*ORDERS_STG.columns), read_dimensions(warehouse)
 
     def loaded() -> DataFrame:
         counts = facts.row_count(), waiting.row_count()
         return history_near(facts.read(), parked, "order_id", *counts)
 
-    released = facts.append(new_facts(parked, loaded(), *dimensions))
-    still_parked = without_keys_of(parked, loaded(), "order_id")
-    waiting.replace(with_dimension_keys(still_parked, *dimensions, how="left"))
+    released = facts.append(new_facts(parked, loaded(), *dimensions), based_on=fact_version)
+    left_over = without_keys_of(parked, loaded(), "order_id")
+    waiting.replace(with_dimension_keys(left_over, *dimensions, "left"), based_on=waiting_version)
     return facts.written_by([released])

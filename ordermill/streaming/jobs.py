@@ -49,6 +49,19 @@ def stream_ingest(spark: SparkSession, location: str) -> DataFrame:
     return per_entity(lambda feed: ingest_history(warehouse.read(feed.raw))).drop("last_load_time")
 
 
+def stream_load_once(spark: SparkSession, location: str, entity: Entity = ORDERS) -> DataFrame:
+    """What a restarted ingest lands on the last day, with all earlier files still in its folder."""
+    replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES), [entity])
+    warehouse = Warehouse.create(spark, tables=[entity.raw])
+    raw = warehouse.table(entity.raw)
+    replay.deliver(replay.days()[:-1])
+    _land(warehouse, replay, [entity], as_of_arrival=True)
+    version = raw.version()
+    replay.deliver()
+    _land(warehouse, replay, [entity], as_of_arrival=True)
+    return raw.written_by(raw.commits()[version:])
+
+
 def ingest_restart(spark: SparkSession, location: str) -> DataFrame:
     """Ingest the first day's files, restart for the rest, restart again, and count what landed."""
     replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES))
@@ -57,7 +70,7 @@ def ingest_restart(spark: SparkSession, location: str) -> DataFrame:
     days, landed = replay.days(), []
     for run_no, wave in enumerate([days[:1], days[1:], []], start=1):
         replay.deliver(wave)
-        seen = {feed: len(table.commits()) for feed, table in tables.items()}
+        seen = {feed: table.version() for feed, table in tables.items()}
         _land(warehouse, replay, ENTITIES)
         landed += [
             table.written_by(table.commits()[seen[feed] :]).selectExpr(

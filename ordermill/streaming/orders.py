@@ -34,7 +34,7 @@ from ordermill.schemas import (
     TableSpec,
 )
 from ordermill.session import run_together
-from ordermill.sources.scratch import cached
+from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import start_stream
 from ordermill.streaming.running_table import RunningTable
@@ -61,13 +61,7 @@ SIGHTINGS = TableSpec(
 
 def start_validation(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Send each raw order to the clean, the reject or the unaccounted table, and count it."""
-
-    def route(batch: DataFrame, label: str) -> None:
-        # Only bad rows need their untouched fields, which would double the size of the cache.
-        untouched = F.when(~has_verdict(VALID), F.col("original"))
-        with cached(classify(batch, ORDERS).withColumn("original", untouched)) as rows:
-            _write_by_verdict(warehouse, rows, label)
-
+    route = partial(_write_by_verdict, warehouse)
     return start_stream(warehouse, "order_validation", warehouse.stream(ORDERS_RAW), route, every)
 
 
@@ -149,19 +143,25 @@ def orders_ahead_of_customers(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _write_by_verdict(warehouse: Warehouse, rows: DataFrame, label: str) -> None:
-    valid_amount = sum_money(F.when(has_verdict(VALID), F.col("sales_amount")))
-    counts = rows.groupBy(day_of("load_timestamp").alias("load_date")).agg(
-        *verdict_counts(), valid_amount.alias("valid_amount")
-    )
-    outputs = {
-        CLEAN_ORDERS: rows.where(has_verdict(VALID)),
-        REJECTED_RECORDS: reject_records(rows, ORDERS),
-        UNACCOUNTED_ORDERS: rows.where(has_verdict(UNACCOUNTED)).select("original.*", *LINEAGE),
-    }
-    writes = [partial(warehouse.table(to).append, out, label) for to, out in outputs.items()]
-    writes.append(partial(validation_counts(warehouse).add, counts, label))
-    run_together(warehouse.spark, writes)
+def _write_by_verdict(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
+    """Parse the batch once for the clean rows and once for the few others; a cache costs more."""
+    rows, clean = classify(batch, ORDERS), warehouse.table(CLEAN_ORDERS)
+    valid = clean.written_by([clean.append(rows.where(has_verdict(VALID)), label)])
+    faulty = rows.where(~has_verdict(VALID)).select("verdict", "original", *LINEAGE)
+    with materialized(faulty, warehouse.spark) as others:
+        counts = (
+            valid.withColumn("verdict", F.lit(VALID))
+            .unionByName(others, allowMissingColumns=True)
+            .groupBy(day_of("load_timestamp").alias("load_date"))
+            .agg(*verdict_counts(), sum_money("sales_amount").alias("valid_amount"))
+        )
+        unaccounted = others.where(has_verdict(UNACCOUNTED)).select("original.*", *LINEAGE)
+        outputs = [
+            (warehouse.table(REJECTED_RECORDS).append, reject_records(others, ORDERS)),
+            (warehouse.table(UNACCOUNTED_ORDERS).append, unaccounted),
+            (validation_counts(warehouse).add, counts),
+        ]
+        run_together(warehouse.spark, [partial(write, part, label) for write, part in outputs])
 
 
 def _sightings(warehouse: Warehouse) -> RunningTable:

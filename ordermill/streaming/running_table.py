@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermill.sources.stored_table import StoredTable
+from ordermill.sources.stored_table import StoredTable, last_rewrite
 
 
 @dataclass(frozen=True)
@@ -13,8 +13,9 @@ class RunningTable:
     """A table that stands for ``combine`` of all rows ever added to it.
 
     ``combine`` must accept its own output and give the same result however its input is split, as
-    sums and minima do. A micro-batch then only has to append its own result, so its cost does not
-    grow with the table. Reading merges the parts; so does every ``max_parts``-th write, for good.
+    sums and minima do. A micro-batch then only has to append its own result, and reading merges
+    the parts. From ``max_parts`` on, a write merges them for good, but only once the table has
+    doubled since the last such merge. The cost per row therefore does not grow with the table.
 
     Unlike Spark's state store, this leaves adaptive execution on for the joins of a batch, and
     keeps state that never expires in Parquet instead of on the executors.
@@ -26,7 +27,10 @@ class RunningTable:
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Fold in rows that have the table's columns, unless that was done under this label."""
-        if len(self.table.paths()) < self.max_parts:
+        commits = self.table.commits()
+        merged_at = last_rewrite(commits)
+        sizes = [commit.row_count for commit in commits if commit.number >= merged_at]
+        if len(sizes) < self.max_parts or sum(sizes) < 2 * sizes[0]:
             self.table.append(self.combine(rows), label)
         else:
             self.table.replace(self.combine(self.table.read().unionByName(rows)), label)

@@ -14,10 +14,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

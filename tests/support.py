@@ -53,16 +53,25 @@ def local_files(rows):
     return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
 
 
-def break_next_write(monkeypatch, table):
-    """Make the table's next write fail after its files are complete, but before they count."""
+def during_next_write(monkeypatch, table, action):
+    """Call the action once the files of the table's next write are complete, before they count."""
     save = table._save
 
-    def save_and_fail(rows, path):
+    def save_and_act(rows, path):
         monkeypatch.setattr(table, "_save", save)
         save(rows, path)
+        action()
+
+    monkeypatch.setattr(table, "_save", save_and_act)
+
+
+def break_next_write(monkeypatch, table):
+    """Make the table's next write fail at that moment."""
+
+    def fail():
         raise OSError("disk went away")
 
-    monkeypatch.setattr(table, "_save", save_and_fail)
+    during_next_write(monkeypatch, table, fail)
 
 
 def query(location, sql):

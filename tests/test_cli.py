@@ -21,16 +21,22 @@ def test_from_an_empty_folder_to_the_report(spark, tmp_path, capsys):
     output("init")
     output("ingest", inbox, "--quote", '"')
     output("reload", inbox, "--feeds", "orders")
-    assert "Orders Processed: 1\nRejected Records: 1" in output("run", "--incremental")
+    assert "Orders Processed: 0" in output("run", "--incremental", "--landed-before", "2020-01-01")
+    output("publish", "shop_report")
+    assert spark.table("shop_report").count() == 0
+    summary = output("run", "--incremental", "--view", "shop_report")
+    assert "Orders Processed: 1\nRejected Records: 1" in summary
+    assert spark.table("shop_report").count() == 1
     assert "missing_customer: 0 of 1 facts" in output("verify")
     assert "Byron, Ada" in output("sql", "SELECT customer_name FROM sales_report")
     assert "never" in output("sql", "TABLE rejected_records", "--tables", "rejected_records")
     assert "2024-01-01" in output("export", f"{tmp_path}/extracts")
     assert "0 orders were repeated" in output("repair")
-    assert output("compact", "run_log") == "run_log: 4 rows\n"
+    assert output("compact", "run_log") == "run_log: 8 rows\n"
     output("stream", "fact_load", "weekly_sales")
     assert "Office" in output("sql", "TABLE weekly_sales", "--tables", "weekly_sales")
     output("release")
+    assert "never" not in output("replay")
     output("summarize")
     assert "20.00" in output("sql", "TABLE daily_product_sales", "--tables", "daily_product_sales")
     output("rebuild", f"{tmp_path}/rebuilt")

@@ -22,8 +22,9 @@ from ordermill.schemas import (
     REJECTED_RECORDS,
     RUN_LOG,
 )
+from ordermill.sources.stored_table import OvertakenError, StoredTable
 from ordermill.sources.warehouse import Warehouse
-from tests.support import break_next_write, frame, tuples
+from tests.support import break_next_write, during_next_write, frame, tuples
 
 _DELIVERIES = {
     1: {
@@ -154,6 +155,37 @@ def test_a_run_that_stops_before_the_facts_loses_and_doubles_nothing(spark, ware
     ]
 
 
+@pytest.mark.parametrize("contested", [ORDERS_STG, FACT_ORDER], ids=lambda spec: spec.name)
+def test_of_two_overlapping_runs_the_slower_fails_and_doubles_nothing(
+    spark, warehouse_with, monkeypatch, contested
+):
+    slower = warehouse_with(_raw_rows(1))
+    faster = Warehouse(spark, slower.location)
+    during_next_write(monkeypatch, slower.table(contested), lambda: run_daily(faster))
+    with pytest.raises(OvertakenError):
+        run_daily(slower)
+
+    assert tuples(slower.read(ORDERS_STG), "order_id") == [(100,), (101,), (102,)]
+    assert tuples(slower.read(FACT_ORDER), "order_id") == [(100,), (101,)]
+
+
+def test_incremental_loads_hand_out_no_key_of_a_fact_whose_customer_is_gone(spark, warehouse_with):
+    def orphan(customer_key):
+        return [customer_key, customer_key, 1, "2024-01-05", 1, "1.00", datetime(2024, 1, 6)]
+
+    def load_customer(customer_id):
+        version = [customer_id, "Ada", "NORTH", 1]
+        warehouse.table(CUSTOMERS_STG).append(frame(spark, CUSTOMERS_STG, [version]))
+        load_core(warehouse, incremental=True)
+
+    warehouse = warehouse_with({FACT_ORDER: [orphan(40)]})
+    load_core(warehouse, incremental=True)
+    load_customer(1)
+    warehouse.table(FACT_ORDER).append(frame(spark, FACT_ORDER, [orphan(70)]))
+    load_customer(2)
+    assert tuples(warehouse.read(DIM_CUSTOMER), "customer_key") == [(41,), (71,)]
+
+
 def test_a_strict_load_also_quarantines_unreadable_quantities(warehouse_with):
     result = load_feed(warehouse_with(_raw_rows(1)), ORDERS, strict=True)
     assert (result.rows_processed, result.rows_rejected) == (3, 8)
@@ -179,8 +211,13 @@ def test_a_half_written_increment_is_finished_before_the_next(
     assert counters == [(None, None), (2, 0), (3, 7)]
 
 
+@pytest.mark.parametrize(
+    "rewrite",
+    [StoredTable.compact, lambda table: table.replace(table.read())],
+    ids=["compacted", "replaced"],
+)
 def test_a_small_increment_is_checked_against_all_of_a_long_history(
-    spark, warehouse_with, monkeypatch
+    spark, warehouse_with, monkeypatch, rewrite
 ):
     def order(order_id, customer_id=1):
         return [order_id, customer_id, 1, "2024-01-05", 1, "1.00"]
@@ -204,7 +241,7 @@ def test_a_small_increment_is_checked_against_all_of_a_long_history(
     break_next_write(monkeypatch, warehouse.table(ORDER_BACKLOG))
     with pytest.raises(OSError):
         load_core(warehouse, incremental=True)
-    warehouse.table(ORDERS_STG).compact()
+    rewrite(warehouse.table(ORDERS_STG))
     load_core(warehouse, incremental=True)
 
     def ids(spec):
@@ -215,6 +252,6 @@ def test_a_small_increment_is_checked_against_all_of_a_long_history(
     assert ids(ORDER_BACKLOG) == [60_001]
 
     warehouse.table(CUSTOMERS_STG).append(frame(spark, CUSTOMERS_STG, [[2, "Bo", "SOUTH", 1]]))
-    warehouse.table(ORDERS_STG).compact()
+    rewrite(warehouse.table(ORDERS_STG))
     assert load_core(warehouse, incremental=True).rows_processed == 1
     assert ids(ORDER_BACKLOG) == []

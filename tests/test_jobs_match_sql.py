@@ -17,6 +17,7 @@ _STATEMENTS = {
     "ingest_products": "delivered_products",
     "ingest_orders": "delivered_orders",
     "quarantine_rejects": "all_rejects",
+    "stamp_uuid": "customers_rejects",
     "append_with_defaults": "rejects_after_orders",
     "load_staging": "staging_log_entries",
     "run_log_append": "core_log_entry",

@@ -79,6 +79,25 @@ def test_history_is_narrowed_to_a_batch_unless_its_keys_are_too_scattered(spark,
     assert len(near()) == 40_000
 
 
+@pytest.mark.parametrize("batch_size", [0, 1, 60])
+def test_narrowed_history_keeps_every_key_of_the_batch(spark, batch_size):
+    generator = random.Random(2)
+    keys = [-(2**63), 2**63 - 1, *[generator.randint(-(10**7), 10**7) for _ in range(900)]]
+    history = _frame(spark, [(key,) for key in keys], "id")
+    batch = _frame(spark, [(key,) for key in [*keys[:batch_size], None]], "id")
+
+    near = joins.history_near(history, batch.selectExpr("bigint(id)"), "id", len(keys), batch_size)
+    kept = {key for (key,) in tuples(near)}
+    assert set(keys[:batch_size]) <= kept and len(kept) <= 2 * batch_size
+
+
+@pytest.mark.parametrize("without", [joins.without_keys_of, joins.few_without_keys_of])
+def test_rows_with_unknown_keys_are_kept_with_all_their_copies(spark, without):
+    rows = _frame(spark, [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d")], "id", "v")
+    known = _frame(spark, [(2,), (2,), (4,)], "id")
+    assert tuples(without(rows, known, "id")) == [(1, "a"), (1, "a"), (3, "d")]
+
+
 def test_components_of_a_long_chain_a_hub_and_stray_links(spark):
     generator = random.Random(5)
     chain = generator.sample(range(300), 300)

@@ -5,7 +5,10 @@ from datetime import date, datetime
 
 from ordermill.entities import ORDERS
 from ordermill.plans import recovery
-from ordermill.plans.reporting import SalesSummary, export_report, read_report
+from ordermill.plans.core_load import load_core
+from ordermill.plans.mending import replay_quarantine
+from ordermill.plans.reporting import SalesSummary, export_report, publish_to_catalog, read_report
+from ordermill.plans.staging_load import load_feed
 from ordermill.schemas import FACT_ORDER, ORDERS_RAW, SALES_REPORT
 from ordermill.sources.warehouse import Warehouse
 from tests.support import arrow_table, assert_same_rows, frame, query, tuples
@@ -56,6 +59,56 @@ def test_a_refresh_rewrites_only_the_months_of_new_facts_and_only_once(spark, wa
     ]
 
 
+def test_the_summary_follows_retried_loads_and_repairs(spark, warehouse_with):
+    fact = [1, 1, 1, "2024-01-05", 2, "3.00", datetime(2024, 3, 1)]
+    warehouse = warehouse_with({FACT_ORDER: [fact]})
+    facts, summary = warehouse.table(FACT_ORDER), SalesSummary(warehouse)
+
+    def revenue():
+        summary.refresh()
+        return tuples(summary.table.read(), "revenue")
+
+    assert revenue() == [(3,)]
+    facts.append(frame(spark, FACT_ORDER, [fact]))
+    facts.compact()
+    assert revenue() == [(6,)]
+    recovery.remove_repeated_facts(warehouse)
+    assert revenue() == [(3,)]
+
+
+def test_other_sessions_see_the_published_report_until_it_is_published_again(spark, locations):
+    warehouse = Warehouse(spark, locations["awkward"]).clone()
+    publish_to_catalog(warehouse, "published_report")
+    published = read_report(warehouse)
+    for _ in range(2):
+        load_core(warehouse)
+
+    assert_same_rows(spark.newSession().table("published_report"), published)
+    publish_to_catalog(warehouse, "published_report")
+    assert_same_rows(spark.newSession().table("published_report"), read_report(warehouse))
+    publish_to_catalog(warehouse.clone(keep=[]), "published_report")
+    assert spark.table("published_report").dtypes == published.dtypes
+    assert spark.table("published_report").isEmpty()
+
+
+def test_a_replay_lands_each_lost_misspelled_order_once(warehouse_with):
+    # These faulty orders are made up for the test.
+    sent = [
+        ["1", "1", "1", "2024/03/09", "1", "$1 299.00"],
+        ['"2"', "1", "1", "2024-03-09", "2\t", "5.00"],
+        ["3", "1", "1", "2024-03-09", "1", "5.00 EUR"],
+        ["4", "1", "1", "2024-03-09", "1", "$9.00"],
+        ["4", "1", "1", "2024-03-09", "1", "7.00"],
+    ]
+    warehouse = warehouse_with({ORDERS_RAW: [[*row, "a.csv", "2024-03-10"] for row in sent]})
+    load_feed(warehouse, ORDERS)
+    assert [replay_quarantine(warehouse).count() for _ in range(2)] == [2, 0]
+
+    load_feed(warehouse, ORDERS)
+    staged = tuples(warehouse.read(ORDERS.staging), "order_id", "quantity", "sales_amount")
+    assert staged == [(1, 1, 1299), (2, 2, 5), (4, 1, 7)]
+
+
 def test_repairs_leave_first_landings_and_single_facts_and_then_rest(spark, locations):
     location = locations["awkward"]
     warehouse = Warehouse(spark, location).clone()

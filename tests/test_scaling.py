@@ -57,6 +57,13 @@ def test_copies_of_an_id_are_dropped_before_the_only_shuffle(sample, capsys):
     assert plan.count("hashpartitioning") == 1
 
 
+def test_the_ids_of_a_small_batch_reach_the_scan_of_the_history(spark, sample, capsys):
+    batch = spark.range(8_192, 8_200).toDF("order_id")
+    near = joins.history_near(sample.read(ORDERS.core), batch, "order_id", 1_000, 8)
+    plan = _plan(near, capsys)
+    assert "GreaterThanOrEqual(order_id,8192), LessThanOrEqual(order_id,12287)" in plan
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(hot_rows, configure, capsys):
     configure(_AS_IF_LARGE)
     joined = joins.join_per_key(hot_rows, hot_rows.groupBy("k").count(), "k")

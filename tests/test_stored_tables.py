@@ -1,17 +1,19 @@
 """Writes to warehouse tables: whole or not at all, repeatable, and never disturbing a reader."""
 
 import uuid
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.schemas import INTEGER, ORDERS_STG, REJECTED_RECORDS, RUN_LOG, TableSpec
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialize, materialized
-from ordermill.sources.stored_table import StoredTable
+from ordermill.sources.stored_table import OvertakenError, StoredTable
 from ordermill.sources.warehouse import Warehouse
-from tests.support import break_next_write, frame, local_files, tuples
+from tests.support import break_next_write, during_next_write, frame, local_files, tuples
 
 NUMBERS = TableSpec("raw", "numbers", {"id": INTEGER})
 ORDER = [1, 2, 3, "2024-01-05", 1, "9.99"]
@@ -65,6 +67,25 @@ def test_appends_may_run_side_by_side_and_be_compacted(spark, table):
     assert table.find("n3").row_count == 1
 
 
+def test_a_compaction_does_not_swallow_rows_that_land_meanwhile(spark, table, monkeypatch):
+    table.append(spark.range(2))
+    other_writer = StoredTable(spark, NUMBERS, table.location)
+    during_next_write(monkeypatch, table, lambda: other_writer.append(spark.range(2, 3)))
+    with pytest.raises(OvertakenError):
+        table.compact()
+    assert _ids(table.read()) == [0, 1, 2]
+
+
+def test_compacted_files_each_hold_a_range_of_their_own(spark, tmp_path, many_partitions):
+    table = StoredTable(spark, replace(NUMBERS, sorted_by="id"), str(tmp_path))
+    table.append(spark.range(4_000).repartition(5))
+    table.compact()
+
+    files = table.read().groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"))
+    ends = [end for file_ends in tuples(files, "min(id)", "max(id)") for end in file_ends]
+    assert len(ends) > 2 and ends == sorted(ends)
+
+
 def test_omitted_columns_take_defaults_that_then_stay(spark, tmp_path):
     rejects, now = StoredTable(spark, REJECTED_RECORDS, str(tmp_path)), datetime(2025, 1, 1, 6)
     given = [f"'x' AS {name}" for name in ("reject_reason", "raw_data", "source_table")]

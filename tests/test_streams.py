@@ -132,3 +132,14 @@ def test_a_running_table_merges_its_parts_before_they_become_many(spark, warehou
         total.add(spark.range(batch, batch + 1), f"batch-{batch}")
         assert len(table.paths()) <= 2
     assert tuples(total.read()) == [(10,)]
+
+
+def test_a_large_running_table_is_not_rewritten_for_a_few_new_rows(spark, warehouse_with):
+    table = warehouse_with({}).table(TableSpec("audit", "seen", {"id": INTEGER}))
+    seen = RunningTable(table, lambda rows: rows.distinct(), max_parts=2)
+    parts = []
+    for first, last in [(0, 100), (99, 101), (101, 102), (102, 200), (200, 201)]:
+        seen.add(spark.range(first, last), f"batch-{first}")
+        parts.append(len(table.paths()))
+    assert parts == [1, 2, 3, 4, 1]
+    assert seen.read().count() == 201
