@@ -12,6 +12,7 @@ from ordermill.operators.bloom import FILTER_COLUMNS, build_filter, probe_filter
 from ordermill.operators.joins import overall
 from ordermill.operators.series import fill_gaps
 from ordermill.operators.validation import valid_rows
+from ordermill.plans.reporting import read_report
 from ordermill.schemas import DATE, FACT_ORDER, INTEGER, TEXT, TableSpec
 from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
@@ -40,6 +41,11 @@ def buyer_sketches(report: DataFrame) -> DataFrame:
     )
 
 
+def store_buyer_sketches(warehouse: Warehouse) -> None:
+    """Summarise the buyers of the present report, for ``distinct_buyers`` to answer from."""
+    warehouse.table(BUYER_SKETCHES).replace(buyer_sketches(read_report(warehouse)))
+
+
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
     """Estimated buyers by month and category, by either, and overall, from the sketches alone."""
     return sketches.cube("order_month", "category").agg(

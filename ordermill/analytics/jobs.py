@@ -120,9 +120,8 @@ def region_sales_restatement(spark: SparkSession, location: str) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, location: str) -> DataFrame:
     """Estimated buyers per month and category, rolled up from stored sketches."""
     warehouse = Warehouse(spark, location).clone()
-    sketches = warehouse.table(estimates.BUYER_SKETCHES)
-    sketches.replace(estimates.buyer_sketches(read_report(warehouse)))
-    return estimates.distinct_buyers(sketches.read())
+    estimates.store_buyer_sketches(warehouse)
+    return estimates.distinct_buyers(warehouse.read(estimates.BUYER_SKETCHES))
 
 
 def approx_rolling_active_customers(spark: SparkSession, location: str) -> DataFrame:

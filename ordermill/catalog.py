@@ -1,18 +1,20 @@
-"""All jobs, streams and readable tables by name."""
+"""All feeds, jobs, streams, summaries and readable tables by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.analytics import estimates
 from ordermill.analytics import jobs as analytics
 from ordermill.audit import jobs as audit
-from ordermill.entities import CUSTOMERS, PRODUCTS
+from ordermill.entities import CUSTOMERS, ENTITIES, PRODUCTS, Entity
 from ordermill.models import jobs as models
 from ordermill.plans import jobs as plans
-from ordermill.plans import steps
+from ordermill.plans import recovery, steps
 from ordermill.plans.core_load import ORDER_BACKLOG
 from ordermill.plans.daily_run import STEP_HISTORY
 from ordermill.plans.reporting import SalesSummary
@@ -21,6 +23,8 @@ from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import core, ingest, orders, sales, stalls
 from ordermill.streaming import jobs as streaming
 
+FEEDS = {entity.folder: entity for entity in ENTITIES}
+
 # A job takes a session and a warehouse's location, and returns a result without changing it.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
@@ -44,6 +48,14 @@ STREAMS: dict[str, Callable[[Warehouse, str | None], StreamingQuery]] = {
     "feed_stalls": stalls.start_stall_watch,
 }
 
+# A summary is a table that is brought up to date on request.
+SUMMARIES: dict[str, Callable[[Warehouse], object]] = {
+    "daily_product_sales": lambda warehouse: SalesSummary(warehouse).refresh(),
+    "buyer_sketches": estimates.store_buyer_sketches,
+    "loaded_order_filter": estimates.store_loaded_order_filter,
+    "compacted_rejects": recovery.compact_rejects,
+}
+
 _PLAIN_TABLES = (
     *BASE_TABLES,
     STEP_HISTORY,
@@ -53,6 +65,9 @@ _PLAIN_TABLES = (
     orders.CLEAN_ORDERS,
     orders.UNACCOUNTED_ORDERS,
     stalls.FEED_STALLS,
+    estimates.BUYER_SKETCHES,
+    estimates.LOADED_ORDER_FILTER,
+    recovery.COMPACTED_REJECTS,
 )
 
 # How to read what the loads and the streams have stored.
@@ -65,3 +80,31 @@ TABLES: dict[str, Callable[[Warehouse], DataFrame]] = {
     "weekly_sales": lambda warehouse: sales.weekly_sales(warehouse).read(),
     "buying_spells": lambda warehouse: sales.buying_spells(warehouse).read(),
 }
+
+# How each type of job parameter is read from text.
+_READERS: dict[object, Callable[[str], object]] = {
+    str: str,
+    str | None: str,
+    int: int,
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+    Sequence[datetime]: lambda moments: list(map(datetime.fromisoformat, moments.split(","))),
+    timedelta: lambda hours: timedelta(hours=float(hours)),
+    Entity: FEEDS.__getitem__,
+}
+
+
+def job_parameters(name: str) -> dict[str, Callable[[str], object]]:
+    """The optional parameters of a job, each with the function that reads it from text."""
+    _, _, *optional = inspect.signature(JOBS[name]).parameters.values()
+    return {parameter.name: _READERS[parameter.annotation] for parameter in optional}
+
+
+def job_arguments(name: str, settings: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments for a job from texts of the form ``parameter=value``."""
+    readers, arguments = job_parameters(name), {}
+    for parameter, _, text in (setting.partition("=") for setting in settings):
+        if parameter not in readers:
+            raise ValueError(f"{name} has no parameter {parameter}, only {list(readers)}")
+        arguments[parameter] = readers[parameter](text)
+    return arguments

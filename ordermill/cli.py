@@ -4,12 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from ordermill.audit import jobs as audit
-from ordermill.catalog import JOBS, STREAMS, TABLES
+from ordermill.catalog import FEEDS, JOBS, STREAMS, SUMMARIES, TABLES, job_arguments
 from ordermill.entities import ENTITIES
 from ordermill.plans import core_load, mending, recovery, reporting
 from ordermill.plans.daily_run import run_daily
@@ -24,7 +24,6 @@ from ordermill.streaming.runner import finish
 Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], int | None]
 
-_FEEDS = {entity.folder: entity for entity in ENTITIES}
 _SPECS = {spec.name: spec for spec in BASE_TABLES}
 
 
@@ -92,8 +91,9 @@ def verify(warehouse: Warehouse, options: Options) -> int:
 
 
 def summarize(warehouse: Warehouse, options: Options) -> None:
-    """Fold the newly loaded facts into the table daily_product_sales."""
-    reporting.SalesSummary(warehouse).refresh()
+    """Bring stored summaries up to date, by default the table daily_product_sales."""
+    for name in options.tables:
+        SUMMARIES[name](warehouse)
 
 
 def publish(warehouse: Warehouse, options: Options) -> None:
@@ -103,8 +103,10 @@ def publish(warehouse: Warehouse, options: Options) -> None:
 
 def export(warehouse: Warehouse, options: Options) -> None:
     """Publish the sales report as monthly CSV extracts, and give their control totals."""
-    manifest = reporting.export_report(reporting.read_report(warehouse), options.folder)
-    _deliver(manifest.orderBy("order_month"), options)
+    report = reporting.read_report(warehouse)
+    if options.since:
+        report = report.where(report["order_date"] >= options.since.replace(day=1))
+    _deliver(reporting.export_report(report, options.folder).orderBy("order_month"), options)
 
 
 def sql(warehouse: Warehouse, options: Options) -> None:
@@ -117,7 +119,8 @@ def sql(warehouse: Warehouse, options: Options) -> None:
 
 def job(warehouse: Warehouse, options: Options) -> None:
     """Give the result of a job. The warehouse stays as it is."""
-    _deliver(JOBS[options.name](warehouse.spark, warehouse.location), options)
+    arguments = job_arguments(options.name, options.set)
+    _deliver(JOBS[options.name](warehouse.spark, warehouse.location, **arguments), options)
 
 
 def repair(warehouse: Warehouse, options: Options) -> None:
@@ -148,7 +151,7 @@ def _file_ingests(warehouse: Warehouse, options: Options) -> list[FileIngest]:
     csv_format = CsvFormat(delimiter=options.delimiter, quote=options.quote)
     return [
         FileIngest(warehouse, feed, options.inbox, csv_format, keep_skipped=options.keep_skipped)
-        for feed in map(_FEEDS.get, options.feeds)
+        for feed in map(FEEDS.get, options.feeds)
     ]
 
 
@@ -184,13 +187,15 @@ def _parser() -> argparse.ArgumentParser:
     add(stream, _interval_option).add_argument("streams", nargs="+", choices=STREAMS)
     add(release, _result_options)
     add(verify)
-    add(summarize)
+    add(summarize).add_argument(
+        "--tables", nargs="+", choices=SUMMARIES, default=["daily_product_sales"]
+    )
     add(publish).add_argument("view", help="for example reporting.sales_report")
-    add(export, _result_options).add_argument("folder", help="where the extracts are published")
+    add(export, _export_options, _result_options)
     query = add(sql, _result_options)
     query.add_argument("statement")
     query.add_argument("--tables", nargs="+", choices=TABLES, default=[], metavar="TABLE")
-    add(job, _result_options).add_argument("name", choices=JOBS, metavar="NAME")
+    add(job, _job_options, _result_options)
     add(repair)
     add(replay, _result_options)
     add(rebuild).add_argument("target", help="the new warehouse's folder")
@@ -200,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _inbox_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("inbox", help="the folder that has a subfolder for each feed")
-    parser.add_argument("--feeds", nargs="+", choices=_FEEDS, default=list(_FEEDS))
+    parser.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
     parser.add_argument("--delimiter", default=",")
     parser.add_argument("--quote", help="the character that encloses fields; by default none")
     parser.add_argument("--keep-skipped", action="store_true", help="store the malformed lines")
@@ -220,6 +225,16 @@ def _run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--view", help="publish the report in the catalog under this name")
 
 
+def _export_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("folder", help="where the extracts are published")
+    parser.add_argument("--since", type=date.fromisoformat, help="only from this day's month on")
+
+
+def _job_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=JOBS, metavar="NAME")
+    parser.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE")
+
+
 def _result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write all rows as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=50, help="without --output, the rows to print")

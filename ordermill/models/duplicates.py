@@ -19,16 +19,20 @@ def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
     # However many accounts bear a name, it takes part in the matching once.
     names = materialize(
         accounts.groupBy("region", "name").agg(
-            F.min("customer_id").alias("node"), F.count("*").alias("accounts")
+            F.min("customer_key").alias("node"),
+            F.min("customer_id").alias("least_id"),
+            F.count("*").alias("accounts"),
         )
     )
     components = connected_components(one_edit_links(names, "node", "name", within=["region"]))
     grouped = materialize(
         names.join(components, "node", "left")
         .where("component IS NOT NULL OR accounts > 1")
-        .selectExpr("region", "name", "accounts", "coalesce(component, node) AS group_id")
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    sizes = grouped.groupBy("group_id").agg(F.sum("accounts").alias("group_size"))
-    return accounts.join(join_per_key(grouped, sizes, "group_id"), ["region", "name"]).select(
+    groups = grouped.groupBy("component").agg(
+        F.min("least_id").alias("group_id"), F.sum("accounts").alias("group_size")
+    )
+    return accounts.join(join_per_key(grouped, groups, "component"), ["region", "name"]).select(
         "customer_id", "customer_name", "region", "group_id", "group_size"
     )

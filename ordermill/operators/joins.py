@@ -7,7 +7,7 @@ tables are joined as they are read; the functions here cover the other cases.
 
 import heapq
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ from ordermill.sources.scratch import materialize
 _MAX_BROADCAST_ROWS = 1_000_000
 # Integer keys are compared in ranges of 2^12 before they are compared one by one.
 _RANGE_BITS = 12
-# The most spans of keys that a Parquet scan is asked for.
+# Ranges are summed up in clusters of 2^8, and these in the few spans that a scan is asked for.
+_CLUSTER_BITS = 8
+_MAX_CLUSTERS = 10_000
 _MAX_SPANS = 16
 # The extra pass over a batch pays once the history has this many times its rows.
 _LONG_HISTORY = 10
@@ -83,12 +85,16 @@ def history_near(
         return history
     id_range = F.shiftright(key, _RANGE_BITS)
     ranges = batch.select(id_range.alias("id_range")).distinct().dropna()
-    numbers = sorted(number for (number,) in ranges.take(_MAX_BROADCAST_ROWS + 1))
-    if len(numbers) > _MAX_BROADCAST_ROWS:
+    clusters = (
+        ranges.groupBy(F.shiftright("id_range", _CLUSTER_BITS))
+        .agg(F.min("id_range"), F.max("id_range"), F.count("*").alias("ranges"))
+        .take(_MAX_CLUSTERS + 1)
+    )
+    if len(clusters) > _MAX_CLUSTERS or sum(each.ranges for each in clusters) > _MAX_BROADCAST_ROWS:
         return history
     in_spans = [
         f"{key} >= {first << _RANGE_BITS}L AND {key} <= {((last + 1) << _RANGE_BITS) - 1}L"
-        for first, last in _spans(numbers)
+        for first, last in _few_spans(sorted((first, last) for _, first, last, _ in clusters))
     ]
     return history.where(" OR ".join(in_spans) or "false").join(
         F.broadcast(ranges), id_range == F.col("id_range"), "left_semi"
@@ -100,10 +106,11 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def _spans(numbers: Sequence[int]) -> list[tuple[int, int]]:
-    """The first and last of each piece, when sorted numbers are cut at their widest gaps."""
-    gaps = [(left, right) for left, right in pairwise(numbers) if right - left > 1]
-    widest = sorted(heapq.nlargest(_MAX_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    firsts = [*numbers[:1], *[right for _, right in widest]]
-    lasts = [*[left for left, _ in widest], *numbers[-1:]]
-    return list(zip(firsts, lasts, strict=True))
+def _few_spans(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted spans, given by their first and last number, over all but their widest gaps."""
+    if not spans:
+        return []
+    gaps = [(left[1], right[0]) for left, right in pairwise(spans)]
+    widest = heapq.nlargest(_MAX_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = sorted([spans[0][0], *chain(*widest), spans[-1][1]])
+    return list(zip(ends[::2], ends[1::2], strict=True))

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermill.audit.rejects import bad_rows
 from ordermill.entities import ORDERS
-from ordermill.operators.joins import without_keys_of
 from ordermill.operators.ordering import descending, first_per_key
 from ordermill.operators.validation import VALID, classify, has_verdict, valid_rows
 from ordermill.schemas import FACT_ORDER, ORDERS_RAW, ORDERS_STG, REJECTED_RECORDS
-from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
 
 # For each field, regular expressions and their replacements, applied in turn.
@@ -37,7 +35,7 @@ MENDED_FILE = "(quarantine)"
 def mended_orders(rejects: DataFrame, rules: Rules = SAFE_RULES) -> DataFrame:
     """Each ``order_id`` that the rules make valid, with its ``mended`` raw fields.
 
-    Of several such versions of an order, the one that first reached the quarantine last is taken.
+    Of several such versions of an order, the newest to enter the quarantine is taken.
     """
     fields = [_mended(name, rules.get(name, ())).alias(name) for name in ORDERS.fields]
     versions = bad_rows(rejects, ORDERS).select(
@@ -56,15 +54,15 @@ def replay_quarantine(
     An order that has come in a valid form by itself is left alone, so a second replay lands
     nothing. The quarantine keeps its records.
     """
-    mended = materialize(mended_orders(warehouse.read(REJECTED_RECORDS), rules))
+    mended = mended_orders(warehouse.read(REJECTED_RECORDS), rules)
     arrived = (
         valid_rows(warehouse.read(ORDERS_RAW), ORDERS)
         .select("order_id")
         .union(warehouse.read(ORDERS_STG).select("order_id"))
         .union(warehouse.read(FACT_ORDER).select("order_id"))
-        .join(mended, "order_id", "left_semi")
+        .distinct()
     )
-    lost = without_keys_of(mended, arrived, "order_id")
+    lost = mended.join(arrived, "order_id", "left_anti")
     raw = warehouse.table(ORDERS_RAW)
     landed = raw.append(lost.select("mended.*", F.lit(MENDED_FILE).alias("file_name")), now=now)
     return raw.written_by([landed])

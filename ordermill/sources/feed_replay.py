@@ -7,27 +7,28 @@ from pyspark.sql import functions as F
 
 from ordermill.entities import ENTITIES, Entity
 from ordermill.functions.times import day_of
+from ordermill.operators.joins import overall
+from ordermill.operators.partitioning import shuffle_partitions
 from ordermill.sources.csv_feed import CsvFormat
 from ordermill.sources.files import Files
 from ordermill.sources.scratch import materialize, scratch_folder
 
+# Parts of a file have between about one and a hundred megabytes.
+_MIN_PART_LINES = 20_000
+_MAX_PART_LINES = 2_000_000
+
 
 class FeedReplay:
     """Writes the files of a ``feed_lines`` table and releases them into ``inbox`` on request.
 
-    A file arrives with its last line. It is written in parts of at most ``lines_per_part`` lines,
-    so that one huge file does not fall to one task.
+    A file arrives with its last line. If it has more than one task's share of all lines, it is
+    written in parts, so that one huge file does not fall to one task.
     """
 
     # A carriage return in a captured line is part of its text.
     csv_format = CsvFormat(line_break="\n")
 
-    def __init__(
-        self,
-        feed_lines: DataFrame,
-        entities: Sequence[Entity] = ENTITIES,
-        lines_per_part: int = 250_000,
-    ):
+    def __init__(self, feed_lines: DataFrame, entities: Sequence[Entity] = ENTITIES):
         spark = feed_lines.sparkSession
         root = scratch_folder(spark, "feeds")
         self.inbox = f"{root}/inbox"
@@ -38,10 +39,13 @@ class FeedReplay:
         lines = feed_lines.where(F.col("folder").isin(self._folders))
         self._listing = materialize(
             lines.groupBy("folder", "file_name").agg(
-                F.min("line_no").alias("first_line"), F.max("arrived_at").alias("arrival")
+                F.min("line_no").alias("first_line"),
+                F.max("line_no").alias("last_line"),
+                F.count("*").alias("line_count"),
+                F.max("arrived_at").alias("arrival"),
             )
         )
-        self._write_files(lines, lines_per_part)
+        self._write_files(lines)
         for folder in self._folders:
             self._files.make_folder(f"{self.inbox}/{folder}")
 
@@ -63,7 +67,12 @@ class FeedReplay:
         files = self._listing.where(F.col("folder") == entity.folder)
         return files.select("file_name", F.col("arrival").alias("load_timestamp"))
 
-    def _write_files(self, lines: DataFrame, lines_per_part: int) -> None:
+    def _write_files(self, lines: DataFrame) -> None:
+        share = f"sum(line_count) / {shuffle_partitions(lines)}"
+        part_size = F.expr(f"least(greatest({share}, {_MIN_PART_LINES}), {_MAX_PART_LINES})")
+        # Line numbers may have gaps, so a line is placed by how far through its file it stands.
+        progress = F.expr("(double(line_no) - first_line) / (double(last_line) - first_line + 1)")
+        part = F.floor(progress * F.col("line_count") / overall(self._listing, part_size))
         folders = ["day", "folder", "part", "file_name"]
         in_part = Window.partitionBy(*folders).orderBy("line_no")
         opens_later_part = (F.col("part") > 0) & (F.row_number().over(in_part) == 1)
@@ -71,7 +80,7 @@ class FeedReplay:
         (
             lines.join(self._listing, ["folder", "file_name"])
             .withColumn("day", day_of("arrival"))
-            .withColumn("part", F.expr(f"(line_no - first_line) div {lines_per_part}"))
+            .withColumn("part", part)
             .select(*folders, "line_no", F.coalesce(text, "line_text").alias("text"))
             .sortWithinPartitions(*folders, "line_no")
             .drop("line_no")

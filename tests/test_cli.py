@@ -1,8 +1,11 @@
 """A warehouse's life from the command line. The deliveries are made up for the test."""
 
+from datetime import datetime, timedelta
+
 import pyarrow.parquet as pq
+import pytest
 
-from ordermill.catalog import JOBS
+from ordermill.catalog import JOBS, SUMMARIES, job_arguments, job_parameters
 from ordermill.cli import main
 from ordermill.entities import CUSTOMERS, ORDERS, PRODUCTS
 from tests.support import deliver, tuples
@@ -30,7 +33,7 @@ def test_from_an_empty_folder_to_the_report(spark, tmp_path, capsys):
     assert "missing_customer: 0 of 1 facts" in output("verify")
     assert "Byron, Ada" in output("sql", "SELECT customer_name FROM sales_report")
     assert "never" in output("sql", "TABLE rejected_records", "--tables", "rejected_records")
-    assert "2024-01-01" in output("export", f"{tmp_path}/extracts")
+    assert "2024-01-01" in output("export", f"{tmp_path}/extracts", "--since", "2024-01-20")
     assert "0 orders were repeated" in output("repair")
     assert output("compact", "run_log") == "run_log: 8 rows\n"
     output("stream", "fact_load", "weekly_sales")
@@ -39,6 +42,9 @@ def test_from_an_empty_folder_to_the_report(spark, tmp_path, capsys):
     assert "never" not in output("replay")
     output("summarize")
     assert "20.00" in output("sql", "TABLE daily_product_sales", "--tables", "daily_product_sales")
+    output("summarize", "--tables", *SUMMARIES)
+    assert "never" in output("sql", "TABLE compacted_rejects", "--tables", *SUMMARIES)
+    assert "Shop totals" in output("job", "run_summary", "--set", "title=Shop totals")
     output("rebuild", f"{tmp_path}/rebuilt")
     assert "Byron, Ada" in output("job", "sales_report", on=f"{tmp_path}/rebuilt")
 
@@ -55,3 +61,14 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(JOBS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_every_job_parameter_can_be_given_as_text():
+    assert all(callable(read) for name in JOBS for read in job_parameters(name).values())
+    assert job_arguments("stream_feed_stalls", ["limit=1.5"]) == {"limit": timedelta(minutes=90)}
+    assert job_arguments("raw_land", ["entity=products", "now=2024-01-05"]) == {
+        "entity": PRODUCTS,
+        "now": datetime(2024, 1, 5),
+    }
+    with pytest.raises(ValueError, match="title"):
+        job_arguments("run_summary", ["heading=Totals"])

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill.entities import CUSTOMERS
-from ordermill.sources.csv_feed import CsvFormat, read_feed
+from ordermill.schemas import FEED_LINES
+from ordermill.sources import feed_replay
+from ordermill.sources.csv_feed import CsvFormat, read_feed, read_records
 from ordermill.streaming.ingest import SKIPPED_LINES, FileIngest, reload_report
 from ordermill.streaming.runner import finish
-from tests.support import break_next_write, deliver, tuples
+from tests.support import break_next_write, deliver, frame, tuples
 
 
 @pytest.fixture
@@ -135,3 +137,15 @@ def test_reloading_an_empty_folder_empties_the_table(ingest):
     raw.append_row(customer_id=1, customer_name="Ada", region="north", file_name="gone.csv")
     ingest.reload()
     assert _landed(ingest) == []
+
+
+def test_a_large_captured_file_is_replayed_in_parts_that_lose_no_line(spark, monkeypatch):
+    monkeypatch.setattr(feed_replay, "_MIN_PART_LINES", 1)
+    lines = [["big.csv", "customers", n * n, f"{n:03},Ada,north", "2024-01-05"] for n in range(200)]
+    replay = feed_replay.FeedReplay(frame(spark, FEED_LINES, lines), [CUSTOMERS])
+    replay.deliver()
+
+    folder = f"{replay.inbox}/{CUSTOMERS.folder}"
+    records = tuples(read_records(spark, folder, replay.csv_format), "file_name", "line")
+    assert records == [("big.csv", line[3]) for line in lines[1:]]
+    assert len(list(Path(folder).rglob("part-*.txt"))) == 8
