@@ -71,6 +71,17 @@ def as_lookup(numbers: DataFrame) -> DataFrame:
     return numbers.hint("broadcast" if numbers.count() <= _MAX_BROADCAST_ROWS else "merge")
 
 
+def referred_to(table: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """The rows of ``table`` whose key occurs in a small batch; all of them for a large one.
+
+    An outer or anti join cannot broadcast the side that it keeps, so without this even the smallest
+    micro-batch would have the whole table shuffled.
+    """
+    if batch_rows > _MAX_BROADCAST_ROWS:
+        return table
+    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def history_near(
     history: DataFrame, batch: DataFrame, key: str, history_rows: int, batch_rows: int
 ) -> DataFrame:

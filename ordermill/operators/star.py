@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import CUSTOMERS, DIMENSIONS, PRODUCTS, Entity
-from ordermill.operators.joins import few_without_keys_of, overall
+from ordermill.operators.joins import few_without_keys_of, overall, referred_to
 from ordermill.operators.ordering import accumulate
 from ordermill.schemas import SALES_REPORT
 
@@ -49,6 +49,18 @@ def merge_dimension(
     return existing.unionByName(inserted)
 
 
+def merged_rows(
+    dimension: DataFrame, source: DataFrame, entity: Entity, keys_above: int = 0
+) -> DataFrame:
+    """Only the rows that ``merge_dimension`` changes or adds. The ``source`` should be stored."""
+    source = source.select(*entity.fields, "updated_at")
+    keys = dimension.select(entity.key, entity.surrogate_key)
+    known = referred_to(keys, source, entity.key, source.count())
+    unknown = source.join(known, entity.key, "left_anti")
+    inserted = with_surrogate_keys(unknown, entity, highest_key(dimension, entity, keys_above))
+    return inserted.unionByName(source.join(known, entity.key))
+
+
 def with_dimension_keys(
     orders: DataFrame, customers: DataFrame, products: DataFrame, how: str = "inner"
 ) -> DataFrame:
@@ -58,6 +70,11 @@ def with_dimension_keys(
     )
 
 
+def has_both_keys() -> Column:
+    """Whether a ``left`` lookup found an order's customer and its product."""
+    return F.expr("customer_key IS NOT NULL AND product_key IS NOT NULL")
+
+
 def new_facts(
     staged_orders: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -72,12 +89,6 @@ def new_facts(
     )
 
 
-def blocked_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders whose customer or product is not in the dimensions."""
-    keyed = with_dimension_keys(orders, customers, products, how="left")
-    return keyed.where("customer_key IS NULL OR product_key IS NULL").select(*orders.columns)
-
-
 def sales_report(
     facts: DataFrame, customers: DataFrame, products: DataFrame, clustered_by: Entity = PRODUCTS
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from ordermill.functions.times import timestamp, utc_now
 from ordermill.operators.joins import few_without_keys_of, history_near, without_keys_of
 from ordermill.operators.staging import current_versions, latest_valid
 from ordermill.operators.star import (
-    blocked_orders,
+    has_both_keys,
     highest_keys_in_use,
     merge_dimension,
     new_facts,
@@ -31,6 +31,7 @@ from ordermill.schemas import (
     TableSpec,
 )
 from ordermill.session import run_together
+from ordermill.sources.scratch import materialized
 from ordermill.sources.stored_table import Commit, changes_after, last_number, last_rewrite
 from ordermill.sources.warehouse import Warehouse
 
@@ -118,21 +119,10 @@ def load_dimension(
     """
     source = current_versions(warehouse.read(entity.staging), entity)
     source = source.withColumn("updated_at", timestamp(run_time))
-    return upsert(warehouse, entity, source, keys_above)
-
-
-def upsert(
-    warehouse: Warehouse,
-    entity: Entity,
-    source: DataFrame,
-    keys_above: int,
-    label: str | None = None,
-) -> Commit:
-    """Store the dimension with ``source`` merged into it, as ``merge_dimension`` describes."""
     dimension = warehouse.existing(entity.core)
     version = dimension.version()
     merged = merge_dimension(dimension.read(), source, entity, keys_above)
-    return dimension.replace(merged, label, based_on=version)
+    return dimension.replace(merged, based_on=version)
 
 
 def rebuild(
@@ -176,20 +166,23 @@ def _append_recent_facts(
 ) -> Commit:
     """The backlog moves on last. A load that stops before meets its orders again and skips them."""
     staging, facts, backlog = map(warehouse.existing, (ORDERS_STG, FACT_ORDER, ORDER_BACKLOG))
-    version, writes, progress = facts.version(), staging.commits(), _Progress.saved_in(warehouse)
+    fact_writes, staging_writes = facts.commits(), staging.commits()
+    progress = _Progress.saved_in(warehouse)
     # Once staging has been rewritten, its new rows can no longer be told from the old ones.
-    if progress and last_rewrite(writes) <= progress.staging_write:
-        recent = changes_after(progress.staging_write, writes)
-        orders = backlog.read().unionByName(staging.written_by(recent))
-        order_count = backlog.row_count() + sum(write.row_count for write in recent)
-        loaded = history_near(facts.read(), orders, "order_id", facts.row_count(), order_count)
-        pending = without_keys_of(orders, loaded, "order_id")
+    if progress and last_rewrite(staging_writes) <= progress.staging_write:
+        recent = changes_after(progress.staging_write, staging_writes)
+        staged, size = staging.written_by(recent), sum(write.row_count for write in recent)
+        near = history_near(facts.read(), staged, "order_id", facts.row_count(), size)
+        # The backlog has been compared with all facts but these.
+        unseen = facts.written_by(changes_after(progress.fact_write, fact_writes))
+        pending = without_keys_of(staged.union(backlog.read()), near.union(unseen), "order_id")
     else:
-        orders = pending = few_without_keys_of(staging.read(writes), facts.read(), "order_id")
-
-    reached = _Progress(last_number(writes), last_number(facts.commits()), keys_in_use)
-    dimensions = read_dimensions(warehouse)
-    rows = with_dimension_keys(pending, *dimensions)
-    appended = facts.append(rows, now=run_time, based_on=version)
-    backlog.replace(blocked_orders(orders, *dimensions), str(reached))
+        pending = few_without_keys_of(staging.read(staging_writes), facts.read(), "order_id")
+
+    reached = _Progress(last_number(staging_writes), last_number(fact_writes), keys_in_use)
+    keyed = with_dimension_keys(pending, *read_dimensions(warehouse), how="left")
+    with materialized(keyed, warehouse.spark) as orders:
+        ready = orders.where(has_both_keys())
+        appended = facts.append(ready, now=run_time, based_on=len(fact_writes))
+        backlog.replace(orders.where(~has_both_keys()), str(reached))
     return appended

@@ -1,7 +1,5 @@
 SELECT DISTINCT ON (order_id) * EXCLUDE (file_name, load_timestamp),
-       CASE WHEN load_timestamp < TIMESTAMP '2024-05-01 06:00:00' THEN 1
-            WHEN load_timestamp < TIMESTAMP '2024-08-01 06:00:00' THEN 2
-            ELSE 3 END AS staged_in_run
+       {{run_of(load_timestamp)}} AS staged_in_run
 FROM {{orders_clean}}
 ANTI JOIN orders_stg USING (order_id)
 ORDER BY staged_in_run, load_timestamp DESC, file_name DESC,

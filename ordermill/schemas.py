@@ -21,7 +21,8 @@ class TableSpec:
 
     A write may leave out ``uuid_column`` and ``time_column``; they then default to a new UUID and
     to the time of the write. Files are sorted by ``sorted_by``, the column in which loads look
-    rows up, so that Parquet's statistics let them skip the rest.
+    rows up, so that Parquet's statistics let them skip the rest. A table with a ``unique_key``
+    takes upserts.
     """
 
     layer: str
@@ -30,6 +31,7 @@ class TableSpec:
     uuid_column: str | None = None
     time_column: str | None = None
     sorted_by: str | None = None
+    unique_key: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -74,12 +76,14 @@ DIM_CUSTOMER = TableSpec(
     "dim_customer",
     {"customer_key": INTEGER, **_CUSTOMER, "updated_at": TIMESTAMP},
     time_column="updated_at",
+    unique_key="customer_key",
 )
 DIM_PRODUCT = TableSpec(
     "core",
     "dim_product",
     {"product_key": INTEGER, **_PRODUCT, "updated_at": TIMESTAMP},
     time_column="updated_at",
+    unique_key="product_key",
 )
 FACT_ORDER = TableSpec(
     "core",

@@ -1,0 +1,60 @@
+"""Tables with a unique key, in which a stream can change a few rows without rewriting all."""
+
+from collections.abc import Sequence
+from itertools import takewhile
+
+from pyspark.sql import DataFrame
+
+from ordermill.sources.stored_table import PATCH, Commit, StoredTable
+
+
+class KeyedTable(StoredTable):
+    """The rows changed since the table was last written whole lie beside it, in its newest patch.
+
+    Readers get them in place of the rows with the same ``unique_key``.
+    """
+
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, based_on: int | None = None
+    ) -> Commit:
+        """Put the rows in place of those with the same key, and add the others.
+
+        Each patch takes over the rows of the one before. Once the patches, with the next, come to
+        as many rows as the table has, the table is written whole instead.
+        """
+        patches = takewhile(lambda commit: commit.kind == PATCH, reversed(self.commits()))
+        sizes = [commit.row_count for commit in patches]
+        whole_size = super().row_count() - sum(sizes)
+        if sum(sizes) + max(sizes, default=0) >= whole_size:
+            return self.replace(self._overlay(self.read(), rows), label, based_on=based_on)
+        _, patch = _split(self.paths())
+        changed = self._overlay(super()._load(patch), rows) if patch else rows
+        return self._commit(PATCH, changed, label, now=None, based_on=based_on)
+
+    def row_count(self) -> int:
+        _, patch = _split(self.paths())
+        return self.read().count() if patch else super().row_count()
+
+    def as_sql(self) -> str:
+        whole, patch = _split(self.paths())
+        if not patch:
+            return super().as_sql()
+        return (
+            f"SELECT {', '.join(self.spec.columns)} FROM ({self._scan_sql(whole)}) "
+            f"ANTI JOIN ({self._scan_sql(patch)}) USING ({self.spec.unique_key}) "
+            f"UNION ALL {self._scan_sql(patch)}"
+        )
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        whole, patch = _split(paths)
+        rows = super()._load(whole)
+        return self._overlay(rows, super()._load(patch)) if patch else rows
+
+    def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        return rows.join(newer, self.spec.unique_key, "left_anti").unionByName(newer)
+
+
+def _split(paths: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The paths that are no patches, and that of the newest patch if there is one."""
+    patches = [path for path in paths if f".{PATCH}." in path.rpartition("/")[2]]
+    return [path for path in paths if path not in patches], patches[-1:]

@@ -31,6 +31,8 @@ APPEND = "append"
 REPLACE = "replace"
 # A replacement by the same rows in better files.
 COMPACT = "compact"
+# The changed rows of a keyed table.
+PATCH = "patch"
 
 
 class OvertakenError(RuntimeError):
@@ -51,6 +53,10 @@ class Commit:
         number, kind, row_count, label = folder.split(".", 3)
         return cls(int(number), kind, int(row_count), label)
 
+    @property
+    def is_whole_table(self) -> bool:
+        return self.kind in (REPLACE, COMPACT)
+
     @property
     def folder(self) -> str:
         return f"{self.number:08d}.{self.kind}.{self.row_count}.{self.label}"
@@ -105,7 +111,7 @@ class StoredTable:
         """Where the table's rows lie after the given writes, by default after all."""
         paths = list(self._initial)
         for commit in self.commits() if commits is None else commits:
-            if commit.kind != APPEND:
+            if commit.is_whole_table:
                 paths.clear()
             paths.append(self._path(commit))
         return paths
@@ -129,21 +135,14 @@ class StoredTable:
 
     def as_sql(self) -> str:
         """A query of the present rows that any Spark session can run, without this library."""
-        folders = defaultdict(list)
-        for parent, _, name in (path.rpartition("/") for path in self.paths()):
-            folders[parent].append(name)
-        scans = [
-            f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{parent}/{{{','.join(names)}}}`"
-            for parent, names in folders.items()
-        ]
-        return " UNION ALL ".join(scans) or f"SELECT {', '.join(self._nulls())} LIMIT 0"
+        return self._scan_sql(self.paths())
 
     def row_count(self) -> int:
         """The number of rows, from the counts noted at each write."""
         count = 0
         for commit in reversed(self.commits()):
             count += commit.row_count
-            if commit.kind != APPEND:
+            if commit.is_whole_table:
                 return count
         return count + self._initial_row_count
 
@@ -237,5 +236,15 @@ class StoredTable:
             return self.spark.range(0).selectExpr(*self._nulls())
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
+    def _scan_sql(self, paths: Sequence[str]) -> str:
+        folders = defaultdict(list)
+        for parent, _, name in (path.rpartition("/") for path in paths):
+            folders[parent].append(name)
+        scans = [
+            f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{parent}/{{{','.join(names)}}}`"
+            for parent, names in folders.items()
+        ]
+        return " UNION ALL ".join(scans) or f"SELECT {', '.join(self._nulls())} LIMIT 0"
+
     def _nulls(self) -> list[str]:
         return [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.schemas import BASE_TABLES, TableSpec
 from ordermill.session import run_together, warn_if_blind_to_hot_keys
 from ordermill.sources.files import Files
+from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.stored_table import StoredTable
 
@@ -61,7 +62,8 @@ class Warehouse:
     def table(self, spec: TableSpec) -> StoredTable:
         if spec not in self._tables:
             initial = self._initial.get(spec.name, ())
-            self._tables[spec] = StoredTable(self.spark, spec, self.folder(spec), initial)
+            kind = KeyedTable if spec.unique_key else StoredTable
+            self._tables[spec] = kind(self.spark, spec, self.folder(spec), initial)
         return self._tables[spec]
 
     def existing(self, spec: TableSpec) -> StoredTable:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.entities import CUSTOMERS, Entity
-from ordermill.operators.joins import history_near, without_keys_of
-from ordermill.operators.star import new_facts, with_dimension_keys
+from ordermill.entities import CUSTOMERS, DIMENSIONS, Entity
+from ordermill.operators.joins import history_near, referred_to, without_keys_of
+from ordermill.operators.star import has_both_keys, merged_rows, new_facts, with_dimension_keys
 from ordermill.operators.validation import valid_rows
-from ordermill.plans.core_load import highest_fact_keys, read_dimensions, upsert
+from ordermill.plans.core_load import highest_fact_keys, read_dimensions
 from ordermill.schemas import FACT_ORDER, INTEGER, ORDERS_STG, TableSpec
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialized
@@ -34,6 +34,7 @@ def start_dimension_upsert(
     The stream's state remembers the latest row of every id, so an older row that arrives late
     overwrites nothing. ``updated_at`` becomes the time at which the row landed.
     """
+    dimension = warehouse.existing(entity.core)
     keys_above = highest_fact_keys(warehouse)[entity]
     newest = F.max(F.struct("load_timestamp", "file_name", *entity.attributes))
     latest = (
@@ -45,9 +46,11 @@ def start_dimension_upsert(
     )
 
     def merge(batch: DataFrame, label: str) -> None:
-        # The merge reads its source twice, but a batch has to update the state exactly once.
+        # The merge reads its source repeatedly, but a batch must update the state only once.
         with materialized(batch, warehouse.spark) as source:
-            upsert(warehouse, entity, source, keys_above, label)
+            version = dimension.version()
+            rows = merged_rows(dimension.read(), source, entity, keys_above)
+            dimension.upsert(rows, label, based_on=version)
 
     return start_stream(warehouse, f"{entity.folder}_upsert", latest, merge, every, "update")
 
@@ -61,19 +64,19 @@ def start_fact_load(warehouse: Warehouse, every: str | None = None) -> Streaming
     facts, waiting = warehouse.table(FACT_ORDER), warehouse.table(WAITING_ORDERS)
 
     def load(batch: DataFrame, label: str) -> None:
-        version = facts.version()
+        version, size = facts.version(), batch.count()
         earlier = facts.read(c for c in facts.commits() if not is_same_stream(c, label))
-        loaded = history_near(earlier, batch, "order_id", facts.row_count(), batch.count())
+        loaded = history_near(earlier, batch, "order_id", facts.row_count(), size)
         pending = without_keys_of(batch, loaded, "order_id")
-        keyed = with_dimension_keys(pending, *read_dimensions(warehouse), how="left")
-        is_complete = F.expr("customer_key IS NOT NULL AND product_key IS NOT NULL")
+        known = [referred_to(warehouse.read(dim.core), batch, dim.key, size) for dim in DIMENSIONS]
+        keyed = with_dimension_keys(pending, *known, how="left")
         # A stream that has lost its progress meets the parked orders again, and parks them anew.
         is_resumed = any(is_same_stream(commit, label) for commit in waiting.commits())
         park = waiting.append if is_resumed else waiting.replace
         with materialized(keyed, warehouse.spark) as rows:
             writes = [
-                partial(facts.append, rows.where(is_complete), label, based_on=version),
-                partial(park, rows.where(~is_complete), label),
+                partial(facts.append, rows.where(has_both_keys()), label, based_on=version),
+                partial(park, rows.where(~has_both_keys()), label),
             ]
             run_together(warehouse.spark, writes)
 

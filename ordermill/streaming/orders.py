@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.entities import CUSTOMERS, ORDERS
 from ordermill.functions.money import sum_money
 from ordermill.functions.times import day_of
-from ordermill.operators.joins import join_per_key
+from ordermill.operators.joins import join_per_key, referred_to
 from ordermill.operators.validation import (
     UNACCOUNTED,
     VALID,
@@ -113,10 +113,12 @@ def start_customer_matching(warehouse: Warehouse, every: str | None = None) -> S
     seen_at = "load_timestamp AS seen_at"
     orders = valid_rows(orders_raw, ORDERS).selectExpr("customer_id", "order_id", seen_at)
     customers = valid_rows(customers_raw, CUSTOMERS).selectExpr("customer_id", seen_at)
-    known = warehouse.read(DIM_CUSTOMER).select("customer_id")
+    dimension = warehouse.read(DIM_CUSTOMER).select("customer_id")
 
     def note(batch: DataFrame, label: str) -> None:
-        _sightings(warehouse).add(join_per_key(batch, known, "customer_id", "left_anti"), label)
+        with materialized(batch, warehouse.spark) as seen:
+            known = referred_to(dimension, seen, "customer_id", seen.count())
+            _sightings(warehouse).add(join_per_key(seen, known, "customer_id", "left_anti"), label)
 
     both = orders.unionByName(customers, allowMissingColumns=True)
     return start_stream(warehouse, "customer_matching", both, note, every)

@@ -91,6 +91,13 @@ def test_narrowed_history_keeps_every_key_of_the_batch(spark, batch_size):
     assert set(keys[:batch_size]) <= kept and len(kept) <= 2 * batch_size
 
 
+def test_only_a_batch_of_checked_size_is_broadcast_to_narrow_a_table(spark, monkeypatch):
+    table, batch = spark.range(10), _frame(spark, [(3,), (3,), (42,), (None,)], "id")
+    assert tuples(joins.referred_to(table, batch, "id", 4)) == [(3,)]
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 3)
+    assert joins.referred_to(table, batch, "id", 4) is table
+
+
 @pytest.mark.parametrize("without", [joins.without_keys_of, joins.few_without_keys_of])
 def test_rows_with_unknown_keys_are_kept_with_all_their_copies(spark, without):
     rows = _frame(spark, [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d")], "id", "v")

@@ -8,7 +8,14 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.schemas import INTEGER, ORDERS_STG, REJECTED_RECORDS, RUN_LOG, TableSpec
+from ordermill.schemas import (
+    DIM_CUSTOMER,
+    INTEGER,
+    ORDERS_STG,
+    REJECTED_RECORDS,
+    RUN_LOG,
+    TableSpec,
+)
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialize, materialized
 from ordermill.sources.stored_table import OvertakenError, StoredTable
@@ -86,6 +93,22 @@ def test_compacted_files_each_hold_a_range_of_their_own(spark, tmp_path, many_pa
     assert len(ends) > 2 and ends == sorted(ends)
 
 
+def test_upserts_write_only_changed_rows_until_a_rewrite_pays(spark, warehouse_with):
+    def customers(keys, name):
+        return [[key, key, name, "NORTH", datetime(2024, 1, 1)] for key in keys]
+
+    warehouse = warehouse_with({DIM_CUSTOMER: customers(range(8), "old")})
+    table, expected = warehouse.table(DIM_CUSTOMER), dict.fromkeys(range(8), "old")
+    for keys, name in [([1, 8], "a"), ([1, 2], "b"), ([1, 2], "b"), ([8], "c"), ([9], "d")]:
+        table.upsert(frame(spark, DIM_CUSTOMER, customers(keys, name)), label=name)
+        expected |= dict.fromkeys(keys, name)
+
+        assert table.row_count() == len(expected)
+        for rows in (table.read(), spark.sql(table.as_sql()), warehouse.clone().read(DIM_CUSTOMER)):
+            assert tuples(rows, "customer_key", "customer_name") == sorted(expected.items())
+    assert [commit.row_count for commit in table.commits()] == [2, 3, 9, 1]
+
+
 def test_omitted_columns_take_defaults_that_then_stay(spark, tmp_path):
     rejects, now = StoredTable(spark, REJECTED_RECORDS, str(tmp_path)), datetime(2025, 1, 1, 6)
     given = [f"'x' AS {name}" for name in ("reject_reason", "raw_data", "source_table")]
