@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.entities import CUSTOMERS
 from ordermill.models import categories, churn, duplicates, recommendations, regression, segments
+from ordermill.operators.star import sales_report
 from ordermill.plans.reporting import read_report
-from ordermill.schemas import DIM_CUSTOMER, PRODUCTS_RAW
+from ordermill.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, PRODUCTS_RAW
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.warehouse import Warehouse
 
@@ -42,7 +43,9 @@ def product_recommendations(
     spark: SparkSession, location: str, held_out_days: int = 90
 ) -> DataFrame:
     """Ten new products for every customer, chosen without the last days so these can test them."""
-    report = read_report(Warehouse(spark, location), CUSTOMERS)
+    read = Warehouse(spark, location).read
+    products = recommendations.with_one_category(read(DIM_PRODUCT))
+    report = sales_report(read(FACT_ORDER), read(DIM_CUSTOMER), products, CUSTOMERS)
     return recommendations.recommend(recommendations.without_last_days(report, held_out_days))
 
 

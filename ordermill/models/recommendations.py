@@ -20,6 +20,12 @@ from ordermill.sources.scratch import materialize
 _PLACE = ("shelf", "position")
 
 
+def with_one_category(products: DataFrame) -> DataFrame:
+    """The dimension with one category per product id, even if an id has several keys."""
+    least = products.groupBy("product_id").agg(F.min("category").alias("category"))
+    return materialize(join_per_key(products.drop("category"), least, "product_id"))
+
+
 def without_last_days(report: DataFrame, days: int) -> DataFrame:
     """The report as it stood ``days`` before its last day; the rest can then test a model."""
     last_day = overall(report, F.max("order_date"))
@@ -30,6 +36,7 @@ def recommend(history: DataFrame, count: int = 10, prior_purchases: float = 10.0
     """The ``count`` best products of the history that each of its customers has not ordered.
 
     Everybody's mix of categories weighs as much as ``prior_purchases`` of the customer's own.
+    Each product must have a single category; ``with_one_category`` sees to that.
     """
     bought = materialize(history.select("customer_id", "product_id", "category").distinct())
     # Every product stands on its category's shelf, and on the general one, whose number is null.

@@ -64,30 +64,39 @@ def page_rank(
     add up to 1, so whatever did not travel along an edge is the part that every node gets alike.
     """
     node_count = max(nodes.count(), 1)
-    received = nodes.limit(0).selectExpr("node", "1L AS pieces", "0D AS received")
-    score = F.lit(1 / node_count)
-    with cached(_shares(edges, damping, edges_per_piece)) as shares:
+    senders = materialize(
+        edges.groupBy(F.col("source").alias("node")).agg(
+            F.sum("weight").alias("outflow"), F.ceil(F.count("*") / edges_per_piece).alias("pieces")
+        )
+    )
+    tasks = edges.count() // edges_per_piece + 1
+    shares = spread(_shares(edges, senders, damping), "node", "piece", at_most=tasks)
+
+    received, alike = senders.selectExpr("node", "pieces", "0D AS received"), 1 / node_count
+    with cached(shares.sortWithinPartitions("node", "piece")) as shares:
         for _ in range(iterations):
-            per_piece = received.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
+            # With the changing constant on this side, the code for the edges is compiled only once.
+            scores = received.selectExpr(
+                "node", "explode(sequence(0, pieces - 1)) AS piece", f"received + {alike}D AS score"
+            )
             flow = Observation()
             received = materialize(
-                shares.join(per_piece, ["node", "piece"], "left")
+                shares.join(scores, ["node", "piece"], "left")
                 .groupBy("target", "target_pieces")
-                .agg(F.sum(F.col("share") * score))
-                .toDF(*received.columns)
+                .agg(F.expr("sum(share * score)"))
+                .toDF("node", "pieces", "received")
                 .observe(flow, F.expr("coalesce(sum(received), 0D) AS total"))
             )
-            score = F.coalesce("received", F.lit(0.0)) + (1 - flow.get["total"]) / node_count
-    return nodes.join(received, "node", "left").select("node", score.alias("score"))
+            alike = (1 - flow.get["total"]) / node_count
+    ranked = nodes.join(received, "node", "left")
+    return ranked.selectExpr("node", f"coalesce(received, 0) + {alike}D AS score")
 
 
-def _shares(edges: DataFrame, damping: float, edges_per_piece: int) -> DataFrame:
-    """The ``share`` of a node's score that each edge carries. A hub's edges come in pieces."""
-    senders = materialize(
-        edges.groupBy(F.col("source").alias("node")).agg(
-            F.sum("weight").alias("outflow"), F.ceil(F.count("*") / edges_per_piece).alias("pieces")
-        )
-    )
+def _shares(edges: DataFrame, senders: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a node's score that each edge carries. A hub's edges come in pieces.
+
+    Every sender also sends nothing to itself, which keeps it among the receivers.
+    """
     hubs = senders.where("pieces > 1").selectExpr("node AS target", "pieces AS target_pieces")
     shares = join_per_key(edges.withColumnRenamed("source", "node"), senders, "node")
     shares = join_per_key(shares, hubs, "target", "left").selectExpr(
@@ -97,5 +106,4 @@ def _shares(edges: DataFrame, damping: float, edges_per_piece: int) -> DataFrame
         "coalesce(target_pieces, 1) AS target_pieces",
         f"{damping}D * weight / outflow AS share",
     )
-    tasks = edges.count() // edges_per_piece + 1
-    return spread(shares, "node", "piece", at_most=tasks).sortWithinPartitions("node", "piece")
+    return shares.union(senders.selectExpr("node", "0L", "node", "pieces", "0D"))

@@ -18,8 +18,10 @@ loaded AS (
     SELECT *, greatest(staged_in_run, customer_run, product_run) AS ready_in_run
     FROM staged
     ANTI JOIN fact_order USING (order_id)
-    JOIN (SELECT customer_id, min(run) AS customer_run FROM customers GROUP BY 1) USING (customer_id)
-    JOIN (SELECT product_id, min(run) AS product_run FROM products GROUP BY 1) USING (product_id)
+    JOIN (SELECT customer_id, min(run) AS customer_run FROM customers GROUP BY 1)
+        USING (customer_id)
+    JOIN (SELECT product_id, min(run) AS product_run FROM products GROUP BY 1)
+        USING (product_id)
     QUALIFY ready_in_run = min(ready_in_run) OVER (PARTITION BY order_id)
 ),
 all_orders AS (

@@ -7,7 +7,8 @@ WITH documents AS (
 stripped AS (
     SELECT first_rejected_at, [
         trim(json_extract_string(raw_data, '$.' || name), E'" \t\n\r\f' || chr(11))
-        FOR name IN ['order_id', 'customer_id', 'product_id', 'order_date', 'quantity', 'sales_amount']
+        FOR name IN ['order_id', 'customer_id', 'product_id',
+                     'order_date', 'quantity', 'sales_amount']
     ] AS fields
     FROM documents
 ),

@@ -32,3 +32,16 @@ def repeated_ids(tmp_path_factory):
 )
 def test_job_does_not_take_natural_ids_to_be_unique(spark, repeated_ids, name):
     assert_same_rows(JOBS[name](spark, repeated_ids), query(repeated_ids, plain_sql(name)))
+
+
+def test_every_customer_gets_a_full_list_of_recommendations(spark, repeated_ids):
+    list_lengths = f"""
+        WITH history AS (
+            FROM ({plain_sql("sales_report")}) QUALIFY order_date <= max(order_date) OVER () - 90
+        )
+        SELECT customer_id, least(
+            10, (SELECT count(DISTINCT product_id) FROM history) - count(DISTINCT product_id)
+        ) AS count
+        FROM history GROUP BY customer_id HAVING count > 0"""
+    lists = JOBS["product_recommendations"](spark, repeated_ids).groupBy("customer_id").count()
+    assert_same_rows(lists, query(repeated_ids, list_lengths))
