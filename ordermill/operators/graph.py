@@ -1,11 +1,11 @@
-"""Graph algorithms as repeated joins. Every iteration is stored, so none is ever recomputed."""
+"""Graph algorithms as repeated joins. Each iteration is stored until the next one is."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import join_per_key
 from ordermill.operators.partitioning import spread
-from ordermill.sources.scratch import cached, materialize
+from ordermill.sources.scratch import Succession, cached, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where("high <> low").distinct())
+    steps = Succession()
+    edges = steps.materialize(edges.where("high <> low").distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = steps.materialize(_small_star(_large_star(edges)).distinct())
     members = edges.selectExpr("high AS node", "low AS component")
     return members.unionByName(edges.selectExpr("low AS node", "low AS component").distinct())
 
@@ -73,6 +74,7 @@ def page_rank(
     shares = spread(_shares(edges, senders, damping), "node", "piece", at_most=tasks)
 
     received, alike = senders.selectExpr("node", "pieces", "0D AS received"), 1 / node_count
+    steps = Succession()
     with cached(shares.sortWithinPartitions("node", "piece")) as shares:
         for _ in range(iterations):
             # With the changing constant on this side, the code for the edges is compiled only once.
@@ -80,7 +82,7 @@ def page_rank(
                 "node", "explode(sequence(0, pieces - 1)) AS piece", f"received + {alike}D AS score"
             )
             flow = Observation()
-            received = materialize(
+            received = steps.materialize(
                 shares.join(scores, ["node", "piece"], "left")
                 .groupBy("target", "target_pieces")
                 .agg(F.expr("sum(share * score)"))

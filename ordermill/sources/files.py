@@ -1,8 +1,8 @@
 """Folder operations through Hadoop's file system API, so they work wherever Spark writes."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,20 @@ from pyspark.sql import SparkSession
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+@dataclass(frozen=True)
+class TemporaryFolder:
+    """A folder that was just made. As a context, it is removed again at the end of the block."""
+
+    path: str
+    remove: Callable[[], object]
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+
 class Files:
     """The file system that holds ``location``."""
 
@@ -38,26 +52,22 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder in ``parent``, and remove that folder again at the end of the block."""
+    def temporary_folder(self, parent: str) -> TemporaryFolder:
+        """Make a new folder in ``parent``. Only folders made here can be removed."""
         folder = f"{parent}/temporary-{uuid.uuid4().hex}"
         self.make_folder(folder)
-        try:
-            yield folder
-        finally:
-            self._system.delete(self._path(folder), True)
+        return TemporaryFolder(folder, lambda: self._system.delete(self._path(folder), True))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; fails if the target is taken."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a small new file; fails if the path is taken."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 

@@ -3,10 +3,12 @@
 What is written there outlives any executor, so losing one never restarts a job from the beginning.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +29,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
 
 
+class Succession:
+    """Stores the results of an iteration, and frees each one as soon as the next is stored."""
+
+    def __init__(self) -> None:
+        self._held = ExitStack()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next result. The one before it, which ``rows`` may read, is gone afterwards."""
+        spark, parent = rows.sparkSession, _application_folder(rows.sparkSession)
+        folder = Files(spark, parent).temporary_folder(parent)
+        stored = _stored(rows, f"{folder.path}/rows", spark)
+        self._held.close()
+        self._held.push(folder)
+        return stored
+
+
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for the block, so that a stream does not pile them up.
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the rows are freed at the end of the block.
 
-    The rows are read back in ``spark``: a micro-batch's own session may lack adaptive execution.
+    They are read back in ``spark``, if given: a micro-batch's session may lack adaptive execution.
     """
+    spark = spark or rows.sparkSession
     parent = _application_folder(spark)
     with Files(spark, parent).temporary_folder(parent) as folder:
         yield _stored(rows, f"{folder}/rows", spark)
@@ -68,5 +87,12 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ordermill-"))
+        context.setCheckpointDir(configured or _folder_until_exit())
     return configured or context.getCheckpointDir()
+
+
+def _folder_until_exit() -> str:
+    """A stand-in for the shared folder when Spark runs on one machine and names none."""
+    folder = tempfile.mkdtemp(prefix="ordermill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
