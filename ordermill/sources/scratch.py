@@ -40,10 +40,14 @@ class Succession:
         spark, parent = rows.sparkSession, _application_folder(rows.sparkSession)
         folder = Files(spark, parent).temporary_folder(parent)
         stored = _stored(rows, f"{folder.path}/rows", spark)
-        self._held.close()
+        self.close()
         self._held.push(folder)
         return stored
 
+    def close(self) -> None:
+        """Free the latest result as well."""
+        self._held.close()
+
 
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
