@@ -147,7 +147,7 @@ def _estimate(counts: DataFrame, vocabulary: pa.Array, discount: float) -> Match
 
     gains = (
         pairs.where(F.greatest(*MODELS) >= _MIN_COUNT)
-        .join(per_id("history", "spare_", seen - kept), "history")
+        .join(per_id("history", "spare_", backoff * np.maximum(seen, 1)), "history")
         .join(per_id("word", "unigram_", unigram), "word")
         .selectExpr(
             "pair",

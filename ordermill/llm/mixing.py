@@ -77,13 +77,13 @@ class Mix:
 
         def by_cell(ranges: DataFrame, first: str, end: str) -> DataFrame:
             covered = F.expr(f"explode(sequence({first} div cell_size, ({end} - 1) div cell_size))")
-            return join_per_key(ranges, cells, "source").withColumn("cell", covered).drop("cell_size")
+            return join_per_key(ranges, cells, "source").withColumn("cell", covered)
 
         matched = join_per_key(
             by_cell(copies, "copy_start", "copy_end"),
-            by_cell(self.quotas, "first_word", "end_word"),
+            by_cell(self.quotas, "first_word", "end_word").drop("cell_size"),
             ["source", "cell"],
-        )
+        ).where("cell = greatest(copy_start, first_word) div cell_size")
         return matched.selectExpr(
             "shard",
             "source",

@@ -100,6 +100,7 @@ def _quartile_models(vectors: DataFrame, least: Sequence[float], min_rows: int)
         f"array({', '.join(f'q{axis}[1]' for axis in axes)}) AS centre",
         f"array({', '.join(whitener)}) AS whitener",
         "double(NULL) AS log_determinant",
+        "0D AS median",
     )
 
 
