@@ -40,12 +40,14 @@ class MatchedModels:
     """``unigram`` and ``backoff`` have a row per id and a column per model, as probabilities.
 
     ``gains`` has a row per ``pair`` with its ``count``, and in bits ``target`` and ``background``.
+    ``tokens`` is the number of tokens that the two models have counted together.
     """
 
     vocabulary: pa.Array
     unigram: np.ndarray
     backoff: np.ndarray
     gains: DataFrame
+    tokens: int
 
 
 def train_models(
@@ -79,24 +81,19 @@ def train_models(
 
 
 def score_documents(
-    documents: DataFrame, models: MatchedModels, broadcast_pairs: int = 1_000_000
+    documents: DataFrame, models: MatchedModels, broadcast_pairs: int = 4_000_000
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     Losses are in bits per token. The score is the first less the second, so the lower it is, the
-    more the document resembles the target. At most ``broadcast_pairs`` frequent pairs are looked up
-    where the text is read. All others are joined, and being rare, none of them is a hot key.
+    more the document resembles the target. Pairs that make up more than one in ``broadcast_pairs``
+    of all counts, of which there cannot be more than that, are looked up where the text is read.
+    All others are joined, and being rare, none of them is a hot key.
 
     A null or blank text has one token, its end. A long text is scored whole. Every row gets its own
     score, also if its id is null or it repeats. No rows give no rows. Other columns are ignored.
     """
-    levels = models.gains.groupBy(F.floor(4 * F.log2("count")).alias("level")).count().collect()
-    room, too_rare = broadcast_pairs, -1
-    for level, pairs in sorted(levels, reverse=True):
-        if (room := room - pairs) < 0:
-            too_rare = level
-            break
-    is_common = F.floor(4 * F.log2("count")) > too_rare
+    is_common = F.col("count") > models.tokens / max(broadcast_pairs, 1)
     common = models.gains.where(is_common).drop("count").toArrow().sort_by("pair")
     tables = documents.sparkSession.sparkContext.broadcast(
         (
@@ -116,7 +113,7 @@ def score_documents(
         .groupBy("row")
         .agg(*[F.sum(model).alias(f"{model}_gain") for model in MODELS])
     )
-    losses = [f"({model} - coalesce({model}_gain, 0)) / n_tokens AS {model}_loss" for model in MODELS]
+    losses = [f"({m} - coalesce({m}_gain, 0)) / n_tokens AS {m}_loss" for m in MODELS]
     return (
         scored.join(rare_gains.hint("merge"), "row", "left")
         .selectExpr("doc_id", "n_tokens", *losses)
@@ -155,7 +152,7 @@ def _estimate(counts: DataFrame, vocabulary: pa.Array, discount: float) -> Match
             *[f"log2(1 + kept_{m} / (spare_{m} * unigram_{m})) AS {m}" for m in MODELS],
         )
     )
-    return MatchedModels(vocabulary, unigram, backoff, materialize(gains))
+    return MatchedModels(vocabulary, unigram, backoff, materialize(gains), int(seen.sum()))
 
 
 def _by_model(table: pa.Table, prefix: str = "") -> np.ndarray:

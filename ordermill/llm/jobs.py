@@ -20,7 +20,8 @@ from ordermill.llm.search import quantize, top_k_search
 from ordermill.llm.sharding import assign_shards, write_shards
 from ordermill.llm.simhash import near_duplicate_groups
 from ordermill.llm.toxicity import score_toxicity, train_toxicity
-from ordermill.sources.scratch import scratch_folder
+from ordermill.operators.joins import as_lookup
+from ordermill.sources.scratch import materialize, scratch_folder
 
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.ordermill.surrogates.secret"
@@ -57,8 +58,8 @@ def cross_entropy_scores(spark: SparkSession, location: str) -> DataFrame:
     """Score each document by how much more it resembles those labelled good than the whole corpus."""
     documents = read_documents(spark, location).select("doc_id", "text")
     good = _table(spark, location, "labels").where("quality = 1").select("doc_id").distinct()
-    models = train_models(documents.join(good, "doc_id", "left_semi"), documents)
-    return score_documents(documents, models)
+    target = documents.join(as_lookup(materialize(good)), "doc_id", "left_semi")
+    return score_documents(documents, train_models(target, documents))
 
 
 def pseudonymized_documents(spark: SparkSession, location: str) -> DataFrame:
