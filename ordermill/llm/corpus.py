@@ -18,11 +18,7 @@ def ids_and_texts(documents: DataFrame, *more: str | Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text, *more)
 
 
-def row_key(*more: str) -> Column:
-    """Tells documents apart even if their ids repeat or are null. Only equal rows share it.
-
-    Rows count as equal if they agree in id, text and the columns ``more``.
-    """
-    others = [part for name in more for part in (F.isnull(name), F.col(name))]
-    content = F.xxhash64(whole_text(), *others)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
+def row_key() -> Column:
+    """Tells documents apart even if their ids repeat or are null, unless their texts agree too."""
+    content = F.xxhash64(whole_text()).alias("content")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content)

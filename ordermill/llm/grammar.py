@@ -41,7 +41,7 @@ class Grammar:
         return grammar
 
     def expand(self, start: int, stop: int) -> np.ndarray:
-        """The ids at positions ``start`` up to ``stop``. Only symbols that cover them are opened."""
+        """The ids from ``start`` up to ``stop``. Only the symbols that cover them are opened."""
         first = np.searchsorted(self._offsets, start, "right") - 1
         last = np.searchsorted(self._offsets, stop)
         symbols, positions = self.sequence[first:last], self._offsets[first:last] - start

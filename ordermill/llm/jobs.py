@@ -50,12 +50,12 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and give each piece's place and checksum."""
+    """Pack all documents into sequences of 2048 tokens; give each piece's place and checksum."""
     return training_pieces(read_documents(spark, location)).drop("ids")
 
 
 def cross_entropy_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Score each document by how much more it resembles those labelled good than the whole corpus."""
+    """Score each document by its likeness to those labelled good, against the whole corpus."""
     documents = read_documents(spark, location).select("doc_id", "text")
     good = _table(spark, location, "labels").where("quality = 1").select("doc_id").distinct()
     target = documents.join(as_lookup(materialize(good)), "doc_id", "left_semi")
@@ -71,7 +71,7 @@ def pseudonymized_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Score all documents for toxicity, with a third of the labels held out to measure the model."""
+    """Score all documents for toxicity, holding out a third of the labels to test the model."""
     documents = read_documents(spark, location)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = train_toxicity(documents, _table(spark, location, "labels").where(~held_out))
@@ -94,7 +94,7 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
-    """Give each document's statistics, and whether it is like the others of its language and source."""
+    """Give each document's statistics, and whether it fits its language and source."""
     return judge_quality(read_documents(spark, location)).drop("key")
 
 
@@ -106,7 +106,7 @@ def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def training_mix(documents: DataFrame) -> Mix:
-    """One and a half times the corpus, with sources weighing 3, 1, 2 in turn and two epochs at most."""
+    """150% of the corpus in two epochs at most, with the sources weighing 3, 1, 2 in turn."""
     return mix_sources(documents, weights_in_turn([3, 1, 2]), budget_share=1.5, max_epochs=2)
 
 
@@ -130,7 +130,7 @@ def tokenizer_file() -> str:
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """The session's key for surrogates, or with a warning a public one that is fit only for trials."""
+    """The session's key for surrogates, or with a warning a public one for trials only."""
     if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
         return key.encode()
     message = f"{SURROGATE_KEY_SETTING} is not set, so anyone can test guesses against surrogates"

@@ -109,8 +109,8 @@ def mix_sources(
     the same way, and lapses if none is left. The plan depends on the seed, not on partitioning.
 
     A null source is a source of its own. A null or blank text has size 0 and is never taken; a long
-    one spans many blocks. Rows with a null or repeated id, and repeated rows, are documents like any
-    other. Equal quotients favour the source that sorts first. No rows give an empty mix. Other
+    one spans many blocks. Rows with a null or repeated id, and repeated rows, are documents like
+    any other. Equal quotients favour the source that sorts first. No rows give an empty mix. Other
     columns, whatever their names, travel inside ``document``.
     """
     # The stream is summed in buckets of its order, so even the largest source fills many tasks.
@@ -211,10 +211,11 @@ def _quotas(targets: DataFrame, block_words: int, shard_blocks: int) -> DataFram
     beyond a source's supply lapse.
     """
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
+    shards = F.expr(f"sequence(0, greatest(blocks - 1, 0) div {shard_blocks})")
     houses = (
         targets.where("target > 0")
         .select("source", "supply", F.col("target").alias("votes"), blocks.alias("blocks"))
-        .withColumn("shard", F.expr(f"explode(sequence(0, greatest(blocks - 1, 0) div {shard_blocks}))"))
+        .withColumn("shard", F.explode(shards))
         .withColumn("house", F.expr(f"least((shard + 1) * {shard_blocks}, blocks)"))
     )
     earlier_shards = Window.partitionBy("source").orderBy("shard")

@@ -79,9 +79,8 @@ def pack_pieces(
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     offset = F.sum("length").over(in_sequence) - F.col("length")
     widen = F.arrow_udf(lambda ids: _widen(ids, narrow), "binary")
-    return placed.withColumn("offset", offset).select(
-        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", widen("ids").alias("ids")
-    )
+    columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
+    return placed.withColumn("offset", offset).select(*columns, widen("ids").alias("ids"))
 
 
 def as_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

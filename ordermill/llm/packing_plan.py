@@ -16,7 +16,7 @@ def plan_layouts(histogram: np.ndarray) -> Layouts:
     """Layouts with exactly one slot for each piece; ``histogram[size]`` counts the pieces.
 
     The window is the histogram's last size. The combinations of up to three sizes that fill it are
-    repeated as often as fits the histogram best. The pieces left after rounding are packed greedily.
+    repeated as often as fits the histogram best. What is left after rounding is packed greedily.
     """
     combinations = filling_combinations(len(histogram) - 1)
     combinations = combinations[((histogram > 0)[combinations] | (combinations == 0)).all(axis=1)]

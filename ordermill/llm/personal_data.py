@@ -9,20 +9,23 @@ import regex
 FEMALE, MALE, FAMILY = "female_name", "male_name", "family_name"
 
 # Common given names by script and gender. They are both looked for and used as surrogates.
-GIVEN_NAMES = {
-    ("LATIN", FEMALE): """alice amelia anna barbara camille carmen charlotte claudia elena elizabeth
-        emily emma fatima hannah isabel jane jennifer jessica julia laura linda lucia maria marie
-        mary monika nathalie olivia patricia priya sabine sarah sofia sophie susan ursula""".split(),
-    ("LATIN", MALE): """ahmed alejandro andreas antonio carlos charles daniel david diego george hans
-        jacques james javier john joseph juan klaus luis manuel matthew michael miguel nicolas
-        oliver pablo paul peter philippe pierre rahul richard robert stefan thomas william""".split(),
-    ("CYRILLIC", FEMALE): """анастасия анна дарья екатерина елена ирина марина мария наталья ольга
-        светлана татьяна""".split(),
-    ("CYRILLIC", MALE): """александр алексей андрей борис владимир дмитрий иван игорь михаил николай
-        павел сергей""".split(),
-    ("GREEK", FEMALE): "αγγελική βασιλική γεωργία δήμητρα ειρήνη ελένη κατερίνα μαρία σοφία".split(),
-    ("GREEK", MALE): "ανδρέας βασίλης γιάννης γιώργος δημήτρης κώστας νίκος πέτρος χρήστος".split(),
+_GIVEN_NAME_LISTS = {
+    ("LATIN", FEMALE): """
+        alice amelia anna barbara camille carmen charlotte claudia elena elizabeth emily emma
+        fatima hannah isabel jane jennifer jessica julia laura linda lucia maria marie mary monika
+        nathalie olivia patricia priya sabine sarah sofia sophie susan ursula""",
+    ("LATIN", MALE): """
+        ahmed alejandro andreas antonio carlos charles daniel david diego george hans jacques james
+        javier john joseph juan klaus luis manuel matthew michael miguel nicolas oliver pablo paul
+        peter philippe pierre rahul richard robert stefan thomas william""",
+    ("CYRILLIC", FEMALE): """
+        анастасия анна дарья екатерина елена ирина марина мария наталья ольга светлана татьяна""",
+    ("CYRILLIC", MALE): """
+        александр алексей андрей борис владимир дмитрий иван игорь михаил николай павел сергей""",
+    ("GREEK", FEMALE): "αγγελική βασιλική γεωργία δήμητρα ειρήνη ελένη κατερίνα μαρία σοφία",
+    ("GREEK", MALE): "ανδρέας βασίλης γιάννης γιώργος δημήτρης κώστας νίκος πέτρος χρήστος",
 }
+GIVEN_NAMES = {sort: names.split() for sort, names in _GIVEN_NAME_LISTS.items()}
 # Forms of address, and the kind of a given name that follows them, if they tell it.
 _TITLES = {
     **dict.fromkeys(["Frau", "Madame", "Mme", "Mrs", "Ms", "Señora", "Sra", "госпожа"], FEMALE),

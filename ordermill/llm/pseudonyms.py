@@ -14,6 +14,7 @@ from ordermill.sources.scratch import Succession, materialize, materialized
 
 _MAX_ATTEMPTS = 200
 _ENTITY = ["kind", "value"]
+_MENTION_SCHEMA = "content array<long>, place int, kind string, value string"
 _REWRITTEN = "text string, spans array<struct<start: int, end: int, kind: string>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))
 
@@ -38,14 +39,9 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("the key must not be empty")
-    rows = documents.select(
-        F.struct("*").alias("document"),
-        F.make_valid_utf8("text").alias("text"),
-        F.struct(F.xxhash64("text"), F.hash("text")).alias("content"),
-    )
-    schema = f"content {rows.schema['content'].dataType.simpleString()}"
-    schema += ", place int, kind string, value string"
-    with materialized(map_batches(rows.drop("document"), _mentions, schema)) as mentions:
+    content = F.array(F.xxhash64("text"), F.hash("text")).alias("content")
+    texts = documents.select(content, F.make_valid_utf8("text").alias("text"))
+    with materialized(map_batches(texts, _mentions, _MENTION_SCHEMA)) as mentions:
         steps = Succession()
         retried = _settle(mentions.select(_ENTITY).distinct(), key, steps).where("attempt > 0")
         attempts = materialize(
@@ -56,7 +52,8 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
         steps.close()
 
     rewrite = F.arrow_udf(lambda texts, attempts: _rewrite(key, texts, attempts), _REWRITTEN)
-    rewritten = rows.drop("text").join(attempts, "content", "left")
+    rows = documents.select(F.struct("*").alias("document"), content)
+    rewritten = rows.join(attempts, "content", "left")
     new = rewrite(F.make_valid_utf8("document.text"), "attempts")
     return rewritten.select("document", new.alias("new")).select(
         F.col("document").withField("text", F.col("new.text")).alias("document"), "new.spans"
@@ -113,7 +110,8 @@ def _mentions(batches: Batches) -> Batches:
 def _rewrite(key: bytes, texts: pa.Array, attempts: pa.Array) -> pa.Array:
     new_texts, spans = [], []
     for chunk in text_chunks([pa.record_batch({"text": texts, "attempts": attempts})]):
-        rows = [_replace(key, row["text"], dict(row["attempts"] or [])) for row in chunk.to_pylist()]
+        given = chunk.to_pylist()
+        rows = [_replace(key, row["text"], dict(row["attempts"] or [])) for row in given]
         new_texts.append(pa.array([text for text, _ in rows], texts.type))
         spans += [replaced for _, replaced in rows]
     columns = [pa.chunked_array(new_texts, texts.type).combine_chunks(), pa.array(spans, _SPANS)]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import WORD, row_key, whole_text
+from ordermill.llm.corpus import WORD, whole_text
 from ordermill.llm.robust_covariance import chi_square_quantile, fit_models, squared_distance
 from ordermill.sources.scratch import materialize
 
@@ -60,9 +60,13 @@ def text_statistics() -> Column:
 
 
 def judge_quality(
-    documents: DataFrame, tail_probability: float = 1e-5, support: float = 0.75, min_group: int = 50
+    documents: DataFrame,
+    carried: str | Column = "doc_id",
+    tail_probability: float = 1e-5,
+    support: float = 0.75,
+    min_group: int = 50,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``key``, counts, ``base_failed``, ``distance`` and verdict ``kept``.
+    """Each row's column ``carried``, its counts, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rules if it has fewer than ``MIN_WORDS`` words or more than
     ``MAX_REPEAT_PERCENT`` of them repeat. All others are fitted, per ``lang`` and ``source``, with
@@ -77,8 +81,7 @@ def judge_quality(
     get the same verdict. No rows give no rows. Other columns are ignored.
     """
     counted = documents.select(
-        "doc_id",
-        row_key("lang", "source").alias("key"),
+        carried,
         _group("lang").alias("language"),
         _group("lang", "source").alias("group"),
         F.inline(F.array(text_statistics())),
@@ -111,11 +114,9 @@ def judge_quality(
 
 
 def drop_low_quality(documents: DataFrame, **settings: float) -> DataFrame:
-    """The rows that ``judge_quality`` keeps under these settings, with all their columns."""
-    rejected = judge_quality(documents, **settings).where("NOT kept").select("key").distinct()
-    key = row_key("lang", "source").alias("key")
-    keyed = documents.select(key, F.struct("*").alias("document"))
-    return keyed.join(materialize(rejected), "key", "left_anti").select("document.*")
+    """The rows that ``judge_quality`` keeps, with all their columns. No text is shuffled."""
+    judged = judge_quality(documents, F.struct("*").alias("document"), **settings)
+    return judged.where("kept").select("document.*")
 
 
 def _group(*columns: str) -> Column:

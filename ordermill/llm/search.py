@@ -27,7 +27,11 @@ def quantize(embedding: Column, scale: int) -> Column:
 
 
 def top_k_search(
-    vectors: DataFrame, queries: DataFrame, k: int, shard_size: int = 65_536, block_size: int = 16_384
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    shard_size: int = 65_536,
+    block_size: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 

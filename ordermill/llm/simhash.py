@@ -59,7 +59,11 @@ def near_duplicate_groups(
     firsts = labelled.groupBy("component").agg(F.min("first")["key"].alias("first"))
     leaders = join_per_key(labelled.drop("first"), firsts, "component").drop("component")
     return join_per_key(rows, leaders, "fingerprint").selectExpr(
-        "key.doc_id", "fingerprint", "first.doc_id AS component_id", "key", "key = first AS is_first"
+        "key.doc_id",
+        "fingerprint",
+        "first.doc_id AS component_id",
+        "key",
+        "key = first AS is_first",
     )
 
 
@@ -105,7 +109,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _search(
     distinct: DataFrame, radius: int, shard_size: int, condense: Callable[[int, _Pairs], _Pairs]
 ) -> DataFrame:
-    """Route stored, distinct fingerprints to shards, and return what ``condense`` makes of pairs."""
+    """Route stored, distinct fingerprints to shards; give what ``condense`` makes of pairs."""
     context, points = distinct.sparkSession.sparkContext, distinct.select("fingerprint")
     total = max(points.count(), 1)
     shards = max(-(-total // shard_size), context.defaultParallelism)

@@ -33,7 +33,7 @@ _GIVEN_ENDINGS = {
     "GREEK": {FEMALE: "να", MALE: "νος"},
 }
 # Endings by which a family name shows its bearer's gender. The surrogate keeps them.
-_FAMILY_ENDINGS = """ev eva ov ova ska ski ев ева ин ина ов ова ская ский ας ης ος ου""".split()
+_FAMILY_ENDINGS = "ev eva ov ova ska ski ев ева ин ина ов ова ская ский ας ης ος ου".split()
 
 
 class _Draws:
@@ -49,7 +49,7 @@ class _Draws:
         return "".join(self.one(string.digits) for _ in range(count))
 
     def like(self, text: str) -> str:
-        """Digits for digits, letters for letters of the same script and case, the rest unchanged."""
+        """Digits for digits, letters for letters of their script and case, the rest unchanged."""
         return "".join(map(self._like_character, text))
 
     def _like_character(self, character: str) -> str:
@@ -62,8 +62,7 @@ class _Draws:
             return letter.upper() if character.isupper() else letter
         # Unicode keeps the letters of a script together.
         block = map(chr, range(ord(character) & ~63, (ord(character) | 63) + 1))
-        sort = _script(character), unicodedata.category(character)
-        return self.one([each for each in block if (_script(each), unicodedata.category(each)) == sort])
+        return self.one([each for each in block if _sort_of(each) == _sort_of(character)])
 
 
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
@@ -115,6 +114,10 @@ def _script(character: str) -> str:
     return unicodedata.name(character, "").partition(" ")[0]
 
 
+def _sort_of(character: str) -> tuple[str, str]:
+    return _script(character), unicodedata.category(character)
+
+
 def _name(key: bytes, draws: _Draws, kind: str, name: str, attempt: int) -> str:
     script, extra = _script(name[0]), attempt // _ATTEMPTS_PER_LENGTH
     known = GIVEN_NAMES.get((script, kind), [])

@@ -11,7 +11,6 @@ retried task harmless and lets the store lie on any file system.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +64,8 @@ def write_token_store(
 
     stored = spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
     sizes = dict(sorted(stored.groupBy("part").sum("n_tokens").collect()))
-    starts = list(accumulate(sizes.values(), initial=0))[:-1]
-    parts = pa.table({"part": pa.array(list(sizes), "int64"), "part_start": pa.array(starts, "int64")})
+    starts = offsets_of(np.array(list(sizes.values()), np.int64))[:-1]
+    parts = pa.table({"part": pa.array(list(sizes), "int64"), "part_start": starts})
     spark.createDataFrame(parts).coalesce(1).write.parquet(f"{path}/parts")
 
 
@@ -85,7 +84,7 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
     Only the rules that cover the range are expanded. Positions beyond the stream give nothing.
     """
     parts = _parts(spark, path).where(F.col("part_start") < stop)
-    first, last = parts.agg(F.expr(f"max(if(part_start <= {start}, part, 0))"), F.max("part")).head()
+    first, last = parts.selectExpr(f"max(if(part_start <= {start}, part, 0))", "max(part)").head()
     overlapping = _shards(spark, path).where(
         F.col("part").between(first or 0, last or 0)
         & F.expr(f"greatest(start, {start}) < least(start + n_tokens, {stop})")

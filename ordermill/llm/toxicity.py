@@ -1,6 +1,6 @@
 """A toxicity classifier made of two Kneser-Ney language models, one for each class.
 
-Both are interpolated bigram models (Chen and Goodman, 1998) that back off to the same distribution::
+Both are interpolated bigram models (Chen and Goodman, 1998) with one backoff distribution::
 
     P(w | h, class) = (max(count(h, w) - D, 0) + D * followers(h) * shared(w)) / count(h)
 

@@ -56,7 +56,7 @@ Router = int | tuple[Split, "Router", "Router"]
 def grow_router(
     sample: np.ndarray, half: int, radius: int, per_shard: int, shard_numbers: Iterator[int]
 ) -> Router:
-    """Split a sample of distinct fingerprints until no shard has more than ``per_shard`` of them."""
+    """Split a sample of distinct fingerprints until no shard has more than ``per_shard``."""
     if len(sample) <= max(per_shard, 1):
         return next(shard_numbers)
     split = _choose_split(sample, half, radius)

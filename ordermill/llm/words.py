@@ -42,7 +42,7 @@ class Words:
         return cls(words.dictionary, codes, offsets[by_space.offsets.to_numpy()])
 
     def bigrams(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word and each text's end as ``previous id * id count + id``, and the texts' offsets."""
+        """Each word and text end as ``previous id * id count + id``, and the texts' offsets."""
         known = pc.index_in(self.distinct, vocabulary.cast(self.distinct.type))
         ids = known.fill_null(UNKNOWN - RESERVED_IDS).to_numpy().astype(np.int64) + RESERVED_IDS
         ids = np.insert(ids[self.codes], self.offsets, BOUNDARY)
