@@ -7,7 +7,7 @@ from ordermill.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from ordermill.functions.money import sum_money
 from ordermill.functions.times import day_of
 from ordermill.operators.joins import join_per_key
-from ordermill.operators.ordering import descending, first_per_key
+from ordermill.operators.ordering import accumulate, descending, first_per_key
 from ordermill.operators.staging import latest_valid
 from ordermill.operators.validation import valid_rows
 from ordermill.schemas import SALES_REPORT
@@ -17,22 +17,16 @@ from ordermill.sources.scratch import materialize
 def version_history(raw: DataFrame, entity: Entity) -> DataFrame:
     """The dated versions of each customer or product. A resend that changes nothing is none.
 
-    ``valid_to`` is exclusive, and null for the current version. Rows are first reduced to one per
-    id and landing, so an id's window holds no more rows than ingest has run times.
+    ``valid_to`` is exclusive, and null for the current version.
     """
-    landed = _one_per_landing(raw, entity)
-    in_time = Window.partitionBy(entity.key).orderBy("load_timestamp")
-    values = F.struct(*entity.attributes)
-    return (
-        landed.withColumn("is_resend", values.eqNullSafe(F.lag(values).over(in_time)))
-        .where("NOT is_resend")
-        .select(
-            entity.key,
-            F.row_number().over(in_time).alias("version_no"),
-            *entity.attributes,
-            F.col("load_timestamp").alias("valid_from"),
-            F.lead("load_timestamp").over(in_time).alias("valid_to"),
-        )
+    by, values = [entity.key], F.struct(*entity.attributes).alias("values")
+    landed = _one_per_landing(raw, entity).withColumnRenamed("load_timestamp", "valid_from")
+    landed = materialize(landed.select(*by, values, "valid_from"))
+    compared = accumulate(landed, by, ["valid_from"], previous={"before": "values"})
+    changes = materialize(compared.where("NOT `values` <=> before").drop("before", "position"))
+    closed = accumulate(changes, by, descending("valid_from"), previous={"valid_to": "valid_from"})
+    return accumulate(closed.drop("position"), by, ["valid_from"]).selectExpr(
+        *by, "int(position) AS version_no", "`values`.*", "valid_from", "valid_to"
     )
 
 

@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.audit import core, feeds, layers, orders, raw_layer, rejects, runs
+from ordermill.audit import core, feeds, layers, orders, raw_layer, rejects, runs, steps
 from ordermill.entities import CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS, Entity, per_entity
 from ordermill.functions.times import day_of
 from ordermill.operators.validation import classify
+from ordermill.plans.daily_run import STEP_HISTORY
 from ordermill.schemas import (
     CORE_LAYER,
     DIM_CUSTOMER,
@@ -217,6 +218,11 @@ def step_history_by_name(spark: SparkSession, location: str, name: str = CORE_LA
     return runs.step_history_by_name(Warehouse(spark, location).read(RUN_LOG), name)
 
 
+def step_health(spark: SparkSession, location: str, hours: int = 1) -> DataFrame:
+    """How each of the daily run's four steps stands, with its recent runs and its last error."""
+    return steps.step_health(Warehouse(spark, location).read(STEP_HISTORY), hours)
+
+
 def load_outages(spark: SparkSession, location: str) -> DataFrame:
     """Each stretch of failed runs of a load, and how long it took to recover."""
     return runs.load_outages(Warehouse(spark, location).read(RUN_LOG))

@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,11 @@ from ordermill.entities import CUSTOMERS, ENTITIES, PRODUCTS, Entity
 from ordermill.models import jobs as models
 from ordermill.plans import jobs as plans
 from ordermill.plans import recovery, steps
+from ordermill.plans.archive import ARCHIVES
 from ordermill.plans.core_load import ORDER_BACKLOG
+from ordermill.plans.corrections import FACT_CORRECTIONS
 from ordermill.plans.daily_run import STEP_HISTORY
+from ordermill.plans.report_changes import REPORT_CHANGES
 from ordermill.plans.reporting import SalesSummary
 from ordermill.schemas import BASE_TABLES
 from ordermill.sources.warehouse import Warehouse
@@ -42,7 +45,7 @@ STREAMS: dict[str, Callable[[Warehouse, str | None], StreamingQuery]] = {
     "customer_matching": orders.start_customer_matching,
     "customers_upsert": partial(core.start_dimension_upsert, entity=CUSTOMERS),
     "products_upsert": partial(core.start_dimension_upsert, entity=PRODUCTS),
-    "fact_load": core.start_fact_load,
+    "fact_load": partial(core.start_fact_load, live=True),
     "weekly_sales": sales.start_weekly_sales,
     "buying_spells": sales.start_buying_spells,
     "feed_stalls": stalls.start_stall_watch,
@@ -60,6 +63,9 @@ _PLAIN_TABLES = (
     *BASE_TABLES,
     STEP_HISTORY,
     ORDER_BACKLOG,
+    FACT_CORRECTIONS,
+    REPORT_CHANGES,
+    *ARCHIVES.values(),
     core.WAITING_ORDERS,
     ingest.SKIPPED_LINES,
     orders.CLEAN_ORDERS,
@@ -86,6 +92,7 @@ _READERS: dict[object, Callable[[str], object]] = {
     str: str,
     str | None: str,
     int: int,
+    date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     datetime | None: datetime.fromisoformat,
     Sequence[datetime]: lambda moments: list(map(datetime.fromisoformat, moments.split(","))),

@@ -9,11 +9,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from ordermill.audit import jobs as audit
+from ordermill.audit.backlog import ingest_backlog
 from ordermill.catalog import FEEDS, JOBS, STREAMS, SUMMARIES, TABLES, job_arguments
 from ordermill.entities import ENTITIES
-from ordermill.plans import core_load, mending, recovery, reporting
+from ordermill.functions.times import utc_now
+from ordermill.plans import core_load, corrections, erasure, mending, recovery, reporting
+from ordermill.plans.archive import archive_raw_rows
 from ordermill.plans.daily_run import run_daily
-from ordermill.schemas import BASE_TABLES
+from ordermill.schemas import BASE_TABLES, FAILED
 from ordermill.session import build_session
 from ordermill.sources.csv_feed import CsvFormat
 from ordermill.sources.warehouse import Warehouse
@@ -64,6 +67,7 @@ def run(warehouse: Warehouse, options: Options) -> None:
         options.strict,
         landed_before=options.landed_before,
         view=options.view,
+        publish_changes=options.publish_changes,
     )
     print(outcome.summary)
 
@@ -79,15 +83,23 @@ def release(warehouse: Warehouse, options: Options) -> None:
 
 
 def verify(warehouse: Warehouse, options: Options) -> int:
-    """Print row counts, rejects, recent loads and integrity checks; exit with 1 if one fails."""
+    """Print counts, rejects, steps, pending files and integrity checks; exit with 1 on a fault."""
     place = warehouse.spark, warehouse.location
     for overview in (audit.layer_row_counts, audit.reject_summary, audit.recent_step_history):
         print(_summary(overview))
         overview(*place).show(truncate=60)
+    steps = audit.step_health(*place)
+    print(_summary(audit.step_health))
+    steps.show(truncate=60)
+    for feed in _file_ingests(warehouse, options) if options.inbox else ():
+        pending = ingest_backlog(feed, utc_now()).where("status = 'pending'")
+        print(f"{feed.entity.folder}: {pending.count()} files are delivered but not landed")
+        pending.select("file_name", "arrived_at", "pending_rows").orderBy("arrived_at").show()
     checks = audit.core_integrity_audit(*place).collect()
     for check in checks:
         print(f"{check.check_name}: {check.violations} of {check.rows_checked} facts")
-    return 0 if all(check.passed for check in checks) else 1
+    is_sound = all(check.passed for check in checks)
+    return 0 if is_sound and steps.where(steps["state"] == FAILED).isEmpty() else 1
 
 
 def summarize(warehouse: Warehouse, options: Options) -> None:
@@ -103,9 +115,10 @@ def publish(warehouse: Warehouse, options: Options) -> None:
 
 def export(warehouse: Warehouse, options: Options) -> None:
     """Publish the sales report as monthly CSV extracts, and give their control totals."""
-    report = reporting.read_report(warehouse)
     if options.since:
-        report = report.where(report["order_date"] >= options.since.replace(day=1))
+        report = reporting.read_report_between(warehouse, options.since.replace(day=1), date.max)
+    else:
+        report = reporting.read_report(warehouse)
     _deliver(reporting.export_report(report, options.folder).orderBy("order_month"), options)
 
 
@@ -136,6 +149,26 @@ def replay(warehouse: Warehouse, options: Options) -> None:
     _deliver(mending.replay_quarantine(warehouse), options)
 
 
+def correct(warehouse: Warehouse, options: Options) -> None:
+    """Apply late corrections to loaded orders, and keep the old values in fact_corrections."""
+    outcomes = corrections.apply_corrections(warehouse).groupBy("outcome")
+    _deliver(outcomes.agg({"*": "count", "amount_change": "sum"}), options)
+
+
+def archive(warehouse: Warehouse, options: Options) -> None:
+    """Move the invalid and superseded raw rows that landed before a time to the archive."""
+    for entity in ENTITIES:
+        archive_raw_rows(warehouse, entity, options.before)
+        print(f"{entity.raw.name}: {warehouse.table(entity.raw).row_count()} rows stay")
+
+
+def erase(warehouse: Warehouse, options: Options) -> None:
+    """Erase the names of the customers whose last order was before a day."""
+    outcome = erasure.erase_expired_customers(warehouse, options.before)
+    print(f"{outcome.customers.count()} customers are erased. Now expire the Parquet files under:")
+    print(*outcome.superseded_paths, sep="\n")
+
+
 def rebuild(warehouse: Warehouse, options: Options) -> None:
     """Build a new warehouse from this one's raw layer."""
     core_load.rebuild(warehouse, options.target)
@@ -186,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add(run, _run_options)
     add(stream, _interval_option).add_argument("streams", nargs="+", choices=STREAMS)
     add(release, _result_options)
-    add(verify)
+    add(verify, _feed_options).add_argument("--inbox", help="also list its files not yet landed")
     add(summarize).add_argument(
         "--tables", nargs="+", choices=SUMMARIES, default=["daily_product_sales"]
     )
@@ -198,6 +231,9 @@ def _parser() -> argparse.ArgumentParser:
     add(job, _job_options, _result_options)
     add(repair)
     add(replay, _result_options)
+    add(correct, _result_options)
+    add(archive).add_argument("before", type=datetime.fromisoformat, help="a time in UTC")
+    add(erase).add_argument("before", type=date.fromisoformat, help="a day")
     add(rebuild).add_argument("target", help="the new warehouse's folder")
     add(compact).add_argument("tables", nargs="+", choices=_SPECS, metavar="TABLE")
     return parser
@@ -205,10 +241,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _inbox_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("inbox", help="the folder that has a subfolder for each feed")
+    parser.add_argument("--keep-skipped", action="store_true", help="store the malformed lines")
+    _feed_options(parser)
+
+
+def _feed_options(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(keep_skipped=False)
     parser.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
     parser.add_argument("--delimiter", default=",")
     parser.add_argument("--quote", help="the character that encloses fields; by default none")
-    parser.add_argument("--keep-skipped", action="store_true", help="store the malformed lines")
 
 
 def _interval_option(parser: argparse.ArgumentParser) -> None:
@@ -222,6 +263,7 @@ def _run_options(parser: argparse.ArgumentParser) -> None:
         "--landed-before", type=datetime.fromisoformat, help="leave later rows to the next run"
     )
     parser.add_argument("--strict", action="store_true", help="quarantine unreadable quantities")
+    parser.add_argument("--publish-changes", action="store_true", help="keep report_changes")
     parser.add_argument("--view", help="publish the report in the catalog under this name")
 
 

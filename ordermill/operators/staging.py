@@ -52,7 +52,7 @@ def unstaged_orders(latest: DataFrame, staged: DataFrame, entity: Entity) -> Dat
     return latest.join(staged_ids, entity.key, "left_anti").select(*entity.fields)
 
 
-def rows_to_stage(raw: DataFrame, staged: DataFrame, entity: Entity) -> DataFrame:
-    """What a load of the raw rows appends to the feed's staging table."""
+def rows_to_stage(valid: DataFrame, staged: DataFrame, entity: Entity) -> DataFrame:
+    """What a load of these valid, typed rows appends to the feed's staging table."""
     select_new = changed_versions if entity.is_dimension else unstaged_orders
-    return select_new(latest_valid(raw, entity), staged, entity)
+    return select_new(latest_per_id(valid, entity), staged, entity)

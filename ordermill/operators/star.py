@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import CUSTOMERS, DIMENSIONS, PRODUCTS, Entity
-from ordermill.operators.joins import few_without_keys_of, overall, referred_to
+from ordermill.operators.joins import few_without_keys_of, overall
 from ordermill.operators.ordering import accumulate
 from ordermill.schemas import SALES_REPORT
 
@@ -35,7 +35,8 @@ def merge_dimension(
     """Upsert ``source``, one row per id with its ``updated_at``, into the dimension (SCD type 1).
 
     A known id keeps its surrogate key and takes the new attributes, and nothing is deleted. An
-    unknown id gets a key above all those of the dimension, and above ``keys_above``.
+    unknown id gets a key above all those of the dimension, and above ``keys_above``. The source is
+    read more than once, so it should be stored.
     """
     values = [*entity.attributes, "updated_at"]
     incoming = source.select(entity.key, F.struct(*values).alias("incoming"))
@@ -49,18 +50,6 @@ def merge_dimension(
     return existing.unionByName(inserted)
 
 
-def merged_rows(
-    dimension: DataFrame, source: DataFrame, entity: Entity, keys_above: int = 0
-) -> DataFrame:
-    """Only the rows that ``merge_dimension`` changes or adds. The ``source`` should be stored."""
-    source = source.select(*entity.fields, "updated_at")
-    keys = dimension.select(entity.key, entity.surrogate_key)
-    known = referred_to(keys, source, entity.key, source.count())
-    unknown = source.join(known, entity.key, "left_anti")
-    inserted = with_surrogate_keys(unknown, entity, highest_key(dimension, entity, keys_above))
-    return inserted.unionByName(source.join(known, entity.key))
-
-
 def with_dimension_keys(
     orders: DataFrame, customers: DataFrame, products: DataFrame, how: str = "inner"
 ) -> DataFrame:

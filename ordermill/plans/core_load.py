@@ -117,12 +117,12 @@ def load_dimension(
 
     Every staged id is stamped with the run time, whether or not it has changed.
     """
-    source = current_versions(warehouse.read(entity.staging), entity)
-    source = source.withColumn("updated_at", timestamp(run_time))
     dimension = warehouse.existing(entity.core)
     version = dimension.version()
-    merged = merge_dimension(dimension.read(), source, entity, keys_above)
-    return dimension.replace(merged, based_on=version)
+    with materialized(current_versions(warehouse.read(entity.staging), entity)) as current:
+        source = current.withColumn("updated_at", timestamp(run_time))
+        merged = merge_dimension(dimension.read(), source, entity, keys_above)
+        return dimension.replace(merged, based_on=version)
 
 
 def rebuild(
@@ -183,6 +183,6 @@ def _append_recent_facts(
     keyed = with_dimension_keys(pending, *read_dimensions(warehouse), how="left")
     with materialized(keyed, warehouse.spark) as orders:
         ready = orders.where(has_both_keys())
-        appended = facts.append(ready, now=run_time, based_on=len(fact_writes))
+        appended = facts.append(ready, now=run_time, based_on=last_number(fact_writes))
         backlog.replace(orders.where(~has_both_keys()), str(reached))
     return appended

@@ -1,6 +1,6 @@
 """The daily run: staging loads, core load, report refresh and summary, one after the other."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,24 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.audit.runs import run_summary
+from ordermill.entities import ENTITIES
 from ordermill.functions.times import as_utc, timestamp, utc_now
 from ordermill.plans.core_load import Check, load_core
 from ordermill.plans.incremental_load import load_increments
+from ordermill.plans.report_changes import ReportChanges
 from ordermill.plans.reporting import publish_report, publish_to_catalog
 from ordermill.plans.run_log import LoadResult
 from ordermill.plans.staging_load import load_staging
 from ordermill.schemas import (
     DIM_CUSTOMER,
     FACT_ORDER,
+    FAILED,
     INTEGER,
     ORDERS_STG,
     REJECTED_RECORDS,
     RUN_LOG,
+    SUCCEEDED,
     TEXT,
     TIMESTAMP,
     TableSpec,
 )
 from ordermill.session import run_together
+from ordermill.sources.stored_table import APPEND
 from ordermill.sources.warehouse import Warehouse
 
 # The table sizes noted at the end of each step, which show how far a failed run had come.
@@ -48,6 +53,7 @@ STEP_HISTORY = TableSpec(
         "state": TEXT,
         "message": TEXT,
         "error_message": TEXT,
+        "rows_appended": INTEGER,
         **dict.fromkeys(TABLE_SIZES, INTEGER),
         "start_time": TIMESTAMP,
         "end_time": TIMESTAMP,
@@ -72,6 +78,8 @@ def run_daily(
     before_facts: Check | None = None,
     landed_before: datetime | None = None,
     view: str | None = None,
+    publish_changes: bool = False,
+    notify: Callable[[str], None] | None = None,
 ) -> RunOutcome:
     """Take the raw layer through to the sales report. A step starts only if the last succeeded.
 
@@ -80,12 +88,16 @@ def run_daily(
     last such run; ``landed_before`` limits it further, to catch up on missed runs one by one.
     A ``strict`` run also quarantines orders without a readable quantity. ``before_facts`` may
     inspect the merged dimensions, and stops the run if it raises an error. The report becomes the
-    session's view ``sales_report``, and with ``view`` also one of that name in the catalog.
+    session's view ``sales_report``, and with ``view`` also one of that name in the catalog. With
+    ``publish_changes``, what changed in it goes to ``report_changes``. ``notify`` is given the
+    summary to send, and the last step fails if it cannot.
     """
     if landed_before and not incremental:
         raise ValueError("only an incremental run can leave later landings to the next")
     run_time = as_utc(run_time) if run_time else utc_now()
     attempt = _Attempt(warehouse, run_time)
+    if publish_changes:
+        ReportChanges(warehouse).begin()
 
     with attempt.step("load_staging") as messages:
         stage = partial(load_increments, before=landed_before) if incremental else load_staging
@@ -98,9 +110,13 @@ def run_daily(
         publish_report(warehouse)
         if view:
             publish_to_catalog(warehouse, view)
+        if publish_changes:
+            ReportChanges(warehouse).publish(run_time)
     with attempt.step("run_summary") as messages:
         summary = run_summary(attempt.logged_loads()).first()["body"]
         messages.append(summary)
+        if notify:
+            notify(summary)
     return RunOutcome([*loads, core], summary)
 
 
@@ -118,20 +134,26 @@ class _Attempt:
     @contextmanager
     def step(self, name: str) -> Iterator[list[str]]:
         """Record how the block ends. It gets a list for the messages to be kept with it."""
-        start_time, messages = utc_now(), []
+        messages, record = [], partial(self._record, name, utc_now(), self._rows_appended())
         try:
             yield messages
         except Exception as error:
-            self._record(name, start_time, state="FAILED", error_message=error)
+            record(state=FAILED, error_message=error)
             raise
-        self._record(name, start_time, state="SUCCEEDED", message="\n".join(messages) or None)
+        record(state=SUCCEEDED, message="\n".join(messages) or None)
 
     def logged_loads(self) -> DataFrame:
         """The rows that have been added to the run log since the attempt began."""
         log = self._warehouse.table(RUN_LOG)
         return log.written_by(log.commits()[self._earlier_log_entries :])
 
-    def _record(self, name: str, start_time: datetime, **outcome: object) -> None:
+    def _rows_appended(self) -> int:
+        """All rows ever appended to staging and the facts."""
+        tables = map(self._warehouse.table, [FACT_ORDER, *(entity.staging for entity in ENTITIES)])
+        writes = [commit for table in tables for commit in table.commits()]
+        return sum(commit.row_count for commit in writes if commit.kind == APPEND)
+
+    def _record(self, name: str, start_time: datetime, rows_before: int, **outcome: object) -> None:
         counters = [self._warehouse.table(spec).row_count for spec in TABLE_SIZES.values()]
         sizes = dict(zip(TABLE_SIZES, run_together(self._warehouse.spark, counters), strict=True))
         self._warehouse.table(STEP_HISTORY).append_row(
@@ -139,6 +161,7 @@ class _Attempt:
             attempt=self._number,
             name=name,
             start_time=start_time,
+            rows_appended=self._rows_appended() - rows_before,
             **outcome,
             **sizes,
         )

@@ -5,16 +5,26 @@ changes nothing at ``location``. To load for good, call the functions that these
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity, per_entity
 from ordermill.operators.validation import classify, reject_records
-from ordermill.plans import core_load, mending, recovery, reporting, staging_load
+from ordermill.plans import (
+    archive,
+    core_load,
+    corrections,
+    erasure,
+    mending,
+    recovery,
+    reporting,
+    staging_load,
+)
 from ordermill.plans.daily_run import TABLE_SIZES, run_daily
 from ordermill.plans.incremental_load import IncrementalLoad
+from ordermill.plans.report_changes import REPORT_CHANGES
 from ordermill.schemas import FACT_ORDER, REJECTED_RECORDS, RUN_LOG
 from ordermill.session import run_together
 from ordermill.sources.scratch import scratch_folder
@@ -179,6 +189,37 @@ def sales_summary_refresh(
     return summary.changes_since(cutoff)
 
 
+def sales_report_changes(
+    spark: SparkSession, location: str, run_time: datetime = TRIAL_TIME
+) -> DataFrame:
+    """Run the daily chain, and return the report rows that it removes and adds."""
+    warehouse = Warehouse(spark, location).clone()
+    run_daily(warehouse, run_time, publish_changes=True)
+    return warehouse.read(REPORT_CHANGES).drop("run_time")
+
+
+def fact_correction_merge(spark: SparkSession, location: str) -> DataFrame:
+    """Apply each loaded order's latest raw version, and return all facts with their outcome."""
+    return corrections.apply_corrections(Warehouse(spark, location).clone())
+
+
+def raw_layer_archive(
+    spark: SparkSession, location: str, cutoff: datetime = TRIAL_CUTOFFS[-1]
+) -> DataFrame:
+    """Archive the old raw rows that are invalid or superseded, and count what lies where."""
+    warehouse = Warehouse(spark, location).clone()
+    moves = [partial(archive.archive_raw_rows, warehouse, feed, cutoff) for feed in ENTITIES]
+    run_together(spark, moves)
+    return per_entity(partial(archive.archive_balance, warehouse))
+
+
+def customer_erasure(
+    spark: SparkSession, location: str, cutoff: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Erase the names of customers with no order since the cutoff, and count the erased rows."""
+    return erasure.erase_expired_customers(Warehouse(spark, location).clone(), cutoff).customers
+
+
 def _staging_after_load(warehouse: Warehouse, entity: Entity) -> DataFrame:
     staging_load.load_feed(warehouse, entity)
     return warehouse.read(entity.staging)

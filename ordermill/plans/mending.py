@@ -19,7 +19,11 @@ Rules = Mapping[str, Sequence[tuple[str, str]]]
 _OUTER_QUOTES_AND_BLANKS = (r'\A[\s"]+|[\s"]+\z', "")
 _YEAR_FIRST_WITH_SLASHES = (r"\A([0-9]{4})/([0-9]+)/([0-9]+)\z", "$1-$2-$3")
 _DOLLAR_SIGN = (r"\A\$", "")
-_SPACE_BETWEEN_THOUSANDS = (r"\b ([0-9]{3})\b", "$1")
+# Only in a field that is one number with all its thousands set apart. Four groups fill an amount.
+_SPACE_BETWEEN_THOUSANDS = (
+    r"\A([0-9]{1,3}) ([0-9]{3})(?: ([0-9]{3}))?(?: ([0-9]{3}))?(\.[0-9]+)?\z",
+    "$1$2$3$4$5",
+)
 
 # These leave no doubt about what was meant. Nothing is guessed, and no other currency converted.
 SAFE_RULES: Rules = {

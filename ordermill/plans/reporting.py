@@ -1,6 +1,6 @@
 """The reporting layer: the sales view, its CSV extracts and a stored daily summary."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,11 @@ from ordermill.schemas import (
     SALES_REPORT,
     TEXT,
     TIMESTAMP,
+    Partition,
     TableSpec,
 )
 from ordermill.sources.bookmark import Bookmark
 from ordermill.sources.csv_extracts import read_extracts, write_extracts
-from ordermill.sources.monthly_table import MonthlyTable
 from ordermill.sources.stored_table import last_rewrite
 from ordermill.sources.warehouse import Warehouse
 
@@ -40,6 +40,7 @@ DAILY_PRODUCT_SALES = TableSpec(
         "first_loaded_at": TIMESTAMP,
         "last_loaded_at": TIMESTAMP,
     },
+    partition=Partition.by_month("order_month", "order_date", replaced=True),
 )
 
 
@@ -48,6 +49,15 @@ def read_report(warehouse: Warehouse, clustered_by: Entity = PRODUCTS) -> DataFr
     return sales_report(warehouse.read(FACT_ORDER), *read_dimensions(warehouse), clustered_by)
 
 
+def read_report_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    """The report's orders from the first to the last day. Only their months' facts are opened."""
+    facts = warehouse.existing(FACT_ORDER).read_partitions(
+        lambda month: first.replace(day=1).isoformat() <= month <= last.isoformat()
+    )
+    facts = facts.where(f"order_date BETWEEN DATE '{first}' AND DATE '{last}'")
+    return sales_report(facts, *read_dimensions(warehouse))
+
+
 def publish_report(warehouse: Warehouse) -> DataFrame:
     """Point the SQL view ``sales_report`` at the present star schema, and return its rows."""
     report = read_report(warehouse)
@@ -104,8 +114,7 @@ class SalesSummary:
 
     def __init__(self, warehouse: Warehouse):
         self._facts = warehouse.existing(FACT_ORDER)
-        folder = warehouse.folder(DAILY_PRODUCT_SALES)
-        self.table = MonthlyTable(warehouse.spark, DAILY_PRODUCT_SALES, folder)
+        self.table = warehouse.table(DAILY_PRODUCT_SALES)
 
     def refresh(self, before: datetime | None = None) -> None:
         """Fold in the facts loaded since the last refresh: all, or those loaded before a time.
@@ -129,10 +138,8 @@ class SalesSummary:
         if start == Bookmark():
             self.table.replace(self._combine(additions), str(end))
         elif row_count:
-            # This list grows with the calendar only.
-            months = additions.select(month_of("order_date")).distinct().collect()
-            stored = self.table.read_months(month for (month,) in months)
-            self.table.replace_months(self._combine(stored.unionByName(additions)), str(end))
+            stored = self.table.read_touched(additions)
+            self.table.replace_partitions(self._combine(stored.unionByName(additions)), str(end))
 
     def changes_since(self, moment: datetime) -> DataFrame:
         """The summary, with what the facts loaded from ``moment`` on did to each row."""

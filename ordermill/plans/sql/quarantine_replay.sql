@@ -18,8 +18,10 @@ mended AS (
            if(fields[4] SIMILAR TO '\d{4}/\d+/\d+', replace(fields[4], '/', '-'), fields[4])
                AS order_date,
            fields[5] AS quantity,
-           regexp_replace(regexp_replace(fields[6], '^\$', ''), '\b (\d{3})\b', '\1', 'g')
-               AS sales_amount
+           regexp_replace(
+               if(fields[6] SIMILAR TO '\$?\d{1,3}( \d{3})+(\.\d+)?',
+                  replace(fields[6], ' ', ''), fields[6]),
+               '^\$', '') AS sales_amount
     FROM stripped
 ),
 valid AS (

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import ENTITIES, Entity
@@ -12,6 +13,7 @@ from ordermill.operators.validation import VALID, classify, has_verdict, reject_
 from ordermill.plans.run_log import LoadResult, run_logged
 from ordermill.schemas import REJECTED_RECORDS
 from ordermill.session import run_together
+from ordermill.sources.scratch import materialized
 from ordermill.sources.stored_table import Commit
 from ordermill.sources.warehouse import Warehouse
 
@@ -38,25 +40,21 @@ class StagingLoad:
         return run_logged(self.warehouse, self.entity.staging_layer, self._write)
 
     def _write(self) -> tuple[int, int]:
-        # Each write scans the raw rows itself. A cache for both would be as large as the table.
-        actions = [self._quarantine, self._stage, self.raw.count]
-        (invalid_rows, rejected_rows), _, raw_rows = run_together(self.warehouse.spark, actions)
-        return raw_rows - invalid_rows, rejected_rows
-
-    def _quarantine(self) -> tuple[int, int]:
-        """Returns how many rows are not valid, and how many of them went to the reject table."""
-        rejects = self.warehouse.table(REJECTED_RECORDS)
-        invalid = classify(self.raw, self.entity, self.strict).where(~has_verdict(VALID))
-        if self.label and (earlier := rejects.find(self.label)):
-            return invalid.count(), earlier.row_count
-        # Observing a row costs more than parsing it, so the many valid rows are not observed.
-        seen = Observation()
-        records = reject_records(invalid.observe(seen, F.expr("count(*) AS rows")), self.entity)
-        written = rejects.append(records, self.label, self.run_time)
-        return seen.get["rows"], written.row_count
-
-    def _stage(self) -> Commit:
-        new_rows = rows_to_stage(self.raw, self.staged, self.entity)
+        """Parse every row once. The result is stored, with the raw text of invalid rows only."""
+        classified = classify(self.raw, self.entity, self.strict)
+        original = F.when(~has_verdict(VALID), F.col("original"))
+        with materialized(classified.withColumn("original", original)) as rows:
+            actions = [partial(self._quarantine, rows), partial(self._stage, rows)]
+            actions.append(rows.where(has_verdict(VALID)).count)
+            rejects, _, valid_rows = run_together(self.warehouse.spark, actions)
+        return valid_rows, rejects.row_count
+
+    def _quarantine(self, classified: DataFrame) -> Commit:
+        records = reject_records(classified, self.entity)
+        return self.warehouse.table(REJECTED_RECORDS).append(records, self.label, self.run_time)
+
+    def _stage(self, classified: DataFrame) -> Commit:
+        new_rows = rows_to_stage(classified.where(has_verdict(VALID)), self.staged, self.entity)
         staging = self.warehouse.table(self.entity.staging)
         return staging.append(new_rows, self.label, based_on=self.staging_version)
 

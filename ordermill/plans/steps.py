@@ -267,4 +267,5 @@ def _rejects(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 
 def _to_stage(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    return rows_to_stage(warehouse.read(entity.raw), warehouse.read(entity.staging), entity)
+    valid = valid_rows(warehouse.read(entity.raw), entity)
+    return rows_to_stage(valid, warehouse.read(entity.staging), entity)

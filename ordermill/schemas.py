@@ -6,6 +6,7 @@ Tables that belong to a single job are declared beside that job.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 TEXT = "string"
 INTEGER = "bigint"
@@ -15,14 +16,34 @@ MONEY = "decimal(12,2)"
 MONEY_TOTAL = "decimal(22,2)"
 
 
+@dataclass(frozen=True)
+class Partition:
+    """Divides each write into folders ``<name>=<value>`` by the value of a SQL expression.
+
+    If partitions are ``replaced``, only the newest folder for each value counts.
+    """
+
+    name: str
+    expression: str
+    replaced: bool = False
+
+    @classmethod
+    def by_month(cls, name: str, column: str, replaced: bool = False) -> Self:
+        return cls(name, f"trunc(date({column}), 'month')", replaced)
+
+    @classmethod
+    def by_id_range(cls, number: str, range_bits: int) -> Self:
+        """Replaced partitions of neighbouring ids. Ranges far apart share one of 16,384 folders."""
+        return cls("id_range", f"pmod(shiftright({number}, {range_bits}), 16384)", replaced=True)
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """Where a table lives and what it holds.
 
     A write may leave out ``uuid_column`` and ``time_column``; they then default to a new UUID and
     to the time of the write. Files are sorted by ``sorted_by``, the column in which loads look
-    rows up, so that Parquet's statistics let them skip the rest. A table with a ``unique_key``
-    takes upserts.
+    rows up, so that Parquet's statistics let them skip the rest.
     """
 
     layer: str
@@ -31,7 +52,7 @@ class TableSpec:
     uuid_column: str | None = None
     time_column: str | None = None
     sorted_by: str | None = None
-    unique_key: str | None = None
+    partition: Partition | None = None
 
     @property
     def ddl(self) -> str:
@@ -76,14 +97,12 @@ DIM_CUSTOMER = TableSpec(
     "dim_customer",
     {"customer_key": INTEGER, **_CUSTOMER, "updated_at": TIMESTAMP},
     time_column="updated_at",
-    unique_key="customer_key",
 )
 DIM_PRODUCT = TableSpec(
     "core",
     "dim_product",
     {"product_key": INTEGER, **_PRODUCT, "updated_at": TIMESTAMP},
     time_column="updated_at",
-    unique_key="product_key",
 )
 FACT_ORDER = TableSpec(
     "core",
@@ -97,6 +116,7 @@ FACT_ORDER = TableSpec(
     },
     time_column="load_timestamp",
     sorted_by="order_id",
+    partition=Partition.by_month("order_month", "order_date"),
 )
 
 SALES_REPORT = TableSpec(
@@ -147,6 +167,10 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 CORE_LAYER = "CORE"
 
+# The steps of the daily run in their order, and the state of one that has not failed.
+STEPS = ("load_staging", "load_dim_fact", "refresh_reporting", "run_summary")
+SUCCEEDED = "SUCCEEDED"
+
 RAW_TABLES = (CUSTOMERS_RAW, PRODUCTS_RAW, ORDERS_RAW)
 
 # The tables that every warehouse has.

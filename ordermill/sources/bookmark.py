@@ -16,8 +16,9 @@ class Bookmark:
     """A reader has had those rows of the writes up to ``write`` that were loaded before ``time``.
 
     New rows are told by their write, so a delivery that bears an old ``load_timestamp`` is not
-    missed. The time matters only if the reader stopped short of the end, or if the table has been
-    reloaded or repaired since. A reader saves its bookmark as the label of what it writes.
+    missed. The time matters only if the reader stopped short of the end. If the table has been
+    reloaded or repaired since, the new rows are those that it holds beyond what the reader has had.
+    A reader saves its bookmark as the label of what it writes.
     """
 
     write: int = 0
@@ -45,10 +46,19 @@ class Bookmark:
     def rows_up_to(self, later: Self, table: StoredTable) -> DataFrame:
         """The rows between this bookmark and a later one. Writes after that do not change them."""
         writes = [commit for commit in table.commits() if commit.number <= later.write]
-        known = max(self.write, last_rewrite(writes))
-        loaded_at = F.col("load_timestamp")
-        rows = table.written_by(changes_after(known, writes))
-        if self.stopped_short or known > self.write:
-            earlier = table.read(commit for commit in writes if commit.number <= known)
-            rows = rows.unionByName(earlier.where(loaded_at >= timestamp(self.time)))
-        return rows.where(loaded_at < timestamp(later.time)) if later.stopped_short else rows
+        is_loaded_later = F.col("load_timestamp") >= timestamp(self.time)
+        if self == Bookmark():
+            rows = table.read(writes)
+        elif last_rewrite(writes) > self.write:
+            present, had = table.read(writes), self._limit(table.read_version(self.write))
+            back_dated = present.where(~is_loaded_later).exceptAll(had)
+            rows = present.where(is_loaded_later).unionByName(back_dated)
+        else:
+            rows = table.written_by(changes_after(self.write, writes))
+            if self.stopped_short:
+                rows = rows.unionByName(table.read_version(self.write).where(is_loaded_later))
+        return later._limit(rows)
+
+    def _limit(self, rows: DataFrame) -> DataFrame:
+        is_in_time = F.col("load_timestamp") < timestamp(self.time)
+        return rows.where(is_in_time) if self.stopped_short else rows

@@ -9,11 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.functions.times import utc_now
+from ordermill.functions.times import month_of, utc_now
 from ordermill.schemas import TableSpec
 from ordermill.sources.files import Files
-from ordermill.sources.monthly_table import month_folders, write_by_month
 
+_MONTH = "order_month"
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 # Files with line breaks inside quotes cannot be split, so each has to suit one task.
@@ -23,7 +23,9 @@ _ROWS_PER_FILE = 500_000
 def write_extracts(rows: DataFrame, folder: str) -> None:
     """Publish the months that occur in the rows, once all are written, and keep the others."""
     export = f"{folder}/_exports/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    write_by_month(rows).option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
+    # Rebalancing gathers a small month in one file and spreads a large one over many tasks.
+    dated = rows.withColumn(_MONTH, month_of("order_date")).hint("rebalance", _MONTH)
+    dated.write.partitionBy(_MONTH).option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
         export,
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,
@@ -32,7 +34,7 @@ def write_extracts(rows: DataFrame, folder: str) -> None:
     )
     files = Files(rows.sparkSession, folder)
     files.make_folder(f"{export}/replaced")
-    for month in month_folders(files, export).values():
+    for month in [name for name in files.names(export) if name.startswith(f"{_MONTH}=")]:
         if files.exists(f"{folder}/{month}"):
             files.move(f"{folder}/{month}", f"{export}/replaced/{month}")
         files.move(f"{export}/{month}", f"{folder}/{month}")

@@ -3,23 +3,34 @@
 A record is one line, and the first line of a file is skipped whatever it holds. Spark's CSV
 reader would skip the first line that is not blank, so the files are read as lines and split here.
 
-A file too large to write in one piece may come as a folder ``file_name=<name>`` of parts, each
-with a header of its own. Its rows are credited to ``<name>``.
+A file's name is its path below the feed's folder. A file too large to write in one piece may come
+as a folder ``file_name=<name>`` of parts, each with a header of its own. Like a file, the folder
+must appear complete, and it counts as the one file ``<name>``.
 """
 
 import re
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote, unquote, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ordermill.entities import Entity
 from ordermill.functions.expressions import computed_once
-from ordermill.sources.scratch import checkpoint, materialize
+from ordermill.sources.files import Files
 
-# The size of an ordinary micro-batch. A row for each of these files is small enough to broadcast.
+# The most files, or parts of files, that an ordinary micro-batch takes notice of.
 FILES_PER_BATCH = 10_000
+# Folders ``replay_wave=<value>`` let a replay deliver many files at once. Names leave them out.
+WAVE = "replay_wave"
+
+_SPLIT_FILE = re.compile(r".*?/file_name=[^/]*(?=/)")
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -75,44 +86,74 @@ def read_feed(
     return well_formed_rows(read_records(spark, folder, csv_format), entity, csv_format)
 
 
-def read_records(spark: SparkSession, folder: str, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
-    """Every ``line`` in the folder but the headers, with its ``fields`` and ``file_name``."""
-    return to_records(checkpoint(_lines(spark.read, folder, csv_format)), csv_format)
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    csv_format: CsvFormat = PLAIN_CSV,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every ``line`` but the headers, with its ``fields`` and ``file_name``, from a single scan.
 
+    The files are all those in the folder, or ``only`` those at some paths within it.
+    """
+    paths = _as_patterns([folder] if only is None else only)
+    lines = spark.read.text(paths, lineSep=csv_format.line_break, recursiveFileLookup=True)
+    path, is_first_block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start") == 0
+    return (
+        lines.select("value", _name_unless_header(spark, folder)(path, is_first_block))
+        .toDF("line", "file_name")
+        .where("file_name IS NOT NULL")
+        .select("line", computed_once(csv_format.split("line")).alias("fields"), "file_name")
+    )
 
-def stream_lines(
-    spark: SparkSession, folder: str, csv_format: CsvFormat, max_files_per_batch: int | None
-) -> DataFrame:
-    """The lines of the folder's files as they arrive. Each batch is input for ``to_records``."""
-    # By default the file source ignores a late file that is a week older than the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _lines(reader, folder, csv_format)
 
+def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``uri`` and ``modified_at`` of each file or part in the folder, without opening it."""
+    reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
+    files = reader.load(folder, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified_at")
 
-def to_records(lines: DataFrame, csv_format: CsvFormat, max_files: int | None = None) -> DataFrame:
-    """Drop the first ``line`` of each file, and give the others ``fields`` and ``file_name``.
 
-    One pass notes where each file begins and a second skips those places, so the lines are not
-    shuffled. Both passes must meet the same partitions, as in a micro-batch or a checkpoint.
-    ``max_files`` is the most files that the lines can be from, if that is known.
+def files_led_by(spark: SparkSession, uris: Collection[str]) -> list[str]:
+    """The paths of the whole files that come with these files and parts.
+
+    A split file comes with its first part and with no other. So however a listing is cut into
+    batches, exactly one of them has all of the file.
     """
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    files = (
-        placed.where("in_first_block")
-        .groupBy("path")
-        .agg(F.min("place").alias("header_place"))
-        .withColumn("file_name", _file_name(F.col("path")))
-    )
-    is_bounded = max_files is not None and max_files <= FILES_PER_BATCH
-    return (
-        placed.join(F.broadcast(files) if is_bounded else materialize(files), "path")
-        .where("place <> header_place")
-        .select("line", computed_once(csv_format.split("line")).alias("fields"), "file_name")
+    whole_files = {uri: _whole_file(uri) for uri in uris}
+    folders = {unquote(whole) for uri, whole in whole_files.items() if whole != uri}
+    parts = spark.read.text(_as_patterns(folders), recursiveFileLookup=True).inputFiles()
+    # Only the paths are compared, as a scheme and host may be spelled in several ways.
+    descending = sorted((urlsplit(part).path for part in parts), reverse=True)
+    first_parts = set({_whole_file(part): part for part in descending}.values())
+    return sorted(
+        unquote(whole)
+        for uri, whole in whole_files.items()
+        if whole == uri or urlsplit(uri).path in first_parts
     )
 
 
+def file_namer(spark: SparkSession, folder: str) -> Callable[[str], str]:
+    """A function from the URI of a file or part in the folder to its ``file_name``.
+
+    It refers to nothing in this library, so that executors can run it without having that.
+    """
+    depth = urlsplit(quote(Files(spark, folder).absolute(folder), "/:@")).path.count("/")
+
+    def file_name(uri: str) -> str:
+        names = []
+        for name in unquote(urlsplit(uri).path).split("/")[depth + 1 :]:
+            key, is_pair, value = name.partition("=")
+            if is_pair and key == "file_name":
+                # This is how Spark spells an empty value in a folder name.
+                return "/".join([*names, unquote(value.replace("__HIVE_DEFAULT_PARTITION__", ""))])
+            if not (is_pair and key == WAVE):
+                names.append(name)
+        return "/".join(names)
+
+    return file_name
+
+
 def well_formed_rows(records: DataFrame, entity: Entity, csv_format: CsvFormat) -> DataFrame:
     """Bind fields to the feed's columns by position, skipping lines with too few or too many."""
     columns = []
@@ -128,27 +169,35 @@ def malformed_records(records: DataFrame, entity: Entity) -> DataFrame:
     return counted.where(F.col("field_count") != len(entity.fields))
 
 
-def _lines(
-    reader: DataFrameReader | DataStreamReader, folder: str, csv_format: CsvFormat
-) -> DataFrame:
-    return reader.text(folder, lineSep=csv_format.line_break, recursiveFileLookup=True).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start = 0 AS in_first_block",
-    )
+def _name_unless_header(spark: SparkSession, folder: str) -> Callable[[Column, Column], Column]:
+    """A function of a line's file and block that gives its ``file_name``, or null for a header.
 
+    No built-in tells the first line of a file without a shuffle or a second scan. This one sees
+    where the file changes from one line to the next, and the text itself stays in the JVM.
+    """
+    file_name = file_namer(spark, folder)
 
-def _file_name(uri: Column) -> Column:
-    path = _unescape(uri)
-    whole = F.regexp_extract(path, r".*/file_name=([^/]+)/", 1)
-    return (
-        F.when(whole == "", F.substring_index(path, "/", -1))
-        # This is how Spark spells an empty value in a folder name.
-        .when(whole == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(_unescape(whole))
-    )
+    def names(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        begun = set()
+        for uris, is_first_block in batches:
+            files = uris.dictionary_encode()
+            distinct, numbers = files.dictionary.to_pylist(), files.indices.to_numpy()
+            leading = np.flatnonzero(is_first_block.to_numpy(zero_copy_only=False))
+            is_header = np.zeros(len(uris), bool)
+            for number, first in zip(*np.unique(numbers[leading], return_index=True), strict=True):
+                is_header[leading[first]] = distinct[number] not in begun
+                begun.add(distinct[number])
+            file_names = pa.array(map(file_name, distinct), pa.string())
+            yield file_names.take(pa.array(numbers, mask=is_header))
+
+    # Being nondeterministic keeps Spark from dropping lines before the function has seen them.
+    return F.arrow_udf(names, "string").asNondeterministic()
+
+
+def _as_patterns(paths: Iterable[str]) -> list[str]:
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
 
 
-def _unescape(text: Column) -> Column:
-    """Undo percent escapes. In a path, unlike in a form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _whole_file(path: str) -> str:
+    """The folder of the split file that the path is a part of, or else the path itself."""
+    return match[0] if (match := _SPLIT_FILE.match(path)) else path

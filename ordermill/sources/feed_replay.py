@@ -1,15 +1,15 @@
-"""Delivering captured feed lines as the CSV files they came from, day by day."""
+"""Delivering captured feed lines as the CSV files they came from, wave by wave."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.entities import ENTITIES, Entity
 from ordermill.functions.times import day_of
 from ordermill.operators.joins import overall
 from ordermill.operators.partitioning import shuffle_partitions
-from ordermill.sources.csv_feed import CsvFormat
+from ordermill.sources.csv_feed import WAVE, CsvFormat
 from ordermill.sources.files import Files
 from ordermill.sources.scratch import materialize, scratch_folder
 
@@ -22,13 +22,19 @@ class FeedReplay:
     """Writes the files of a ``feed_lines`` table and releases them into ``inbox`` on request.
 
     A file arrives with its last line. If it has more than one task's share of all lines, it is
-    written in parts, so that one huge file does not fall to one task.
+    written in parts, so that one huge file does not fall to one task. Files are released in waves:
+    by the value of ``wave``, an expression of their ``arrival``, or else day by day.
     """
 
     # A carriage return in a captured line is part of its text.
     csv_format = CsvFormat(line_break="\n")
 
-    def __init__(self, feed_lines: DataFrame, entities: Sequence[Entity] = ENTITIES):
+    def __init__(
+        self,
+        feed_lines: DataFrame,
+        entities: Sequence[Entity] = ENTITIES,
+        wave: Column | None = None,
+    ):
         spark = feed_lines.sparkSession
         root = scratch_folder(spark, "feeds")
         self.inbox = f"{root}/inbox"
@@ -45,41 +51,41 @@ class FeedReplay:
                 F.max("arrived_at").alias("arrival"),
             )
         )
-        self._write_files(lines)
+        self._write_files(lines, day_of("arrival") if wave is None else wave)
         for folder in self._folders:
             self._files.make_folder(f"{self.inbox}/{folder}")
 
-    def days(self) -> list[str]:
-        """The days on which files arrived, in order, as ISO dates."""
+    def waves(self) -> list[str]:
+        """The waves that have files, in order; by default these are ISO dates."""
         names = self._files.names(self._held)
-        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        return [name.removeprefix(f"{WAVE}=") for name in names if name.startswith(f"{WAVE}=")]
 
-    def deliver(self, days: Iterable[str] | None = None) -> None:
-        """Put the files of the days, by default of all, into their feeds' folders in the inbox."""
-        for day in self.days() if days is None else days:
+    def deliver(self, waves: Iterable[str] | None = None) -> None:
+        """Put the files of the waves, by default of all, into their feeds' folders in the inbox."""
+        for wave in self.waves() if waves is None else waves:
             for folder in self._folders:
-                held = f"{self._held}/day={day}/folder={folder}"
+                held = f"{self._held}/{WAVE}={wave}/folder={folder}"
                 if self._files.exists(held):
-                    self._files.move(held, f"{self.inbox}/{folder}/{day}")
+                    self._files.move(held, f"{self.inbox}/{folder}/{WAVE}={wave}")
 
     def arrivals(self, entity: Entity) -> DataFrame:
         """The ``file_name`` of each of a feed's files, with its arrival as ``load_timestamp``."""
         files = self._listing.where(F.col("folder") == entity.folder)
         return files.select("file_name", F.col("arrival").alias("load_timestamp"))
 
-    def _write_files(self, lines: DataFrame) -> None:
+    def _write_files(self, lines: DataFrame, wave: Column) -> None:
         share = f"sum(line_count) / {shuffle_partitions(lines)}"
         part_size = F.expr(f"least(greatest({share}, {_MIN_PART_LINES}), {_MAX_PART_LINES})")
         # Line numbers may have gaps, so a line is placed by how far through its file it stands.
         progress = F.expr("(double(line_no) - first_line) / (double(last_line) - first_line + 1)")
         part = F.floor(progress * F.col("line_count") / overall(self._listing, part_size))
-        folders = ["day", "folder", "part", "file_name"]
+        folders = [WAVE, "folder", "file_name", "part"]
         in_part = Window.partitionBy(*folders).orderBy("line_no")
         opens_later_part = (F.col("part") > 0) & (F.row_number().over(in_part) == 1)
         text = F.when(opens_later_part, F.concat(F.lit("(continued)\n"), "line_text"))
         (
             lines.join(self._listing, ["folder", "file_name"])
-            .withColumn("day", day_of("arrival"))
+            .withColumn(WAVE, wave)
             .withColumn("part", part)
             .select(*folders, "line_no", F.coalesce(text, "line_text").alias("text"))
             .sortWithinPartitions(*folders, "line_no")

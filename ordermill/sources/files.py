@@ -1,9 +1,12 @@
 """Folder operations through Hadoop's file system API, so they work wherever Spark writes."""
 
+import os
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Write options for a folder that nobody reads before its writer has said that it is complete.
@@ -63,6 +66,28 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def ensure_moved(self, source: str, target: str) -> None:
+        """Like ``move``, for a renaming that someone else may do, or may have done, as well."""
+        try:
+            self.move(source, target)
+        except (OSError, Py4JJavaError):
+            if not self.exists(target):
+                raise
+
+    def agree_on(self, path: str, text: str) -> str:
+        """Write a small file unless it exists, and return its text. All callers get the same."""
+        if not self.exists(path):
+            with self.temporary_folder(path.rpartition("/")[0]) as folder:
+                self.create(f"{folder}/offer", text)
+                offer, target = self._path(f"{folder}/offer"), self._path(path)
+                if self._system.getScheme() != "file":
+                    self._system.rename(offer, target)
+                else:
+                    # On a local disk a renaming would overwrite the target, but a link does not.
+                    with suppress(FileExistsError):
+                        os.link(offer.toUri().getPath(), target.toUri().getPath())
+        return self.read(path)
+
     def create(self, path: str, content: str | bytes) -> None:
         """Write a small new file; fails if the path is taken."""
         stream = self._system.create(self._path(path), False)

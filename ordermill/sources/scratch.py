@@ -70,12 +70,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Store the rows partition by partition, so that every later read meets them in one order."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,14 +6,17 @@ its files behind. So every write goes to a hidden folder, which is renamed once
     dim_customer/
         00000001.replace.<row count>.<label>/part-*.parquet
         00000002.append.<row count>.<label>/part-*.parquet
+        _claims/<number>
 
 Nothing is overwritten or deleted, so a reader is never disturbed by a writer. Plain appends may
-run side by side. A write that depends on the table's rows fails if another write overtakes it.
+run side by side: each claims the next number before its renaming, and only one can have it. A write
+that depends on the table's rows fails if another write overtakes it.
 """
 
+import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
@@ -31,8 +34,6 @@ APPEND = "append"
 REPLACE = "replace"
 # A replacement by the same rows in better files.
 COMPACT = "compact"
-# The changed rows of a keyed table.
-PATCH = "patch"
 
 
 class OvertakenError(RuntimeError):
@@ -93,20 +94,34 @@ class StoredTable:
         self.location = location
         self._initial = list(initial)
         self._files = Files(spark, location)
+        self._catching_up = threading.Lock()
+        self._listings: dict[str, list[str]] = {}
 
     def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
-        names = self._files.names(self.location)
-        return [Commit.from_folder(name) for name in names if name[0].isdigit()]
+        """Every finished write, oldest first. After one listing, only newer ones are looked up."""
+        with self._catching_up:
+            known = self._known_commits
+            while self._files.exists(claim := self._claim(last_number(known[-1:]) + 1)):
+                commit = Commit.from_folder(self._files.read(claim).partition("/")[2])
+                if not self._files.exists(self._path(commit)):
+                    break
+                known.append(commit)
+            return list(known)
 
     def version(self) -> int:
         """The number of writes so far. Take it before reading the rows that a write depends on."""
-        return len(self.commits())
+        return last_number(self.commits())
 
     def find(self, label: str) -> Commit | None:
         """The write that carries the label, if there is one."""
         return next((commit for commit in self.commits() if commit.label == label), None)
 
+    def appends_ahead_of(self, other: Self) -> list[Commit]:
+        """For a job that writes here and then there under one label: the appends that it left."""
+        labels = {commit.label for commit in other.commits()}
+        appends = [commit for commit in self.commits() if commit.kind == APPEND]
+        return changes_after(last_number(each for each in appends if each.label in labels), appends)
+
     def paths(self, commits: Iterable[Commit] | None = None) -> list[str]:
         """Where the table's rows lie after the given writes, by default after all."""
         paths = list(self._initial)
@@ -120,22 +135,55 @@ class StoredTable:
         """The table after the given writes, by default after all. Later writes do not show."""
         return self._load(self.paths(commits))
 
+    def read_version(self, version: int) -> DataFrame:
+        """The table as it was after so many writes."""
+        return self.read(commit for commit in self.commits() if commit.number <= version)
+
+    def read_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The partitions whose value is wanted, and any initial files that are not partitioned."""
+        paths = []
+        for path in self.paths():
+            partitions = self._partitions(path)
+            paths += map(partitions.get, filter(is_wanted, partitions)) if partitions else [path]
+        return self._load(paths)
+
     def written_by(self, commits: Iterable[Commit]) -> DataFrame:
         """Like ``read``, but without the rows that the table started with."""
         return self._load([path for path in self.paths(commits) if path not in self._initial])
 
-    def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The initial rows, and those of every append once it is finished, as a stream."""
+    def superseded_paths(self) -> list[str]:
+        """Where the rows lie that were written before the table was last written whole."""
+        whole = self.last_whole_write()
+        older = [commit for commit in self.commits() if commit.number < whole]
+        return [*self._initial, *map(self._path, older)] if whole else []
+
+    def last_whole_write(self) -> int:
+        """The number of the newest replacement or compaction, or 0."""
+        return last_number(commit for commit in self.commits() if commit.is_whole_table)
+
+    def stream(self, start: int | None = None, max_files_per_batch: int = 10_000) -> DataFrame:
+        """The rows of the whole write ``start``, by default the last, and of later appends."""
+        start = self.last_whole_write() if start is None else start
         reader = self.spark.readStream.schema(self.spec.ddl)
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = reader.options(maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
+        base = self.paths(commit for commit in self.commits() if commit.number <= start)
         # The file source refuses a single file, but takes a pattern that matches one.
-        patterns = [f"{path[:-1]}[{path[-1]}]" for path in self._initial]
-        patterns.append(f"{self.location}/*.{APPEND}.*")
+        patterns = [f"{path[:-1]}[{path[-1]}]" for path in base]
+        patterns.append(f"{self.location}/{_numbers_above(start)}.{APPEND}.*")
         return reduce(DataFrame.unionByName, [reader.parquet(pattern) for pattern in patterns])
 
     def as_sql(self) -> str:
         """A query of the present rows that any Spark session can run, without this library."""
-        return self._scan_sql(self.paths())
+        alike = defaultdict(list)
+        for path in filter(self._listing, self.paths()):
+            parent, _, name = path.rpartition("/")
+            alike[parent, "/*" if self._partitions(path) else ""].append(name)
+        columns = ", ".join(self.spec.columns)
+        scans = [
+            f"SELECT {columns} FROM parquet.`{parent}/{{{','.join(names)}}}{below}`"
+            for (parent, below), names in alike.items()
+        ]
+        return " UNION ALL ".join(scans) or f"SELECT {', '.join(self._nulls())} LIMIT 0"
 
     def row_count(self) -> int:
         """The number of rows, from the counts noted at each write."""
@@ -180,14 +228,20 @@ class StoredTable:
     def compact(self) -> Commit:
         """Rewrite the table in files of a good size, for when many small writes slow its scans."""
         version, rows = self.version(), self.read()
-        if self.spec.sorted_by:
+        partition = self.spec.partition and self.spec.partition.expression
+        if order := [F.expr(key) for key in (partition, self.spec.sorted_by) if key]:
             # Each file gets a range of its own. The source partition lets a hot value span several.
             rows = rows.withColumn("_source", F.spark_partition_id())
-            rows = rows.repartitionByRange(self.spec.sorted_by, "_source")
+            rows = rows.repartitionByRange(*order, "_source")
         else:
             rows = rows.hint("rebalance")
         return self._commit(COMPACT, rows, label=None, now=None, based_on=version)
 
+    @cached_property
+    def _known_commits(self) -> list[Commit]:
+        names = self._files.names(self.location)
+        return [Commit.from_folder(name) for name in names if name[0].isdigit()]
+
     @cached_property
     def _initial_row_count(self) -> int:
         return self._load(self._initial).count() if self._initial else 0
@@ -202,17 +256,23 @@ class StoredTable:
     ) -> Commit:
         if label and (earlier := self.find(label)):
             return earlier
-        write_id = uuid.uuid4().hex
-        unfinished = f"{self.location}/_writing-{write_id}"
-        written = Observation()
-        rows = self._conform(rows, now or utc_now()).observe(written, F.expr("count(*) AS rows"))
-        self._save(rows, unfinished)
-        commits = self.commits()
-        if based_on not in (None, len(commits)):
-            raise OvertakenError(f"something else has written to {self.location} in the meantime")
-        commit = Commit(last_number(commits) + 1, kind, written.get["rows"], label or write_id)
-        self._files.move(unfinished, self._path(commit))
-        return commit
+        write_id, written = uuid.uuid4().hex, Observation()
+        rows = self._arrange(self._conform(rows, now or utc_now()), kind)
+        rows = rows.observe(written, F.expr("count(*) AS rows"))
+        self._save(rows, f"{self.location}/_writing-{write_id}")
+
+        label = label or write_id
+        while True:
+            commits = self.commits()
+            if own := [commit for commit in commits if commit.label == label]:
+                return own[0]
+            if based_on not in (None, last_number(commits)):
+                raise OvertakenError(f"something else has written to {self.location} meanwhile")
+            commit = Commit(last_number(commits) + 1, kind, written.get["rows"], label)
+            offer = f"_writing-{write_id}/{commit.folder}"
+            claim = self._files.agree_on(self._claim(commit.number), offer)
+            # Whoever won has complete files. Renaming them here means no wait for a dead writer.
+            self._files.ensure_moved(*[f"{self.location}/{name}" for name in claim.split("/")])
 
     def _conform(self, rows: DataFrame, now: datetime) -> DataFrame:
         omitted = self.spec.columns.keys() - rows.columns
@@ -220,31 +280,51 @@ class StoredTable:
             rows = rows.withColumn(self.spec.uuid_column, F.expr("uuid()"))
         if self.spec.time_column in omitted:
             rows = rows.withColumn(self.spec.time_column, timestamp(now))
-        rows = rows.selectExpr(
+        return rows.selectExpr(
             *[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         )
-        return rows.sortWithinPartitions(self.spec.sorted_by) if self.spec.sorted_by else rows
+
+    def _arrange(self, rows: DataFrame, kind: str) -> DataFrame:
+        order = [self.spec.sorted_by] if self.spec.sorted_by else []
+        if partition := self.spec.partition:
+            order.insert(0, partition.name)
+            rows = rows.withColumn(partition.name, F.expr(partition.expression))
+            # This gathers a small partition in one file and spreads a large one over many tasks.
+            rows = rows if kind == COMPACT else rows.hint("rebalance", partition.name)
+        return rows.sortWithinPartitions(*order) if order else rows
 
     def _path(self, commit: Commit) -> str:
         return f"{self.location}/{commit.folder}"
 
+    def _claim(self, number: int) -> str:
+        return f"{self.location}/_claims/{number}"
+
+    def _listing(self, path: str) -> list[str]:
+        """The entries of a finished write, which never change."""
+        if path not in self._listings:
+            self._listings[path] = Files(self.spark, path).names(path)
+        return self._listings[path]
+
+    def _partitions(self, path: str) -> dict[str, str]:
+        """The partition folders of a finished write, by their value."""
+        names = [name for name in self._listing(path) if "=" in name]
+        return {name.partition("=")[2]: f"{path}/{name}" for name in names}
+
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+        folders = self.spec.partition and self.spec.partition.name
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(path, partitionBy=folders)
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.spark.range(0).selectExpr(*self._nulls())
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths)
-
-    def _scan_sql(self, paths: Sequence[str]) -> str:
-        folders = defaultdict(list)
-        for parent, _, name in (path.rpartition("/") for path in paths):
-            folders[parent].append(name)
-        scans = [
-            f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{parent}/{{{','.join(names)}}}`"
-            for parent, names in folders.items()
-        ]
-        return " UNION ALL ".join(scans) or f"SELECT {', '.join(self._nulls())} LIMIT 0"
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def _nulls(self) -> list[str]:
         return [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
+
+
+def _numbers_above(number: int) -> str:
+    """A glob for the greater numbers: they start with the same digits and then a greater one."""
+    digits = f"{number:08d}"
+    starts = [f"{digits[:at]}[{int(each) + 1}-9]" for at, each in enumerate(digits) if each < "9"]
+    return f"{{{','.join(starts)}}}*"

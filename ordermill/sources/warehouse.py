@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.schemas import BASE_TABLES, TableSpec
 from ordermill.session import run_together, warn_if_blind_to_hot_keys
 from ordermill.sources.files import Files
-from ordermill.sources.keyed_table import KeyedTable
+from ordermill.sources.partitioned_table import PartitionedTable
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.stored_table import StoredTable
 
@@ -62,7 +62,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> StoredTable:
         if spec not in self._tables:
             initial = self._initial.get(spec.name, ())
-            kind = KeyedTable if spec.unique_key else StoredTable
+            kind = PartitionedTable if spec.partition and spec.partition.replaced else StoredTable
             self._tables[spec] = kind(self.spark, spec, self.folder(spec), initial)
         return self._tables[spec]
 
@@ -76,10 +76,6 @@ class Warehouse:
         """The present rows of a table."""
         return self.existing(spec).read()
 
-    def stream(self, spec: TableSpec) -> DataFrame:
-        """The rows that a table started with and those appended since, as a stream."""
-        return self.existing(spec).stream()
-
     def folder(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.layer}/{spec.name}"
 

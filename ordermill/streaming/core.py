@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.entities import CUSTOMERS, DIMENSIONS, Entity
+from ordermill.entities import CUSTOMERS, DIMENSIONS, ORDERS, Entity
 from ordermill.operators.joins import history_near, referred_to, without_keys_of
-from ordermill.operators.star import has_both_keys, merged_rows, new_facts, with_dimension_keys
+from ordermill.operators.star import has_both_keys, merge_dimension, new_facts, with_dimension_keys
 from ordermill.operators.validation import valid_rows
 from ordermill.plans.core_load import highest_fact_keys, read_dimensions
 from ordermill.schemas import FACT_ORDER, INTEGER, ORDERS_STG, TableSpec
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import is_same_stream, start_stream, stream_of
+from ordermill.streaming.runner import TableStream, is_same_stream, stream_of
 
 WAITING_ORDERS = TableSpec(
     "staging",
@@ -34,11 +34,12 @@ def start_dimension_upsert(
     The stream's state remembers the latest row of every id, so an older row that arrives late
     overwrites nothing. ``updated_at`` becomes the time at which the row landed.
     """
+    stream = TableStream(warehouse, f"{entity.folder}_upsert", [entity.raw])
     dimension = warehouse.existing(entity.core)
     keys_above = highest_fact_keys(warehouse)[entity]
     newest = F.max(F.struct("load_timestamp", "file_name", *entity.attributes))
     latest = (
-        valid_rows(warehouse.stream(entity.raw), entity)
+        valid_rows(stream.follow(entity.raw), entity)
         .groupBy(entity.key)
         .agg(newest.alias("newest"))
         .select(entity.key, "newest.*")
@@ -49,38 +50,44 @@ def start_dimension_upsert(
         # The merge reads its source repeatedly, but a batch must update the state only once.
         with materialized(batch, warehouse.spark) as source:
             version = dimension.version()
-            rows = merged_rows(dimension.read(), source, entity, keys_above)
-            dimension.upsert(rows, label, based_on=version)
+            rows = merge_dimension(dimension.read(), source, entity, keys_above)
+            dimension.replace(rows, label, based_on=version)
 
-    return start_stream(warehouse, f"{entity.folder}_upsert", latest, merge, every, "update")
+    return stream.start(latest, merge, every, "update")
 
 
-def start_fact_load(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_fact_load(
+    warehouse: Warehouse, every: str | None = None, live: bool = False
+) -> StreamingQuery:
     """Append staged orders to the fact table, and park those with an unknown customer or product.
 
-    An order is skipped if something other than this stream has loaded its id. Staged rows that
-    share an id all load, as in the daily load, even if they come in different batches.
+    Orders are compared with the facts and dimensions as they were when the stream began, so the
+    result does not depend on the batches. Staged rows that share a new id all load, as in the daily
+    load. A ``live`` stream, which is for running beside other writers, looks at the tables anew in
+    each batch: it finds new customers and products, and skips what others have loaded.
     """
+    stream = TableStream(warehouse, _FACT_LOAD, [ORDERS_STG], [WAITING_ORDERS])
     facts, waiting = warehouse.table(FACT_ORDER), warehouse.table(WAITING_ORDERS)
+    at_start = None if live else [stream.pinned(feed.core) for feed in (ORDERS, *DIMENSIONS)]
 
     def load(batch: DataFrame, label: str) -> None:
         version, size = facts.version(), batch.count()
-        earlier = facts.read(c for c in facts.commits() if not is_same_stream(c, label))
+        by_others = (commit for commit in facts.commits() if not is_same_stream(commit, label))
+        earlier, *dimensions = at_start or [facts.read(by_others), *read_dimensions(warehouse)]
         loaded = history_near(earlier, batch, "order_id", facts.row_count(), size)
-        pending = without_keys_of(batch, loaded, "order_id")
-        known = [referred_to(warehouse.read(dim.core), batch, dim.key, size) for dim in DIMENSIONS]
-        keyed = with_dimension_keys(pending, *known, how="left")
-        # A stream that has lost its progress meets the parked orders again, and parks them anew.
-        is_resumed = any(is_same_stream(commit, label) for commit in waiting.commits())
-        park = waiting.append if is_resumed else waiting.replace
+        known = [
+            referred_to(dimension, batch, entity.key, size)
+            for entity, dimension in zip(DIMENSIONS, dimensions, strict=True)
+        ]
+        keyed = with_dimension_keys(without_keys_of(batch, loaded, "order_id"), *known, how="left")
         with materialized(keyed, warehouse.spark) as rows:
             writes = [
                 partial(facts.append, rows.where(has_both_keys()), label, based_on=version),
-                partial(park, rows.where(~has_both_keys()), label),
+                partial(waiting.append, rows.where(~has_both_keys()), label),
             ]
             run_together(warehouse.spark, writes)
 
-    return start_stream(warehouse, _FACT_LOAD, warehouse.stream(ORDERS_STG), load, every)
+    return stream.start(stream.follow(ORDERS_STG), load, every)
 
 
 def fact_load_outcome(warehouse: Warehouse) -> DataFrame:

@@ -14,14 +14,15 @@ from ordermill.sources.csv_feed import (
     FILES_PER_BATCH,
     PLAIN_CSV,
     CsvFormat,
+    files_led_by,
+    list_files,
     malformed_records,
-    stream_lines,
-    to_records,
+    read_records,
     well_formed_rows,
 )
 from ordermill.sources.stored_table import Commit, StoredTable
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import finish, start_stream, stream_label, stream_of
+from ordermill.streaming.runner import files_taken, finish, start_stream, stream_label, stream_of
 
 SKIPPED_LINES = TableSpec(
     "audit",
@@ -48,11 +49,13 @@ class FileIngest:
     max_files_per_batch: int = FILES_PER_BATCH
     keep_skipped: bool = False
 
+    @property
+    def folder(self) -> str:
+        return f"{self.inbox}/{self.entity.folder}"
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Land the files not landed yet, and with ``every`` keep watching for more."""
-        names = [stream_of(commit) for commit in self._raw.commits()]
-        name = next(filter(None, reversed(names)), f"ingest_{self.entity.folder}")
-        return self._start(name, self._raw.append, self.max_files_per_batch, every)
+        return self._start(self._stream_name, self._raw.append, self.max_files_per_batch, every)
 
     def reload(self) -> None:
         """Replace the raw table by the whole folder, read as one batch. Stop ingest first.
@@ -65,6 +68,17 @@ class FileIngest:
         if name not in map(stream_of, self._raw.commits()):
             self._raw.truncate(stream_label(name, "no-files"))
 
+    def taken_files(self) -> DataFrame:
+        """The ``uri`` of each file or part in a batch that has landed, even if it gave no row."""
+        progress = self.warehouse.progress_folder(self._stream_name)
+        return files_taken(self.warehouse.spark, progress, self._raw.commits())
+
+    @property
+    def _stream_name(self) -> str:
+        """The stream that last wrote to the raw table, and so knows which files have landed."""
+        names = [stream_of(commit) for commit in self._raw.commits()]
+        return next(filter(None, reversed(names)), f"ingest_{self.entity.folder}")
+
     @property
     def _raw(self) -> StoredTable:
         return self.warehouse.table(self.entity.raw)
@@ -76,8 +90,13 @@ class FileIngest:
         max_files: int | None,
         every: str | None,
     ) -> StreamingQuery:
-        def land(lines: DataFrame, label: str) -> None:
-            records = to_records(lines, self.csv_format, max_files)
+        spark = self.warehouse.spark
+
+        def land(listing: DataFrame, label: str) -> None:
+            files = files_led_by(spark, [row.uri for row in listing.collect()])
+            if not files:
+                return
+            records = read_records(spark, self.folder, self.csv_format, only=files)
             rows = well_formed_rows(records, self.entity, self.csv_format)
             if self.arrivals is not None:
                 rows = rows.join(self.arrivals, "file_name", "left")
@@ -87,9 +106,12 @@ class FileIngest:
                 skipped = skipped.withColumn("entity", F.lit(self.entity.name))
                 self.warehouse.table(SKIPPED_LINES).append(skipped, label)
 
-        folder = f"{self.inbox}/{self.entity.folder}"
-        lines = stream_lines(self.warehouse.spark, folder, self.csv_format, max_files)
-        return start_stream(self.warehouse, name, lines, land, every)
+        # By default the file source ignores a late file that is a week older than the newest.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        progress = self.warehouse.progress_folder(name)
+        return start_stream(progress, name, list_files(reader, self.folder), land, every)
 
 
 def reload_report(

@@ -5,19 +5,22 @@ take their files from the captured deliveries in ``feed_lines``.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
-from functools import reduce
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.audit import backlog
 from ordermill.audit.raw_layer import ingest_history
 from ordermill.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity, per_entity
-from ordermill.functions.times import utc_now
+from ordermill.functions.times import timestamp, utc_now
 from ordermill.plans.core_load import load_dimensions
 from ordermill.plans.daily_run import run_daily
+from ordermill.plans.jobs import TRIAL_TIME
 from ordermill.plans.reporting import read_report
 from ordermill.schemas import FEED_LINES, RAW_TABLES
+from ordermill.session import run_together
 from ordermill.sources.feed_replay import FeedReplay
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import core, orders, sales, stalls
@@ -54,7 +57,7 @@ def stream_load_once(spark: SparkSession, location: str, entity: Entity = ORDERS
     replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES), [entity])
     warehouse = Warehouse.create(spark, tables=[entity.raw])
     raw = warehouse.table(entity.raw)
-    replay.deliver(replay.days()[:-1])
+    replay.deliver(replay.waves()[:-1])
     _land(warehouse, replay, [entity], as_of_arrival=True)
     version = raw.version()
     replay.deliver()
@@ -67,7 +70,7 @@ def ingest_restart(spark: SparkSession, location: str) -> DataFrame:
     replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES))
     warehouse = Warehouse.create(spark, tables=RAW_TABLES)
     tables = {feed: warehouse.table(feed.raw) for feed in ENTITIES}
-    days, landed = replay.days(), []
+    days, landed = replay.waves(), []
     for run_no, wave in enumerate([days[:1], days[1:], []], start=1):
         replay.deliver(wave)
         seen = {feed: table.version() for feed, table in tables.items()}
@@ -82,11 +85,33 @@ def ingest_restart(spark: SparkSession, location: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 
+def ingest_backlog(
+    spark: SparkSession,
+    location: str,
+    halt: datetime = datetime(2024, 12, 31, 3),
+    now: datetime = TRIAL_TIME,
+) -> DataFrame:
+    """Replay an ingest that halts while files keep coming, and show which have not landed."""
+    arrival = F.col("arrival")
+    wave = F.when(arrival > timestamp(now), "future").when(arrival < timestamp(halt), "before")
+    replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES), wave=wave.otherwise("after"))
+    warehouse = Warehouse.create(spark, tables=RAW_TABLES)
+    ingests = [
+        FileIngest(warehouse, feed, replay.inbox, replay.csv_format, replay.arrivals(feed))
+        for feed in ENTITIES
+    ]
+    replay.deliver(["before"])
+    finish(*[ingest.start() for ingest in ingests])
+    replay.deliver(["after"])
+    checks = [partial(backlog.ingest_backlog, ingest, now) for ingest in ingests]
+    return reduce(DataFrame.unionByName, run_together(spark, checks))
+
+
 def files_to_report(spark: SparkSession, location: str) -> DataFrame:
     """Take the deliveries through an empty warehouse to the report, with one run for each day."""
     replay = FeedReplay(Warehouse(spark, location).read(FEED_LINES))
     warehouse = Warehouse.create(spark)
-    for day in replay.days():
+    for day in replay.waves():
         replay.deliver([day])
         _land(warehouse, replay, ENTITIES, as_of_arrival=True)
         run_daily(warehouse, incremental=True)

@@ -31,15 +31,18 @@ from ordermill.schemas import (
     REJECTED_RECORDS,
     TEXT,
     TIMESTAMP,
+    Partition,
     TableSpec,
 )
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import start_stream
+from ordermill.streaming.runner import TableStream
 from ordermill.streaming.running_table import RunningTable
 
 _COUNTS = [f"{verdict}_rows" for verdict in VERDICTS]
+# Order ids rise with time, so a batch touches few of the ranges of 2^20 ids.
+_RANGE_BITS = 20
 
 CLEAN_ORDERS = TableSpec("staging", "clean_orders", {**ORDERS_STG.columns, **LINEAGE})
 UNACCOUNTED_ORDERS = TableSpec("audit", "unaccounted_orders", ORDERS_RAW.columns)
@@ -47,22 +50,28 @@ VALIDATION_COUNTS = TableSpec(
     "audit",
     "validation_counts",
     {"load_date": DATE, **dict.fromkeys(_COUNTS, INTEGER), "valid_amount": MONEY_TOTAL},
+    partition=Partition("load_year", "year(load_date)", replaced=True),
 )
 FIRST_DELIVERIES = TableSpec(
     "staging",
     "first_deliveries",
     {**ORDERS_STG.columns, "first_loaded_at": TIMESTAMP, "deliveries": INTEGER, "file_name": TEXT},
+    partition=Partition.by_id_range("order_id", _RANGE_BITS),
 )
 # When an order, or with a null ``order_id`` the customer itself, first landed.
 SIGHTINGS = TableSpec(
-    "staging", "sightings", {"customer_id": INTEGER, "order_id": INTEGER, "seen_at": TIMESTAMP}
+    "staging",
+    "sightings",
+    {"customer_id": INTEGER, "order_id": INTEGER, "seen_at": TIMESTAMP},
+    partition=Partition.by_id_range("coalesce(order_id, customer_id)", _RANGE_BITS),
 )
 
 
 def start_validation(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Send each raw order to the clean, the reject or the unaccounted table, and count it."""
-    route = partial(_write_by_verdict, warehouse)
-    return start_stream(warehouse, "order_validation", warehouse.stream(ORDERS_RAW), route, every)
+    outputs = [CLEAN_ORDERS, UNACCOUNTED_ORDERS, VALIDATION_COUNTS]
+    stream = TableStream(warehouse, "order_validation", [ORDERS_RAW], outputs)
+    return stream.start(stream.follow(ORDERS_RAW), partial(_write_by_verdict, warehouse), every)
 
 
 def validation_counts(warehouse: Warehouse) -> RunningTable:
@@ -79,11 +88,11 @@ def validation_counts(warehouse: Warehouse) -> RunningTable:
 
 def start_deduplication(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the first valid delivery of each order and count all of them, however late they come."""
-    deliveries = valid_rows(warehouse.stream(ORDERS_RAW), ORDERS).selectExpr(
+    stream = TableStream(warehouse, "order_dedup", [ORDERS_RAW], [FIRST_DELIVERIES])
+    deliveries = valid_rows(stream.follow(ORDERS_RAW), ORDERS).selectExpr(
         *ORDERS.fields, "load_timestamp AS first_loaded_at", "1L AS deliveries", "file_name"
     )
-    add = first_deliveries(warehouse).add
-    return start_stream(warehouse, "order_dedup", deliveries, add, every)
+    return stream.start(deliveries, first_deliveries(warehouse).add, every)
 
 
 def first_deliveries(warehouse: Warehouse) -> RunningTable:
@@ -109,7 +118,8 @@ def start_customer_matching(warehouse: Warehouse, every: str | None = None) -> S
     A stream-to-stream join would need a limit on the wait, and would keep all orders of a hot
     customer in one task. The two streams are merged into one table of sightings instead.
     """
-    orders_raw, customers_raw = warehouse.stream(ORDERS_RAW), warehouse.stream(CUSTOMERS.raw)
+    stream = TableStream(warehouse, "customer_matching", [ORDERS_RAW, CUSTOMERS.raw], [SIGHTINGS])
+    orders_raw, customers_raw = stream.follow(ORDERS_RAW), stream.follow(CUSTOMERS.raw)
     seen_at = "load_timestamp AS seen_at"
     orders = valid_rows(orders_raw, ORDERS).selectExpr("customer_id", "order_id", seen_at)
     customers = valid_rows(customers_raw, CUSTOMERS).selectExpr("customer_id", seen_at)
@@ -121,7 +131,7 @@ def start_customer_matching(warehouse: Warehouse, every: str | None = None) -> S
             _sightings(warehouse).add(join_per_key(seen, known, "customer_id", "left_anti"), label)
 
     both = orders.unionByName(customers, allowMissingColumns=True)
-    return start_stream(warehouse, "customer_matching", both, note, every)
+    return stream.start(both, note, every)
 
 
 def orders_ahead_of_customers(warehouse: Warehouse) -> DataFrame:

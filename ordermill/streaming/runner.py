@@ -1,18 +1,83 @@
 """Starting streams that write to warehouse tables exactly once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.sources.stored_table import Commit
+from ordermill.schemas import TableSpec
+from ordermill.sources.files import Files
+from ordermill.sources.stored_table import Commit, last_rewrite
 from ordermill.sources.warehouse import Warehouse
 
 _SEPARATOR = "@"
 
 
+class SourceRewrittenError(RuntimeError):
+    """A table was rewritten under a running stream. Starting it again rebuilds its output."""
+
+
+class TableStream:
+    """The stream ``name``, which follows the tables ``sources`` and alone writes to ``outputs``.
+
+    Its progress belongs to one state of the sources. Once one of them has been reloaded or
+    repaired, the next start finds no progress, empties the outputs and reads the sources as they
+    then are. A compaction changes no rows, and so changes nothing for a stream.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        sources: Sequence[TableSpec],
+        outputs: Sequence[TableSpec] = (),
+    ):
+        self._warehouse, self._name = warehouse, name
+        self._sources, self._outputs = sources, outputs
+        self._progress = self._present_progress()
+        self._files = Files(warehouse.spark, self._progress)
+
+    def at_first_start(self, name: str, number: int) -> int:
+        """The number as it was given when the stream began. It is saved with the progress."""
+        return int(self._files.agree_on(f"{self._progress}/start/{name}", str(number)))
+
+    def follow(self, spec: TableSpec) -> DataFrame:
+        """The rows that a source had when the stream began, and those appended since."""
+        table = self._warehouse.existing(spec)
+        return table.stream(self.at_first_start(f"{spec.name}-base", table.last_whole_write()))
+
+    def pinned(self, spec: TableSpec) -> DataFrame:
+        """A table as it was when the stream began, also after a restart."""
+        table = self._warehouse.existing(spec)
+        return table.read_version(self.at_first_start(f"{spec.name}-version", table.version()))
+
+    def start(
+        self,
+        rows: DataFrame,
+        write_batch: Callable[[DataFrame, str], object],
+        every: str | None = None,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Start or resume the stream, as ``start_stream`` does."""
+        if not self._files.names(f"{self._progress}/offsets"):
+            for table in map(self._warehouse.table, filter(self._warehouse.has, self._outputs)):
+                table.truncate()
+
+        def write_if_current(batch: DataFrame, label: str) -> None:
+            if self._present_progress() != self._progress:
+                raise SourceRewrittenError(f"a source of {self._name} was rewritten; restart it")
+            write_batch(batch, label)
+
+        return start_stream(self._progress, self._name, rows, write_if_current, every, output_mode)
+
+    def _present_progress(self) -> str:
+        rewrites = [last_rewrite(self._warehouse.table(spec).commits()) for spec in self._sources]
+        return self._warehouse.progress_folder("-".join([self._name, *map(str, rewrites)]))
+
+
 def start_stream(
-    warehouse: Warehouse,
+    progress_folder: str,
     name: str,
     rows: DataFrame,
     write_batch: Callable[[DataFrame, str], object],
@@ -34,7 +99,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.progress_folder(name))
+        .option("checkpointLocation", progress_folder)
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()
@@ -52,6 +117,23 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def files_taken(spark: SparkSession, progress_folder: str, writes: Sequence[Commit]) -> DataFrame:
+    """The ``uri`` of each file in the finished batches of a stream that has one file source.
+
+    A batch is also finished if it is among the ``writes``, though its progress was not saved.
+    """
+    files, log = Files(spark, progress_folder), f"{progress_folder}/sources/0"
+    if not files.names(log):
+        return spark.range(0).selectExpr("'' AS uri")
+    query_id = json.loads(files.read(f"{progress_folder}/metadata"))["id"]
+    batches = [write.label.partition(f"{query_id}-")[2] for write in writes]
+    batches += files.names(f"{progress_folder}/commits")
+    last = max(map(int, filter(str.isdigit, batches)), default=-1)
+    # The source's log has a line of JSON for each file, under a line with its version.
+    entries = spark.read.schema("path string, batchId long").json(log)
+    return entries.where(f"batchId <= {last}").selectExpr("path AS uri")
+
+
 def stream_label(name: str, batch: str) -> str:
     return f"{name}{_SEPARATOR}{batch}"
 

@@ -5,38 +5,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermill.sources.stored_table import StoredTable, last_rewrite
+from ordermill.sources.partitioned_table import PartitionedTable
 
 
 @dataclass(frozen=True)
 class RunningTable:
-    """A table that stands for ``combine`` of all rows ever added to it.
+    """A table that holds ``combine`` of all rows ever added to it.
 
-    ``combine`` must accept its own output and give the same result however its input is split, as
-    sums and minima do. A micro-batch then only has to append its own result, and reading merges
-    the parts. From ``max_parts`` on, a write merges them for good, but only once the table has
-    doubled since the last such merge. The cost per row therefore does not grow with the table.
+    ``combine`` must accept its own output, as sums and minima do, and must not merge rows of
+    different partitions. A micro-batch rewrites only the partitions that it touches.
 
     Unlike Spark's state store, this leaves adaptive execution on for the joins of a batch, and
-    keeps state that never expires in Parquet instead of on the executors.
+    keeps state that never expires in Parquet, where any tool can read it.
     """
 
-    table: StoredTable
+    table: PartitionedTable
     combine: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Fold in rows that have the table's columns, unless that was done under this label."""
-        commits = self.table.commits()
-        merged_at = last_rewrite(commits)
-        sizes = [commit.row_count for commit in commits if commit.number >= merged_at]
-        if len(sizes) < self.max_parts or sum(sizes) < 2 * sizes[0]:
-            self.table.append(self.combine(rows), label)
-        else:
-            self.table.replace(self.combine(self.table.read().unionByName(rows)), label)
+        version = self.table.version()
+        merged = self.combine(rows.unionByName(self.table.read_touched(rows)))
+        self.table.replace_partitions(merged, label, based_on=version)
 
     def read(self) -> DataFrame:
         """The aggregate as of the last finished batch."""
-        commits = self.table.commits()
-        rows = self.table.read(commits)
-        return rows if len(self.table.paths(commits)) <= 1 else self.combine(rows)
+        return self.table.read()

@@ -6,9 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.money import merged_sales_totals, sales_totals, sum_money
 from ordermill.functions.times import day_of, week_of
-from ordermill.schemas import DATE, DIM_PRODUCT, FACT_ORDER, INTEGER, MONEY_TOTAL, TEXT, TableSpec
+from ordermill.schemas import (
+    DATE,
+    DIM_PRODUCT,
+    FACT_ORDER,
+    INTEGER,
+    MONEY_TOTAL,
+    TEXT,
+    Partition,
+    TableSpec,
+)
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import start_stream
+from ordermill.streaming.runner import TableStream
 from ordermill.streaming.running_table import RunningTable
 
 WEEKLY_SALES = TableSpec(
@@ -23,6 +32,7 @@ WEEKLY_SALES = TableSpec(
         "late_orders": INTEGER,
         "late_revenue": MONEY_TOTAL,
     },
+    partition=Partition("week_year", "year(week_start)", replaced=True),
 )
 BUYING_SPELLS = TableSpec(
     "reporting",
@@ -34,6 +44,7 @@ BUYING_SPELLS = TableSpec(
         "orders": INTEGER,
         "revenue": MONEY_TOTAL,
     },
+    partition=Partition.by_id_range("customer_key", range_bits=16),
 )
 
 # The longest pause between two orders of one spell.
@@ -58,7 +69,8 @@ def start_weekly_sales(warehouse: Warehouse, every: str | None = None) -> Stream
         categorised = per_product.join(warehouse.read(DIM_PRODUCT), "product_key")
         weekly_sales(warehouse).add(categorised.select(*WEEKLY_SALES.columns), label)
 
-    return start_stream(warehouse, "weekly_sales", warehouse.stream(FACT_ORDER), add, every)
+    stream = TableStream(warehouse, "weekly_sales", [FACT_ORDER], [WEEKLY_SALES])
+    return stream.start(stream.follow(FACT_ORDER), add, every)
 
 
 def weekly_sales(warehouse: Warehouse) -> RunningTable:
@@ -76,15 +88,15 @@ def weekly_sales(warehouse: Warehouse) -> RunningTable:
 
 def start_buying_spells(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each fact to its customer's spells. A late order that bridges two spells joins them."""
-    one_order_spells = warehouse.stream(FACT_ORDER).selectExpr(
+    stream = TableStream(warehouse, "buying_spells", [FACT_ORDER], [BUYING_SPELLS])
+    one_order_spells = stream.follow(FACT_ORDER).selectExpr(
         "customer_key",
         "order_date AS spell_start",
         "order_date AS spell_end",
         "1L AS orders",
         "sales_amount AS revenue",
     )
-    add = buying_spells(warehouse).add
-    return start_stream(warehouse, "buying_spells", one_order_spells, add, every)
+    return stream.start(one_order_spells, buying_spells(warehouse).add, every)
 
 
 def buying_spells(warehouse: Warehouse) -> RunningTable:

@@ -1,6 +1,7 @@
 """Watching the feeds for stretches in which nothing landed, the sign of a halted ingest."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.entities import per_entity
 from ordermill.functions.times import seconds_between
-from ordermill.schemas import INTEGER, TEXT, TIMESTAMP, TableSpec
+from ordermill.schemas import INTEGER, RAW_TABLES, TEXT, TIMESTAMP, Partition, TableSpec
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import start_stream
+from ordermill.streaming.runner import TableStream
+from ordermill.streaming.running_table import RunningTable
 
 FEED_STALLS = TableSpec(
     "audit",
@@ -23,6 +25,13 @@ FEED_STALLS = TableSpec(
         "catch_up_rows": INTEGER,
     },
 )
+# A feed's first landing in a period, with its rows, and its last.
+LANDING_PERIODS = TableSpec(
+    "audit",
+    "landing_periods",
+    {"entity": TEXT, "resumed_at": TIMESTAMP, "catch_up_rows": INTEGER, "last_landing": TIMESTAMP},
+    partition=Partition("feed", "entity", replaced=True),
+)
 
 # Feeds are daily, so a day and a half without a landing means that a delivery was missed.
 MAX_SILENCE = timedelta(hours=36)
@@ -33,27 +42,44 @@ def start_stall_watch(
 ) -> StreamingQuery:
     """Keep ``feed_stalls`` listing every silence of a feed that was longer than ``limit``.
 
-    The state is one count per landing. The list is derived from it anew after each batch, so a
-    landing that is reported late splits or removes the stall that it falls into.
+    No stall fits into a period as long as the limit, so only the outer landings of each period are
+    kept. The list is derived from them anew after each batch, so a landing that is reported late
+    splits or removes the stall that it falls into.
     """
-    times = per_entity(lambda feed: warehouse.stream(feed.raw).select("load_timestamp"))
-    landings = times.groupBy("entity", "load_timestamp").count()
+    microseconds = limit // timedelta(microseconds=1) or 1
+    outputs = [LANDING_PERIODS, FEED_STALLS]
+    stream = TableStream(warehouse, "feed_stalls", RAW_TABLES, outputs)
+    if microseconds < (period := stream.at_first_start("period", microseconds)):
+        raise ValueError("the stall watch cannot go below the limit that it began with")
+    periods = RunningTable(warehouse.table(LANDING_PERIODS), partial(_outer_landings, period))
+    landings = per_entity(
+        lambda feed: stream.follow(feed.raw).selectExpr(
+            "load_timestamp AS resumed_at", "1L AS catch_up_rows", "load_timestamp AS last_landing"
+        )
+    )
 
-    def publish(all_landings: DataFrame, label: str) -> None:
-        # Not labelled: a replayed batch has to be computed, or its state would not be saved.
-        warehouse.table(FEED_STALLS).replace(_stalls(all_landings, limit))
+    def publish(batch: DataFrame, label: str) -> None:
+        periods.add(batch, label)
+        warehouse.table(FEED_STALLS).replace(_stalls(periods.read(), limit), label)
 
-    return start_stream(warehouse, "feed_stalls", landings, publish, every, "complete")
+    return stream.start(landings, publish, every)
 
 
-def _stalls(landings: DataFrame, limit: timedelta) -> DataFrame:
-    # No stall fits into a period as long as the limit, so only its two outer landings matter.
-    period = F.window("load_timestamp", f"{limit // timedelta(microseconds=1) or 1} microseconds")
-    periods = landings.groupBy("entity", period).agg(
-        F.min("load_timestamp").alias("resumed_at"),
-        F.min_by("count", "load_timestamp").alias("catch_up_rows"),
-        F.max("load_timestamp").alias("last_landing"),
+def _outer_landings(microseconds: int, landings: DataFrame) -> DataFrame:
+    last_landing = F.max("last_landing").alias("last_landing")
+    return (
+        landings.groupBy("entity", "resumed_at")
+        .agg(F.sum("catch_up_rows").alias("rows"), last_landing)
+        .groupBy("entity", F.window("resumed_at", f"{microseconds} microseconds"))
+        .agg(
+            F.min("resumed_at").alias("resumed_at"),
+            F.min_by("rows", "resumed_at").alias("catch_up_rows"),
+            last_landing,
+        )
     )
+
+
+def _stalls(periods: DataFrame, limit: timedelta) -> DataFrame:
     in_time = Window.partitionBy("entity").orderBy("resumed_at")
     return (
         periods.withColumn("stalled_after", F.lag("last_landing").over(in_time))

@@ -59,7 +59,7 @@ def test_compaction_neither_repeats_nor_hides_rows(reader):
     assert reader.next_days() == []
 
 
-def test_after_a_rewrite_the_load_time_tells_the_new_rows(reader):
+def test_after_a_rewrite_only_the_new_rows_that_survived_it_are_read(reader):
     reader.land(5, 6)
     assert reader.next_days() == [5, 6]
     reader.land(7, 8)
@@ -67,6 +67,16 @@ def test_after_a_rewrite_the_load_time_tells_the_new_rows(reader):
     assert reader.next_days() == [7]
 
 
+def test_a_rewrite_hides_no_row_that_landed_late_under_an_old_time(reader):
+    reader.land(5, 6, 9)
+    assert reader.next_days(before_day=9) == [5, 6]
+    reader.land(2, 3, 5)
+    reader.table.replace(reader.table.read().where("id NOT IN (3, 6)"))
+    reader.land(1)
+    assert reader.next_days() == [1, 2, 5, 9]
+    assert reader.next_days() == []
+
+
 def test_files_that_have_been_read_are_not_opened_again(reader):
     reader.land(5)
     reader.next_rows()

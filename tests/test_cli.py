@@ -30,7 +30,10 @@ def test_from_an_empty_folder_to_the_report(spark, tmp_path, capsys):
     summary = output("run", "--incremental", "--view", "shop_report")
     assert "Orders Processed: 1\nRejected Records: 1" in summary
     assert spark.table("shop_report").count() == 1
-    assert "missing_customer: 0 of 1 facts" in output("verify")
+    deliver(inbox, ORDERS, "late.csv", ["102,1,10,2024-01-06,1,5.00"])
+    verified = output("verify", "--inbox", inbox)
+    assert "missing_customer: 0 of 1 facts" in verified and "refresh_reporting" in verified
+    assert "orders: 1 files are delivered but not landed" in verified and "late.csv" in verified
     assert "Byron, Ada" in output("sql", "SELECT customer_name FROM sales_report")
     assert "never" in output("sql", "TABLE rejected_records", "--tables", "rejected_records")
     assert "2024-01-01" in output("export", f"{tmp_path}/extracts", "--since", "2024-01-20")
@@ -51,6 +54,11 @@ def test_from_an_empty_folder_to_the_report(spark, tmp_path, capsys):
     output("job", "sales_report", "--output", f"{tmp_path}/report")
     assert tuples(pq.read_table(tmp_path / "report"), "order_id", "region") == [(100, "NORTH")]
 
+    assert "unchanged" in output("correct")
+    assert "orders_raw: 1 rows stay" in output("archive", "9999-01-01")
+    assert "1 customers are erased" in output("erase", "2024-01-06")
+    assert "ERASED" in output("sql", "SELECT customer_name FROM sales_report")
+
 
 def test_verify_fails_on_a_damaged_warehouse(spark, locations):
     assert main(["verify", locations["awkward"]]) == 1

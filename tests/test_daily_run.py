@@ -5,11 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from ordermill.audit.steps import step_health
 from ordermill.entities import CUSTOMERS, ORDERS, PRODUCTS
 from ordermill.plans import jobs
 from ordermill.plans.core_load import ORDER_BACKLOG, load_core
 from ordermill.plans.daily_run import STEP_HISTORY, run_daily
 from ordermill.plans.incremental_load import IncrementalLoad
+from ordermill.plans.recovery import remove_later_landings
 from ordermill.plans.staging_load import load_feed
 from ordermill.schemas import (
     CUSTOMERS_STG,
@@ -186,6 +188,42 @@ def test_incremental_loads_hand_out_no_key_of_a_fact_whose_customer_is_gone(spar
     assert tuples(warehouse.read(DIM_CUSTOMER), "customer_key") == [(41,), (71,)]
 
 
+def test_a_repair_makes_an_increment_miss_no_order_and_repeat_no_reject(spark, warehouse_with):
+    def land(file_name, day, *order_ids):
+        rows = [[n, 1, 1, "2024-01-05", 1, 1, file_name, datetime(2024, 2, day)] for n in order_ids]
+        warehouse.table(ORDERS_RAW).append(frame(spark, ORDERS_RAW, rows))
+
+    warehouse = warehouse_with({})
+    land("a.csv", 5, "1", "bad")
+    IncrementalLoad(warehouse, ORDERS).run()
+    land("a.csv", 6, "1", "bad")
+    land("back-dated.csv", 2, "2", "worse")
+    remove_later_landings(warehouse, ORDERS)
+    IncrementalLoad(warehouse, ORDERS).run()
+
+    assert tuples(warehouse.read(ORDERS_STG), "order_id") == [(1,), (2,)]
+    assert warehouse.read(REJECTED_RECORDS).count() == 2
+
+
+def test_the_steps_show_failures_that_the_run_log_does_not(warehouse_with):
+    def refuse(_):
+        raise OSError("refused")
+
+    warehouse, first = warehouse_with(_raw_rows(1)), datetime(2024, 2, 1, 4, 59)
+    run_daily(warehouse, first)
+    with pytest.raises(OSError):
+        run_daily(warehouse, datetime(2024, 2, 1, 5), notify=refuse)
+    with pytest.raises(OSError):
+        run_daily(warehouse, datetime(2024, 2, 1, 6), before_facts=refuse)
+
+    assert tuples(step_health(warehouse.read(STEP_HISTORY))) == [
+        (1, "load_staging", "SUCCEEDED", 2, 0, datetime(2024, 2, 1, 6), None, 7),
+        (2, "load_dim_fact", "FAILED", 2, 1, datetime(2024, 2, 1, 5), "refused", 2),
+        (3, "refresh_reporting", "NOT_STARTED", 1, 0, datetime(2024, 2, 1, 5), None, 0),
+        (4, "run_summary", "NOT_STARTED", 1, 1, first, "refused", 0),
+    ]
+
+
 def test_a_strict_load_also_quarantines_unreadable_quantities(warehouse_with):
     result = load_feed(warehouse_with(_raw_rows(1)), ORDERS, strict=True)
     assert (result.rows_processed, result.rows_rejected) == (3, 8)

@@ -1,13 +1,17 @@
 """From CSV files to the raw layer. All names and broken lines are made up for the tests."""
 
 import gzip
+import os
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.audit.backlog import ingest_backlog
 from ordermill.entities import CUSTOMERS
+from ordermill.plans.recovery import remove_later_landings
 from ordermill.schemas import FEED_LINES
 from ordermill.sources import feed_replay
 from ordermill.sources.csv_feed import CsvFormat, read_feed, read_records
@@ -149,3 +153,63 @@ def test_a_large_captured_file_is_replayed_in_parts_that_lose_no_line(spark, mon
     records = tuples(read_records(spark, folder, replay.csv_format), "file_name", "line")
     assert records == [("big.csv", line[3]) for line in lines[1:]]
     assert len(list(Path(folder).rglob("part-*.txt"))) == 8
+
+
+def test_a_split_file_lands_whole_however_small_the_batches(ingest):
+    ingest = replace(ingest, max_files_per_batch=1)
+    for part in (2, 0, 1):
+        deliver(ingest.inbox, CUSTOMERS, f"file_name=big.csv/{part}.csv", [f"{part},Ada,north"])
+    finish(ingest.start())
+
+    raw = ingest.warehouse.table(CUSTOMERS.raw)
+    assert [commit.row_count for commit in raw.commits()] == [3]
+    assert remove_later_landings(ingest.warehouse, CUSTOMERS).isEmpty()
+    assert _landed(ingest) == [("big.csv", "0"), ("big.csv", "1"), ("big.csv", "2")]
+
+
+def test_files_of_one_name_in_different_folders_are_different_files(ingest):
+    for day, name in enumerate(["a.csv", "a.csv", "file_name=a.csv/0"]):
+        deliver(ingest.inbox, CUSTOMERS, f"day [{day}]/{name}", [f"{day},Ada,north"])
+        finish(ingest.start())
+    assert remove_later_landings(ingest.warehouse, CUSTOMERS).isEmpty()
+    assert _landed(ingest) == [(f"day [{day}]/a.csv", str(day)) for day in range(3)]
+
+
+def test_files_are_scanned_once_and_a_filter_does_not_move_their_headers(spark, tmp_path, capsys):
+    deliver(tmp_path, CUSTOMERS, "a.csv", ["1,Ada,north", "2,Bo,south"])
+    records = read_records(spark, str(tmp_path)).where("line LIKE '%th'")
+    assert tuples(records, "line") == [("1,Ada,north",), ("2,Bo,south",)]
+    records.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan") == plan.count("FileScan text") == 1 and "Exchange" not in plan
+
+
+def test_the_backlog_is_what_the_next_start_lands(ingest, monkeypatch):
+    def backlog():
+        files = ingest_backlog(ingest, now=datetime(1970, 1, 1, 1))
+        return tuples(files.drop("folder", "arrived_at"))
+
+    def arrive(name, lines):
+        deliver(ingest.inbox, CUSTOMERS, name, lines)
+        os.utime(Path(ingest.folder, name), (600, 600))
+
+    arrive("a b.csv", ["1,Ada,north", "1,Ada,north", "no fields"])
+    arrive("header.csv", [])
+    assert backlog() == [("a b.csv", "pending", 0, 2, 3000), ("header.csv", "pending", 0, 0, 3000)]
+
+    append = ingest.warehouse.table(CUSTOMERS.raw).append
+
+    def append_and_fail(rows, label):
+        append(rows, label)
+        raise OSError("stopped before the progress was saved")
+
+    monkeypatch.setattr(ingest.warehouse.table(CUSTOMERS.raw), "append", append_and_fail)
+    with pytest.raises(StreamingQueryException, match="before the progress"):
+        finish(ingest.start())
+    monkeypatch.undo()
+    for part in "01":
+        arrive(f"file_name=c.csv/{part}", ["2,Bo,south"])
+    landed = [("a b.csv", "landed", 2, 0, None), ("header.csv", "landed", 0, 0, None)]
+    assert backlog() == sorted([*landed, ("c.csv", "pending", 0, 2, 3000)])
+    finish(ingest.start())
+    assert backlog() == sorted([*landed, ("c.csv", "landed", 2, 0, None)])

@@ -29,6 +29,7 @@ _STATEMENTS = {
 # Jobs with no single right result. Other tests check what they promise.
 _OPEN_RESULTS = [
     "daily_run_restart",
+    "step_health",
     "table_sample",
     "stratified_order_sample",
     "product_recommendations",
@@ -76,4 +77,5 @@ def test_job_returns_what_its_sql_states(results, locations, name, tables):
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", _OPEN_RESULTS)
 def test_job_with_an_open_result_copes_without_rows(results, name, tables):
-    assert results[name, tables].result().num_rows == (6 if name == "daily_run_restart" else 0)
+    steps = {"daily_run_restart": 6, "step_health": 4}
+    assert results[name, tables].result().num_rows == steps.get(name, 0)

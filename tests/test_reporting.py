@@ -5,13 +5,19 @@ from datetime import date, datetime
 
 from ordermill.entities import ORDERS
 from ordermill.plans import recovery
-from ordermill.plans.core_load import load_core
+from ordermill.plans.core_load import load_core, rebuild
 from ordermill.plans.mending import replay_quarantine
-from ordermill.plans.reporting import SalesSummary, export_report, publish_to_catalog, read_report
+from ordermill.plans.reporting import (
+    SalesSummary,
+    export_report,
+    publish_to_catalog,
+    read_report,
+    read_report_between,
+)
 from ordermill.plans.staging_load import load_feed
 from ordermill.schemas import FACT_ORDER, ORDERS_RAW, SALES_REPORT
 from ordermill.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_same_rows, frame, query, tuples
+from tests.support import arrow_table, assert_same_rows, frame, local_files, query, tuples
 
 
 def test_another_csv_reader_gets_the_report_back_from_the_extracts(spark, locations, tmp_path):
@@ -91,6 +97,15 @@ def test_other_sessions_see_the_published_report_until_it_is_published_again(spa
     assert spark.table("published_report").isEmpty()
 
 
+def test_a_report_on_one_month_opens_only_the_facts_of_that_month(spark, locations):
+    warehouse = rebuild(Warehouse(spark, locations["awkward"]))
+    part = read_report_between(warehouse, date(2023, 3, 2), date(2023, 3, 31))
+    months = {path.parent.name for path in local_files(part) if FACT_ORDER.name in path.parts}
+    assert months == {"order_month=2023-03-01"} and not part.isEmpty()
+    whole = read_report(warehouse)
+    assert_same_rows(part, whole.where("order_date BETWEEN '2023-03-02' AND '2023-03-31'"))
+
+
 def test_a_replay_lands_each_lost_misspelled_order_once(warehouse_with):
     # These faulty orders are made up for the test.
     sent = [
@@ -99,14 +114,17 @@ def test_a_replay_lands_each_lost_misspelled_order_once(warehouse_with):
         ["3", "1", "1", "2024-03-09", "1", "5.00 EUR"],
         ["4", "1", "1", "2024-03-09", "1", "$9.00"],
         ["4", "1", "1", "2024-03-09", "1", "7.00"],
+        ["5", "1", "1", "2024-03-09", "1", "1250 300"],
+        ["6", "1", "1", "2024-03-09", "1", "12.50 100"],
+        ["7", "1", "1", "2024-03-09", "1", "1 234 567"],
     ]
     warehouse = warehouse_with({ORDERS_RAW: [[*row, "a.csv", "2024-03-10"] for row in sent]})
     load_feed(warehouse, ORDERS)
-    assert [replay_quarantine(warehouse).count() for _ in range(2)] == [2, 0]
+    assert [replay_quarantine(warehouse).count() for _ in range(2)] == [3, 0]
 
     load_feed(warehouse, ORDERS)
     staged = tuples(warehouse.read(ORDERS.staging), "order_id", "quantity", "sales_amount")
-    assert staged == [(1, 1, 1299), (2, 2, 5), (4, 1, 7)]
+    assert staged == [(1, 1, 1299), (2, 2, 5), (4, 1, 7), (7, 1, 1_234_567)]
 
 
 def test_repairs_leave_first_landings_and_single_facts_and_then_rest(spark, locations):

@@ -1,11 +1,13 @@
 """The shapes of the plans that large tables and hot keys depend on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.entities import ORDERS
+from ordermill.analytics.history import version_history
+from ordermill.entities import CUSTOMERS, ORDERS
 from ordermill.operators import joins
 from ordermill.operators.ordering import accumulate
 from ordermill.operators.staging import latest_valid
@@ -96,6 +98,25 @@ def test_no_task_numbers_a_whole_hot_group(hot_rows, configure, many_partitions)
     assert sizes.agg(F.max("count")).first()[0] < 5_000
 
 
+def test_ordinary_groups_are_walked_after_a_single_shuffle(hot_rows, capsys):
+    plan = _plan(accumulate(hot_rows.where("k > 0"), ["k"], ["id"], {"total": "id"}), capsys)
+    assert plan.count("hashpartitioning") == 1 and "Scan parquet" not in plan
+
+
+def test_the_versions_of_a_hot_id_are_numbered_by_many_tasks(hot_rows, many_partitions):
+    raw = hot_rows.selectExpr(
+        "string(k) AS customer_id",
+        "string(id div 6) AS customer_name",
+        *[f"'text' AS {name}" for name in ("region", "file_name")],
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS load_timestamp",
+    )
+    versions = version_history(raw, CUSTOMERS).where("customer_id = 0")
+    rows = sorted(versions.withColumn("task", F.spark_partition_id()).collect())
+    assert [row[1:3] for row in rows] == [(number + 1, str(number)) for number in range(5_000)]
+    assert [row.valid_to for row in rows] == [*[row.valid_from for row in rows[1:]], None]
+    assert max(Counter(row.task for row in rows).values()) < 2_500
+
+
 @pytest.mark.parametrize(("limit", "join"), [(1_000, "Inner BuildRight"), (999, "SortMergeJoin")])
 def test_exploded_rows_are_never_the_broadcast_side(spark, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", limit)

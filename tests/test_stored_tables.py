@@ -4,18 +4,13 @@ import uuid
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.schemas import (
-    DIM_CUSTOMER,
-    INTEGER,
-    ORDERS_STG,
-    REJECTED_RECORDS,
-    RUN_LOG,
-    TableSpec,
-)
+from ordermill.operators.graph import page_rank
+from ordermill.schemas import INTEGER, ORDERS_STG, REJECTED_RECORDS, RUN_LOG, TableSpec
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialize, materialized
 from ordermill.sources.stored_table import OvertakenError, StoredTable
@@ -93,20 +88,40 @@ def test_compacted_files_each_hold_a_range_of_their_own(spark, tmp_path, many_pa
     assert len(ends) > 2 and ends == sorted(ends)
 
 
-def test_upserts_write_only_changed_rows_until_a_rewrite_pays(spark, warehouse_with):
-    def customers(keys, name):
-        return [[key, key, name, "NORTH", datetime(2024, 1, 1)] for key in keys]
+def test_two_appends_that_want_the_same_number_get_one_each(spark, table, monkeypatch):
+    rival, agree_on = StoredTable(spark, NUMBERS, table.location), table._files.agree_on
 
-    warehouse = warehouse_with({DIM_CUSTOMER: customers(range(8), "old")})
-    table, expected = warehouse.table(DIM_CUSTOMER), dict.fromkeys(range(8), "old")
-    for keys, name in [([1, 8], "a"), ([1, 2], "b"), ([1, 2], "b"), ([8], "c"), ([9], "d")]:
-        table.upsert(frame(spark, DIM_CUSTOMER, customers(keys, name)), label=name)
-        expected |= dict.fromkeys(keys, name)
+    def claim_too_late(path, offer):
+        monkeypatch.undo()
+        rival.append(spark.range(1), "rival")
+        return agree_on(path, offer)
 
-        assert table.row_count() == len(expected)
-        for rows in (table.read(), spark.sql(table.as_sql()), warehouse.clone().read(DIM_CUSTOMER)):
-            assert tuples(rows, "customer_key", "customer_name") == sorted(expected.items())
-    assert [commit.row_count for commit in table.commits()] == [2, 3, 9, 1]
+    monkeypatch.setattr(table._files, "agree_on", claim_too_late)
+    table.append(spark.range(1, 2), "own")
+    for view in (table, rival):
+        assert [(each.number, each.label) for each in view.commits()] == [(1, "rival"), (2, "own")]
+
+
+def test_a_write_that_died_after_its_claim_is_finished_by_the_next(spark, table, monkeypatch):
+    def die(source, target):
+        raise OSError("process went away")
+
+    monkeypatch.setattr(table._files, "ensure_moved", die)
+    with pytest.raises(OSError):
+        table.append(spark.range(1), "monday")
+    restarted = StoredTable(spark, NUMBERS, table.location)
+    assert restarted.commits() == []
+
+    restarted.append(spark.range(1), "monday")
+    restarted.append(spark.range(1, 2), "tuesday")
+    assert _ids(restarted.read()) == [0, 1]
+
+
+def test_a_table_lists_its_writes_only_once(spark, table, monkeypatch):
+    table.append(spark.range(1))
+    monkeypatch.setattr(table._files, "names", None)
+    StoredTable(spark, NUMBERS, table.location).append(spark.range(1, 2))
+    assert (table.version(), table.row_count(), _ids(table.read())) == (2, 2, [0, 1])
 
 
 def test_omitted_columns_take_defaults_that_then_stay(spark, tmp_path):
@@ -151,3 +166,14 @@ def test_intermediate_rows_go_to_the_shared_folder_and_temporary_ones_leave_it(s
     shared = spark.conf.get("spark.checkpoint.dir")
     assert lasting.is_relative_to(shared) and lasting.exists()
     assert temporary.is_relative_to(shared) and not temporary.exists()
+
+
+def test_an_iteration_leaves_only_its_last_result_behind(spark):
+    def stored():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("ordermill-*/*"))
+
+    before = stored()
+    edges = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1 AS weight")
+    ranks = page_rank(spark.range(4).toDF("node"), edges, iterations=5, damping=0.85)
+    assert [score for _, score in ranks.collect()] == [pytest.approx(0.25)] * 4
+    assert len(stored() - before) == 2

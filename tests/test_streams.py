@@ -1,5 +1,6 @@
 """Streams give the results of their SQL however the rows are ordered, split and interrupted."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,14 +17,15 @@ from ordermill.schemas import (
     ORDERS_STG,
     RAW_TABLES,
     REJECTED_RECORDS,
+    Partition,
     TableSpec,
 )
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming import core, orders, runner, sales, stalls
-from ordermill.streaming.runner import finish
+from ordermill.streaming import core, orders, runner, sales
+from ordermill.streaming.runner import finish, start_stream
 from ordermill.streaming.running_table import RunningTable
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, frame, query, tuples
+from tests.support import assert_same_rows, frame, local_files, query, tuples
 
 # For each stream: the tables it follows, the SQL of its result, and how that result is read.
 _CASES = {
@@ -50,12 +52,12 @@ def in_three_waves(spark, warehouse_with, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": "2"})
     tables = awkward_tables(seed=1)
 
-    def start_doomed_stream(warehouse, name, rows, write_batch, *options):
+    def start_doomed_stream(progress, name, rows, write_batch, *options):
         def write_and_fail(batch, label):
             write_batch(batch, label)
             raise OSError("stopped before the progress was saved")
 
-        return runner.start_stream(warehouse, name, rows, write_and_fail, *options)
+        return start_stream(progress, name, rows, write_and_fail, *options)
 
     def feed(name, followed):
         still = {spec: rows for spec, rows in tables.items() if spec not in followed}
@@ -66,8 +68,7 @@ def in_three_waves(spark, warehouse_with, configure, monkeypatch):
                 warehouse.table(spec).append(frame(spark, spec, tables[spec][wave::3]).coalesce(2))
             if wave == 1:
                 with monkeypatch.context() as patch:
-                    for module in (core, orders, sales, stalls):
-                        patch.setattr(module, "start_stream", start_doomed_stream)
+                    patch.setattr(runner, "start_stream", start_doomed_stream)
                     with pytest.raises(StreamingQueryException, match="before the progress"):
                         finish(STREAMS[name](warehouse))
             finish(STREAMS[name](warehouse))
@@ -80,9 +81,62 @@ def in_three_waves(spark, warehouse_with, configure, monkeypatch):
 def test_stream_result_does_not_depend_on_batches(in_three_waves, locations, name):
     followed, statement, read_result = _CASES[name]
     *_, warehouse = in_three_waves(name, followed)
+    expected = query(locations["awkward"], plain_sql(statement))
+    assert_same_rows(read_result(warehouse), expected)
+    if name not in ("customer_matching", "fact_load"):
+        assert_same_rows(pq.read_table(local_files(read_result(warehouse))), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in _CASES if name != "fact_load"])
+def test_a_stream_follows_its_tables_through_a_rewrite_and_compactions(
+    spark, warehouse_with, locations, configure, name
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    (followed, statement, read_result), tables = _CASES[name], awkward_tables(seed=1)
+    warehouse = warehouse_with(tables)
+    finish(STREAMS[name](warehouse))
+    for half in range(2):
+        for table in map(warehouse.table, followed):
+            write = table.append if half else table.replace
+            write(frame(spark, table.spec, tables[table.spec][half::2]).coalesce(1))
+            table.compact()
+        finish(STREAMS[name](warehouse))
     assert_same_rows(read_result(warehouse), query(locations["awkward"], plain_sql(statement)))
 
 
+def test_a_running_stream_stops_when_its_table_is_rewritten(spark, warehouse_with):
+    fact = [1, 1, 1, "2024-01-05", 2, "3.00", "2024-01-06"]
+    warehouse = warehouse_with({FACT_ORDER: [fact]})
+    watching = sales.start_buying_spells(warehouse, every="100 milliseconds")
+    try:
+        watching.processAllAvailable()
+        warehouse.table(FACT_ORDER).truncate()
+        warehouse.table(FACT_ORDER).append(frame(spark, FACT_ORDER, [fact]))
+        with pytest.raises(StreamingQueryException, match="was rewritten"):
+            watching.awaitTermination(120)
+    finally:
+        watching.stop()
+    finish(sales.start_buying_spells(warehouse))
+    assert tuples(sales.buying_spells(warehouse).read(), "orders") == [(1,)]
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_only_a_live_fact_stream_sees_dimensions_change(spark, warehouse_with, locations, live):
+    tables = awkward_tables(seed=1)
+    warehouse = warehouse_with({**tables, ORDERS_STG: []})
+    finish(core.start_fact_load(warehouse, live=live))
+    load_dimensions(warehouse, TRIAL_TIME)
+    warehouse.table(ORDERS_STG).append(frame(spark, ORDERS_STG, tables[ORDERS_STG]))
+    finish(core.start_fact_load(warehouse, live=live))
+
+    if live:
+        expected = query(locations["awkward"], plain_sql("load_core"))
+        assert_same_rows(warehouse.read(FACT_ORDER), expected.select(["order_id", "customer_key"]))
+    else:
+        expected = query(locations["awkward"], plain_sql("stream_fact_load"))
+        assert_same_rows(core.fact_load_outcome(warehouse), expected)
+
+
 def test_upserts_keep_keys_and_ignore_older_rows_that_come_late(in_three_waves, locations):
     keys = set()
     for warehouse in in_three_waves("customers_upsert", [CUSTOMERS_RAW]):
@@ -92,7 +146,7 @@ def test_upserts_keep_keys_and_ignore_older_rows_that_come_late(in_three_waves,
 
     expected = query(locations["awkward"], plain_sql("stream_customer_upsert"))
     assert_same_rows(dimension, expected.drop_columns("customer_key"))
-    assert len(dict(keys)) == expected.num_rows
+    assert len(dict(keys)) == pq.read_table(local_files(dimension)).num_rows == expected.num_rows
     orphans = "SELECT customer_key FROM fact_order ANTI JOIN dim_customer USING (customer_key)"
     orphan_keys = {key for (key,) in tuples(query(locations["awkward"], orphans))}
     assert orphan_keys and not orphan_keys & dict(keys).keys()
@@ -125,21 +179,13 @@ def test_validation_sends_every_row_to_exactly_one_table(spark, locations):
     assert_same_rows(read(orders.UNACCOUNTED_ORDERS), expected(unaccounted))
 
 
-def test_a_running_table_merges_its_parts_before_they_become_many(spark, warehouse_with):
-    table = warehouse_with({}).table(TableSpec("audit", "total", {"id": INTEGER}))
-    total = RunningTable(table, lambda rows: rows.selectExpr("sum(id) AS id"), max_parts=2)
-    for batch in [1, 2, 3, 3, 4]:
-        total.add(spark.range(batch, batch + 1), f"batch-{batch}")
-        assert len(table.paths()) <= 2
-    assert tuples(total.read()) == [(10,)]
-
-
-def test_a_large_running_table_is_not_rewritten_for_a_few_new_rows(spark, warehouse_with):
-    table = warehouse_with({}).table(TableSpec("audit", "seen", {"id": INTEGER}))
-    seen = RunningTable(table, lambda rows: rows.distinct(), max_parts=2)
-    parts = []
-    for first, last in [(0, 100), (99, 101), (101, 102), (102, 200), (200, 201)]:
-        seen.add(spark.range(first, last), f"batch-{first}")
-        parts.append(len(table.paths()))
-    assert parts == [1, 2, 3, 4, 1]
-    assert seen.read().count() == 201
+def test_a_running_table_rewrites_only_the_partitions_that_a_batch_touches(spark, warehouse_with):
+    ranges = Partition.by_id_range("id", range_bits=4)
+    spec = TableSpec("audit", "seen", {"id": INTEGER, "n": INTEGER}, partition=ranges)
+    table = warehouse_with({}).table(spec)
+    seen = RunningTable(table, lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    for first, last in [(-16, 40), (39, 41), (39, 41), (0, 0)]:
+        seen.add(spark.range(first, last).selectExpr("id", "1L AS n"), f"batch-{first}")
+
+    assert [commit.row_count for commit in table.commits()] == [56, 9, 0]
+    assert tuples(seen.read()) == [(number, 1 + (number == 39)) for number in range(-16, 41)]
