@@ -146,5 +146,6 @@ def test_toxic_texts_are_told_from_held_out_and_odd_ones(spark, as_if_large):
 def test_without_both_classes_every_text_gets_the_same_score(spark, labels, score):
     rows = documents(spark, [(1, prose(1)), (2, None), (3, "grox")])
     model = train_toxicity(rows, _labels(spark, labels))
-    assert [row.score for row in score_toxicity(rows, model).collect()] == [pytest.approx(score)] * 3
+    scores = [row.score for row in score_toxicity(rows, model).collect()]
+    assert scores == pytest.approx([score] * 3)
     assert score_toxicity(documents(spark, []), model).collect() == []

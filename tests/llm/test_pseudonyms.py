@@ -56,7 +56,7 @@ def test_a_surrogate_is_found_again_as_the_same_kind(text, kind, written):
 
     (again,) = find_mentions(text.replace(written, spelled))
     assert (again.kind, again.value) == (kind, surrogate)
-    others = [propose(b"another key", kind, mention.value, 0), propose(_KEY, kind, mention.value, 1)]
+    others = [propose(b"other key", kind, mention.value, 0), propose(_KEY, kind, mention.value, 1)]
     assert len({mention.value, surrogate, *others}) == 4
     if not kind.startswith("ip"):
         assert re.sub(r"\w", "x", spelled) == re.sub(r"\w", "x", written)

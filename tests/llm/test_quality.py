@@ -41,8 +41,8 @@ def test_statistics_count_whole_texts(spark):
     pieces = ["a ", "a ", "a ", "b\t", "a\n", "\r\n", "É|", "😀 "]
     texts = ["".join(chance.choices(pieces, k=size)) for size in range(150)]
     texts += [row[1] for row in odd_rows()] + ["a " * 8, "a " * 9, "ab c " * 4 + "a bc " * 4]
-    rows = documents(spark, list(enumerate(texts))).select("text", text_statistics().alias("counts"))
-    for text, counts in rows.collect():
+    rows = documents(spark, list(enumerate(texts)))
+    for text, counts in rows.select("text", text_statistics()).collect():
         assert counts.asDict() == _statistics(text)
 
 

@@ -31,7 +31,8 @@ def test_impossible_tables_are_refused(shards, size):
 
 
 def test_rows_are_placed_by_one_lookup_and_no_shuffle(spark, as_if_large, capsys):
-    placed, table = assign_shards(spark.range(500), ["id"], range(5), 503), fill_table(range(5), 503)
+    placed = assign_shards(spark.range(500), ["id"], range(5), 503)
+    table = fill_table(range(5), 503)
     for row in placed.collect():
         hashed = int.from_bytes(xxh64_digest(row.id.to_bytes(8, "little"), 42), signed=True)
         assert (row.slot, row.shard) == (hashed % 503, table[hashed % 503])
