@@ -15,30 +15,23 @@ from ordermill.sources.scratch import scratch_folder
 Batches = Iterator[pa.RecordBatch]
 
 # Text is worked on in chunks of this size, as its index arrays take many times its bytes.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 6 << 20
+# A batch ends with the row that passes this limit, so the limit is set somewhat below a chunk.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _applications_with_code: set[str] = set()
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Make the library importable in tasks, whether or not it is installed on the executors."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_code:
-        return
-    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'code')}.zip"
-    files = Files(spark, path)
-    files.create(path, content.getvalue())
-    context.addPyFile(files.absolute(path))
-    _applications_with_code.add(context.applicationId)
+def prepare_session(spark: SparkSession) -> None:
+    """Let tasks import the library, and keep Arrow batches small unless their size has been set."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(CHUNK_BYTES // 4 * 3))
+    _ship_code(spark)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses the library."""
-    ship_code(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -103,3 +96,18 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return np.zeros(len(wanted), np.int64)
     positions = np.searchsorted(keys, wanted)
     return np.where(keys.take(positions, mode="clip") == wanted, positions, len(keys))
+
+
+def _ship_code(spark: SparkSession) -> None:
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_code:
+        return
+    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{scratch_folder(spark, 'code')}.zip"
+    files = Files(spark, path)
+    files.create(path, content.getvalue())
+    context.addPyFile(files.absolute(path))
+    _applications_with_code.add(context.applicationId)

@@ -166,18 +166,21 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _count_pairs(vocabulary: Broadcast, batches: Batches) -> Batches:
-    def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        columns = np.unique(np.concatenate(pairs), return_counts=True)
-        return pa.record_batch(list(columns), ["pair", "count"])
-
     waiting = []
+
+    def count_waiting() -> pa.RecordBatch:
+        pairs = np.concatenate(waiting)
+        waiting.clear()
+        pairs.sort()
+        starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        return pa.record_batch({"pair": pairs[starts], "count": np.diff(starts, append=len(pairs))})
+
     for chunk in text_chunks(batches):
         waiting.append(Words.of(chunk["text"], verbatim=True).bigrams(vocabulary.value)[0])
         if sum(map(len, waiting)) >= _PAIRS_AT_ONCE:
-            yield counted(waiting)
-            waiting = []
+            yield count_waiting()
     if waiting:
-        yield counted(waiting)
+        yield count_waiting()
 
 
 def _score_common(tables: Broadcast, batches: Batches) -> Batches:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import kd_tree
-from ordermill.llm.batches import ship_code
+from ordermill.llm.batches import prepare_session
 from ordermill.operators.ordering import top_per_key
 from ordermill.operators.partitioning import spread
 from ordermill.sources.scratch import Succession, materialized
@@ -51,7 +51,7 @@ def top_k_search(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
-    ship_code(spark)
+    prepare_session(spark)
     with materialized(_numbered(vectors)) as vectors, materialized(_numbered(queries)) as queries:
         shards = max(-(-vectors.count() // shard_size), spark.sparkContext.defaultParallelism)
         blocks = max(-(-queries.count() // block_size), 1)
