@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import WORD, whole_text
 from ordermill.llm.robust_covariance import chi_square_quantile, fit_models, squared_distance
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialized
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -73,11 +73,12 @@ def judge_quality(
     a minimum-covariance-determinant estimate on the share ``support``. A document is rejected if a
     normal vector would exceed its Mahalanobis ``distance`` only with ``tail_probability``.
 
-    A source with fewer than ``min_group`` documents of a language is judged by the estimate for the
+    Equal vectors count once in the fit, so that a large group of copies does not become the norm. A
+    source with fewer than ``min_group`` vectors in a language is judged by the estimate for the
     whole language. If that has too few as well, the distance is null and the document is kept.
 
     A null or blank text fails the base rules. A null language or source is a group of its own.
-    Every row is counted and judged, also if its id is null or it repeats; equal texts of a group
+    Every row is judged, also if its id is null or it repeats; equal texts of a group
     get the same verdict. No rows give no rows. Other columns are ignored.
     """
     counted = documents.select(
@@ -92,10 +93,10 @@ def judge_quality(
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR {too_repetitive}"))
         .withColumn("vector", F.expr(f"if(base_failed, NULL, array({', '.join(_COORDINATES)}))"))
     )
-    vectors = rows.where("NOT base_failed").selectExpr(
-        "explode(array(language, group)) AS group", "vector"
-    )
-    models = fit_models(vectors, list(_COORDINATES.values()), support, min_group)
+    distinct = rows.where("NOT base_failed").select("language", "group", "vector").distinct()
+    with materialized(distinct) as distinct:
+        vectors = distinct.selectExpr("explode(array(language, group)) AS group", "vector")
+        models = fit_models(vectors, list(_COORDINATES.values()), support, min_group)
 
     has_model = models.selectExpr("group", "true AS has_model")
     judged = (

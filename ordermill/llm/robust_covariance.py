@@ -20,6 +20,8 @@ from ordermill.sources.scratch import Succession
 
 # Squared distances are counted in bins that are each 3% wider than the one before.
 _BINS_PER_E = 32
+# Coordinates are counted at so many points per least deviation.
+_GRID_POINTS = 8
 # A model is a few dozen numbers, so this many are some tens of megabytes.
 _MAX_BROADCAST_MODELS = 100_000
 # The interquartile range of the standard normal distribution.
@@ -82,19 +84,26 @@ def _triangle(dimensions: int) -> list[tuple[int, int]]:
 
 
 def _quartile_models(vectors: DataFrame, least: Sequence[float], min_rows: int) -> DataFrame:
-    """A start that outliers cannot pull away: medians, and interquartile ranges as deviations."""
+    """A start that outliers cannot pull away: medians, and interquartile ranges as deviations.
+
+    The values are first counted on a grid, so that the quartiles are taken from short histograms.
+    """
     axes = range(len(least))
-    quartiles = [
-        F.expr(f"percentile_approx(vector[{axis}], array(0.25, 0.5, 0.75), 1000) AS q{axis}")
-        for axis in axes
-    ]
+    spacing = F.get(F.lit([deviation / _GRID_POINTS for deviation in least]), "axis")
+    histograms = (
+        vectors.select("group", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("group", "axis", (F.rint(F.col("value") / spacing) * spacing).alias("value"))
+        .count()
+    )
+    percentiles = "percentile(value, array(0.25, 0.5, 0.75), count)"
+    quartiles = [F.expr(f"{percentiles} FILTER (WHERE axis = {axis}) AS q{axis}") for axis in axes]
     whitener = [
         f"1 / hypot((q{row}[2] - q{row}[0]) / {_NORMAL_IQR}D, {least[row]}D)"
         if row == column
         else "0D"
         for row, column in _triangle(len(least))
     ]
-    groups = vectors.groupBy("group").agg(F.count("*").alias("rows"), *quartiles)
+    groups = histograms.groupBy("group").agg((F.sum("count") / len(least)).alias("rows"), *quartiles)
     return groups.where(F.col("rows") >= min_rows).selectExpr(
         "group",
         f"array({', '.join(f'q{axis}[1]' for axis in axes)}) AS centre",

@@ -86,6 +86,7 @@ def test_documents_are_judged_by_their_own_language_and_source(spark):
         "over 30% repeats": (f"{prose(1, 15)} {prose(908, 69)} {prose(1, 15)}", None, "a", False),
     }
     rows += [(1000 + n, *case[:3]) for n, case in enumerate(special.values())]
+    rows += [(1001, *special["shouting"][:3])] * 100
     kept = dict(judge_quality(documents(spark, rows)).select("doc_id", "kept").collect())
 
     verdicts = {name: kept.pop(1000 + n) for n, name in enumerate(special)}
