@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 Its result is stored as Parquet in the shared scratch folder, where the next stage reads it.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from ordermill.llm import jobs
 from ordermill.llm.pseudonyms import pseudonymize
 from ordermill.llm.quality import drop_low_quality
 from ordermill.llm.simhash import drop_near_duplicates
+from ordermill.session import build_session
 from ordermill.sources.scratch import Succession
 
 
@@ -57,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

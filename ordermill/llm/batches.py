@@ -1,6 +1,7 @@
 """Running numpy code on Arrow batches inside Spark tasks."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -19,6 +20,7 @@ CHUNK_BYTES = 6 << 20
 # A batch ends with the row that passes this limit, so the limit is set somewhat below a chunk.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_shipping = threading.Lock()
 _applications_with_code: set[str] = set()
 
 
@@ -26,7 +28,8 @@ def prepare_session(spark: SparkSession) -> None:
     """Let tasks import the library, and keep Arrow batches small unless their size has been set."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(CHUNK_BYTES // 4 * 3))
-    _ship_code(spark)
+    with _shipping:
+        _ship_code(spark)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -95,7 +95,9 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Give each document's statistics, and whether it fits its language and source."""
-    return judge_quality(read_documents(spark, location)).drop("key")
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    judged = judge_quality(read_documents(spark, location))
+    return judged.select("doc_id", *base, "kept", "distance")
 
 
 def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
@@ -113,7 +115,8 @@ def training_mix(documents: DataFrame) -> Mix:
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of sequences of 2048 tokens, with their ``ids`` and the checksum ``ids_crc32``."""
     pieces = pack_pieces(documents, tokenizer_file(), end_id=1, window=2048)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    piece = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*piece, "sequence_id", "offset", "ids")
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -108,9 +108,8 @@ def train_toxicity(
     class_sizes = dict(labels.groupBy("toxic").count().collect())
     sampled = top_per_key(labels, ["toxic"], [F.xxhash64("doc_id")], max_per_class)
     examples = ids_and_texts(documents).join(F.broadcast(sampled.drop("position")), "doc_id")
-    examples = examples.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
 
-    with materialized(examples) as examples:
+    with materialized(examples.select("text", "toxic").distinct()) as examples:
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
         sentence = F.explode(F.split("text", _SENTENCE_END)).alias("text")
         with materialized(examples.where(~calibrates).select(sentence, "toxic").distinct()) as rows:
