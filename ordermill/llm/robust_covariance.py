@@ -103,8 +103,8 @@ def _quartile_models(vectors: DataFrame, least: Sequence[float], min_rows: int)
         else "0D"
         for row, column in _triangle(len(least))
     ]
-    groups = histograms.groupBy("group").agg((F.sum("count") / len(least)).alias("rows"), *quartiles)
-    return groups.where(F.col("rows") >= min_rows).selectExpr(
+    groups = histograms.groupBy("group").agg(F.sum("count").alias("values"), *quartiles)
+    return groups.where(F.col("values") >= min_rows * len(least)).selectExpr(
         "group",
         f"array({', '.join(f'q{axis}[1]' for axis in axes)}) AS centre",
         f"array({', '.join(whitener)}) AS whitener",
