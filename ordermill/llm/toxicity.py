@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import Batches, find_sorted, map_batches, owners, text_chunks
 from ordermill.llm.corpus import ids_and_texts
 from ordermill.llm.words import RESERVED_IDS, Words
-from ordermill.operators.ordering import top_per_key
 from ordermill.sources.scratch import materialized
 
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
@@ -106,8 +105,9 @@ def train_toxicity(
     labels = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     class_sizes = dict(labels.groupBy("toxic").count().collect())
-    sampled = top_per_key(labels, ["toxic"], [F.xxhash64("doc_id")], max_per_class)
-    examples = ids_and_texts(documents).join(F.broadcast(sampled.drop("position")), "doc_id")
+    sizes = np.array([class_sizes.get(label, 0) for label in (0, 1)])
+    ordinary, toxic = (_sample(labels, label, sizes[label], max_per_class) for label in (0, 1))
+    examples = ids_and_texts(documents).join(F.broadcast(ordinary.union(toxic)), "doc_id")
 
     with materialized(examples.select("text", "toxic").distinct()) as examples:
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
@@ -123,7 +123,6 @@ def train_toxicity(
         )
         unseen = _with_log_ratio(examples.where(calibrates), "toxic", model).toArrow()
 
-    sizes = np.array([class_sizes.get(label, 0) for label in (0, 1)])
     unseen = unseen.sort_by([("log_ratio", "ascending"), ("toxic", "ascending")])
     slope, intercept = _calibrate(unseen["log_ratio"].to_numpy(), unseen["toxic"].to_numpy(), sizes)
     return replace(model, slope=slope, intercept=intercept)
@@ -141,6 +140,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
+def _sample(labels: DataFrame, label: int, size: int, limit: int) -> DataFrame:
+    """At most ``limit`` of a class's ``size`` rows. The filter leaves only about so many to sort."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(int(size), 1)))
+    drawn = labels.where((F.col("toxic") == label) & (lot < limit))
+    return drawn.orderBy(lot, "doc_id").limit(limit)
+
+
 def _with_log_ratio(rows: DataFrame, carried: str, model: ToxicityModel) -> DataFrame:
     models = rows.sparkSession.sparkContext.broadcast(model.language_models)
 
