@@ -106,7 +106,7 @@ _FORMATS: list[tuple[str, str, Callable[[str], str | None]]] = [
     ("ipv6", r"(?<![\w:])(?P<it>[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7})(?!\w)", _ipv6),
     ("ipv4", r"(?<!\w|[0-9]\.)(?P<it>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])", _ipv4),
     ("national_id", r"(?<![\w-])(?P<it>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])", _without_separators),
-    ("phone", r"(?<!\w)(?P<it>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?!\w)", _phone),
+    ("phone", r"(?<!\w)(?P<it>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b", _phone),
     ("card", r"(?<![\w+]|[0-9][.,])(?P<it>[0-9]{16}|[3-6][0-9]{12,18})(?!\w)", _card),
     ("card", r"(?<![\w+-])(?P<it>[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})(?![\w-])", _card),
     ("card", r"(?<![\w+-])(?P<it>3[0-9]{3}([ -])[0-9]{6}\2[0-9]{5})(?![\w-])", _card),
