@@ -13,6 +13,7 @@ run side by side: each claims the next number before its renaming, and only one
 that depends on the table's rows fails if another write overtakes it.
 """
 
+import io
 import threading
 import uuid
 from collections import defaultdict
@@ -22,10 +23,13 @@ from datetime import datetime
 from functools import cached_property, reduce
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ordermill.functions.expressions import typed_literal
 from ordermill.functions.times import timestamp, utc_now
 from ordermill.schemas import TableSpec
 from ordermill.sources.files import NO_SUCCESS_MARKER, Files
@@ -205,11 +209,17 @@ class StoredTable:
         return self._commit(APPEND, rows, label, now, based_on)
 
     def append_row(self, **values: object) -> Commit:
-        """Add a single row, given by column name. Other columns take their default, or null."""
-        defaulted = {self.spec.uuid_column, self.spec.time_column}
-        row = {**dict.fromkeys(self.spec.columns.keys() - defaulted), **values}
-        fields = [typed_literal(row[name], self.spec.columns[name]).alias(name) for name in row]
-        return self.append(self.spark.range(1, numPartitions=1).select(*fields))
+        """Add a single row, given by column name. Other columns take their default, or null.
+
+        Its file is written directly, so logging costs no Spark job and works without executors.
+        """
+        row = {self.spec.uuid_column: uuid.uuid4(), self.spec.time_column: utc_now(), **values}
+        texts = [None if row.get(name) is None else str(row[name]) for name in self.spec.columns]
+        table = pa.table([pa.array([text], "string") for text in texts], list(self.spec.columns))
+        write_id, content = uuid.uuid4().hex, io.BytesIO()
+        pq.write_table(table.cast(to_arrow_schema(StructType.fromDDL(self.spec.ddl))), content)
+        self._files.create(f"{self.location}/_writing-{write_id}/row.parquet", content.getvalue())
+        return self._publish(write_id, APPEND, 1, write_id, based_on=None)
 
     def replace(
         self,
@@ -260,15 +270,19 @@ class StoredTable:
         rows = self._arrange(self._conform(rows, now or utc_now()), kind)
         rows = rows.observe(written, F.expr("count(*) AS rows"))
         self._save(rows, f"{self.location}/_writing-{write_id}")
+        return self._publish(write_id, kind, written.get["rows"], label or write_id, based_on)
 
-        label = label or write_id
+    def _publish(
+        self, write_id: str, kind: str, row_count: int, label: str, based_on: int | None
+    ) -> Commit:
+        """Claim the next number for a complete folder, as often as others get there first."""
         while True:
             commits = self.commits()
             if own := [commit for commit in commits if commit.label == label]:
                 return own[0]
             if based_on not in (None, last_number(commits)):
                 raise OvertakenError(f"something else has written to {self.location} meanwhile")
-            commit = Commit(last_number(commits) + 1, kind, written.get["rows"], label)
+            commit = Commit(last_number(commits) + 1, kind, row_count, label)
             offer = f"_writing-{write_id}/{commit.folder}"
             claim = self._files.agree_on(self._claim(commit.number), offer)
             # Whoever won has complete files. Renaming them here means no wait for a dead writer.
