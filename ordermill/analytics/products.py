@@ -76,7 +76,7 @@ def unit_price_outliers(report: DataFrame, factor: int = 3, min_orders: int = 5)
         per_unit("sales_amount", "quantity").alias("unit_price"),
     )
     prices = priced.groupBy("product_id", "unit_price").count()
-    prices = accumulate(prices, ["product_id"], ["unit_price"], {"up_to": "count"})
+    prices = materialize(accumulate(prices, ["product_id"], ["unit_price"], {"up_to": "count"}))
     sizes = prices.groupBy("product_id").agg(F.sum("count").alias("orders"))
     medians = (
         join_per_key(prices, sizes.where(f"orders >= {min_orders}"), "product_id")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import as_lookup, join_per_key, overall
-from ordermill.operators.ordering import accumulate, count_out, top_per_key
+from ordermill.operators.ordering import accumulate_in_slices, count_out, top_per_key
 from ordermill.operators.partitioning import spread
 from ordermill.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def recommend(history: DataFrame, count: int = 10, prior_purchases: float = 10.0
     shelved = bought.withColumn("shelf", F.expr("explode(array(xxhash64(category), NULL))"))
 
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    places = accumulate(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
+    places = accumulate_in_slices(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
     visits = _visits(shelved, places, count, prior_purchases)
 
     # A shelf offers `count` new products at least as good as the one at its `depth`. What scores

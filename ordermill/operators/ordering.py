@@ -46,11 +46,11 @@ def accumulate(
     to take from the row before. With no ``by``, all rows are one group.
 
     A group with more than one task's share of the rows is cut into slices. All others go through
-    a plain window, and so are shuffled once.
+    a plain window, and so are shuffled once. Store the result if you use it more than once.
     """
     totals, previous = dict(totals or {}), dict(previous or {})
     if not by:
-        return _accumulate_in_slices(rows, by, order, totals, previous)
+        return accumulate_in_slices(rows, by, order, totals, previous)
 
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
     task_share = overall(sizes, F.sum("_size")) / shuffle_partitions(rows)
@@ -59,52 +59,26 @@ def accumulate(
     walked = _walk(Window.partitionBy(*by).orderBy(*order), totals, previous)
     if hot.isEmpty():
         return rows.select("*", *walked)
+    rows = materialize(rows)
     ordinary, large = (join_per_key(rows, hot, by, how) for how in ("left_anti", "left_semi"))
-    sliced = _accumulate_in_slices(large, by, order, totals, previous)
+    sliced = accumulate_in_slices(large, by, order, totals, previous)
     return ordinary.select("*", *walked).unionByName(sliced)
 
 
-def count_out(rows: DataFrame, count: str, number: str, per_task: int = 100_000) -> DataFrame:
-    """Repeat each row ``count`` times, at least once, with the new column ``number`` from 1.
-
-    A row with more than ``per_task`` repeats is first cut into runs that go to different tasks.
-    """
-
-    def numbers(first: str, last: str) -> Column:
-        return F.explode(F.expr(f"sequence(CAST({first} AS bigint), {last})"))
-
-    few = rows.where(f"{count} <= {per_task}").withColumn(number, numbers("1", count))
-    runs = rows.where(f"{count} > {per_task}").withColumn(
-        "_first", F.explode(F.expr(f"sequence(1, {count}, {per_task})"))
-    )
-    many = spread(runs, *runs.columns).withColumn(
-        number, numbers("_first", f"least(_first + {per_task - 1}, {count})")
-    )
-    return few.unionByName(many.drop("_first"))
-
-
-def _walk(
-    window: WindowSpec, totals: Mapping[str, str], previous: Mapping[str, str]
-) -> list[Column]:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return [
-        F.row_number().over(window).cast("long").alias("position"),
-        *[F.zeroifnull(F.sum(source).over(so_far)).alias(name) for name, source in totals.items()],
-        *[F.lag(source).over(window).alias(name) for name, source in previous.items()],
-    ]
-
-
-def _accumulate_in_slices(
+def accumulate_in_slices(
     rows: DataFrame,
     by: Sequence[str],
     order: Order,
-    totals: Mapping[str, str],
-    previous: Mapping[str, str],
+    totals: Mapping[str, str] | None = None,
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Cut the ordered rows into slices of about equal size, and run a window within each.
+    """``accumulate`` for rows whose groups are known to be few and large. The result is stored.
 
-    A group that continues over a cut is then corrected by what it had reached before the cut.
+    The ordered rows are cut into slices of about equal size, and a window runs within each. A
+    group that continues over a cut is then corrected by what it had reached before the cut.
     """
+    totals, previous = dict(totals or {}), dict(previous or {})
+
     # With the source partition as the last sort key, even a run of equal rows can be cut. Unlike
     # a random number it is the same when a task is retried. Each slice is then passed on whole:
     # the shuffle that the window would add could hash several slices into one task.
@@ -134,6 +108,36 @@ def _accumulate_in_slices(
     )
 
 
+def count_out(rows: DataFrame, count: str, number: str, per_task: int = 100_000) -> DataFrame:
+    """Repeat each row ``count`` times, at least once, with the new column ``number`` from 1.
+
+    A row with more than ``per_task`` repeats is first cut into runs that go to different tasks.
+    """
+
+    def numbers(first: str, last: str) -> Column:
+        return F.explode(F.expr(f"sequence(CAST({first} AS bigint), {last})"))
+
+    few = rows.where(f"{count} <= {per_task}").withColumn(number, numbers("1", count))
+    runs = rows.where(f"{count} > {per_task}").withColumn(
+        "_first", F.explode(F.expr(f"sequence(1, {count}, {per_task})"))
+    )
+    many = spread(runs, *runs.columns).withColumn(
+        number, numbers("_first", f"least(_first + {per_task - 1}, {count})")
+    )
+    return few.unionByName(many.drop("_first"))
+
+
+def _walk(
+    window: WindowSpec, totals: Mapping[str, str], previous: Mapping[str, str]
+) -> list[Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return [
+        F.row_number().over(window).cast("long").alias("position"),
+        *[F.zeroifnull(F.sum(source).over(so_far)).alias(name) for name, source in totals.items()],
+        *[F.lag(source).over(window).alias(name) for name, source in previous.items()],
+    ]
+
+
 def _carry_groups(
     local: DataFrame, by: Sequence[str], sums: Sequence[str], previous: Mapping[str, str]
 ) -> DataFrame:
