@@ -165,7 +165,8 @@ def archive(warehouse: Warehouse, options: Options) -> None:
 def erase(warehouse: Warehouse, options: Options) -> None:
     """Erase the names of the customers whose last order was before a day."""
     outcome = erasure.erase_expired_customers(warehouse, options.before)
-    print(f"{outcome.customers.count()} customers are erased. Now expire the Parquet files under:")
+    print(f"{outcome.customers.count()} customers are erased.")
+    print("Once every load and stream has run again, expire the Parquet files under:")
     print(*outcome.superseded_paths, sep="\n")
 
 
