@@ -122,7 +122,8 @@ def files_led_by(spark: SparkSession, uris: Collection[str]) -> list[str]:
     """
     whole_files = {uri: _whole_file(uri) for uri in uris}
     folders = {unquote(whole) for uri, whole in whole_files.items() if whole != uri}
-    parts = spark.read.text(_as_patterns(folders), recursiveFileLookup=True).inputFiles()
+    reader = spark.read.option("recursiveFileLookup", True)
+    parts = reader.text(_as_patterns(folders)).inputFiles() if folders else []
     # Only the paths are compared, as a scheme and host may be spelled in several ways.
     descending = sorted((urlsplit(part).path for part in parts), reverse=True)
     first_parts = set({_whole_file(part): part for part in descending}.values())
