@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from ordermill.llm.batches import Batches, map_batches, text_chunks
+from ordermill.llm.batches import Batches, map_batches, offsets_of, owners, text_chunks
 from ordermill.llm.corpus import row_key, whole_text
-from ordermill.llm.vantage_tree import HALVES, close_pairs, grow_router, route
+from ordermill.llm.vantage_tree import HALVES, Router, close_pairs, grow_router, route
 from ordermill.operators.graph import connected_components
 from ordermill.operators.joins import join_per_key
 from ordermill.operators.ordering import first_per_key
@@ -24,7 +24,11 @@ _SHINGLES_AT_ONCE = 65_535
 # The routing trees are grown on a sample. It affects the balance of the shards, never the result.
 _SAMPLE_PER_SHARD = 32
 _MAX_SAMPLE = 4_000_000
+# A shard is searched in blocks that each have up to this many shard sizes of its visitors.
+_VISITOR_SHARE = 2
+_BATCHES_PER_WALK = 10
 _PAIRS_AT_ONCE = 1_000_000
+_ROUTED_SCHEMA = "shard long, block long, half long, fingerprint long, is_resident boolean"
 
 _Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -110,45 +114,68 @@ def _search(
     distinct: DataFrame, radius: int, shard_size: int, condense: Callable[[int, _Pairs], _Pairs]
 ) -> DataFrame:
     """Route stored, distinct fingerprints to shards; give what ``condense`` makes of pairs."""
-    context, points = distinct.sparkSession.sparkContext, distinct.select("fingerprint")
+    points = distinct.select("fingerprint", F.xxhash64("fingerprint").alias("lot"))
+    plan = distinct.sparkSession.sparkContext.broadcast(_plan_shards(points, radius, shard_size))
+
+    def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("fingerprint")
+        values, is_resident = rows["fingerprint"].to_numpy(), rows["is_resident"].to_numpy()
+        pairs = close_pairs(_unsigned(rows), is_resident, rows["half"][0].as_py(), radius)
+        if rows["block"][0].as_py():
+            # The residents are in every block, but their own pairs count in the first alone.
+            pairs = ((left[~is_resident[left]], right[~is_resident[left]]) for left, right in pairs)
+        for left, right in condense(len(rows), pairs):
+            yield pa.record_batch({"left": values[left], "right": values[right]})
+
+    routed = map_batches(points, partial(_route, plan), _ROUTED_SCHEMA)
+    return routed.groupBy("shard", "block").applyInArrow(search_block, "left long, right long")
+
+
+def _plan_shards(
+    points: DataFrame, radius: int, shard_size: int
+) -> tuple[list[Router], np.ndarray]:
+    """The routing tree of each half, and the number of blocks that each shard's visitors need."""
     total = max(points.count(), 1)
-    shards = max(-(-total // shard_size), context.defaultParallelism)
+    shards = max(-(-total // shard_size), points.sparkSession.sparkContext.defaultParallelism)
     one_in = -(-total // min(shards * _SAMPLE_PER_SHARD, _MAX_SAMPLE))
-    sampled = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0)
-    sample = np.sort(_unsigned(sampled.toArrow()))
+    sample = np.sort(_unsigned(points.where(F.col("lot") % one_in == 0).toArrow()))
     numbers = count()
     routers = [
         grow_router(sample, half, radius, len(sample) // shards, numbers)
         for half in range(len(HALVES))
     ]
-    schema = "shard long, half long, fingerprint long, is_resident boolean"
-    routed = map_batches(points, partial(_route, context.broadcast(routers)), schema)
-
-    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches).sort_by("fingerprint")
-        values, is_resident = shard["fingerprint"].to_numpy(), shard["is_resident"].to_numpy()
-        pairs = close_pairs(_unsigned(shard), is_resident, shard["half"][0].as_py(), radius)
-        for left, right in condense(len(shard), pairs):
-            yield pa.record_batch({"left": values[left], "right": values[right]})
-
-    return routed.groupBy("shard").applyInArrow(search_shard, "left long, right long")
+    blocks = np.ones(next(numbers), np.int64)
+    for router in routers:
+        for shard, _, is_resident in route(router, sample):
+            blocks[shard] += (~is_resident).sum() * one_in // (_VISITOR_SHARE * shard_size)
+    return routers, blocks
 
 
 def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _route(routers: Broadcast, batches: Batches) -> Batches:
-    for batch in filter(len, batches):
-        for half, router in enumerate(routers.value):
-            shards, points, is_resident = zip(*route(router, _unsigned(batch)), strict=True)
-            shards = np.repeat(shards, [len(each) for each in points])
+def _route(plan: Broadcast, batches: Batches) -> Batches:
+    """Send a resident to all blocks of its shard, and a visitor to one of them by its lot."""
+    routers, blocks = plan.value
+    # Walking a large tree takes its time however few points do it, so many batches go together.
+    while some := list(islice(filter(len, batches), _BATCHES_PER_WALK)):
+        batch = pa.concat_batches(some)
+        lots = batch["lot"].to_numpy()
+        for half, router in enumerate(routers):
+            shards, members, is_resident = zip(*route(router, _unsigned(batch)), strict=True)
+            shards = np.repeat(shards, [len(each) for each in members])
+            members, is_resident = np.concatenate(members), np.concatenate(is_resident)
+            first_block = np.where(is_resident, 0, lots[members] % blocks[shards])
+            offsets = offsets_of(np.where(is_resident, blocks[shards], 1))
+            copies = owners(offsets)
             yield pa.record_batch(
                 {
-                    "shard": shards,
-                    "half": np.full(len(shards), half),
-                    "fingerprint": np.concatenate(points).view(np.int64),
-                    "is_resident": np.concatenate(is_resident),
+                    "shard": shards[copies],
+                    "block": first_block[copies] + np.arange(len(copies)) - offsets[copies],
+                    "half": np.full(len(copies), half),
+                    "fingerprint": batch["fingerprint"].take(members[copies]),
+                    "is_resident": is_resident[copies],
                 }
             )
 

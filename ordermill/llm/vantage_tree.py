@@ -68,17 +68,18 @@ def grow_router(
 
 
 def route(router: Router, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard that some of the points reach, those points, and which of them reside there."""
-    pending = [(router, points, np.ones(len(points), bool))]
+    """Each shard that some points reach, their positions, and which of them reside there."""
+    pending = [(router, np.arange(len(points)), np.ones(len(points), bool))]
     while pending:
-        node, points, is_resident = pending.pop()
+        node, members, is_resident = pending.pop()
         if isinstance(node, int):
-            yield node, points, is_resident
+            yield node, members, is_resident
             continue
         split, *children = node
-        for child, (goes, resides) in zip(children, split.sides(points, is_resident), strict=True):
+        sides = split.sides(points[members], is_resident)
+        for child, (goes, resides) in zip(children, sides, strict=True):
             if len(resides):
-                pending.append((child, points[goes], resides))
+                pending.append((child, members[goes], resides))
 
 
 def close_pairs(

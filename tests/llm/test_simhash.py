@@ -52,7 +52,7 @@ def _shards(points, sample, radius, per_shard):
     for half in (0, 1):
         router = grow_router(sample, half, radius, per_shard, numbers)
         for _, members, is_resident in route(router, points):
-            yield half, members, is_resident
+            yield half, points[members], is_resident
 
 
 def _corpus():
@@ -82,10 +82,12 @@ def test_shards_are_balanced_and_overlap_only_in_part():
     assert sum(len(members) for _, members, _ in shards) < 8 * len(points)
 
 
-def test_pairs_are_found_across_shards(spark, as_if_large):
+@pytest.mark.parametrize("shard_size", [100, 10])
+def test_pairs_are_found_across_shards_and_their_blocks(spark, as_if_large, shard_size):
     points = _clustered_points()[::2]
     values = [*points.view(np.int64).tolist() * 2, None]
-    pairs = close_fingerprints(spark.createDataFrame(pa.table({"fingerprint": values})), 3, 100)
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
+    pairs = close_fingerprints(fingerprints, 3, shard_size)
     found = Counter(frozenset(end % 2**64 for end in pair) for pair in pairs.collect())
     assert found == _all_close_pairs(points, 3)
 
