@@ -24,7 +24,8 @@ from ordermill.llm.grammar import Grammar, pack_bits, unpack_bits
 from ordermill.llm.tokens import encoder_for, share_tokenizer
 
 _SHARD_SCHEMA = (
-    "part long, part_offset long, n_tokens long, doc_ids array<long>, doc_lengths binary, "
+    "part long, part_offset long, n_tokens long, "
+    "first_doc_id long, last_doc_id long, doc_ids array<long>, doc_lengths binary, "
     "terminals long, rules binary, expansion_lengths binary, sequence binary"
 )
 _PART_SCHEMA = "part long, part_start long"
@@ -69,13 +70,18 @@ def write_token_store(
     spark.createDataFrame(parts).coalesce(1).write.parquet(f"{path}/parts")
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, only: range | None = None) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
 
-    The ids are little-endian unsigned 32-bit integers, and include the end id.
+    The ids are little-endian unsigned 32-bit integers, and include the end id. Given ``only`` a
+    range of consecutive document ids, no other shards than theirs are decoded.
     """
-    schema = "doc_id long, start long, n_tokens long, ids binary"
-    return map_batches(_shards(spark, path), _decode_documents, schema)
+    shards, schema = _shards(spark, path), "doc_id long, start long, n_tokens long, ids binary"
+    if only is None:
+        return map_batches(shards, _decode_documents, schema)
+    shards = shards.where(f"last_doc_id >= {only.start}L AND first_doc_id <= {only.stop - 1}L")
+    documents = map_batches(shards, _decode_documents, schema)
+    return documents.where(F.col("doc_id").between(only.start, only.stop - 1))
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -120,6 +126,7 @@ def _compress(tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Bat
 
 def _shard_row(part: int, part_offset: int, documents: Iterable[_Document]) -> pa.RecordBatch:
     doc_ids, ids = zip(*documents, strict=True)
+    known_ids = [doc_id for doc_id in doc_ids if doc_id is not None]
     lengths = np.array([len(each) for each in ids])
     grammar = Grammar.compress(np.concatenate(ids))
     return pa.record_batch(
@@ -127,6 +134,8 @@ def _shard_row(part: int, part_offset: int, documents: Iterable[_Document]) -> p
             "part": [part],
             "part_offset": [part_offset],
             "n_tokens": [int(lengths.sum())],
+            "first_doc_id": pa.array(known_ids[:1] or [None], pa.int64()),
+            "last_doc_id": pa.array(known_ids[-1:] or [None], pa.int64()),
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "doc_lengths": [pack_bits(lengths)],
             "terminals": [grammar.terminals],

@@ -141,7 +141,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(labels: DataFrame, label: int, size: int, limit: int) -> DataFrame:
-    """At most ``limit`` of a class's ``size`` rows. The filter leaves only about so many to sort."""
+    """At most ``limit`` of a class's ``size`` rows. The filter leaves about so many to sort."""
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(int(size), 1)))
     drawn = labels.where((F.col("toxic") == label) & (lot < limit))
     return drawn.orderBy(lot, "doc_id").limit(limit)

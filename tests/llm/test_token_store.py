@@ -97,6 +97,8 @@ def test_odd_rows_come_back_in_id_order(spark, tmp_path, tokenizer_file, encode,
         assert (row.start, row.n_tokens) == (len(stream), len(row.ids) // 4)
         stream += ids_of(row.ids)
 
+    some = read_documents(spark, str(tmp_path), only=range(8, 70)).collect()
+    assert sorted(some) == [row for row in stored if row.doc_id in range(8, 70)]
     end = len(stream)
     for start, stop in [(0, 1), (450, end - 900), (end - 3, end + 9), (5, 5), (end, end + 1)]:
         found = sorted(read_range(spark, str(tmp_path), start, stop).collect())
