@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 Its result is stored as Parquet in the shared scratch folder, where the next stage reads it.
 
+Every stage works on whole texts, however long, and turns an empty table into an empty one. Ids may
+be null or repeat. All stages but the last pass further columns on, whatever their names.
+
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
@@ -20,17 +23,26 @@ from ordermill.sources.scratch import Succession
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short or repetitive, or unlike the rest of its language and source."""
+    """Drop what is too short or repetitive, or unlike the rest of its language and source.
+
+    Null and blank texts go. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Of repeated rows one stays, and so does one of all null and blank texts.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and correct the lengths that this changes."""
+    """Put surrogates in place of personal data, and correct the lengths that this changes.
+
+    Every row stays. Null and blank texts are unchanged, and repeated rows remain equal.
+    """
     rewritten = pseudonymize(docs, jobs.surrogate_key(spark))
     n_chars = F.expr("if(size(spans) > 0, length(document.text), document.n_chars)")
     document = F.col("document").withField("n_chars", n_chars)
@@ -38,12 +50,19 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat whole documents until each source has its share. A repeat keeps its id."""
+    """Drop or repeat whole documents until each source has its share.
+
+    A repeat keeps its id. Null and blank texts go, a null source is a source of its own, and rows
+    that are repeated already each count as a document.
+    """
     return jobs.training_mix(docs).documents()
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of all pieces, in the order of their sequences."""
+    """Give the token ids of all pieces, in the order of their sequences.
+
+    Each copy of a document is packed by itself. A null or empty text is the end id alone.
+    """
     return jobs.training_pieces(docs)
 
 

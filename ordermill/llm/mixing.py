@@ -107,6 +107,7 @@ def mix_sources(
 
     Sources share the budget by weight. What a source cannot supply is shared among the others in
     the same way, and lapses if none is left. The plan depends on the seed, not on partitioning.
+    It has a quota for each source in each shard, so with very many sources choose large shards.
 
     A null source is a source of its own. A null or blank text has size 0 and is never taken; a long
     one spans many blocks. Rows with a null or repeated id, and repeated rows, are documents like
