@@ -76,8 +76,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, with all its columns."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where("is_first").select("key").distinct()
-    keyed = documents.select(row_key().alias("key"), F.struct("*").alias("document"))
+    # As text, the key has exactly one type on both sides, so the join reuses the window's shuffle.
+    firsts = groups.where("is_first").select(F.col("key").cast("string")).distinct()
+    keyed = documents.select(row_key().cast("string").alias("key"), F.struct("*").alias("document"))
     # Rows that agree in id and text are told apart by their other columns, so that reruns agree.
     other_columns = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
     once = first_per_key(keyed, ["key"], [other_columns])
