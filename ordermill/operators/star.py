@@ -1,6 +1,6 @@
 """The star schema: merging dimensions, keying facts, and joining them back into the report."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.entities import CUSTOMERS, DIMENSIONS, PRODUCTS, Entity
@@ -8,10 +8,22 @@ from ordermill.operators.joins import few_without_keys_of, overall
 from ordermill.operators.ordering import accumulate
 from ordermill.schemas import SALES_REPORT
 
+# So many rows are sorted and numbered by one task in a few seconds.
+_ONE_TASK_ROWS = 1_000_000
 
-def with_surrogate_keys(rows: DataFrame, entity: Entity, above: Column | int = 0) -> DataFrame:
-    """Number new dimension rows in id order, without gaps, starting right ``above`` a key."""
-    numbered = accumulate(rows, by=[], order=[entity.key])
+
+def with_surrogate_keys(
+    rows: DataFrame, entity: Entity, above: Column | int = 0, at_most: int | None = None
+) -> DataFrame:
+    """Number new dimension rows in id order, without gaps, starting right ``above`` a key.
+
+    If they are known to be ``at_most`` what one task can number, they need not be cut into slices.
+    """
+    if at_most is not None and at_most <= _ONE_TASK_ROWS:
+        in_order = Window.orderBy(entity.key)
+        numbered = rows.withColumn("position", F.row_number().over(in_order).cast("long"))
+    else:
+        numbered = accumulate(rows, by=[], order=[entity.key])
     return numbered.select((F.col("position") + above).alias(entity.surrogate_key), *rows.columns)
 
 
@@ -46,8 +58,8 @@ def merge_dimension(
         *[f"if(incoming IS NULL, {name}, incoming.{name}) AS {name}" for name in values],
     )
     unknown = source.join(dimension, entity.key, "left_anti").select(entity.key, *values)
-    inserted = with_surrogate_keys(unknown, entity, highest_key(dimension, entity, keys_above))
-    return existing.unionByName(inserted)
+    above = highest_key(dimension, entity, keys_above)
+    return existing.unionByName(with_surrogate_keys(unknown, entity, above, source.count()))
 
 
 def with_dimension_keys(
