@@ -19,6 +19,7 @@ from ordermill.plans.daily_run import run_daily
 from ordermill.schemas import BASE_TABLES, FAILED
 from ordermill.session import build_session
 from ordermill.sources.csv_feed import CsvFormat
+from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.core import release_waiting_orders
 from ordermill.streaming.ingest import FileIngest
@@ -39,7 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.command(Warehouse(build_session(), options.warehouse), options) or 0
+    spark = build_session()
+    with scratch_scope(spark):
+        return options.command(Warehouse(spark, options.warehouse), options) or 0
 
 
 def init(warehouse: Warehouse, options: Options) -> None:

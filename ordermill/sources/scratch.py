@@ -14,10 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.files import NO_SUCCESS_MARKER, Files
 
+# A local property of Spark, which the threads and streams that a job starts inherit from it.
+_SCOPE = "ordermill.scratch.scope"
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, below one folder for the whole application."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """An unused path in the shared folder. A ``lasting`` one lies outside any ``scratch_scope``."""
+    parent = _application_folder(spark) if lasting else _scope_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all the scratch data of the block at its end. Write or collect results before that."""
+    context, parent = spark.sparkContext, _scope_folder(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,12 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 class Succession:
     """Stores the results of an iteration, and frees each one as soon as the next is stored."""
 
-    def __init__(self) -> None:
+    def __init__(self, parent: str | None = None):
+        self._parent = parent
         self._held = ExitStack()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store the next result. The one before it, which ``rows`` may read, is gone afterwards."""
-        spark, parent = rows.sparkSession, _application_folder(rows.sparkSession)
+        spark = rows.sparkSession
+        parent = self._parent or _scope_folder(spark)
         folder = Files(spark, parent).temporary_folder(parent)
         stored = _stored(rows, f"{folder.path}/rows", spark)
         self.close()
@@ -56,7 +75,7 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
     They are read back in ``spark``, if given: a micro-batch's session may lack adaptive execution.
     """
     spark = spark or rows.sparkSession
-    parent = _application_folder(spark)
+    parent = _scope_folder(spark)
     with Files(spark, parent).temporary_folder(parent) as folder:
         yield _stored(rows, f"{folder}/rows", spark)
 
@@ -75,6 +94,10 @@ def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _scope_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE) or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/ordermill-{spark.sparkContext.applicationId}"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.graph import page_rank
 from ordermill.schemas import INTEGER, ORDERS_STG, REJECTED_RECORDS, RUN_LOG, TableSpec
 from ordermill.session import run_together
-from ordermill.sources.scratch import materialize, materialized
+from ordermill.sources.scratch import materialize, materialized, scratch_scope
 from ordermill.sources.stored_table import OvertakenError, StoredTable
 from ordermill.sources.warehouse import Warehouse
 from tests.support import break_next_write, during_next_write, frame, local_files, tuples
@@ -168,6 +168,17 @@ def test_intermediate_rows_go_to_the_shared_folder_and_temporary_ones_leave_it(s
     assert temporary.is_relative_to(shared) and not temporary.exists()
 
 
+def test_a_scope_frees_what_it_and_its_threads_have_stored_and_nothing_else(spark):
+    def store():
+        return local_files(materialize(spark.range(3)))[0]
+
+    before = store()
+    with scratch_scope(spark):
+        inside = [store(), *run_together(spark, [store])]
+        assert all(file.exists() for file in inside)
+    assert [file.exists() for file in (before, *inside, store())] == [True, False, False, True]
+
+
 def test_an_iteration_leaves_only_its_last_result_behind(spark):
     def stored():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("ordermill-*/*"))
