@@ -19,7 +19,7 @@ from ordermill.llm.pseudonyms import pseudonymize
 from ordermill.llm.quality import drop_low_quality
 from ordermill.llm.simhash import drop_near_duplicates
 from ordermill.session import build_session
-from ordermill.sources.scratch import Succession
+from ordermill.sources.scratch import Succession, scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +76,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
-    docs, results = jobs.read_documents(spark, sf_dir), Succession()
+    """Apply all stages to the table ``documents`` in ``sf_dir``. Only the last result is kept."""
+    docs, results = jobs.read_documents(spark, sf_dir), Succession(scratch_folder(spark, "stages"))
     for _, stage in STAGES:
-        docs = results.materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = results.materialize(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -109,7 +109,7 @@ def _ship_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'code')}.zip"
+    path = f"{scratch_folder(spark, 'code', lasting=True)}.zip"
     files = Files(spark, path)
     files.create(path, content.getvalue())
     context.addPyFile(files.absolute(path))
