@@ -59,9 +59,8 @@ def accumulate(
     walked = _walk(Window.partitionBy(*by).orderBy(*order), totals, previous)
     if hot.isEmpty():
         return rows.select("*", *walked)
-    rows = materialize(rows)
     ordinary, large = (join_per_key(rows, hot, by, how) for how in ("left_anti", "left_semi"))
-    sliced = accumulate_in_slices(large, by, order, totals, previous)
+    sliced = accumulate_in_slices(materialize(large), by, order, totals, previous)
     return ordinary.select("*", *walked).unionByName(sliced)
 
 
