@@ -114,7 +114,7 @@ def training_mix(documents: DataFrame) -> Mix:
 
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of sequences of 2048 tokens, with their ``ids`` and the checksum ``ids_crc32``."""
-    pieces = pack_pieces(documents, tokenizer_file(), end_id=1, window=2048)
+    pieces = pack_pieces(documents, tokenizer_file(), end_id=1, window=2048, max_gap=32)
     piece = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
     return pieces.select(*piece, "sequence_id", "offset", "ids")
 

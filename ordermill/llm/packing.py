@@ -19,7 +19,7 @@ from ordermill.llm.batches import (
     text_chunks,
 )
 from ordermill.llm.corpus import ids_and_texts
-from ordermill.llm.packing_plan import Layouts, plan_layouts
+from ordermill.llm.packing_plan import Slot, plan_layouts, plan_slots
 from ordermill.llm.tokens import ID_TYPE, encoder_for, share_tokenizer
 from ordermill.operators.joins import as_lookup
 from ordermill.sources.scratch import materialize
@@ -28,15 +28,19 @@ _PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, ids binary, "
     "size long, part long, rank_in_part long"
 )
-_SLOT_COLUMNS = ["size", "first_rank", "end_rank", "first_sequence", "per_sequence"]
 
 
 def pack_pieces(
-    documents: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048, grain: int = 4
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    window: int = 2048,
+    grain: int = 4,
+    max_gap: int | None = None,
 ) -> DataFrame:
     """Cut the documents' ids into pieces, and give each piece its place in a sequence.
 
-    A document is its ids and ``end_id``. It is cut only if it exceeds the ``window``: into whole
+    A document is its ids and ``end_id``. If it exceeds the ``window``, it is cut into whole
     windows and one rest. Each piece has ``doc_id``, ``start`` in its document, ``length``,
     ``doc_tokens``, ``sequence_id`` (from 0, without gaps), ``offset`` in the sequence (likewise)
     and ``ids`` (little-endian unsigned 32-bit integers).
@@ -45,11 +49,17 @@ def pack_pieces(
     The pieces of one size then take the planned slots in the order in which they were read, so no
     task has to gather them, however common that size is.
 
+    Some lengths cannot be packed tightly, such as a great many of just over half a window. If
+    ``max_gap`` is given, further pieces are cut to fill the gaps of more tokens than that, until
+    these gaps together are less than one window.
+
     A null or empty text is the end id alone. Every row is packed, also if its id is null or
     repeats. No rows give no pieces. Other columns are ignored.
     """
     if window <= 0 or grain <= 0 or window % grain:
         raise ValueError("the window must be a positive multiple of the grain")
+    if max_gap is not None and max_gap < 0:
+        raise ValueError("the greatest gap must not be negative")
     spark = documents.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)
     # Until they are in their sequence, ids are as narrow as the vocabulary allows.
@@ -66,16 +76,12 @@ def pack_pieces(
     histogram = np.zeros(window // grain + 1, np.int64)
     for size, count in counts.groupBy("size").sum("count").collect():
         histogram[size] = count
-    # The number of layouts, and so of slots, is bounded by the number of sizes.
-    slots = F.broadcast(spark.createDataFrame(_slots(plan_layouts(histogram))))
-
-    placed = (
-        pieces.join(as_lookup(counts), ["size", "part"])
-        .withColumn("rank", F.expr("earlier + rank_in_part"))
-        .join(slots, "size")
-        .where("first_rank <= rank AND rank < end_rank")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-    )
+    allowed_gap = window if max_gap is None else max_gap
+    slots = plan_slots(plan_layouts(histogram), window // grain, allowed_gap // grain)
+
+    ranked = pieces.join(as_lookup(counts), ["size", "part"])
+    ranked = ranked.withColumn("rank", F.expr("earlier + rank_in_part"))
+    placed = _place(ranked, slots, grain, narrow.itemsize)
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     offset = F.sum("length").over(in_sequence) - F.col("length")
     widen = F.arrow_udf(lambda ids: _widen(ids, narrow), "binary")
@@ -131,17 +137,27 @@ def _cut(
         )
 
 
-def _slots(layouts: Layouts) -> pa.Table:
-    """For each size in each layout, the ranks of the pieces that go there."""
-    rows, next_rank, next_sequence = [], Counter(), 0
-    for sizes, count in sorted(layouts.items()):
-        for size, per_sequence in Counter(sizes).items():
-            end_rank = next_rank[size] + count * per_sequence
-            rows.append((size, next_rank[size], end_rank, next_sequence, per_sequence))
-            next_rank[size] = end_rank
-        next_sequence += count
-    columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    return pa.table(list(columns), _SLOT_COLUMNS)
+def _place(pieces: DataFrame, slots: list[Slot], grain: int, id_bytes: int) -> DataFrame:
+    """Give each piece its ``sequence_id`` by size and ``rank``; one that spans several is cut."""
+    columns = np.array(slots, np.int64).reshape(-1, len(Slot._fields)).T
+    table = pieces.sparkSession.createDataFrame(pa.table(list(columns), list(Slot._fields)))
+    turns = "sequence((low - origin) div room, (high - 1 - origin) div room)"
+    skipped = f"(greatest(low, origin + turn * room) - rank * size) * {grain}"
+    reached = f"(least(high, origin + (turn + 1) * room) - rank * size) * {grain}"
+    ids = f"substring(ids, int(skipped * {id_bytes} + 1), int(length * {id_bytes}))"
+    # The number of layouts, and so of slots, is bounded by the number of sizes.
+    return (
+        pieces.join(F.broadcast(table), "size")
+        .withColumn("low", F.expr("greatest(rank * size, first)"))
+        .withColumn("high", F.expr("least((rank + 1) * size, end)"))
+        .where("low < high")
+        .withColumn("turn", F.explode(F.expr(turns)))
+        .withColumn("sequence_id", F.expr("first_sequence + turn"))
+        .withColumn("skipped", F.expr(skipped))
+        .withColumn("start", F.expr("start + skipped"))
+        .withColumn("length", F.expr(f"least(length, {reached}) - skipped"))
+        .withColumn("ids", F.expr(ids))
+    )
 
 
 def _widen(ids: pa.Array, narrow: np.dtype) -> pa.Array:

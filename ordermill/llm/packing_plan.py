@@ -5,6 +5,7 @@ without Cross-contamination", 2021). Its cost depends on the number of sizes, no
 """
 
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +13,21 @@ import numpy as np
 Layouts = Counter[tuple[int, ...]]
 
 
+class Slot(NamedTuple):
+    """With all pieces of one ``size`` laid end to end, the stretch from ``first`` up to ``end``.
+
+    Counting from ``origin``, each ``room`` of that line goes to one sequence after the other,
+    starting with ``first_sequence``. Pieces stay whole if all of these are multiples of the size.
+    """
+
+    size: int
+    first: int
+    end: int
+    origin: int
+    room: int
+    first_sequence: int
+
+
 def plan_layouts(histogram: np.ndarray) -> Layouts:
     """Layouts with exactly one slot for each piece; ``histogram[size]`` counts the pieces.
 
@@ -82,6 +98,53 @@ def best_fit(histogram: np.ndarray) -> Layouts:
     return layouts
 
 
+def plan_slots(layouts: Layouts, window: int, max_gap: int) -> list[Slot]:
+    """Number the sequences, and tell where the pieces of each size go.
+
+    Of the sequences with more room than ``max_gap``, as few as possible remain. The pieces of the
+    others are cut to fill them. The number of slots does not depend on how often layouts repeat.
+    """
+    surplus = _surplus(layouts, window, max_gap)
+    slots, gaps, placed, sequence = [], [], Counter(), 0
+
+    def place(size: int, amount: int, room: int, first_sequence: int, used: int = 0) -> None:
+        first = placed[size]
+        slots.append(Slot(size, first, first + amount, first - used, room, first_sequence))
+        placed[size] += amount
+
+    for sizes, count in sorted((layouts - surplus).items()):
+        for size, pieces in Counter(sizes).items():
+            place(size, count * pieces * size, pieces * size, sequence)
+        if (room := window - sum(sizes)) > max_gap:
+            gaps.append((room, sequence, count))
+        sequence += count
+
+    loose = Counter()
+    for sizes, count in surplus.items():
+        for size in sizes:
+            loose[size] += count * size
+    for room, first_sequence, count in sorted(gaps, reverse=True):
+        used = 0
+        while loose and used < room * count:
+            size = max(loose)
+            amount = min(loose[size], room * count - used)
+            place(size, amount, room, first_sequence, used)
+            loose -= Counter({size: amount})
+            used += amount
+    return slots
+
+
+def _surplus(layouts: Layouts, window: int, max_gap: int) -> Layouts:
+    """The emptiest sequences, as many as fit into those gaps of others that exceed ``max_gap``."""
+    roomy = sorted((sum(sizes), sizes) for sizes in layouts if window - sum(sizes) > max_gap)
+    spare = sum((window - filled) * layouts[sizes] for filled, sizes in roomy) // window
+    surplus = Layouts()
+    for _, sizes in roomy:
+        surplus[sizes] = min(layouts[sizes], spare)
+        spare -= surplus[sizes]
+    return +surplus
+
+
 class _ActiveSet:
     """The combinations in use, with the inverse of their Gram matrix kept up to date."""
 

@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordermill.llm.packing import as_sequences, pack_pieces
-from ordermill.llm.packing_plan import best_fit, filling_combinations, plan_layouts, solve_repeats
+from ordermill.llm.packing_plan import (
+    best_fit,
+    filling_combinations,
+    plan_layouts,
+    plan_slots,
+    solve_repeats,
+)
 from tests.llm.support import documents, ids_of, odd_rows, prose, with_clashing_columns
 
 _COUNTS = st.sampled_from([0, 0, 1, 2, 7, 100, 10**9])
@@ -67,6 +73,46 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer_file, encode, a
     assert sum(filled.values()) > 0.98 * 256 * len(filled)
 
 
+@settings(deadline=None, database=None)
+@given(_HISTOGRAMS, st.integers(0, 4))
+def test_slots_take_every_piece_once_and_leave_under_a_window_of_large_gaps(histogram, max_gap):
+    histogram, window = np.minimum(histogram, 100), len(histogram) - 1
+    taken, filled = defaultdict(list), Counter()
+    for slot in plan_slots(plan_layouts(histogram), window, max_gap):
+        stretch = range(slot.first, slot.end)
+        taken[slot.size] += stretch
+        filled.update(slot.first_sequence + (at - slot.origin) // slot.room for at in stretch)
+    assert taken == {size: [*range(size * n)] for size, n in enumerate(histogram) if n}
+    assert sorted(filled) == list(range(len(filled)))
+    gaps = window - np.array(list(filled.values()))
+    assert (gaps >= 0).all() and gaps[gaps > max_gap].sum() < window
+
+
+def test_a_trillion_pieces_need_no_more_slots_than_a_hundred():
+    few, many = (plan_slots(Counter({(6,): count}), 10, max_gap=0) for count in (100, 10**12))
+    assert len(few) == len(many) == 2
+
+
+def test_cuts_fill_the_gaps_that_a_hot_length_leaves(spark, tokenizer_file, encode, as_if_large):
+    odd = [(n, text) for n, (_, text, *_) in enumerate(odd_rows()) if len(text or "") < 10_000]
+    rows = [*odd, *[(100 + n, prose(n, 1 + n % 97)) for n in range(200)]]
+    rows += [(1000 + n, " a b c d e f g" * 20) for n in range(300)]
+    given_rows = with_clashing_columns(documents(spark, rows))
+    pieces = pack_pieces(given_rows, tokenizer_file, end_id=1, window=256, grain=2, max_gap=4)
+    pieces = pieces.collect()
+
+    joined, filled = defaultdict(list), defaultdict(int)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(joined[piece.doc_id])
+        joined[piece.doc_id] += ids_of(piece.ids)
+    assert joined == {doc_id: [*encode(text), 1] for doc_id, text in rows}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] and 0 < piece.length == len(piece.ids) // 4
+        filled[piece.sequence_id] += piece.length
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 256
+    assert sum(filled.values()) > 0.98 * 256 * len(filled)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer_file, encode):
     rows = [(1, " a" * 8), (2, " b" * 7), (3, " c")]
     pieces = pack_pieces(documents(spark, rows), tokenizer_file, end_id=1, window=12, grain=1)
@@ -82,3 +128,5 @@ def test_no_documents_give_no_pieces(spark, tokenizer_file):
     assert pack_pieces(documents(spark, []), tokenizer_file, end_id=1).collect() == []
     with pytest.raises(ValueError, match="multiple"):
         pack_pieces(documents(spark, []), tokenizer_file, end_id=1, window=10, grain=4)
+    with pytest.raises(ValueError, match="negative"):
+        pack_pieces(documents(spark, []), tokenizer_file, end_id=1, max_gap=-1)
