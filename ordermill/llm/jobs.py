@@ -50,8 +50,11 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens; give each piece's place and checksum."""
-    return training_pieces(read_documents(spark, location)).drop("ids")
+    """Pack all documents into sequences of 2048 tokens; give each piece's place and checksum.
+
+    A large group of copies makes one length very common, so pieces are cut to fill its gaps.
+    """
+    return training_pieces(read_documents(spark, location), max_gap=32).drop("ids")
 
 
 def cross_entropy_scores(spark: SparkSession, location: str) -> DataFrame:
@@ -112,9 +115,9 @@ def training_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, weights_in_turn([3, 1, 2]), budget_share=1.5, max_epochs=2)
 
 
-def training_pieces(documents: DataFrame) -> DataFrame:
+def training_pieces(documents: DataFrame, max_gap: int | None = None) -> DataFrame:
     """The pieces of sequences of 2048 tokens, with their ``ids`` and the checksum ``ids_crc32``."""
-    pieces = pack_pieces(documents, tokenizer_file(), end_id=1, window=2048, max_gap=32)
+    pieces = pack_pieces(documents, tokenizer_file(), end_id=1, window=2048, max_gap=max_gap)
     piece = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
     return pieces.select(*piece, "sequence_id", "offset", "ids")
 
