@@ -8,6 +8,9 @@ Both are interpolated bigram models (Chen and Goodman, 1998) with one backoff di
 that one class has never shown is therefore unlikely in it, but not impossible. Words whose use does
 not differ between the classes share one id. Their own probabilities would cancel in the comparison,
 and estimating them twice would bury a few telling words in the noise of many harmless ones.
+
+The inflections and compounds of an insult are each too rare to be learnt. So a word counts as its
+most telling *form*: itself, or a stem that it shares with others.
 """
 
 from dataclasses import dataclass, replace
@@ -16,6 +19,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +34,8 @@ _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _CALIBRATION_ONE_IN = 5
 # Tokens added to every length, so that a text of a few words needs real evidence to stand out.
 _PRIOR_TOKENS = 10
+# A stem is so many first letters of a word. It is written with a hyphen, which no word has.
+_STEM_LETTERS = (4, 6)
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ class KneserNeyPair:
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Each text's toxic less its ordinary log-likelihood, per word."""
-        pairs, offsets = Words.of(texts, verbatim=False).bigrams(self.vocabulary)
+        pairs, offsets = _bigrams(texts, self.vocabulary)
         encoded = pa.array(pairs).dictionary_encode()
         ordinary, toxic = np.log(self.probabilities(encoded.dictionary.to_numpy())).T
         ratios = (toxic - ordinary)[encoded.indices.to_numpy()]
@@ -95,7 +101,7 @@ def train_toxicity(
 
     At most ``max_per_class`` ids of each class are sampled, by their hash. Each distinct sentence
     counts once per class, so copies and boilerplate do not outvote the rest. The vocabulary is the
-    ``vocabulary_size`` words that differ most between the classes, if their log-likelihood ratio
+    ``vocabulary_size`` forms that differ most between the classes, if their log-likelihood ratio
     statistic (Dunning, 1993) reaches ``min_evidence``. The model has at most its square of counts.
 
     Null ids and null labels teach nothing. An id with both labels is toxic. If a class has no
@@ -111,8 +117,7 @@ def train_toxicity(
 
     with materialized(examples.select("text", "toxic").distinct()) as examples:
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
-        sentence = F.explode(F.split("text", _SENTENCE_END)).alias("text")
-        with materialized(examples.where(~calibrates).select(sentence, "toxic").distinct()) as rows:
+        with materialized(_distinct_sentences(examples.where(~calibrates))) as rows:
             vocabulary = _telling_words(rows, vocabulary_size, min_evidence)
             count = partial(_count_pairs, spark.sparkContext.broadcast(vocabulary))
             pairs = _summed(map_batches(rows, count, "pair long, ordinary long, toxic long"))
@@ -164,8 +169,23 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(key).agg(*[F.sum(name).alias(name) for name in classes])
 
 
+def _distinct_sentences(examples: DataFrame) -> DataFrame:
+    """Each sentence once per class, as ``text``, with one of the texts that have it: ``origin``."""
+    sentences = examples.withColumn("origin", F.xxhash64("text")).withColumn(
+        "text", F.explode(F.split("text", _SENTENCE_END))
+    )
+    return sentences.groupBy("text", "toxic").agg(F.min("origin").alias("origin"))
+
+
 def _telling_words(sentences: DataFrame, limit: int, min_evidence: float) -> pa.Array:
-    counts = map_batches(sentences, _count_words, "word string, ordinary long, toxic long")
+    """The forms that tell the classes apart, best first.
+
+    A text is one witness, however often it uses a form. Otherwise the topic of a single long text
+    would pass for a mark of its class.
+    """
+    text = F.concat_ws(" ", F.collect_list("text")).alias("text")
+    texts = sentences.groupBy("origin", "toxic").agg(text)
+    counts = map_batches(texts, _count_words, "word string, ordinary long, toxic long")
     with materialized(_summed(counts)) as counts:
         totals = counts.selectExpr("sum(ordinary) AS ordinary", "sum(toxic) AS toxic").head()
         if not all(totals):
@@ -184,19 +204,36 @@ def _by_class(codes: np.ndarray, is_toxic: np.ndarray, size: int) -> dict[str, n
     return {"ordinary": counts[::2], "toxic": counts[1::2]}
 
 
+def _forms(words: pa.Array) -> list[pa.Array]:
+    """The words themselves, and their stems of each length."""
+    end = np.iinfo(np.int32).max
+    return [words, *[pc.utf8_replace_slice(words, letters, end, "-") for letters in _STEM_LETTERS]]
+
+
+def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``Words.bigrams``, with each word in that form which the vocabulary lists first."""
+    words = Words.of(texts, verbatim=False)
+    places = [pc.index_in(form, vocabulary.cast(form.type)) for form in _forms(words.distinct)]
+    best_forms = vocabulary.take(pc.min_element_wise(*places))
+    return replace(words, distinct=best_forms).bigrams(vocabulary)
+
+
 def _count_words(batches: Batches) -> Batches:
-    """In how many sentences of each class a word occurs."""
+    """In how many texts of each class a word or stem occurs."""
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"], verbatim=False)
-        mentions = pa.array(words.codes.astype(np.int64) * len(chunk) + owners(words.offsets))
-        codes, rows = np.divmod(mentions.unique().to_numpy(), len(chunk))
-        counts = _by_class(codes, chunk["toxic"].to_numpy()[rows], len(words.distinct))
-        yield pa.record_batch({"word": words.distinct, **counts})
+        texts = owners(words.offsets)
+        for form in map(pc.dictionary_encode, _forms(words.distinct)):
+            codes = form.indices.to_numpy().astype(np.int64)[words.codes]
+            mentions = pa.array(codes * len(chunk) + texts).unique()
+            codes, rows = np.divmod(mentions.to_numpy(), len(chunk))
+            counts = _by_class(codes, chunk["toxic"].to_numpy()[rows], len(form.dictionary))
+            yield pa.record_batch({"word": form.dictionary, **counts})
 
 
 def _count_pairs(vocabulary: Broadcast, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
-        pairs, offsets = Words.of(chunk["text"], verbatim=False).bigrams(vocabulary.value)
+        pairs, offsets = _bigrams(chunk["text"], vocabulary.value)
         distinct, codes = np.unique(pairs, return_inverse=True)
         counts = _by_class(codes, chunk["toxic"].to_numpy()[owners(offsets)], len(distinct))
         yield pa.record_batch({"pair": distinct, **counts})

@@ -48,14 +48,14 @@ def _plain_model(texts, vocabulary):
     return lambda text: np.mean([-log2(probability(*pair)) for pair in pairs_of(text)])
 
 
-def _labelled(numbers):
+def _labelled(numbers, rude=_RUDE):
     """Texts of very different lengths. Every fifth has a rude word among every thirty."""
     for number in numbers:
         chance = random.Random(number)
         words = prose(number, chance.choice([30, 90, 600])).split(" ")
         is_toxic = number % 5 == 0
         for _ in range(is_toxic * (1 + len(words) // 30)):
-            words.insert(chance.randrange(len(words)), chance.choice(_RUDE))
+            words.insert(chance.randrange(len(words)), chance.choice(rude))
         yield number, " ".join(words), int(is_toxic)
 
 
@@ -142,6 +142,29 @@ def test_toxic_texts_are_told_from_held_out_and_odd_ones(spark, as_if_large):
     assert {row.log_ratio for row in odd if row.doc_id in (2, 3, 4)} == {0}
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    learnt = list(_labelled(range(600), [f"grôxel{ending}" for ending in range(500)]))
+    unseen = _labelled(range(1000, 1200), ["Grôxelig", "grôxelheads"])
+    labels = _labels(spark, [(doc_id, toxic) for doc_id, _, toxic in learnt])
+    model = train_toxicity(documents(spark, [row[:2] for row in learnt]), labels)
+
+    scores = score_toxicity(documents(spark, [row[:2] for row in unseen]), model).collect()
+    hits = Counter((row.doc_id % 5 == 0, row.score >= 0.7) for row in scores)
+    assert hits[True, True] >= 0.95 * 40 and hits[False, True] <= 0.01 * 160
+
+
+def test_the_topic_of_one_long_toxic_text_is_not_learnt(spark):
+    learnt = list(_labelled(range(400)))
+    for number, topic in enumerate(["garden", "harbour", "pottery", "chess"]):
+        lines = [f"{topic} {prose(1000 * number + line, 5)}" for line in range(100)]
+        learnt.append((5000 + number, "\n".join([*lines, *_RUDE]), 1))
+    labels = _labels(spark, [(doc_id, toxic) for doc_id, _, toxic in learnt])
+    model = train_toxicity(documents(spark, [row[:2] for row in learnt]), labels)
+
+    vocabulary = set(model.language_models.vocabulary.to_pylist())
+    assert "grox" in vocabulary and vocabulary.isdisjoint(["garden", "harbour", "pottery", "chess"])
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(1, 0), (2, 0)], 1 / 4)])
 def test_without_both_classes_every_text_gets_the_same_score(spark, labels, score):
     rows = documents(spark, [(1, prose(1)), (2, None), (3, "grox")])
