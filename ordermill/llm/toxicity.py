@@ -32,6 +32,8 @@ from ordermill.sources.scratch import materialized
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 # One in so many sampled texts is kept from the language models, to calibrate their scores.
 _CALIBRATION_ONE_IN = 5
+# The log odds that a label is right. One in a hundred is taken to be wrong.
+_LABEL_TRUST = np.log(99)
 # Tokens added to every length, so that a text of a few words needs real evidence to stand out.
 _PRIOR_TOKENS = 10
 # A stem is so many first letters of a word. It is written with a hyphen, which no word has.
@@ -242,6 +244,7 @@ def _count_pairs(vocabulary: Broadcast, batches: Batches) -> Batches:
 def _calibrate(ratios: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> tuple[float, float]:
     """Logistic regression of labels on ratios, with the classes weighted back to their true sizes.
 
+    Each label may be wrong, so a few that contradict their texts cannot flatten the line.
     Newton's steps are halved until they help. A slight penalty on the slope keeps it finite where
     the classes do not overlap, and a negative slope is not accepted.
     """
@@ -252,15 +255,18 @@ def _calibrate(ratios: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> tup
     weights = (sizes / sizes.sum() * len(labels) / examples)[labels]
     features = np.column_stack([ratios / ratios.std(), np.ones(len(ratios))])
     penalty = np.diag([0.01, 1e-9])
+    testimony = np.where(labels, _LABEL_TRUST, -_LABEL_TRUST)
 
     def loss(line: np.ndarray) -> float:
         odds = features @ line
-        return weights @ (np.logaddexp(0, odds) - labels * odds) + line @ penalty @ line / 2
+        surprise = np.logaddexp(0, odds) - np.logaddexp(0, odds + testimony)
+        return weights @ surprise + line @ penalty @ line / 2
 
     line = np.array([0, base_odds])
-    for _ in range(100):
+    for _ in range(500):
         chances = (1 + np.tanh(features @ line / 2)) / 2
-        gradient = features.T @ (weights * (chances - labels)) + penalty @ line
+        beliefs = (1 + np.tanh((features @ line + testimony) / 2)) / 2
+        gradient = features.T @ (weights * (chances - beliefs)) + penalty @ line
         curvature = features.T * (weights * chances * (1 - chances)) @ features + penalty
         step = np.linalg.solve(curvature, gradient)
         while loss(line - step) > loss(line):

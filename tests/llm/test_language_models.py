@@ -165,6 +165,17 @@ def test_the_topic_of_one_long_toxic_text_is_not_learnt(spark):
     assert "grox" in vocabulary and vocabulary.isdisjoint(["garden", "harbour", "pottery", "chess"])
 
 
+def test_a_few_wrong_labels_do_not_spoil_the_scores(spark):
+    learnt = list(_labelled(range(1500)))
+    labels = _labels(spark, [(doc_id, toxic ^ (doc_id % 53 == 0)) for doc_id, _, toxic in learnt])
+    model = train_toxicity(documents(spark, [row[:2] for row in learnt]), labels)
+
+    unseen = documents(spark, [row[:2] for row in _labelled(range(2000, 2400))])
+    scores = score_toxicity(unseen, model).collect()
+    hits = Counter((row.doc_id % 5 == 0, row.score >= 0.7) for row in scores)
+    assert hits[True, True] >= 0.95 * 80 and hits[False, True] <= 0.01 * 320
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(1, 0), (2, 0)], 1 / 4)])
 def test_without_both_classes_every_text_gets_the_same_score(spark, labels, score):
     rows = documents(spark, [(1, prose(1)), (2, None), (3, "grox")])
