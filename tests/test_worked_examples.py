@@ -392,6 +392,79 @@ _FROM_FILES = {
         products  | c.csv | true  | 0 | 0 | 0 | - | EMPTY""",
 }
 
+# Customer key 8 and product key 7 have no row. Order 2 was loaded twice and resubmitted once.
+_DOUBTFUL = {
+    **_star("""
+         1 | 1 | 1 | 2024-05-01 | 1 |  5.00
+         2 | 2 | 3 | 2024-05-02 | 2 |  7.00
+         2 | 2 | 3 | 2024-05-02 | 2 |  7.00
+         3 | 2 | 3 | 2024-05-02 | 2 |  7.00
+        13 | 8 | 7 | 2024-05-03 | 1 | 10.00
+        24 | 8 | 7 | 2024-05-04 | 1 | 20.00"""),
+    schemas.ORDERS_STG: _rows("""
+        13 | 80 | 70 | 2024-05-03 | 1 | 10.00
+        24 | 80 | 71 | 2024-05-04 | 1 | 20.00
+        50 |  1 | 10 | 2024-05-05 | 1 |  1.00"""),
+    schemas.CUSTOMERS_STG: _rows("""
+        1 | Anna | NORTH | 1
+        2 | Anne | SOUTH | 2
+        4 | anke | SOUTH | 3
+        6 | Cy   | WEST  | 4"""),
+    schemas.PRODUCTS_STG: _rows("40 | Lamp | Office | 1"),
+}
+_FROM_DOUBTFUL = {
+    # Nine ids are missing after 3, one too few for a gap.
+    "order_id_gaps": """
+        14 | 23 | 10
+        25 | 49 | 25""",
+    # The staged orders agree on the customer, but not on the product.
+    "orphaned_fact_keys": """
+        CUSTOMERS | 8 | 2 | 30 | 2024-05-04 | 80
+        PRODUCTS  | 7 | 2 | 30 | 2024-05-04 | -""",
+    "resubmitted_orders": "2 | 3 | 2024-05-02 | 2 | 7 | 2 | 2 | 3 | 7",
+    # Neither a new name nor a new customer moves any revenue.
+    "dimension_merge_impact": """
+        CUSTOMERS | region   | NORTH | SOUTH  | 2 | 3 | 21
+        PRODUCTS  | category | Home  | Office | 1 | 0 |  0""",
+}
+
+_VERSIONS = {
+    schemas.CUSTOMERS_RAW: _rows("""
+        1 | Ann | NORTH | c1.csv | 2024-02-01 09:00:00
+        1 | Ann | SOUTH | c2.csv | 2024-03-01 23:00:00"""),
+    schemas.PRODUCTS_RAW: _rows("""
+        10 | Pen | OFFICE | p1.csv | 2024-02-01 09:00:00
+        10 | Pen | OFFICE | p2.csv | 2024-02-10 09:00:00
+        10 | Pen | -      | p3.csv | 2024-02-20 09:00:00
+        10 | Pen | HOME   | p4.csv | 2024-03-02 09:00:00"""),
+    schemas.ORDERS_RAW: _rows("""
+        1 | 1 | 10 | 2024-01-15 | 1    | 5.00 | o1.csv | 2024-03-05
+        2 | 1 | 10 | 2024-03-01 | two  | 6.00 | o1.csv | 2024-03-05
+        2 | 1 | 10 | 2024-03-01 | 2    | 6.00 | o2.csv | 2024-03-06
+        3 | 1 | 10 | 2024-03-02 | some | 7.00 | o1.csv | 2024-03-05
+        3 | 1 | 10 | 2024-03-02 | many | 7.00 | o2.csv | 2024-03-06
+        4 | 1 | 10 | 2024-03-02 | 0    | 8.00 | o2.csv | 2024-03-06"""),
+}
+_FROM_VERSIONS = {
+    "orders_typed": """
+        1 | 1 | 10 | 2024-01-15 | 1 | 5 | valid       | o1.csv | 2024-03-05
+        2 | 1 | 10 | 2024-03-01 | - | 6 | unaccounted | o1.csv | 2024-03-05
+        2 | 1 | 10 | 2024-03-01 | 2 | 6 | valid       | o2.csv | 2024-03-06
+        3 | 1 | 10 | 2024-03-02 | - | 7 | unaccounted | o1.csv | 2024-03-05
+        3 | 1 | 10 | 2024-03-02 | - | 7 | unaccounted | o2.csv | 2024-03-06
+        4 | 1 | 10 | 2024-03-02 | 0 | 8 | rejected    | o2.csv | 2024-03-06""",
+    # Order 2 was resent in a valid form, and order 4 is quarantined.
+    "vanished_orders": "3 | 1 | 10 | 2024-03-02 | many | 7 | o2.csv | 2024-03-06",
+    # Neither a repeat nor an invalid row starts a version.
+    "product_version_history": """
+        10 | 1 | Pen | OFFICE | 2024-02-01 09:00:00 | 2024-03-02 09:00:00
+        10 | 2 | Pen | HOME   | 2024-03-02 09:00:00 | -""",
+    # The first version also covers earlier orders, and a later one covers all of its first day.
+    "orders_as_placed": """
+        1 | 2024-01-15 | 1 | Ann | NORTH | 10 | Pen | OFFICE | 1 | 5
+        2 | 2024-03-01 | 1 | Ann | SOUTH | 10 | Pen | OFFICE | 2 | 6""",
+}
+
 # Each warehouse, with what the jobs make of it.
 _EXAMPLES = [
     (_SALES, _FROM_SALES),
@@ -404,6 +477,8 @@ _EXAMPLES = [
     (_SPELLINGS, {"raw_column_profile": _PROFILE}),
     (_QUARANTINE, _FROM_QUARANTINE),
     (_FILES, _FROM_FILES),
+    (_DOUBTFUL, _FROM_DOUBTFUL),
+    (_VERSIONS, _FROM_VERSIONS),
 ]
 _CASES = {name: (tables, text) for tables, results in _EXAMPLES for name, text in results.items()}
 
