@@ -1,7 +1,7 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 A target and a background model are matched in all but their counts: both are bigram models with
-absolute discounting over one vocabulary, which is taken from the target::
+absolute discounting over one vocabulary, which holds every token that either has seen repeated::
 
     P(w | h) = kept(h, w) / count(h) + backoff(h) * P(w)
 
@@ -9,9 +9,13 @@ absolute discounting over one vocabulary, which is taken from the target::
 probability that this leaves over, and P(w) is the add-one unigram probability.
 
 So a token's loss is that of its backoff term, which needs only a table of words, less a *gain* if
-a model has kept its pair. The pairs grow with the corpus and stay a distributed table.
+a model has kept its pair. Words and pairs grow with the corpus and stay distributed tables.
+
+The most frequent words, the *head*, are broadcast and have small ids. The id of any other word is
+its hash, which is negative, and a join tells whether it belongs to the vocabulary's *tail*.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,10 +24,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.batches import Batches, find_sorted, map_batches, offsets_of, text_chunks
 from ordermill.llm.corpus import ids_and_texts
-from ordermill.llm.words import RESERVED_IDS, Words
+from ordermill.llm.words import BOUNDARY, RESERVED_IDS, UNKNOWN, Words
 from ordermill.sources.scratch import materialize, materialized
 
 MODELS = ("target", "background")
@@ -32,52 +37,54 @@ MODELS = ("target", "background")
 _MIN_COUNT = 2
 # A task counts this many pairs before it passes the counts on.
 _PAIRS_AT_ONCE = 6_000_000
-_SCORED_SCHEMA = "doc_id long, n_tokens long, target double, background double, rare array<long>"
+_PAIR = ["history", "word"]
+_IN_HEAD = "least(history, word) >= 0"
+_SCORED_SCHEMA = (
+    "doc_id long, n_tokens long, target double, background double, "
+    "rare array<long>, outside array<struct<history: long, word: long>>"
+)
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """``unigram`` and ``backoff`` have a row per id and a column per model, as probabilities.
+    """``head`` has the sorted hashes of the words whose ids follow the reserved ones.
 
-    ``gains`` has a row per ``pair`` with its ``count``, and in bits ``target`` and ``background``.
-    ``tokens`` is the number of tokens that the two models have counted together.
+    ``unigram`` and ``backoff`` have a row for each of these ids and a column per model, as
+    probabilities. ``tail`` has the same for every other ``id``, as ``unigram_target`` and so on.
+    ``gains`` has a row per ``history`` and ``word`` with its ``count``, and in bits ``target`` and
+    ``background``. ``tokens`` is the number of tokens that the two models have counted together.
     """
 
-    vocabulary: pa.Array
+    head: np.ndarray
     unigram: np.ndarray
     backoff: np.ndarray
+    tail: DataFrame
     gains: DataFrame
     tokens: int
 
 
 def train_models(
-    target: DataFrame, background: DataFrame, vocabulary_size: int = 65_536, discount: float = 0.7
+    target: DataFrame, background: DataFrame, broadcast_words: int = 500_000, discount: float = 0.7
 ) -> MatchedModels:
     """Count every token of both sets of documents.
 
     Tokens are words as they are written, runs of punctuation, and the end of each text. The
-    vocabulary is the target's ``vocabulary_size`` most frequent repeated tokens, ties going to the
-    first by code point; all others count as one unknown word in both models. A model without
-    documents is uniform.
+    vocabulary is all tokens that repeat in the target or in the background; the others train the
+    unknown word of both models. At most ``broadcast_words`` of the vocabulary are broadcast and the
+    rest is joined, with the same result. A model without documents is uniform.
     """
-    spark = target.sparkSession
+    background = ids_and_texts(background)
     with materialized(ids_and_texts(target)) as target:
-        words = map_batches(target, _count_words, "word string, count long")
-        totals = words.groupBy("word").agg(F.sum("count").alias("count"))
-        frequent = totals.where(F.col("count") >= _MIN_COUNT).orderBy(F.desc("count"), "word")
-        vocabulary = frequent.limit(vocabulary_size).toArrow()["word"].combine_chunks()
-
-        count = partial(_count_pairs, spark.sparkContext.broadcast(vocabulary))
-        in_target = map_batches(target, count, "pair long, count long")
-        in_background = map_batches(ids_and_texts(background), count, "pair long, count long")
-        counts = (
-            in_target.selectExpr("pair", "count AS target", "0L AS background")
-            .union(in_background.selectExpr("pair", "0L", "count"))
-            .groupBy("pair")
-            .agg(*[F.sum(model).alias(model) for model in MODELS])
-        )
-        with materialized(counts) as counts:
-            return _estimate(counts, vocabulary, discount)
+        words = _count_both(target, background, _count_words, ["id"])
+        with materialized(words.where(F.greatest(*MODELS) >= _MIN_COUNT)) as vocabulary:
+            head = _most_frequent(vocabulary, broadcast_words)
+            size = vocabulary.count() + RESERVED_IDS
+            count = partial(_count_pairs, target.sparkSession.sparkContext.broadcast(head))
+            with materialized(_count_both(target, background, count, _PAIR)) as counts:
+                outside = _join_tail(counts.where(f"NOT {_IN_HEAD}"), vocabulary)
+                with materialized(_sum_by(outside, _PAIR)) as outside:
+                    counts = counts.where(_IN_HEAD).unionByName(outside)
+                    return _estimate(counts, head, size, discount)
 
 
 def score_documents(
@@ -87,96 +94,190 @@ def score_documents(
 
     Losses are in bits per token. The score is the first less the second, so the lower it is, the
     more the document resembles the target. Pairs that make up more than one in ``broadcast_pairs``
-    of all counts, of which there cannot be more than that, are looked up where the text is read.
-    All others are joined, and being rare, none of them is a hot key.
+    of all counts, of which there cannot be more than that, are broadcast. All others are joined,
+    and being rare, none of them is a hot key.
 
     A null or blank text has one token, its end. A long text is scored whole. Every row gets its own
     score, also if its id is null or it repeats. No rows give no rows. Other columns are ignored.
     """
     is_common = F.col("count") > models.tokens / max(broadcast_pairs, 1)
-    common = models.gains.where(is_common).drop("count").toArrow().sort_by("pair")
+    needs_tail = F.least(*_PAIR) <= UNKNOWN
+    pair = F.expr(f"history * {len(models.unigram)} + word AS pair")
+    head_gains = models.gains.where(~needs_tail).select(pair, "count", *MODELS)
+    common = head_gains.where(is_common).drop("count").toArrow().sort_by("pair")
     tables = documents.sparkSession.sparkContext.broadcast(
         (
-            models.vocabulary,
+            models.head,
             -np.log2(models.unigram),
             -np.log2(models.backoff),
             common["pair"].to_numpy(),
             np.vstack([_by_model(common), np.zeros(len(MODELS))]),
         )
     )
-
     scored = map_batches(ids_and_texts(documents), partial(_score_common, tables), _SCORED_SCHEMA)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare_gains = (
-        scored.select("row", F.explode("rare").alias("pair"))
-        .join(models.gains.where(~is_common).hint("shuffle_hash"), "pair")
+
+    tail_gains = models.gains.where(needs_tail)
+    outside = scored.select("row", F.inline("outside"))
+    outside = materialize(_score_outside(outside, models, tail_gains.where(is_common)))
+
+    def rare(pairs: DataFrame, gains: DataFrame, key: list[str]) -> DataFrame:
+        return pairs.join(gains.where(~is_common).hint("shuffle_hash"), key).select("row", *MODELS)
+
+    joined_gains = (
+        rare(scored.select("row", F.explode("rare").alias("pair")), head_gains, ["pair"])
+        .union(rare(outside.where("is_rare").select("row", *_PAIR), tail_gains, _PAIR))
+        .union(outside.select("row", *MODELS))
         .groupBy("row")
         .agg(*[F.sum(model).alias(f"{model}_gain") for model in MODELS])
     )
     losses = [f"({m} - coalesce({m}_gain, 0)) / n_tokens AS {m}_loss" for m in MODELS]
     return (
-        scored.join(rare_gains.hint("merge"), "row", "left")
+        scored.join(joined_gains.hint("merge"), "row", "left")
         .selectExpr("doc_id", "n_tokens", *losses)
         .withColumn("score", F.expr("target_loss - background_loss"))
     )
 
 
-def _estimate(counts: DataFrame, vocabulary: pa.Array, discount: float) -> MatchedModels:
-    size = len(vocabulary) + RESERVED_IDS
+def _count_both(
+    target: DataFrame, background: DataFrame, count: Callable[[Batches], Batches], key: list[str]
+) -> DataFrame:
+    schema = ", ".join(f"{name} long" for name in [*key, "count"])
+    in_target = map_batches(target, count, schema).selectExpr(*key, "count", "0L")
+    in_background = map_batches(background, count, schema).selectExpr(*key, "0L", "count")
+    return _sum_by(in_target.union(in_background).toDF(*key, *MODELS), key)
+
+
+def _sum_by(rows: DataFrame, key: list[str], columns: Sequence[str] = MODELS) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in columns])
+
+
+def _most_frequent(vocabulary: DataFrame, at_most: int) -> np.ndarray:
+    """The sorted ids of the words above the least count that leaves no more than ``at_most``."""
+    words = vocabulary.selectExpr("id", "target + background AS uses")
+    # Among n tokens there are fewer than sqrt(2n) different counts.
+    levels = words.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+    beyond = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > at_most]
+    head = words.where(F.col("uses") > int(beyond.max(initial=0))).select("id")
+    return np.sort(head.toArrow()["id"].to_numpy())
+
+
+def _join_tail(
+    pairs: DataFrame, tail: DataFrame, of_history: Sequence[str] = (), of_word: Sequence[str] = ()
+) -> DataFrame:
+    """Add columns of ``tail`` for the words outside the head. Those it lacks become unknown."""
+    for side, other, columns in [("history", "word", of_history), ("word", "history", of_word)]:
+        entries = tail.selectExpr(f"id AS {side}_id", *columns).hint("shuffle_hash")
+        # A head word would be a hot key. Its neighbour's complement is rare and matches nothing.
+        pairs = pairs.join(entries, F.expr(f"if({side} < 0, {side}, ~{other}) = {side}_id"), "left")
+    ids = {side: F.expr(f"coalesce({side}_id, greatest({side}, {UNKNOWN}))") for side in _PAIR}
+    return pairs.withColumns(ids).drop("history_id", "word_id")
+
+
+def _estimate(counts: DataFrame, head: np.ndarray, size: int, discount: float) -> MatchedModels:
     pairs = counts.selectExpr(
-        "*",
-        f"pair div {size} AS history",
-        f"pair % {size} AS word",
-        *[f"if({m} >= {_MIN_COUNT}, {m} - {discount}D, 0) AS kept_{m}" for m in MODELS],
+        "*", *[f"if({m} >= {_MIN_COUNT}, {m} - {discount}D, 0) AS kept_{m}" for m in MODELS]
     )
-    sums = [F.sum(name).alias(name) for model in MODELS for name in (model, f"kept_{model}")]
-    by_history = pairs.groupBy("history").agg(*sums).toArrow()
     # Every token is followed by one, and the ends match the starts, so these are the word counts.
-    seen, kept = np.zeros((2, size, len(MODELS)))
-    seen[by_history["history"].to_numpy()] = _by_model(by_history)
-    kept[by_history["history"].to_numpy()] = _by_model(by_history, "kept_")
-    unigram = (seen + 1) / (seen.sum(axis=0) + size)
-    backoff = 1 - kept / np.maximum(seen, 1)
+    seen = materialize(_sum_by(pairs, ["history"], [*MODELS, *_names("kept_")]))
+    tokens = seen.selectExpr(*[f"coalesce(sum({m}), 0) AS {m}" for m in MODELS]).head()
+    words = seen.selectExpr(
+        "history AS id",
+        *[f"({m} + 1) / {tokens[m] + size}D AS unigram_{m}" for m in MODELS],
+        *[f"1 - kept_{m} / greatest({m}, 1) AS backoff_{m}" for m in MODELS],
+        *[f"greatest({m}, 1) - kept_{m} AS spare_{m}" for m in MODELS],
+    )
+    in_head, tail = words.where("id >= 0"), words.where("id < 0")
 
-    def per_id(key: str, prefix: str, values: np.ndarray) -> DataFrame:
-        table = pa.table([np.arange(size), *values.T], [key, *[prefix + m for m in MODELS]])
-        return F.broadcast(counts.sparkSession.createDataFrame(table))
+    def of_head(side: str, prefix: str) -> DataFrame:
+        columns = [f"{name} AS head_{name}" for name in _names(prefix)]
+        return F.broadcast(in_head.selectExpr(f"id AS {side}", *columns))
 
+    def gain(m: str) -> str:
+        spare, unigram = (f"coalesce(head_{of}_{m}, {of}_{m})" for of in ("spare", "unigram"))
+        return f"log2(1 + kept_{m} / ({spare} * {unigram})) AS {m}"
+
+    kept = pairs.where(F.greatest(*MODELS) >= _MIN_COUNT)
     gains = (
-        pairs.where(F.greatest(*MODELS) >= _MIN_COUNT)
-        .join(per_id("history", "spare_", backoff * np.maximum(seen, 1)), "history")
-        .join(per_id("word", "unigram_", unigram), "word")
-        .selectExpr(
-            "pair",
-            "target + background AS count",
-            *[f"log2(1 + kept_{m} / (spare_{m} * unigram_{m})) AS {m}" for m in MODELS],
-        )
+        _join_tail(kept.where(f"NOT {_IN_HEAD}"), tail, _names("spare_"), _names("unigram_"))
+        .unionByName(kept.where(_IN_HEAD), allowMissingColumns=True)
+        .join(of_head("history", "spare_"), "history", "left")
+        .join(of_head("word", "unigram_"), "word", "left")
+        .selectExpr(*_PAIR, "target + background AS count", *map(gain, MODELS))
+    )
+
+    table = in_head.drop(*_names("spare_")).toArrow()
+    # A reserved id that never occurred has no row, and keeps these values.
+    backoff = np.ones((len(head) + RESERVED_IDS, len(MODELS)))
+    unigram = backoff / (np.array(tokens) + size)
+    unigram[table["id"].to_numpy()] = _by_model(table, "unigram_")
+    backoff[table["id"].to_numpy()] = _by_model(table, "backoff_")
+    return MatchedModels(head, unigram, backoff, tail, materialize(gains), sum(tokens))
+
+
+def _score_outside(pairs: DataFrame, models: MatchedModels, common: DataFrame) -> DataFrame:
+    """What pairs gain from the tail and from ``common``. One that this lacks ``is_rare``."""
+
+    def gain(column: int, m: str) -> str:
+        unknown = {"backoff": models.backoff[UNKNOWN], "unigram": models.unigram[UNKNOWN]}
+        terms = [m, *[f"log2({name}_{m} / {value[column]}D)" for name, value in unknown.items()]]
+        return f"{' + '.join(f'coalesce({term}, 0)' for term in terms)} AS {m}"
+
+    gains = [gain(column, model) for column, model in enumerate(MODELS)]
+    return (
+        _join_tail(pairs, models.tail, _names("backoff_"), _names("unigram_"))
+        .join(F.broadcast(common), _PAIR, "left")
+        .selectExpr("row", *_PAIR, "count IS NULL AS is_rare", *gains)
     )
-    return MatchedModels(vocabulary, unigram, backoff, materialize(gains), int(seen.sum()))
+
+
+def _names(prefix: str) -> list[str]:
+    return [prefix + model for model in MODELS]
 
 
 def _by_model(table: pa.Table, prefix: str = "") -> np.ndarray:
-    return np.column_stack([table[prefix + model].to_numpy() for model in MODELS])
+    return np.column_stack([table[name].to_numpy() for name in _names(prefix)])
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
+    return (hashes | np.uint64(1 << 63)).view(np.int64)
+
+
+def _bigrams(texts: pa.Array, head: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and text end the id before it and its own, and the texts' offsets."""
+    words = Words.of(texts, verbatim=True)
+    hashes, codes = np.unique(_hashes(words.distinct), return_inverse=True)
+    found = find_sorted(head, hashes)
+    ids = np.where(found < len(head), found + RESERVED_IDS, hashes)[codes]
+    ids = np.insert(ids[words.codes], words.offsets, BOUNDARY)
+    return ids[:-1], ids[1:], words.offsets + np.arange(len(words.offsets))
 
 
 def _count_words(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"], verbatim=True)
-        yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
+        yield pa.record_batch({"id": _hashes(words.distinct), "count": np.bincount(words.codes)})
 
 
-def _count_pairs(vocabulary: Broadcast, batches: Batches) -> Batches:
-    waiting = []
+def _count_pairs(head: Broadcast, batches: Batches) -> Batches:
+    size, waiting = len(head.value) + RESERVED_IDS, []
 
     def count_waiting() -> pa.RecordBatch:
         pairs = np.concatenate(waiting)
         waiting.clear()
         pairs.sort()
-        starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-        return pa.record_batch({"pair": pairs[starts], "count": np.diff(starts, append=len(pairs))})
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        counts = np.diff(starts, append=len(pairs))
+        return pa.record_batch([*np.divmod(pairs[starts], size), counts], [*_PAIR, "count"])
 
     for chunk in text_chunks(batches):
-        waiting.append(Words.of(chunk["text"], verbatim=True).bigrams(vocabulary.value)[0])
+        history, word, _ = _bigrams(chunk["text"], head.value)
+        is_outside = np.minimum(history, word) < 0
+        once = np.ones(is_outside.sum(), np.int64)
+        yield pa.record_batch([history[is_outside], word[is_outside], once], [*_PAIR, "count"])
+        waiting.append(history[~is_outside] * size + word[~is_outside])
         if sum(map(len, waiting)) >= _PAIRS_AT_ONCE:
             yield count_waiting()
     if waiting:
@@ -184,16 +285,22 @@ def _count_pairs(vocabulary: Broadcast, batches: Batches) -> Batches:
 
 
 def _score_common(tables: Broadcast, batches: Batches) -> Batches:
-    """Each text's total losses as far as the broadcast tables go, and the pairs that they lack."""
-    vocabulary, unigram_loss, backoff_loss, common, gains = tables.value
+    """Each text's total losses as far as the broadcast tables go, and the pairs that they lack.
+
+    A word outside the head is charged as unknown here. The join with the tail corrects that.
+    """
+    head, unigram_loss, backoff_loss, common, gains = tables.value
     for chunk in text_chunks(batches):
-        pairs, offsets = Words.of(chunk["text"], verbatim=True).bigrams(vocabulary)
+        history, word, offsets = _bigrams(chunk["text"], head)
+        is_outside = np.minimum(history, word) < 0
+        outside = pa.StructArray.from_arrays([history[is_outside], word[is_outside]], _PAIR)
+        pairs = np.maximum(history, UNKNOWN) * len(unigram_loss) + np.maximum(word, UNKNOWN)
         distinct, codes = np.unique(pairs, return_inverse=True)
         history, word = np.divmod(distinct, len(unigram_loss))
         found = find_sorted(common, distinct)
         losses = backoff_loss[history] + unigram_loss[word] - gains[found]
         target, background = (np.add.reduceat(loss[codes], offsets[:-1]) for loss in losses.T)
-        is_rare = (found == len(common))[codes]
+        is_rare = (found == len(common))[codes] & ~is_outside
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
@@ -201,5 +308,6 @@ def _score_common(tables: Broadcast, batches: Batches) -> Batches:
                 "target": target,
                 "background": background,
                 "rare": pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], pairs[is_rare]),
+                "outside": pa.ListArray.from_arrays(offsets_of(is_outside)[offsets], outside),
             }
         )

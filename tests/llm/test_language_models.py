@@ -24,6 +24,11 @@ def _tokens(text):
     return [part for run in runs for part in regex.findall(r"[\pL\pM\pN]+|[^\pL\pM\pN]+", run)]
 
 
+def _repeated(texts):
+    counts = Counter(token for text in texts for token in _tokens(text))
+    return {token for token, count in counts.items() if count > 1}
+
+
 def _plain_model(texts, vocabulary):
     """A function that gives the loss of a text, in bits per token."""
 
@@ -74,14 +79,15 @@ def test_words_are_cut_with_or_without_case_and_punctuation():
         assert [spelled[start:end] for start, end in pairwise(words.offsets)] == expected
 
 
-def test_losses_of_odd_rows_do_not_depend_on_what_is_broadcast(spark, as_if_large):
+@pytest.mark.parametrize("head", [0, 150, 10**6])
+def test_losses_of_odd_rows_do_not_depend_on_what_is_broadcast(spark, as_if_large, head):
     target = [(n, prose(n)) for n in range(20)] + [(None, None)]
     rows = [*odd_rows(), *[(100 + n, prose(n).upper()) for n in range(10)]]
     corpus = with_clashing_columns(documents(spark, rows))
-    models = train_models(documents(spark, target), corpus, vocabulary_size=150)
+    models = train_models(documents(spark, target), corpus, broadcast_words=head)
+    assert len(models.head) <= head
 
-    counts = Counter(token for _, text in target for token in _tokens(text))
-    vocabulary = set(sorted(counts, key=lambda token: (-counts[token], token))[:150])
+    vocabulary = _repeated(row[1] for row in target) | _repeated(row[1] for row in rows)
     losses = [_plain_model([row[1] for row in side], vocabulary) for side in (target, rows)]
     expected = sorted(
         (str(doc_id), len(_tokens(text)) + 1, *[loss(text) for loss in losses])
@@ -95,6 +101,19 @@ def test_losses_of_odd_rows_do_not_depend_on_what_is_broadcast(spark, as_if_larg
     assert score_of[7] == pytest.approx(losses[0](rows[8][1]) - losses[1](rows[8][1]))
 
 
+def test_every_repeated_word_of_a_large_vocabulary_has_its_own_counts(spark):
+    target = [" ".join(f"w{n}" for n in range(70_000))] * 2
+    background = ["only here only here once", "w9998 w9999"]
+    texts = [*background, "never seen w9999 here"]
+    sides = [documents(spark, list(enumerate(side))) for side in (target, background, texts)]
+    scores = score_documents(sides[2], train_models(*sides[:2])).collect()
+
+    vocabulary = _repeated(target) | _repeated(background)
+    losses = [_plain_model(side, vocabulary) for side in (target, background)]
+    expected = [pytest.approx(tuple(loss(text) for loss in losses)) for text in texts]
+    assert [row[2:4] for row in sorted(scores)] == expected
+
+
 def test_text_like_the_target_scores_lowest(spark):
     def reversed_prose(seed):
         return prose(seed)[::-1]
