@@ -17,13 +17,14 @@ SYMBOL = "[#*$%&|<>]"
 
 # The coordinates in which documents are compared, each with its least standard deviation. Shares
 # are taken by their square root, which evens out their variance. The least deviations keep a source
-# that never has symbols or repeats from losing a document for having a few.
+# that never has symbols or repeats from losing a document for having a few. Duplicate lines are
+# set against the distinct ones: that has no upper bound, so enough of them reject a text alone.
 _COORDINATES = {
     "ln(word_chars / n_words)": 0.04,
     "sqrt(n_symbols / word_chars)": 0.025,
     "sqrt(n_upper_case / word_chars)": 0.03,
     "sqrt(n_non_letters / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
+    "sqrt(n_dup_lines / (n_lines - n_dup_lines))": 0.2,
     "sqrt(n_repeat_words / n_words)": 0.2,
 }
 

@@ -94,6 +94,20 @@ def test_documents_are_judged_by_their_own_language_and_source(spark):
     assert len(kept) == 200 and all(kept.values())
 
 
+def test_mostly_duplicated_lines_reject_a_text_but_a_third_do_not(spark):
+    def with_duplicates(seed, distinct, duplicates):
+        # Deliberately repetitive text, made up for the test.
+        words = prose(seed, 1000).split()
+        lines = [" ".join(part) for part in np.array_split(words, distinct - 1)]
+        return "\n".join([*lines, *["kalo"] * (duplicates + 1)])
+
+    rows = [(n, prose(n)) for n in range(100)]
+    rows += [(100, with_duplicates(100, 2, 18)), (101, with_duplicates(101, 12, 6))]
+    judged = judge_quality(documents(spark, rows)).collect()
+    assert not any(row.base_failed for row in judged)
+    assert [row.doc_id for row in judged if not row.kept] == [100]
+
+
 def test_odd_rows_and_a_group_of_equal_texts_are_filtered_row_by_row(spark):
     copies = [(50, prose(50), "es", "copies")] * 60
     rows = with_clashing_columns(documents(spark, [*odd_rows(), *copies, (50, "short", "es", "x")]))
