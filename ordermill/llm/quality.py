@@ -76,7 +76,8 @@ def judge_quality(
 
     Equal vectors count once in the fit, so that a large group of copies does not become the norm. A
     source with fewer than ``min_group`` vectors in a language is judged by the estimate for the
-    whole language. If that has too few as well, the distance is null and the document is kept.
+    whole language, and if that has too few as well, by the one for the whole corpus. Only if all
+    the input has too few for an estimate is the distance null, and the base rules decide alone.
 
     A null or blank text fails the base rules. A null language or source is a group of its own.
     Every row is judged, also if its id is null or it repeats; equal texts of a group
@@ -95,14 +96,19 @@ def judge_quality(
         .withColumn("vector", F.expr(f"if(base_failed, NULL, array({', '.join(_COORDINATES)}))"))
     )
     distinct = rows.where("NOT base_failed").select("language", "group", "vector").distinct()
+    corpus = F.xxhash64(F.lit("corpus"))
     with materialized(distinct) as distinct:
-        vectors = distinct.selectExpr("explode(array(language, group)) AS group", "vector")
+        groups = F.explode(F.array("group", "language", corpus)).alias("group")
+        vectors = distinct.select(groups, "vector")
         models = fit_models(vectors, list(_COORDINATES.values()), support, min_group)
 
-    has_model = models.selectExpr("group", "true AS has_model")
+    def fitted(level: str) -> DataFrame:
+        return models.selectExpr(f"group AS {level}", f"group AS fitted_{level}")
+
     judged = (
-        rows.join(has_model, "group", "left")
-        .withColumn("group", F.expr("if(has_model, group, language)"))
+        rows.join(fitted("group"), "group", "left")
+        .join(fitted("language"), "language", "left")
+        .withColumn("group", F.coalesce("fitted_group", "fitted_language", corpus))
         .join(models, "group", "left")
         .withColumn("distance", F.sqrt(squared_distance(len(_COORDINATES))))
     )

@@ -79,7 +79,9 @@ def test_documents_are_judged_by_their_own_language_and_source(spark):
         "prose among symbols": (prose(902), "en", None, False),
         "prose of a small source": (prose(903), "en", "blog", True),
         "shouting in a small source": (prose(904).upper(), "en", "blog", False),
-        "shouting in a rare language": (prose(905).upper(), None, "news", True),
+        "shouting in a rare language": (prose(905).upper(), None, "news", False),
+        "symbols in a rare language": (_with_symbols(prose(909)).upper(), "fr", "news", False),
+        "prose in a rare language": (prose(910), "fr", "news", True),
         "nineteen words": (prose(906, 19), None, "news", False),
         "twenty words": (prose(907, 20), None, "news", True),
         "30% repeats": (f"{prose(1, 15)} {prose(908, 70)} {prose(1, 15)}", None, "a", True),
