@@ -1,10 +1,11 @@
 """Re-Pair compression of one shard of token ids (Larsson and Moffat, 2000).
 
 The original replaces one pair at a time. Here a pass replaces every occurrence of a frequent pair
-that is more frequent than the two pairs it overlaps, so a shard takes a few passes of array work.
+that is more frequent than the two pairs it overlaps, so a shard takes some passes of array work.
+They go on until no pair is frequent enough for a rule.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -15,8 +16,6 @@ from ordermill.llm.tokens import ID_TYPE
 
 # A rule takes two symbols and a length to store, so it has to save three symbols.
 _MIN_USES = 3
-# Passes end with the first that shortens the sequence by less than this share.
-_MIN_GAIN = 0.03
 
 
 @dataclass(frozen=True)
@@ -33,12 +32,28 @@ class Grammar:
         """The grammar whose sequence expands to these ids, which are below 2^31."""
         terminals = int(ids.max(initial=0)) + 1
         grammar = cls(terminals, np.zeros((0, 2), ID_TYPE), np.zeros(0, np.int64), ids)
-        while len(grammar.sequence) >= 2 * _MIN_USES:
-            before = len(grammar.sequence)
-            grammar = grammar._replace_pairs()
-            if len(grammar.sequence) > (1 - _MIN_GAIN) * before:
-                break
-        return grammar
+        symbols, remains = ids.copy(), np.ones(len(ids), bool)
+        # The places of the two symbols of each pair that may still become a rule.
+        left, right = np.arange(len(ids) - 1), np.arange(1, len(ids))
+        while len(left):
+            next_symbol = terminals + len(grammar.rules)
+            ranks = _pair_ranks(symbols, left, right, next_symbol)
+            # A rule has no more uses than its parts, so no frequent pair ever spans a rare one.
+            frequent = np.flatnonzero(ranks)
+            left, right, ranks = left[frequent], right[frequent], ranks[frequent]
+            overlaps_next = _overlaps_next(left, right)
+            places, rule_numbers = _rule_uses(ranks, overlaps_next)
+
+            examples = np.empty(rule_numbers.max(initial=-1) + 1, np.int64)
+            examples[rule_numbers] = places
+            rules = np.column_stack([symbols[left[examples]], symbols[right[examples]]])
+            grammar = grammar._with_rules(rules)
+            symbols[left[places]] = next_symbol + rule_numbers
+            remains[right[places]] = False
+            followed = places[overlaps_next[places]]
+            left[followed + 1] = left[followed]
+            left, right = np.delete(left, places), np.delete(right, places)
+        return replace(grammar, sequence=symbols[remains])
 
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Only the symbols that cover them are opened."""
@@ -66,25 +81,9 @@ class Grammar:
         lengths = np.concatenate([[1], self.expansion_lengths])
         return lengths.take(symbols.astype(np.int64) - (self.terminals - 1), mode="clip")
 
-    def _replace_pairs(self) -> Self:
-        next_symbol = self.terminals + len(self.rules)
-        ranks = _pair_ranks(self.sequence, next_symbol)
-        places = _winning_places(ranks)
-        ranks = ranks[places]
-        is_rule = np.bincount(ranks) >= _MIN_USES
-        places, rule_numbers = places[is_rule[ranks]], np.cumsum(is_rule)[ranks[is_rule[ranks]]] - 1
-
-        examples = np.empty(is_rule.sum(), np.int64)
-        examples[rule_numbers] = places
-        rules = np.column_stack([self.sequence[examples], self.sequence[examples + 1]])
-        sequence = self.sequence.copy()
-        sequence[places] = next_symbol + rule_numbers
-        return type(self)(
-            self.terminals,
-            np.concatenate([self.rules, rules]),
-            np.concatenate([self.expansion_lengths, self._lengths(rules).sum(axis=1)]),
-            np.delete(sequence, places + 1),
-        )
+    def _with_rules(self, rules: np.ndarray) -> Self:
+        lengths = np.concatenate([self.expansion_lengths, self._lengths(rules).sum(axis=1)])
+        return replace(self, rules=np.concatenate([self.rules, rules]), expansion_lengths=lengths)
 
 
 def pack_bits(values: np.ndarray) -> bytes:
@@ -106,20 +105,35 @@ def unpack_bits(packed: bytes) -> np.ndarray:
     return by_byte.T.ravel().view(ID_TYPE)
 
 
-def _pair_ranks(sequence: np.ndarray, symbol_count: int) -> np.ndarray:
-    """For the pair at each place, 0 if it is rare and otherwise its rank by rising frequency."""
-    pairs = sequence[:-1].astype(np.uint64)
+def _overlaps_next(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    overlaps = np.zeros(len(left), bool)
+    overlaps[:-1] = right[:-1] == left[1:]
+    return overlaps
+
+
+def _pair_ranks(
+    symbols: np.ndarray, left: np.ndarray, right: np.ndarray, symbol_count: int
+) -> np.ndarray:
+    """For each pair, 0 if it is rare and otherwise its rank by rising frequency."""
+    first, second = symbols[left], symbols[right]
+    pairs = first.astype(np.uint64)
     pairs *= np.uint64(symbol_count)
-    pairs += sequence[1:]
+    pairs += second
+    # In a run of one symbol, only every second pair can be replaced.
+    twins = np.flatnonzero(first == second)
+    unusable = pairs[twins[_is_second_in_run(twins, _overlaps_next(left, right))]]
     pairs, places = _sort_with_places(pairs, (symbol_count**2).bit_length())
     starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-    counts = np.diff(starts, append=len(pairs))
-    frequent = np.flatnonzero(counts >= _MIN_USES)
+    sizes = np.diff(starts, append=len(pairs))
+    counts = sizes.copy()
+    np.subtract.at(counts, np.searchsorted(starts, np.searchsorted(pairs, unusable)), 1)
+    # Ties are shuffled, or a repeated passage of rising ids would lose only one pair in each pass.
+    frequent = np.random.default_rng(0).permutation(np.flatnonzero(counts >= _MIN_USES))
     _, by_count = _sort_with_places(counts[frequent].astype(np.uint64), len(pairs).bit_length())
     rank_of_pair = np.zeros(len(counts), np.int32)
     rank_of_pair[frequent[by_count]] = np.arange(1, len(frequent) + 1)
     ranks = np.empty(len(pairs), np.int32)
-    ranks[places] = np.repeat(rank_of_pair, counts)
+    ranks[places] = np.repeat(rank_of_pair, sizes)
     return ranks
 
 
@@ -137,9 +151,19 @@ def _sort_with_places(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.n
     return keys, places
 
 
-def _winning_places(ranks: np.ndarray) -> np.ndarray:
-    """The places whose pair outranks both pairs that overlap it; in a run, every second one."""
-    padded = np.pad(ranks, 1)
-    places = np.flatnonzero((ranks > 0) & (ranks >= padded[:-2]) & (ranks >= padded[2:]))
-    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-    return places[(places - run_starts) & 1 == 0]
+def _rule_uses(ranks: np.ndarray, overlaps_next: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that outrank those they overlap often enough for a rule, and each one's rule."""
+    wins = np.ones(len(ranks), bool)
+    wins[:-1] = ~overlaps_next[:-1] | (ranks[:-1] >= ranks[1:])
+    wins[1:] &= ~overlaps_next[:-1] | (ranks[1:] >= ranks[:-1])
+    places = np.flatnonzero(wins)
+    places = places[~_is_second_in_run(places, overlaps_next)]
+    is_rule = np.bincount(ranks[places]) >= _MIN_USES
+    places = places[is_rule[ranks[places]]]
+    return places, np.cumsum(is_rule)[ranks[places]] - 1
+
+
+def _is_second_in_run(places: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """Marks every second one of those given pairs that overlap each other in a row."""
+    continues = (np.diff(places, prepend=-2) == 1) & overlaps_next[places - 1]
+    return (places - np.maximum.accumulate(np.where(continues, 0, places))) & 1 == 1

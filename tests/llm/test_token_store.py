@@ -71,6 +71,23 @@ def test_the_most_frequent_pair_is_replaced_first_and_rules_nest():
     assert grammar.sequence.tolist() == [8, 4, 8, 5, 8, 6, 7]
 
 
+def test_copies_that_are_a_small_share_of_a_shard_are_folded_whole():
+    passage, filler = np.arange(1000), np.arange(1000, 301_000)
+    ids = np.concatenate([part for third in np.split(filler, 3) for part in (passage, third)])
+    grammar = Grammar.compress(ids.astype(np.uint32))
+    assert len(grammar.sequence) == len(filler) + 3
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(0, 3), max_size=300), st.integers(1, 4))
+def test_no_pair_is_left_that_could_be_replaced_three_times(ids, copies):
+    grammar = Grammar.compress(np.array(ids * copies, np.uint32))
+    spelled = "".join(map(chr, grammar.sequence))
+    assert all(spelled.count(spelled[at : at + 2]) < 3 for at in range(len(spelled) - 1))
+    assert grammar.expand(0, len(ids) * copies).tolist() == ids * copies
+
+
 def test_a_run_of_one_id_takes_a_logarithmic_grammar():
     grammar = Grammar.compress(np.zeros(1 << 16, np.uint32))
     assert len(grammar.rules) + len(grammar.sequence) < 20
