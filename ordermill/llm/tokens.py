@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ordermill.llm.batches import binary_rows, byte_view, offsets_of, take_rows
 
@@ -21,6 +23,12 @@ ID_TYPE = np.dtype("<u4")
 _MAX_KNOWN_FRAGMENTS = 1_500_000
 _MAX_KNOWN_BYTES = 32 << 20
 _TEXTS_PER_CALL = 2048
+_WORDS_PER_TEXT = 64
+
+# Fragments that the byte-level splitter leaves whole. These Latin, Greek, Cyrillic, kana, Han and
+# Hangul ranges are letters in any Unicode version that it may go by.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁぁ-ゖァ-ヺ一-龥가-힣"
+_ONE_WORD = rf"^ ?([{_LETTERS}]+|[0-9]+)$"
 
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _MAY_PRECEDE_SPACE_END = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -45,6 +53,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_fragment = _never_merges_across_words(json.loads(definition))
+        self._separator = _never_merged(self._tokenizer) if self._by_fragment else None
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     @property
@@ -53,19 +64,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' offsets in them."""
-        ids, offsets = self._look_up(texts) if self._by_fragment else self._tokenize(texts)
+        if self._by_fragment:
+            ids, offsets = self._look_up(texts)
+        else:
+            ids, offsets = _tokenize(self._tokenizer, texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, ID_TYPE)], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            rows = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(rows), ID_TYPE))
-            lengths += map(len, rows)
-        return np.concatenate(ids), offsets_of(np.array(lengths, np.int64))
-
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = byte_view(texts)
         cuts = _fragment_cuts(data, text_offsets)
@@ -85,12 +89,28 @@ class Encoder:
         is_new = rows < 0
         new = fragments.filter(is_new)
         rows[is_new] = len(self._known) + np.arange(len(new))
-        ids, offsets = self._tokenize(new)
+        ids, offsets = self._encode_fragments(new)
         self._known = pa.concat_arrays([self._known, new])
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
         return rows
 
+    def _encode_fragments(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Single words need no splitter, and share a text with a byte that never merges between."""
+        is_word = pc.match_substring_regex(fragments, _ONE_WORD).to_numpy(zero_copy_only=False)
+        if self._separator is None or not is_word.any():
+            return _tokenize(self._tokenizer, fragments)
+        ended = pc.binary_join_element_wise(fragments.filter(is_word), "", self._separator)
+        data, starts = byte_view(ended)
+        texts = binary_rows(data, np.append(starts[:-1:_WORDS_PER_TEXT], len(data)))
+        word_ids, _ = _tokenize(self._unsplit, texts.view(pa.string()))
+        ends = np.flatnonzero(word_ids == word_ids[-1])
+
+        ids, offsets = _tokenize(self._tokenizer, fragments.filter(~is_word))
+        rows = np.where(is_word, len(offsets) - 1 + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        offsets = np.concatenate([offsets, len(ids) + ends - np.arange(len(ends))])
+        return take_rows(np.concatenate([ids, np.delete(word_ids, ends)]), offsets, rows)
+
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
@@ -104,6 +124,32 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [np.zeros(0, ID_TYPE)], []
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        rows = [encoding.ids for encoding in encodings]
+        ids.append(np.fromiter(chain.from_iterable(rows), ID_TYPE))
+        lengths += map(len, rows)
+    return np.concatenate(ids), offsets_of(np.array(lengths, np.int64))
+
+
+def _never_merged(tokenizer: Tokenizer) -> str | None:
+    """A control character that is a token of its own and part of no other, if there is one."""
+    vocabulary, model = tokenizer.get_vocab(with_added_tokens=False), tokenizer.model
+    if not isinstance(model, BPE):
+        return None
+    if model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    spellings = "".join(vocabulary)
+    for character in map(chr, range(0x20)):
+        [(symbol, _)] = tokenizer.pre_tokenizer.pre_tokenize_str(character)
+        if symbol in vocabulary and spellings.count(symbol) == 1:
+            return character
+    return None
+
+
 def _never_merges_across_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (

@@ -1,6 +1,7 @@
 """Token ids, their grammars and the store, by exact comparison and by reading back."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,19 @@ def test_an_encoder_that_forgets_its_fragments_gives_the_same_ids(encoder, encod
         assert _encoded(encoder, [prose(seed)]) == [[*encode(prose(seed)), 7]]
 
 
+def test_single_words_get_their_ids_without_the_splitter(tokenizer_file, encode):
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder._tokenizer = whole = Mock(wraps=encoder._tokenizer)
+    text = "Plain größer слово 漢字 2024 (1) end"
+    assert _encoded(encoder, [text]) == [[*encode(text), 7]]
+    assert [call.args[0] for call in whole.encode_batch_fast.mock_calls] == [[" (1)"]]
+
+
+def test_no_character_in_a_word_changes_the_ids(encoder, encode):
+    text = "".join(f" {each}e{each}{each}s" for each in map(chr, range(0xD800)))
+    assert _encoded(encoder, [text]) == [[*encode(text), 7]]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts(tokenizer_file):
     definition = Path(tokenizer_file).with_name("word_bpe_49k.json").read_text(encoding="utf-8")
     text = "It's  ONE text,\nnot 2."
