@@ -56,7 +56,8 @@ class Encoder:
         self._separator = _never_merged(self._tokenizer) if self._by_fragment else None
         self._unsplit = Tokenizer(self._tokenizer.model)
         self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._forget()
+        self._known, self._uses = pa.array([], pa.string()), np.zeros(0, np.float32)
+        self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
 
     @property
     def vocabulary_size(self) -> int:
@@ -86,11 +87,13 @@ class Encoder:
         positions = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
         rows = np.full(len(fragments), -1)
         rows[positions[positions >= 0]] = np.flatnonzero(positions >= 0)
+        self._uses += positions >= 0
         is_new = rows < 0
         new = fragments.filter(is_new)
         rows[is_new] = len(self._known) + np.arange(len(new))
         ids, offsets = self._encode_fragments(new)
         self._known = pa.concat_arrays([self._known, new])
+        self._uses = np.concatenate([self._uses, np.ones(len(new), np.float32)])
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
         return rows
@@ -112,8 +115,12 @@ class Encoder:
         return take_rows(np.concatenate([ids, np.delete(word_ids, ends)]), offsets, rows)
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+        """Free half of the room. The fragments met in most chunks stay, and old uses count less."""
+        by_use = np.argsort(-self._uses, kind="stable")[: _MAX_KNOWN_FRAGMENTS // 2]
+        sizes = pc.binary_length(self._known).to_numpy()[by_use]
+        kept = by_use[np.cumsum(sizes) <= _MAX_KNOWN_BYTES // 2]
+        self._known, self._uses = self._known.take(kept), self._uses[kept] / 2
+        self._ids, self._offsets = take_rows(self._ids, self._offsets, kept)
 
 
 @lru_cache(maxsize=1)

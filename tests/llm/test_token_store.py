@@ -43,6 +43,16 @@ def test_an_encoder_that_forgets_its_fragments_gives_the_same_ids(encoder, encod
         assert _encoded(encoder, [prose(seed)]) == [[*encode(prose(seed)), 7]]
 
 
+def test_a_full_encoder_keeps_the_fragments_that_recur(tokenizer_file, encode, monkeypatch):
+    monkeypatch.setattr("ordermill.llm.tokens._MAX_KNOWN_FRAGMENTS", 20)
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder._tokenizer = whole = Mock(wraps=encoder._tokenizer)
+    for chunk in range(10):
+        text = "".join(f" ({chunk}.{n})" for n in range(12)) + " (...)"
+        assert _encoded(encoder, [text]) == [[*encode(text), 7]]
+    assert sum(call.args[0].count(" (...)") for call in whole.encode_batch_fast.mock_calls) == 1
+
+
 def test_single_words_get_their_ids_without_the_splitter(tokenizer_file, encode):
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     encoder._tokenizer = whole = Mock(wraps=encoder._tokenizer)
