@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.entities import DIMENSIONS
-from ordermill.operators.joins import join_per_key
+from ordermill.entities import DIMENSIONS, Entity
+from ordermill.operators.joins import as_lookup, join_per_key
 from ordermill.operators.star import sales_report
 from ordermill.schemas import (
     DIM_CUSTOMER,
@@ -49,23 +50,27 @@ class ReportChanges:
             self.table.truncate(_label(self._versions()))
 
     def publish(self, run_time: datetime | None = None) -> None:
-        """Append the changes since the last publication, or since ``begin``."""
+        """Append the changes since the last publication, or since ``begin``.
+
+        The change of an order with a single fact follows from that fact alone. Whole report rows
+        are compared only for other orders, or if facts were rewritten or a dimension repeats a key.
+        """
         self.begin()
         version, then, now = self.table.version(), self._published(), self._versions()
-        facts, *dimensions = self._read(then)
-        with materialized(self._differences(then, now)) as differences:
-            changes = with_change_types(differences, sales_report(facts, *dimensions))
-            self.table.append(changes, _label(now), run_time, based_on=version)
-
-    def _differences(self, then: Sequence[int], now: Sequence[int]) -> DataFrame:
-        """Unless the facts were rewritten, only new ones and those of changed keys are compared."""
         (old_facts, *old_dimensions), (facts, *dimensions) = self._read(then), self._read(now)
         writes = [commit for commit in self._star[0].commits() if commit.number <= now[0]]
+        changes = []
         if last_rewrite(writes) <= then[0]:
-            old_facts = _with_changed_keys(old_facts, old_dimensions, dimensions)
-            facts = old_facts.unionByName(self._star[0].written_by(changes_after(then[0], writes)))
+            compared = list(map(_compare_by_key, DIMENSIONS, old_dimensions, dimensions))
+            if all(each.where("is_repeated").isEmpty() for each in compared):
+                added = self._star[0].written_by(changes_after(then[0], writes))
+                single, facts = _single_and_repeated(old_facts, added)
+                old_facts = facts.where("is_old")
+                changes.append(_changes_of_single_facts(single, compared))
         before = sales_report(old_facts, *old_dimensions)
-        return net_copies(before, sales_report(facts, *dimensions))
+        with materialized(net_copies(before, sales_report(facts, *dimensions))) as differences:
+            rows = reduce(DataFrame.unionByName, changes, with_change_types(differences, before))
+            self.table.append(rows, _label(now), run_time, based_on=version)
 
     def _read(self, versions: Sequence[int]) -> list[DataFrame]:
         return [table.read_version(n) for table, n in zip(self._star, versions, strict=True)]
@@ -96,14 +101,62 @@ def with_change_types(differences: DataFrame, earlier_report: DataFrame) -> Data
     )
 
 
-def _with_changed_keys(
-    facts: DataFrame, old_dimensions: Sequence[DataFrame], dimensions: Sequence[DataFrame]
-) -> DataFrame:
+def _compare_by_key(entity: Entity, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per key, what the report shows ``now`` and, if that ``is_changed``, what it ``was``."""
+    key, shown = entity.surrogate_key, F.struct(*entity.fields)
+    return materialize(
+        old.select(key, shown.alias("was"))
+        .unionByName(new.select(key, shown.alias("now")), allowMissingColumns=True)
+        .dropna(subset=[key])
+        .groupBy(key)
+        .agg(
+            F.max("was").alias("was"),
+            F.max("now").alias("now"),
+            F.expr("greatest(count(was), count(now)) > 1 AS is_repeated"),
+        )
+        .withColumn("is_changed", F.expr("NOT (was <=> now)"))
+        .withColumn("was", F.expr("if(is_changed, was, NULL)"))
+    )
+
+
+def _single_and_repeated(old_facts: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts that have an order id to themselves, and the others, with a flag ``is_old``."""
+    facts = old_facts.selectExpr("*", "true AS is_old").union(added.selectExpr("*", "false"))
+    ids = facts.groupBy("order_id").count().where("count > 1 OR order_id IS NULL")
+    ids = as_lookup(materialize(ids.select("order_id")))
+    repeated = materialize(join_per_key(facts, ids, "order_id", "left_semi"))
+    return join_per_key(facts, ids, "order_id", "left_anti"), repeated
+
+
+def _changes_of_single_facts(facts: DataFrame, compared: Sequence[DataFrame]) -> DataFrame:
+    """The earlier and the later report row, where they exist, of new facts and of changed keys."""
+    rows = _with_changed_keys(facts.where("is_old"), compared).union(facts.where("NOT is_old"))
+    earlier = {}
+    for entity, values in zip(DIMENSIONS, compared, strict=True):
+        key, name = entity.surrogate_key, entity.folder
+        columns = [f"{column} AS {name}_{column}" for column in ("is_changed", "was", "now")]
+        rows = rows.join(values.selectExpr(key, *columns), key)
+        earlier[f"{name}_was"] = F.expr(f"if({name}_is_changed, {name}_was, {name}_now)")
+    was_reported = "is_old AND customers_was IS NOT NULL AND products_was IS NOT NULL"
+    both = f"""stack(2,
+        'update_before', if(is_old, customers_was, NULL), products_was,
+        if({was_reported}, 'update_after', 'insert'), customers_now, products_now
+    ) AS (change_type, customer, product)"""
+    return (
+        rows.withColumns(earlier)
+        .selectExpr(*facts.columns, both)
+        .where("customer IS NOT NULL AND product IS NOT NULL")
+        .select("*", "customer.*", "product.*")
+        .selectExpr(*SALES_REPORT.columns, "change_type", "1L AS copies")
+    )
+
+
+def _with_changed_keys(facts: DataFrame, compared: Sequence[DataFrame]) -> DataFrame:
     marked = facts
-    for entity, old, new in zip(DIMENSIONS, old_dimensions, dimensions, strict=True):
-        changed = net_copies(old.drop("updated_at"), new.drop("updated_at"))
+    for entity, values in zip(DIMENSIONS, compared, strict=True):
+        changed = values.where("is_changed")
         keys = changed.selectExpr(entity.surrogate_key, f"true AS {entity.folder}_changed")
-        marked = marked.join(materialize(keys.distinct()), entity.surrogate_key, "left")
+        marked = marked.join(materialize(keys), entity.surrogate_key, "left")
     return marked.where("customers_changed OR products_changed").select(*facts.columns)
 
 

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results with plain SQL."""
 
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -74,6 +76,25 @@ def break_next_write(monkeypatch, table):
     during_next_write(monkeypatch, table, fail)
 
 
+@contextmanager
+def traffic_of(spark):
+    """Gives a counter that has the block's ``shuffled_rows`` and ``result_bytes`` after its end."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            totals["shuffled_rows"] += stage.shuffleWriteRecords()
+            totals["result_bytes"] += stage.resultSize()
+
+
 def query(location, sql):
     """Run SQL in DuckDB over the tables of a plain folder, and return an Arrow table."""
     with duckdb.connect() as database:
