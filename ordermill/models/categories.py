@@ -18,11 +18,14 @@ from ordermill.sources.scratch import materialize
 _WORD = r"[\p{L}\p{N}]+"
 
 
-def infer_categories(products_raw: DataFrame, folds: int = 5, smoothing: float = 0.5) -> DataFrame:
+def infer_categories(
+    products_raw: DataFrame, folds: int = 5, smoothing: float = 0.5, broadcast_counts: int = 500_000
+) -> DataFrame:
     """Each named product's ``given_category``, if any, and its ``suggested_category``.
 
     The products are dealt into folds, and each fold is scored by a model of the other folds. No
     product's own category can thus confirm itself, and a suggestion that differs is worth a look.
+    At most ``broadcast_counts`` word counts are broadcast and the rest joined, with equal results.
     """
     named = classify(products_raw, PRODUCTS).dropna(subset=["product_id", "product_name"])
     products = materialize(
@@ -41,7 +44,7 @@ def infer_categories(products_raw: DataFrame, folds: int = 5, smoothing: float =
             F.count("*").alias("examples"), F.sum(F.size("words")).alias("category_words")
         )
     )
-    likeliest = _likeliest_category(products, examples, categories, smoothing)
+    likeliest = _likeliest_category(products, examples, categories, smoothing, broadcast_counts)
     commonest = first_per_key(categories, ["fold"], [F.desc("examples"), "category"])
     return join_per_key(
         products.join(likeliest, "product_id", "left"),
@@ -57,29 +60,62 @@ def infer_categories(products_raw: DataFrame, folds: int = 5, smoothing: float =
 
 
 def _likeliest_category(
-    products: DataFrame, examples: DataFrame, categories: DataFrame, smoothing: float
+    products: DataFrame,
+    examples: DataFrame,
+    categories: DataFrame,
+    smoothing: float,
+    broadcast_counts: int,
 ) -> DataFrame:
     """For each product, the best of the categories whose examples share a word with its name."""
-    word = F.explode("words").alias("word")
-    counts = examples.select("fold", "category", word).groupBy("fold", "category", "word").count()
-    length = F.size("words").alias("length")
-    words = spread(products, "product_id").select("product_id", "fold", length, word)
+    uses = materialize(products.selectExpr("explode(words) AS word").groupBy("word").count())
+    vocabulary, all_uses = uses.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    # Fewer than n words can have over one in n uses. Each has a count per fold and category.
+    most_words = broadcast_counts // max(categories.count(), 1)
+    frequent = uses.where(F.col("count") * most_words > all_uses).select("word")
     # A word that a category never had adds the same to every score, apart from the last term.
     evidence = (
-        words.join(counts, ["fold", "word"])
+        _word_counts(products, examples, F.broadcast(frequent))
         .groupBy("product_id", "fold", "length", "category")
         .agg(F.expr(f"sum(log1p(count / {smoothing}D)) AS evidence"))
     )
-    scored = (
-        evidence.join(categories, ["fold", "category"])
-        .withColumn("vocabulary", overall(words, F.count_distinct("word")))
-        .selectExpr(
-            "product_id",
-            "category AS likeliest",
-            f"ln(examples) + evidence - length * ln(category_words + {smoothing}D * vocabulary)"
-            " AS score",
-        )
+    scored = evidence.join(categories, ["fold", "category"]).selectExpr(
+        "product_id",
+        "category AS likeliest",
+        f"ln(examples) + evidence - length * ln(category_words + {smoothing}D * {vocabulary})"
+        " AS score",
     )
     # Without the last digits, the order in which the words were summed cannot break a tie.
     best_first = [F.desc(F.floor(F.col("score") * 1e9)), "likeliest"]
     return first_per_key(scored, ["product_id"], best_first).drop("score")
+
+
+def _word_counts(products: DataFrame, examples: DataFrame, frequent: DataFrame) -> DataFrame:
+    """A row per word of a product and ``category`` that had it, with that ``count``.
+
+    The rows multiply only once they are partitioned by product. The counts of ``frequent`` words
+    come to them by broadcast, and those of any other word as a single array.
+    """
+
+    def counts_per_word(how: str, name: str) -> DataFrame:
+        return (
+            examples.selectExpr("fold", "category", "explode(words) AS word")
+            .join(frequent, "word", how)
+            .groupBy("fold", "word", "category")
+            .count()
+            .groupBy("fold", "word")
+            .agg(F.collect_list(F.struct("category", "count")).alias(name))
+        )
+
+    names = products.selectExpr("product_id", "fold", "size(words) AS length", "words")
+    rare = (
+        names.withColumn("word", F.explode("words"))
+        .join(frequent, "word", "left_anti")
+        .join(counts_per_word("left_anti", "rare").hint("merge"), ["fold", "word"])
+        .drop("word", "words")
+    )
+    return (
+        spread(names.unionByName(rare, allowMissingColumns=True), "product_id")
+        .withColumn("word", F.explode_outer("words"))
+        .join(F.broadcast(counts_per_word("left_semi", "frequent")), ["fold", "word"], "left")
+        .selectExpr("product_id", "fold", "length", "inline(coalesce(rare, frequent))")
+    )

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, and how much they send to the driver."""
 
+from ordermill.models.categories import infer_categories
 from ordermill.plans.report_changes import ReportChanges, net_copies, with_change_types
 from ordermill.plans.reporting import read_report
 from ordermill.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
@@ -32,3 +33,19 @@ def test_report_changes_are_found_without_shuffling_report_rows(spark, warehouse
     expected = with_change_types(net_copies(before, read_report(warehouse)), before)
     assert tuples(changes.table.read(), *expected.columns) == tuples(expected)
     assert 10_000 <= traffic["shuffled_rows"] < 11_000
+
+
+def test_category_scores_are_not_shuffled_per_category(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    raw = spark.range(3_000).selectExpr(
+        "string(id) AS product_id",
+        "concat('plain kind', id % 40, ' code', md5(string(id))) AS product_name",
+        "concat('group', id % 40) AS category",
+        "'products.csv' AS file_name",
+        f"TIMESTAMP_NTZ '{_THEN}' AS load_timestamp",
+    )
+    with traffic_of(spark) as traffic:
+        suggested = tuples(infer_categories(raw))
+    assert [row[3] for row in suggested] == [f"group{n % 40}" for n in range(3_000)]
+    assert 0 < traffic["shuffled_rows"] < 3_000 * 20
+    assert tuples(infer_categories(raw, broadcast_counts=0)) == suggested
