@@ -59,7 +59,8 @@ def page_rank(
     """The weighted PageRank ``score`` of each ``node``, starting from equal scores.
 
     ``edges`` has one row per ``source`` and ``target`` with a ``weight``. They are partitioned
-    once, and in each iteration only the scores come to them.
+    once, and in each iteration only the scores come to them: by a shuffle, since a broadcast would
+    take all of them through the driver every time.
 
     A node without edges shares its score among all nodes. That needs no edges of its own: scores
     add up to 1, so whatever did not travel along an edge is the part that every node gets alike.
@@ -83,7 +84,7 @@ def page_rank(
             )
             flow = Observation()
             received = steps.materialize(
-                shares.join(scores, ["node", "piece"], "left")
+                shares.join(scores.hint("merge"), ["node", "piece"], "left")
                 .groupBy("target", "target_pieces")
                 .agg(F.expr("sum(share * score)"))
                 .toDF("node", "pieces", "received")

@@ -1,6 +1,7 @@
 """How much the jobs shuffle, and how much they send to the driver."""
 
 from ordermill.models.categories import infer_categories
+from ordermill.operators.graph import page_rank
 from ordermill.plans.report_changes import ReportChanges, net_copies, with_change_types
 from ordermill.plans.reporting import read_report
 from ordermill.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
@@ -49,3 +50,16 @@ def test_category_scores_are_not_shuffled_per_category(spark, configure):
     assert [row[3] for row in suggested] == [f"group{n % 40}" for n in range(3_000)]
     assert 0 < traffic["shuffled_rows"] < 3_000 * 20
     assert tuples(infer_categories(raw, broadcast_counts=0)) == suggested
+
+
+def test_page_rank_does_not_send_each_iterations_scores_to_the_driver(spark):
+    nodes = spark.range(60_000).toDF("node")
+    edges = spark.range(120_000).selectExpr(
+        "id div 2 AS source", "(id * 7919) % 60000 AS target", "1 + id * id % 9973 AS weight"
+    )
+    sent = []
+    for iterations in (1, 4):
+        with traffic_of(spark) as traffic:
+            page_rank(nodes, edges, iterations, damping=0.85)
+        sent.append(traffic["result_bytes"])
+    assert 0 < sent[1] - sent[0] < 3 * 60_000 * 8
