@@ -47,19 +47,27 @@ def without_keys_of(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
 
 
 def few_without_keys_of(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The same for two long tables that share most of their keys.
+    """The same for two long tables with integer keys, shuffling as few of the rows as possible.
 
-    The missing keys are found from the key columns alone. Unless they turn out to be many, the
-    rows themselves are then not shuffled.
+    A row whose range of keys does not occur in ``known`` is passed on where it lies, unless there
+    are too many ranges to broadcast. Among the others, the missing keys are found from the key
+    columns alone. Unless they turn out to be many, these rows are then not shuffled either.
     """
-    missing = (
-        rows.selectExpr(key, "false AS is_known")
-        .unionByName(known.selectExpr(key, "true AS is_known"))
-        .groupBy(key)
-        .agg(F.max("is_known").alias("is_known"))
-        .where("NOT is_known")
+    keys = rows.selectExpr(key, "false AS is_known").union(known.selectExpr(key, "true"))
+    id_range = F.shiftright(key, _RANGE_BITS)
+    shared = materialize(
+        keys.groupBy(id_range.alias("_id_range"))
+        .agg(F.expr("min(is_known) <> max(is_known) AS is_shared"))
+        .where("is_shared")
+        .select("_id_range")
     )
-    return join_per_key(rows, materialize(missing.select(key)), key, "left_semi")
+    apart = rows.limit(0)
+    if shared.count() <= _MAX_BROADCAST_ROWS:
+        in_shared = F.broadcast(shared), id_range.eqNullSafe(F.col("_id_range"))
+        apart = rows.join(*in_shared, "left_anti")
+        rows, keys = rows.join(*in_shared, "left_semi"), keys.join(*in_shared, "left_semi")
+    missing = keys.groupBy(key).agg(F.max("is_known").alias("is_known")).where("NOT is_known")
+    return apart.union(join_per_key(rows, materialize(missing.select(key)), key, "left_semi"))
 
 
 def as_lookup(numbers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """How much the jobs shuffle, and how much they send to the driver."""
 
 from ordermill.models.categories import infer_categories
+from ordermill.operators import joins
 from ordermill.operators.graph import page_rank
 from ordermill.plans.report_changes import ReportChanges, net_copies, with_change_types
 from ordermill.plans.reporting import read_report
@@ -63,3 +64,14 @@ def test_page_rank_does_not_send_each_iterations_scores_to_the_driver(spark):
             page_rank(nodes, edges, iterations, damping=0.85)
         sent.append(traffic["result_bytes"])
     assert 0 < sent[1] - sent[0] < 3 * 60_000 * 8
+
+
+def test_rows_beyond_the_known_keys_are_not_shuffled(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, known = spark.range(4_000, 50_000), spark.range(-50_000, 4_050, 2)
+    with traffic_of(spark) as traffic:
+        missing = tuples(joins.few_without_keys_of(rows, known, "id"))
+    assert missing == [(n,) for n in range(4_000, 50_000) if n % 2 or n >= 4_050]
+    assert 0 < traffic["shuffled_rows"] < 5_000
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 0)
+    assert tuples(joins.few_without_keys_of(rows, known, "id")) == missing
