@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.entities import DIMENSIONS, ORDERS, Entity
 from ordermill.functions.times import timestamp, utc_now
-from ordermill.operators.joins import few_without_keys_of, history_near, without_keys_of
+from ordermill.operators.joins import few_without_keys_of, history_near
 from ordermill.operators.staging import current_versions, latest_valid
 from ordermill.operators.star import (
     has_both_keys,
@@ -175,9 +175,10 @@ def _append_recent_facts(
         near = history_near(facts.read(), staged, "order_id", facts.row_count(), size)
         # The backlog has been compared with all facts but these.
         unseen = facts.written_by(changes_after(progress.fact_write, fact_writes))
-        pending = without_keys_of(staged.union(backlog.read()), near.union(unseen), "order_id")
+        candidates, loaded = staged.union(backlog.read()), near.union(unseen)
     else:
-        pending = few_without_keys_of(staging.read(staging_writes), facts.read(), "order_id")
+        candidates, loaded = staging.read(staging_writes), facts.read()
+    pending = few_without_keys_of(candidates, loaded, "order_id")
 
     reached = _Progress(last_number(staging_writes), last_number(fact_writes), keys_in_use)
     keyed = with_dimension_keys(pending, *read_dimensions(warehouse), how="left")

@@ -3,9 +3,10 @@
 from ordermill.models.categories import infer_categories
 from ordermill.operators import joins
 from ordermill.operators.graph import page_rank
+from ordermill.plans.core_load import load_core
 from ordermill.plans.report_changes import ReportChanges, net_copies, with_change_types
 from ordermill.plans.reporting import read_report
-from ordermill.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
+from ordermill.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, ORDERS_STG
 from tests.support import frame, traffic_of, tuples
 
 _THEN = "2024-01-01 06:00:00"
@@ -75,3 +76,16 @@ def test_rows_beyond_the_known_keys_are_not_shuffled(spark, configure, monkeypat
     assert 0 < traffic["shuffled_rows"] < 5_000
     monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 0)
     assert tuples(joins.few_without_keys_of(rows, known, "id")) == missing
+
+
+def test_a_large_increment_does_not_shuffle_the_older_facts(spark, warehouse_with):
+    members = _members(*[(n, n, "name") for n in range(1, 6)])
+    facts = _facts(range(41_000))
+    warehouse = warehouse_with({DIM_CUSTOMER: members, DIM_PRODUCT: members, FACT_ORDER: facts})
+    load_core(warehouse, incremental=True)
+    orders = [fact[:-1] for fact in _facts(range(40_990, 46_000))]
+    warehouse.table(ORDERS_STG).append(frame(spark, ORDERS_STG, orders))
+    with traffic_of(spark) as traffic:
+        load_core(warehouse, incremental=True)
+    assert tuples(warehouse.read(FACT_ORDER), "order_id") == [(n,) for n in range(46_000)]
+    assert 0 < traffic["shuffled_rows"] < 10_000
