@@ -1,7 +1,5 @@
 """Sales over time, by region and by category."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,24 +12,34 @@ from ordermill.schemas import MONEY_TOTAL
 from ordermill.sources.scratch import materialize
 
 
-def sales_cube(report: DataFrame) -> DataFrame:
+def sales_cube(report: DataFrame, cells_per_task: int = 250_000) -> DataFrame:
     """Sales and exact customer counts for every combination of month, region and category.
 
     A column that a subtotal leaves out is null. Customers are counted as the bits of one word per
-    64 ids, so a subtotal shuffles a row for each word in use instead of one for each customer.
+    64 ids. Only the finest cells of each word are shuffled. Its subtotals are then formed in one
+    task, and there are as many tasks as leave each about ``cells_per_task``.
     """
     axes = ["order_month", "region", "category"]
-    subsets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
-    words = (
+    cells = materialize(
         report.withColumns(
             {"order_month": month_of("order_date"), "word": F.shiftright("customer_id", 6)}
         )
-        .groupingSets([[*subset, "word"] for subset in subsets], *axes, "word")
+        .groupBy(*axes, "word")
         .agg(*sales_totals(), F.expr("bit_or(shiftleft(1L, int(customer_id & 63))) AS bits"))
     )
+    tasks = cells.count() // cells_per_task + 1
+    customers = (
+        _in_every_subset(cells.select(*axes, "word", "bits").repartition(tasks, "word"), axes)
+        .groupBy(*axes, "subset", "word")
+        .agg(F.bit_count(F.bit_or("bits")).alias("customers"))
+    )
     orders, quantity, revenue = merged_sales_totals()
-    customers = F.sum(F.bit_count("bits")).alias("customers")
-    return words.groupBy(*axes).agg(orders, customers, quantity, revenue)
+    return (
+        _in_every_subset(cells.groupBy(*axes).agg(orders, quantity, revenue), axes)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy(*axes)
+        .agg(orders, F.sum("customers").alias("customers"), quantity, revenue)
+    )
 
 
 def daily_sales_trend(report: DataFrame) -> DataFrame:
@@ -106,3 +114,13 @@ def category_affinity(report: DataFrame) -> DataFrame:
             "(baskets / with_category) / (with_other / all_baskets) AS lift",
         )
     )
+
+
+def _in_every_subset(rows: DataFrame, axes: list[str]) -> DataFrame:
+    """Each row per ``subset`` of the axes, the others null. Unlike a cube, it keeps partitions."""
+    subset = F.explode(F.lit(list(range(1 << len(axes)))))
+    kept = {
+        axis: F.expr(f"if(getbit(subset, {bit}) = 1, {axis}, NULL)")
+        for bit, axis in enumerate(axes)
+    }
+    return rows.withColumn("subset", subset).withColumns(kept)

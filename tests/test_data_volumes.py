@@ -1,5 +1,6 @@
 """How much the jobs shuffle, and how much they send to the driver."""
 
+from ordermill.analytics.sales import sales_cube
 from ordermill.models.categories import infer_categories
 from ordermill.operators import joins
 from ordermill.operators.graph import page_rank
@@ -67,6 +68,27 @@ def test_page_rank_does_not_send_each_iterations_scores_to_the_driver(spark):
     assert 0 < sent[1] - sent[0] < 3 * 60_000 * 8
 
 
+def test_the_cube_shuffles_no_subtotals_of_single_customers(spark):
+    report = spark.range(10_000).selectExpr(
+        "id % 4999 * 50 - 9000 AS customer_id",
+        "make_date(2024, 1 + id % 3, 1) AS order_date",
+        "string(id % 2) AS region",
+        "string(id % 5) AS category",
+        "2L AS quantity",
+        "1.25 AS sales_amount",
+    )
+    with traffic_of(spark) as traffic:
+        cube = tuples(sales_cube(report))
+    expected = spark.sql(
+        """SELECT order_date, region, category,
+                  count(*) AS orders, count(DISTINCT customer_id), sum(quantity), sum(sales_amount)
+           FROM {report} GROUP BY CUBE (order_date, region, category)""",
+        report=report,
+    )
+    assert 0 < traffic["shuffled_rows"] < 25_000
+    assert cube == tuples(expected) == tuples(sales_cube(report, cells_per_task=1_000))
+
+
 def test_rows_beyond_the_known_keys_are_not_shuffled(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows, known = spark.range(4_000, 50_000), spark.range(-50_000, 4_050, 2)
