@@ -12,10 +12,11 @@ So a token's loss is that of its backoff term, which needs only a table of words
 a model has kept its pair. Words and pairs grow with the corpus and stay distributed tables.
 
 The most frequent words, the *head*, are broadcast and have small ids. The id of any other word is
-its hash, which is negative, and a join tells whether it belongs to the vocabulary's *tail*.
+its hash, which is negative, and a join tells whether it belongs to the vocabulary's *tail*. Most
+pairs are of two head words. These are keyed by one number, and are shuffled in parcels.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,8 +29,10 @@ from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.batches import Batches, find_sorted, map_batches, offsets_of, text_chunks
 from ordermill.llm.corpus import ids_and_texts
+from ordermill.llm.parcels import PARCEL_SCHEMA, bucket_count, pack, unpack
 from ordermill.llm.words import BOUNDARY, RESERVED_IDS, UNKNOWN, Words
-from ordermill.sources.scratch import materialize, materialized
+from ordermill.operators.partitioning import shuffle_partitions
+from ordermill.sources.scratch import materialize, materialized, short_lived_shuffles
 
 MODELS = ("target", "background")
 
@@ -39,6 +42,9 @@ _MIN_COUNT = 2
 _PAIRS_AT_ONCE = 6_000_000
 _PAIR = ["history", "word"]
 _IN_HEAD = "least(history, word) >= 0"
+_WORD_SCHEMA = "id long, target long, background long"
+_KEPT_SCHEMA = "pair long, target long, background long"
+_PAIRS_SCHEMA = f"{PARCEL_SCHEMA}, history long, word long"
 _SCORED_SCHEMA = (
     "doc_id long, n_tokens long, target double, background double, "
     "rare array<long>, outside array<struct<history: long, word: long>>"
@@ -50,17 +56,22 @@ class MatchedModels:
     """``head`` has the sorted hashes of the words whose ids follow the reserved ones.
 
     ``unigram`` and ``backoff`` have a row for each of these ids and a column per model, as
-    probabilities. ``tail`` has the same for every other ``id``, as ``unigram_target`` and so on.
-    ``gains`` has a row per ``history`` and ``word`` with its ``count``, and in bits ``target`` and
-    ``background``. ``tokens`` is the number of tokens that the two models have counted together.
+    probabilities, and ``spare`` has the backoff as a count. ``tail`` has the same for every other
+    ``id``, as ``unigram_target`` and so on. ``head_pairs`` has the counts ``target`` and
+    ``background`` of each kept ``pair`` of head words. ``gains`` has a row for every other kept
+    ``history`` and ``word`` with its ``count``, and in bits ``target`` and ``background``.
+    ``tokens`` is the number of tokens that the two models have counted together.
     """
 
     head: np.ndarray
     unigram: np.ndarray
     backoff: np.ndarray
+    spare: np.ndarray
     tail: DataFrame
+    head_pairs: DataFrame
     gains: DataFrame
     tokens: int
+    discount: float
 
 
 def train_models(
@@ -73,18 +84,27 @@ def train_models(
     unknown word of both models. At most ``broadcast_words`` of the vocabulary are broadcast and the
     rest is joined, with the same result. A model without documents is uniform.
     """
-    background = ids_and_texts(background)
-    with materialized(ids_and_texts(target)) as target:
-        words = _count_both(target, background, _count_words, ["id"])
-        with materialized(words.where(F.greatest(*MODELS) >= _MIN_COUNT)) as vocabulary:
+    spark, background = target.sparkSession, ids_and_texts(background)
+    with short_lived_shuffles(spark), materialized(ids_and_texts(target)) as target:
+        with materialized(_vocabulary(target, background)) as vocabulary:
             head = _most_frequent(vocabulary, broadcast_words)
-            size = vocabulary.count() + RESERVED_IDS
-            count = partial(_count_pairs, target.sparkSession.sparkContext.broadcast(head))
-            with materialized(_count_both(target, background, count, _PAIR)) as counts:
-                outside = _join_tail(counts.where(f"NOT {_IN_HEAD}"), vocabulary)
-                with materialized(_sum_by(outside, _PAIR)) as outside:
-                    counts = counts.where(_IN_HEAD).unionByName(outside)
-                    return _estimate(counts, head, size, discount)
+            shared = spark.sparkContext.broadcast(head)
+            words, uses = vocabulary.selectExpr("count(*)", "sum(target + background)").head()
+            buckets = bucket_count(uses or 0, shuffle_partitions(target), len(head) + RESERVED_IDS)
+            with materialized(_pairs(target, background, shared, buckets)) as pairs:
+                parcels = pairs.where("parcel IS NOT NULL").drop(*_PAIR, *MODELS).groupBy("bucket")
+                head_pairs = materialize(
+                    parcels.applyInArrow(lambda rows: _keep_repeated(buckets, rows), _KEPT_SCHEMA)
+                )
+                outside = _sum_by(pairs.where("parcel IS NULL"), _PAIR)
+                outside = materialize(_sum_by(_join_tail(outside, vocabulary), _PAIR))
+
+            # Every token is followed by one, so the pairs tell how often the unknown word occurs.
+            unknown = outside.where(F.col("history") == UNKNOWN).select("history", *MODELS)
+            ends = map(F.lit, [BOUNDARY, target.count(), background.count()])
+            known = map_batches(vocabulary, partial(_number_words, shared), _WORD_SCHEMA)
+            counts = known.union(unknown).union(spark.range(1).select(*ends))
+            return _estimate(counts, head_pairs, outside, head, words + RESERVED_IDS, discount)
 
 
 def score_documents(
@@ -100,37 +120,36 @@ def score_documents(
     A null or blank text has one token, its end. A long text is scored whole. Every row gets its own
     score, also if its id is null or it repeats. No rows give no rows. Other columns are ignored.
     """
+    context, size = documents.sparkSession.sparkContext, len(models.unigram)
     is_common = F.col("count") > models.tokens / max(broadcast_pairs, 1)
-    needs_tail = F.least(*_PAIR) <= UNKNOWN
-    pair = F.expr(f"history * {len(models.unigram)} + word AS pair")
-    head_gains = models.gains.where(~needs_tail).select(pair, "count", *MODELS)
-    common = head_gains.where(is_common).drop("count").toArrow().sort_by("pair")
-    tables = documents.sparkSession.sparkContext.broadcast(
+    head_pairs = models.head_pairs.withColumn("count", F.expr("target + background"))
+    common = head_pairs.where(is_common).drop("count").toArrow().sort_by("pair")
+    gains_of = partial(_head_gains, models.spare, models.unigram, models.discount)
+    common_pairs = common["pair"].to_numpy()
+    tables = context.broadcast(
         (
             models.head,
             -np.log2(models.unigram),
             -np.log2(models.backoff),
-            common["pair"].to_numpy(),
-            np.vstack([_by_model(common), np.zeros(len(MODELS))]),
+            common_pairs,
+            np.vstack([gains_of(common_pairs, _by_model(common)), np.zeros(len(MODELS))]),
         )
     )
     scored = map_batches(ids_and_texts(documents), partial(_score_common, tables), _SCORED_SCHEMA)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    tail_gains = models.gains.where(needs_tail)
-    outside = scored.select("row", F.inline("outside"))
-    outside = materialize(_score_outside(outside, models, tail_gains.where(is_common)))
-
-    def rare(pairs: DataFrame, gains: DataFrame, key: list[str]) -> DataFrame:
-        return pairs.join(gains.where(~is_common).hint("shuffle_hash"), key).select("row", *MODELS)
-
-    joined_gains = (
-        rare(scored.select("row", F.explode("rare").alias("pair")), head_gains, ["pair"])
-        .union(rare(outside.where("is_rare").select("row", *_PAIR), tail_gains, _PAIR))
-        .union(outside.select("row", *MODELS))
-        .groupBy("row")
-        .agg(*[F.sum(model).alias(f"{model}_gain") for model in MODELS])
-    )
+    with short_lived_shuffles(documents.sparkSession):
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        rare = _score_rare(scored, head_pairs.where(~is_common), context.broadcast(gains_of), size)
+        in_head = materialize(_sum_by(rare, ["row"]))
+
+        pairs = scored.select("row", F.inline("outside"))
+        with materialized(_score_outside(pairs, models, models.gains.where(is_common))) as pairs:
+            rare = pairs.where("is_rare").select("row", *_PAIR)
+            rare = rare.join(models.gains.where(~is_common).hint("shuffle_hash"), _PAIR)
+            outside = rare.select("row", *MODELS).union(pairs.select("row", *MODELS))
+            outside = materialize(_sum_by(outside, ["row"]))
+
+    gains = [F.sum(model).alias(f"{model}_gain") for model in MODELS]
+    joined_gains = in_head.union(outside).groupBy("row").agg(*gains)
     losses = [f"({m} - coalesce({m}_gain, 0)) / n_tokens AS {m}_loss" for m in MODELS]
     return (
         scored.join(joined_gains.hint("merge"), "row", "left")
@@ -139,13 +158,23 @@ def score_documents(
     )
 
 
-def _count_both(
-    target: DataFrame, background: DataFrame, count: Callable[[Batches], Batches], key: list[str]
-) -> DataFrame:
-    schema = ", ".join(f"{name} long" for name in [*key, "count"])
-    in_target = map_batches(target, count, schema).selectExpr(*key, "count", "0L")
-    in_background = map_batches(background, count, schema).selectExpr(*key, "0L", "count")
-    return _sum_by(in_target.union(in_background).toDF(*key, *MODELS), key)
+def _vocabulary(target: DataFrame, background: DataFrame) -> DataFrame:
+    in_target, in_background = (
+        map_batches(texts, _count_words, "id long, count long") for texts in (target, background)
+    )
+    counts = in_target.selectExpr("id", "count AS target", "0L AS background")
+    counts = counts.union(in_background.selectExpr("id", "0L", "count"))
+    return _sum_by(counts, ["id"]).where(F.greatest(*MODELS) >= _MIN_COUNT)
+
+
+def _pairs(target: DataFrame, background: DataFrame, head: Broadcast, buckets: int) -> DataFrame:
+    """Parcels with counts of head pairs, and a plain row for each use of any other pair."""
+
+    def pairs_of(texts: DataFrame, model: str) -> DataFrame:
+        pairs = map_batches(texts, partial(_count_pairs, head, buckets, model), _PAIRS_SCHEMA)
+        return pairs.withColumns({each: F.lit(int(each == model)) for each in MODELS})
+
+    return pairs_of(target, "target").union(pairs_of(background, "background"))
 
 
 def _sum_by(rows: DataFrame, key: list[str], columns: Sequence[str] = MODELS) -> DataFrame:
@@ -174,12 +203,22 @@ def _join_tail(
     return pairs.withColumns(ids).drop("history_id", "word_id")
 
 
-def _estimate(counts: DataFrame, head: np.ndarray, size: int, discount: float) -> MatchedModels:
-    pairs = counts.selectExpr(
-        "*", *[f"if({m} >= {_MIN_COUNT}, {m} - {discount}D, 0) AS kept_{m}" for m in MODELS]
+def _estimate(
+    word_counts: DataFrame,
+    head_pairs: DataFrame,
+    outside: DataFrame,
+    head: np.ndarray,
+    size: int,
+    discount: float,
+) -> MatchedModels:
+    kept_counts = [f"if({m} >= {_MIN_COUNT}, {m} - {discount}D, 0) AS kept_{m}" for m in MODELS]
+    kept = outside.where(F.greatest(*MODELS) >= _MIN_COUNT).selectExpr("*", *kept_counts)
+    terms = (
+        head_pairs.selectExpr(f"pair div {len(head) + RESERVED_IDS} AS history", *kept_counts)
+        .union(kept.select("history", *_names("kept_")))
+        .unionByName(word_counts.withColumnRenamed("id", "history"), allowMissingColumns=True)
     )
-    # Every token is followed by one, and the ends match the starts, so these are the word counts.
-    seen = materialize(_sum_by(pairs, ["history"], [*MODELS, *_names("kept_")]))
+    seen = materialize(_sum_by(terms.fillna(0), ["history"], [*MODELS, *_names("kept_")]))
     tokens = seen.selectExpr(*[f"coalesce(sum({m}), 0) AS {m}" for m in MODELS]).head()
     words = seen.selectExpr(
         "history AS id",
@@ -197,7 +236,6 @@ def _estimate(counts: DataFrame, head: np.ndarray, size: int, discount: float) -
         spare, unigram = (f"coalesce(head_{of}_{m}, {of}_{m})" for of in ("spare", "unigram"))
         return f"log2(1 + kept_{m} / ({spare} * {unigram})) AS {m}"
 
-    kept = pairs.where(F.greatest(*MODELS) >= _MIN_COUNT)
     gains = (
         _join_tail(kept.where(f"NOT {_IN_HEAD}"), tail, _names("spare_"), _names("unigram_"))
         .unionByName(kept.where(_IN_HEAD), allowMissingColumns=True)
@@ -206,13 +244,44 @@ def _estimate(counts: DataFrame, head: np.ndarray, size: int, discount: float) -
         .selectExpr(*_PAIR, "target + background AS count", *map(gain, MODELS))
     )
 
-    table = in_head.drop(*_names("spare_")).toArrow()
+    table = in_head.toArrow()
     # A reserved id that never occurred has no row, and keeps these values.
     backoff = np.ones((len(head) + RESERVED_IDS, len(MODELS)))
-    unigram = backoff / (np.array(tokens) + size)
-    unigram[table["id"].to_numpy()] = _by_model(table, "unigram_")
-    backoff[table["id"].to_numpy()] = _by_model(table, "backoff_")
-    return MatchedModels(head, unigram, backoff, tail, materialize(gains), sum(tokens))
+    unigram, spare = backoff / (np.array(tokens) + size), backoff.copy()
+    for prefix, values in {"unigram_": unigram, "backoff_": backoff, "spare_": spare}.items():
+        values[table["id"].to_numpy()] = _by_model(table, prefix)
+    return MatchedModels(
+        head, unigram, backoff, spare, tail, head_pairs, materialize(gains), sum(tokens), discount
+    )
+
+
+def _score_rare(scored: DataFrame, kept: DataFrame, gains_of: Broadcast, size: int) -> DataFrame:
+    """What each ``row`` gains from those of its ``rare`` pairs that were kept, bucket by bucket."""
+    uses = scored.selectExpr("coalesce(sum(n_tokens), 0)").head()[0]
+    buckets = bucket_count(uses + kept.count(), shuffle_partitions(scored), size)
+    wanted = map_batches(scored.select("row", "rare"), partial(_pack_uses, buckets), PARCEL_SCHEMA)
+    known = map_batches(kept.select("pair", *MODELS), partial(_pack_rows, buckets), PARCEL_SCHEMA)
+
+    def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        (pairs, rows), counts = unpack(buckets, wanted, 2), unpack(buckets, known, 3)
+        counts = counts[:, np.argsort(counts[0])]
+        found = find_sorted(counts[0], pairs)
+        is_kept = found < len(counts[0])
+        gains = gains_of.value(counts[0], counts[1:].T)[found[is_kept]]
+        rows, codes = np.unique(rows[is_kept], return_inverse=True)
+        sums = [np.bincount(codes, gain).astype(float) for gain in gains.T]
+        return pa.table([rows, *sums], ["row", *MODELS])
+
+    both = wanted.groupBy("bucket").cogroup(known.groupBy("bucket"))
+    return both.applyInArrow(look_up, "row long, target double, background double")
+
+
+def _head_gains(
+    spare: np.ndarray, unigram: np.ndarray, discount: float, pairs: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    history, word = np.divmod(pairs, len(unigram))
+    kept = np.where(counts >= _MIN_COUNT, counts - discount, 0)
+    return np.log2(1 + kept / (spare[history] * unigram[word]))
 
 
 def _score_outside(pairs: DataFrame, models: MatchedModels, common: DataFrame) -> DataFrame:
@@ -245,12 +314,16 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return (hashes | np.uint64(1 << 63)).view(np.int64)
 
 
+def _ids(hashes: np.ndarray, head: np.ndarray) -> np.ndarray:
+    found = find_sorted(head, hashes)
+    return np.where(found < len(head), found + RESERVED_IDS, hashes)
+
+
 def _bigrams(texts: pa.Array, head: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word and text end the id before it and its own, and the texts' offsets."""
     words = Words.of(texts, verbatim=True)
     hashes, codes = np.unique(_hashes(words.distinct), return_inverse=True)
-    found = find_sorted(head, hashes)
-    ids = np.where(found < len(head), found + RESERVED_IDS, hashes)[codes]
+    ids = _ids(hashes, head)[codes]
     ids = np.insert(ids[words.codes], words.offsets, BOUNDARY)
     return ids[:-1], ids[1:], words.offsets + np.arange(len(words.offsets))
 
@@ -261,27 +334,58 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"id": _hashes(words.distinct), "count": np.bincount(words.codes)})
 
 
-def _count_pairs(head: Broadcast, batches: Batches) -> Batches:
-    size, waiting = len(head.value) + RESERVED_IDS, []
+def _number_words(head: Broadcast, batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.set_column(0, "id", pa.array(_ids(batch["id"].to_numpy(), head.value)))
+
 
-    def count_waiting() -> pa.RecordBatch:
+def _count_pairs(head: Broadcast, buckets: int, model: str, batches: Batches) -> Batches:
+    size, waiting, outside = len(head.value) + RESERVED_IDS, [], []
+
+    def count_waiting() -> list[pa.RecordBatch]:
         pairs = np.concatenate(waiting)
         waiting.clear()
-        pairs.sort()
-        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-        counts = np.diff(starts, append=len(pairs))
-        return pa.record_batch([*np.divmod(pairs[starts], size), counts], [*_PAIR, "count"])
+        pairs, counts = np.unique(pairs, return_counts=True)
+        parcels = pack(buckets, pairs, *[counts * (each == model) for each in MODELS])
+        rows = pa.concat_tables([pa.table(parcels), *outside], promote_options="default")
+        outside.clear()
+        return rows.to_batches()
 
     for chunk in text_chunks(batches):
         history, word, _ = _bigrams(chunk["text"], head.value)
         is_outside = np.minimum(history, word) < 0
-        once = np.ones(is_outside.sum(), np.int64)
-        yield pa.record_batch([history[is_outside], word[is_outside], once], [*_PAIR, "count"])
+        outside.append(pa.table([history[is_outside], word[is_outside]], _PAIR))
         waiting.append(history[~is_outside] * size + word[~is_outside])
-        if sum(map(len, waiting)) >= _PAIRS_AT_ONCE:
-            yield count_waiting()
+        if sum(map(len, [*waiting, *outside])) >= _PAIRS_AT_ONCE:
+            yield from count_waiting()
     if waiting:
-        yield count_waiting()
+        yield from count_waiting()
+
+
+def _keep_repeated(buckets: int, parcels: pa.Table) -> pa.Table:
+    pairs, *counts = unpack(buckets, parcels, 1 + len(MODELS))
+    order = np.argsort(pairs)
+    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    totals = np.array([np.add.reduceat(count[order], starts) for count in counts])
+    is_kept = totals.max(axis=0) >= _MIN_COUNT
+    return pa.table([pairs[order[starts[is_kept]]], *totals[:, is_kept]], ["pair", *MODELS])
+
+
+def _pack_rows(buckets: int, batches: Batches) -> Batches:
+    for batch in batches:
+        yield pack(buckets, *[column.to_numpy() for column in batch.columns])
+
+
+def _pack_uses(buckets: int, batches: Batches) -> Batches:
+    pairs, rows = [], []
+    for batch in batches:
+        pairs.append(batch["rare"].flatten().to_numpy())
+        rows.append(np.repeat(batch["row"].to_numpy(), batch["rare"].value_lengths().to_numpy()))
+        if sum(map(len, pairs)) >= _PAIRS_AT_ONCE // 2:
+            yield pack(buckets, np.concatenate(pairs), np.concatenate(rows))
+            pairs, rows = [], []
+    if pairs:
+        yield pack(buckets, np.concatenate(pairs), np.concatenate(rows))
 
 
 def _score_common(tables: Broadcast, batches: Batches) -> Batches:

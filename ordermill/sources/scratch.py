@@ -16,6 +16,7 @@ from ordermill.sources.files import NO_SUCCESS_MARKER, Files
 
 # A local property of Spark, which the threads and streams that a job starts inherit from it.
 _SCOPE = "ordermill.scratch.scope"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
@@ -89,6 +90,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not some time later."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,7 @@ from ordermill.llm.cross_entropy import score_documents, train_models
 from ordermill.llm.toxicity import KneserNeyPair, score_toxicity, train_toxicity
 from ordermill.llm.words import Words
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
+from tests.support import traffic_of
 
 # Stand-ins for insults, made up for the tests.
 _RUDE = ["grox", "blarg", "Snerf!", "vexx,"]
@@ -114,6 +115,19 @@ def test_every_repeated_word_of_a_large_vocabulary_has_its_own_counts(spark):
     assert [row[2:4] for row in sorted(scores)] == expected
 
 
+def test_pairs_of_frequent_words_are_not_shuffled_one_by_one(spark):
+    chance = random.Random(3)
+    texts = [" ".join(f"w{chance.randrange(300)}" for _ in range(5_000)) for _ in range(20)]
+    target, corpus = (documents(spark, list(enumerate(side))) for side in (texts[:8], texts))
+    with traffic_of(spark) as traffic:
+        scores = score_documents(corpus, train_models(target, corpus), broadcast_pairs=0).collect()
+
+    losses = [_plain_model(side, _repeated(texts)) for side in (texts[:8], texts)]
+    expected = [pytest.approx(tuple(loss(text) for loss in losses)) for text in texts]
+    assert [row[2:4] for row in sorted(scores)] == expected
+    assert 0 < traffic["shuffled_rows"] < 20_000
+
+
 def test_text_like_the_target_scores_lowest(spark):
     def reversed_prose(seed):
         return prose(seed)[::-1]
