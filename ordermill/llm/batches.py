@@ -5,6 +5,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from ordermill.sources.files import Files
 from ordermill.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
+T = TypeVar("T")
 
 # Text is worked on in chunks of this size, as its index arrays take many times its bytes.
 CHUNK_BYTES = 6 << 20
@@ -50,6 +52,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
             first = stop
 
 
+def gathered(items: Iterable[T], enough: int, size: Callable[[T], int] = len) -> Iterator[list[T]]:
+    """Runs of items, each of which ends as soon as their sizes add up to ``enough``."""
+    run, total = [], 0
+    for item in items:
+        run.append(item)
+        total += size(item)
+        if total >= enough:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run
+
+
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without a copy, and the offsets of its rows in them."""
     _, offsets, data = values.buffers()

@@ -8,29 +8,30 @@ absolute discounting over one vocabulary, which holds every token that either ha
 ``kept`` is a pair's count less the discount, or 0 for a pair seen only once. ``backoff`` is the
 probability that this leaves over, and P(w) is the add-one unigram probability.
 
-So a token's loss is that of its backoff term, which needs only a table of words, less a *gain* if
-a model has kept its pair. Words and pairs grow with the corpus and stay distributed tables.
-
-The most frequent words, the *head*, are broadcast and have small ids. The id of any other word is
-its hash, which is negative, and a join tells whether it belongs to the vocabulary's *tail*. Most
-pairs are of two head words. These are keyed by one number, and are shuffled in parcels.
+Words and pairs grow with the corpus and stay distributed tables, of which only the most frequent
+entries are broadcast. Texts are counted and scored in blocks, and each block looks up the counts of
+its other words and pairs once, however often it uses them.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from ordermill.llm.batches import Batches, find_sorted, map_batches, offsets_of, text_chunks
-from ordermill.llm.corpus import ids_and_texts
-from ordermill.llm.parcels import PARCEL_SCHEMA, bucket_count, pack, unpack
-from ordermill.llm.words import BOUNDARY, RESERVED_IDS, UNKNOWN, Words
+from ordermill.llm.batches import find_sorted
+from ordermill.llm.parcels import bucket_count, look_up, pack, parcel_order, unpack
+from ordermill.llm.word_blocks import (
+    HEAD_PAIRS,
+    OUTSIDE_PAIRS,
+    WORDS,
+    Numbering,
+    answers_about,
+    stored_blocks,
+)
+from ordermill.llm.words import BOUNDARY, RESERVED_IDS, UNKNOWN
 from ordermill.operators.partitioning import shuffle_partitions
 from ordermill.sources.scratch import materialize, materialized, short_lived_shuffles
 
@@ -38,39 +39,36 @@ MODELS = ("target", "background")
 
 # Words and pairs that occur less often than this are left to the unknown word and the backoff.
 _MIN_COUNT = 2
-# A task counts this many pairs before it passes the counts on.
-_PAIRS_AT_ONCE = 6_000_000
-_PAIR = ["history", "word"]
-_IN_HEAD = "least(history, word) >= 0"
-_WORD_SCHEMA = "id long, target long, background long"
-_KEPT_SCHEMA = "pair long, target long, background long"
-_PAIRS_SCHEMA = f"{PARCEL_SCHEMA}, history long, word long"
-_SCORED_SCHEMA = (
-    "doc_id long, n_tokens long, target double, background double, "
-    "rare array<long>, outside array<struct<history: long, word: long>>"
-)
+# Two ids make up the 63-bit key of a pair.
+_MAX_IDS = isqrt(2**63 - 1)
+_PAIR_SCHEMA = "pair long, target long, background long"
+# The uses of the kept pairs that a word begins, and the number of these pairs.
+_AS_HISTORY = {
+    **{f"covered_{model}": f"sum({model})" for model in MODELS},
+    **{f"followers_{model}": f"count_if({model} > 0)" for model in MODELS},
+}
+_WORD_COUNTS = (*MODELS, *_AS_HISTORY)
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """``head`` has the sorted hashes of the words whose ids follow the reserved ones.
-
-    ``unigram`` and ``backoff`` have a row for each of these ids and a column per model, as
-    probabilities, and ``spare`` has the backoff as a count. ``tail`` has the same for every other
-    ``id``, as ``unigram_target`` and so on. ``head_pairs`` has the counts ``target`` and
-    ``background`` of each kept ``pair`` of head words. ``gains`` has a row for every other kept
-    ``history`` and ``word`` with its ``count``, and in bits ``target`` and ``background``.
-    ``tokens`` is the number of tokens that the two models have counted together.
+    """``head`` has the hashes of the broadcast words, whose ids follow the reserved ones.
+
+    ``tail`` has the ``hash`` and ``id`` of every other word, and per model how often it occurs, how
+    often it begins a kept pair, and how many different ones. ``head_counts`` has a row for each of
+    these counts and a column for each id up to the head's last. ``pairs`` has the counts ``target``
+    and ``background``, 0 if not kept, of each ``pair``, which is ``history * stride + word``.
+    ``tokens`` has the number of tokens that each model has counted, and ``size`` is the number of
+    different ones, with the unknown word and the end of a text.
     """
 
     head: np.ndarray
-    unigram: np.ndarray
-    backoff: np.ndarray
-    spare: np.ndarray
+    head_counts: np.ndarray
     tail: DataFrame
-    head_pairs: DataFrame
-    gains: DataFrame
-    tokens: int
+    pairs: DataFrame
+    stride: int
+    tokens: np.ndarray
+    size: int
     discount: float
 
 
@@ -82,29 +80,39 @@ def train_models(
     Tokens are words as they are written, runs of punctuation, and the end of each text. The
     vocabulary is all tokens that repeat in the target or in the background; the others train the
     unknown word of both models. At most ``broadcast_words`` of the vocabulary are broadcast and the
-    rest is joined, with the same result. A model without documents is uniform.
+    rest is looked up, with the same result. A model without documents is uniform.
     """
-    spark, background = target.sparkSession, ids_and_texts(background)
-    with short_lived_shuffles(spark), materialized(ids_and_texts(target)) as target:
-        with materialized(_vocabulary(target, background)) as vocabulary:
-            head = _most_frequent(vocabulary, broadcast_words)
-            shared = spark.sparkContext.broadcast(head)
-            words, uses = vocabulary.selectExpr("count(*)", "sum(target + background)").head()
-            buckets = bucket_count(uses or 0, shuffle_partitions(target), len(head) + RESERVED_IDS)
-            with materialized(_pairs(target, background, shared, buckets)) as pairs:
-                parcels = pairs.where("parcel IS NOT NULL").drop(*_PAIR, *MODELS).groupBy("bucket")
-                head_pairs = materialize(
-                    parcels.applyInArrow(lambda rows: _keep_repeated(buckets, rows), _KEPT_SCHEMA)
-                )
-                outside = _sum_by(pairs.where("parcel IS NULL"), _PAIR)
-                outside = materialize(_sum_by(_join_tail(outside, vocabulary), _PAIR))
-
-            # Every token is followed by one, so the pairs tell how often the unknown word occurs.
-            unknown = outside.where(F.col("history") == UNKNOWN).select("history", *MODELS)
-            ends = map(F.lit, [BOUNDARY, target.count(), background.count()])
-            known = map_batches(vocabulary, partial(_number_words, shared), _WORD_SCHEMA)
-            counts = known.union(unknown).union(spark.range(1).select(*ends))
-            return _estimate(counts, head_pairs, outside, head, words + RESERVED_IDS, discount)
+    spark = target.sparkSession
+    with short_lived_shuffles(spark), stored_blocks(target, background) as blocks:
+        with materialized(_vocabulary(blocks)) as vocabulary:
+            frequent, tail = _split(vocabulary, broadcast_words)
+            tail = materialize(tail)
+        head, first_id = frequent["hash"].to_numpy(), len(frequent) + RESERVED_IDS
+        sums = [f"sum({model})" for model in MODELS]
+        n_tail, last_id, *tail_uses = _totals(tail, "count(*)", "max(id)", *sums)
+        stride = max(first_id, last_id + 1)
+        if stride > _MAX_IDS:
+            raise ValueError(f"the vocabulary needs {stride} ids, and at most {_MAX_IDS} fit")
+        pairs = materialize(_count_pairs(blocks, head, tail.select("hash", "id"), stride))
+        lengths = blocks.groupBy("corpus").agg(F.sum("n_tokens"), F.sum(F.size("doc_ids")))
+        tokens = np.zeros(len(MODELS), np.int64)
+        counts = np.zeros((len(_WORD_COUNTS), first_id), np.int64)
+        uses, as_history = np.split(counts, [len(MODELS)])
+        for corpus, n_tokens, n_texts in lengths.collect():
+            tokens[corpus], uses[corpus, BOUNDARY] = n_tokens, n_texts
+
+    uses[:, RESERVED_IDS:] = [frequent[model].to_numpy() for model in MODELS]
+    uses[:, UNKNOWN] = tokens - uses.sum(axis=1) - tail_uses
+    histories = pairs.groupBy(F.expr(f"pair div {stride}").alias("id")).agg(
+        *[F.expr(total).alias(name) for name, total in _AS_HISTORY.items()]
+    )
+    with short_lived_shuffles(spark), materialized(histories) as histories:
+        in_head = histories.where(F.col("id") < first_id).toArrow()
+        as_history[:, in_head["id"].to_numpy()] = [in_head[name].to_numpy() for name in _AS_HISTORY]
+        terms = tail.unionByName(histories.where(F.col("id") >= first_id), allowMissingColumns=True)
+        sums = [F.sum(name).alias(name) for name in ("hash", *_WORD_COUNTS)]
+        tail = materialize(terms.fillna(0).groupBy("id").agg(*sums))
+    return MatchedModels(head, counts, tail, pairs, stride, tokens, first_id + n_tail, discount)
 
 
 def score_documents(
@@ -114,304 +122,143 @@ def score_documents(
 
     Losses are in bits per token. The score is the first less the second, so the lower it is, the
     more the document resembles the target. Pairs that make up more than one in ``broadcast_pairs``
-    of all counts, of which there cannot be more than that, are broadcast. All others are joined,
-    and being rare, none of them is a hot key.
+    of all counts, of which there cannot be more than that, are broadcast. All others are looked up,
+    at most once per block, so none of them is a hot key.
 
     A null or blank text has one token, its end. A long text is scored whole. Every row gets its own
     score, also if its id is null or it repeats. No rows give no rows. Other columns are ignored.
     """
-    context, size = documents.sparkSession.sparkContext, len(models.unigram)
-    is_common = F.col("count") > models.tokens / max(broadcast_pairs, 1)
-    head_pairs = models.head_pairs.withColumn("count", F.expr("target + background"))
-    common = head_pairs.where(is_common).drop("count").toArrow().sort_by("pair")
-    gains_of = partial(_head_gains, models.spare, models.unigram, models.discount)
-    common_pairs = common["pair"].to_numpy()
-    tables = context.broadcast(
-        (
-            models.head,
-            -np.log2(models.unigram),
-            -np.log2(models.backoff),
-            common_pairs,
-            np.vstack([gains_of(common_pairs, _by_model(common)), np.zeros(len(MODELS))]),
-        )
-    )
-    scored = map_batches(ids_and_texts(documents), partial(_score_common, tables), _SCORED_SCHEMA)
-    with short_lived_shuffles(documents.sparkSession):
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = _score_rare(scored, head_pairs.where(~is_common), context.broadcast(gains_of), size)
-        in_head = materialize(_sum_by(rare, ["row"]))
-
-        pairs = scored.select("row", F.inline("outside"))
-        with materialized(_score_outside(pairs, models, models.gains.where(is_common))) as pairs:
-            rare = pairs.where("is_rare").select("row", *_PAIR)
-            rare = rare.join(models.gains.where(~is_common).hint("shuffle_hash"), _PAIR)
-            outside = rare.select("row", *MODELS).union(pairs.select("row", *MODELS))
-            outside = materialize(_sum_by(outside, ["row"]))
-
-    gains = [F.sum(model).alias(f"{model}_gain") for model in MODELS]
-    joined_gains = in_head.union(outside).groupBy("row").agg(*gains)
-    losses = [f"({m} - coalesce({m}_gain, 0)) / n_tokens AS {m}_loss" for m in MODELS]
-    return (
-        scored.join(joined_gains.hint("merge"), "row", "left")
-        .selectExpr("doc_id", "n_tokens", *losses)
-        .withColumn("score", F.expr("target_loss - background_loss"))
+    spark, tail = documents.sparkSession, models.tail.select("hash", "id", *_WORD_COUNTS)
+    is_common = F.expr("target + background") > int(models.tokens.sum()) / max(broadcast_pairs, 1)
+    common, rare = models.pairs.where(is_common).toArrow(), models.pairs.where(~is_common)
+    pairs, *counts = (column.to_numpy() for column in common.sort_by("pair").columns)
+    counts, totals = np.pad(counts, [(0, 0), (0, 1)]), models.tokens + models.size
+    scorer = spark.sparkContext.broadcast(
+        _Scorer(models.head_counts, pairs, counts, totals, models.discount)
     )
+    with short_lived_shuffles(spark), stored_blocks(documents) as blocks:
+        numbering, buckets = _layout(blocks, models.head, tail, models.stride, models.pairs.count())
+        with materialized(numbering.ask_tail(blocks, tail)) as words:
+            asked = numbering.send_pairs(
+                blocks, words, lambda keys: scorer.value.ask(buckets, keys)
+            )
+            with materialized(look_up(asked, rare, buckets)) as answers:
+                answers = words.union(answers).groupBy("block")
+                met = blocks.drop("uses").groupBy("block").cogroup(answers)
+                losses = met.applyInArrow(
+                    lambda block, answers: scorer.value.losses(numbering, buckets, block, answers),
+                    "doc_id long, n_tokens long, target_loss double, background_loss double",
+                )
+                losses = materialize(losses)
+    return losses.withColumn("score", F.expr("target_loss - background_loss"))
 
 
-def _vocabulary(target: DataFrame, background: DataFrame) -> DataFrame:
-    in_target, in_background = (
-        map_batches(texts, _count_words, "id long, count long") for texts in (target, background)
-    )
-    counts = in_target.selectExpr("id", "count AS target", "0L AS background")
-    counts = counts.union(in_background.selectExpr("id", "0L", "count"))
-    return _sum_by(counts, ["id"]).where(F.greatest(*MODELS) >= _MIN_COUNT)
-
-
-def _pairs(target: DataFrame, background: DataFrame, head: Broadcast, buckets: int) -> DataFrame:
-    """Parcels with counts of head pairs, and a plain row for each use of any other pair."""
-
-    def pairs_of(texts: DataFrame, model: str) -> DataFrame:
-        pairs = map_batches(texts, partial(_count_pairs, head, buckets, model), _PAIRS_SCHEMA)
-        return pairs.withColumns({each: F.lit(int(each == model)) for each in MODELS})
-
-    return pairs_of(target, "target").union(pairs_of(background, "background"))
-
-
-def _sum_by(rows: DataFrame, key: list[str], columns: Sequence[str] = MODELS) -> DataFrame:
-    return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in columns])
+@dataclass(frozen=True)
+class _Scorer:
+    """The broadcast part of the models. ``counts`` has those of the ``common`` pairs, then 0."""
 
+    head_counts: np.ndarray
+    common: np.ndarray
+    counts: np.ndarray
+    unigram_totals: np.ndarray
+    discount: float
 
-def _most_frequent(vocabulary: DataFrame, at_most: int) -> np.ndarray:
-    """The sorted ids of the words above the least count that leaves no more than ``at_most``."""
-    words = vocabulary.selectExpr("id", "target + background AS uses")
+    def ask(self, buckets: int, keys: np.ndarray) -> pa.RecordBatch:
+        """Parcels of the distinct pairs that are not broadcast."""
+        keys = np.sort(keys)
+        distinct = keys[np.diff(keys, prepend=-1) > 0]
+        return pack(buckets, distinct[find_sorted(self.common, distinct) == len(self.common)])
+
+    def losses(
+        self, numbering: Numbering, buckets: int, block: pa.Table, answers: pa.Table
+    ) -> pa.Table:
+        """The losses of a block's texts, given the answers to all that it asked."""
+        pairs, subjects = numbering.pairs(block)
+        outside = answers_about(WORDS, answers, numbering.width)
+        outside[1:, outside[0] == UNKNOWN] = self.head_counts[:, [UNKNOWN]]
+        keys, counts = numbering.keys(pairs, outside[0]), np.empty((len(MODELS), len(subjects)))
+        for subject in (HEAD_PAIRS, OUTSIDE_PAIRS):
+            is_its, answered = subjects == subject, answers_about(subject, answers, len(MODELS))
+            counts[:, is_its] = self._pair_counts(buckets, keys[is_its], answered)
+
+        history, word = pairs
+        starts = np.flatnonzero(history == BOUNDARY)
+        n_tokens = np.diff(starts, append=len(history))
+        columns = {"doc_id": block["doc_ids"][0].values, "n_tokens": n_tokens}
+        for row, model in enumerate(MODELS):
+            own = slice(row, None, len(MODELS))
+            uses, covered, followers = np.hstack([self.head_counts[own], outside[1:][own]])
+            seen, unigram = np.maximum(uses, 1), (uses + 1) / self.unigram_totals[row]
+            spare = seen - covered + self.discount * followers
+            kept = np.where(counts[row] > 0, counts[row] - self.discount, 0)
+            bits = np.log2(seen.take(history) / (kept + spare.take(history) * unigram.take(word)))
+            columns[f"{model}_loss"] = np.add.reduceat(bits, starts) / n_tokens
+        return pa.table(columns)
+
+    def _pair_counts(self, buckets: int, keys: np.ndarray, answered: np.ndarray) -> np.ndarray:
+        distinct, codes = np.unique(keys, return_inverse=True)
+        found = find_sorted(self.common, distinct)
+        counts, asked = self.counts.take(found, axis=1), np.flatnonzero(found == len(self.common))
+        counts[:, asked[parcel_order(buckets, distinct[asked])]] = answered
+        return counts.take(codes, axis=1)
+
+
+def _vocabulary(blocks: DataFrame) -> DataFrame:
+    words = blocks.select("corpus", F.inline(F.arrays_zip("words", "uses")))
+    sums = [F.expr(f"sum(if(corpus = {n}, uses, 0)) AS {model}") for n, model in enumerate(MODELS)]
+    counts = words.groupBy(F.col("words").alias("hash")).agg(*sums)
+    return counts.where(F.greatest(*MODELS) >= _MIN_COUNT)
+
+
+def _split(vocabulary: DataFrame, at_most: int) -> tuple[pa.Table, DataFrame]:
+    """The words above the least count that leaves ``at_most``, and the others with an ``id``."""
+    words = vocabulary.withColumn("uses", F.expr("target + background"))
     # Among n tokens there are fewer than sqrt(2n) different counts.
     levels = words.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
     beyond = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > at_most]
-    head = words.where(F.col("uses") > int(beyond.max(initial=0))).select("id")
-    return np.sort(head.toArrow()["id"].to_numpy())
-
-
-def _join_tail(
-    pairs: DataFrame, tail: DataFrame, of_history: Sequence[str] = (), of_word: Sequence[str] = ()
-) -> DataFrame:
-    """Add columns of ``tail`` for the words outside the head. Those it lacks become unknown."""
-    for side, other, columns in [("history", "word", of_history), ("word", "history", of_word)]:
-        entries = tail.selectExpr(f"id AS {side}_id", *columns).hint("shuffle_hash")
-        # A head word would be a hot key. Its neighbour's complement is rare and matches nothing.
-        pairs = pairs.join(entries, F.expr(f"if({side} < 0, {side}, ~{other}) = {side}_id"), "left")
-    ids = {side: F.expr(f"coalesce({side}_id, greatest({side}, {UNKNOWN}))") for side in _PAIR}
-    return pairs.withColumns(ids).drop("history_id", "word_id")
-
-
-def _estimate(
-    word_counts: DataFrame,
-    head_pairs: DataFrame,
-    outside: DataFrame,
-    head: np.ndarray,
-    size: int,
-    discount: float,
-) -> MatchedModels:
-    kept_counts = [f"if({m} >= {_MIN_COUNT}, {m} - {discount}D, 0) AS kept_{m}" for m in MODELS]
-    kept = outside.where(F.greatest(*MODELS) >= _MIN_COUNT).selectExpr("*", *kept_counts)
-    terms = (
-        head_pairs.selectExpr(f"pair div {len(head) + RESERVED_IDS} AS history", *kept_counts)
-        .union(kept.select("history", *_names("kept_")))
-        .unionByName(word_counts.withColumnRenamed("id", "history"), allowMissingColumns=True)
-    )
-    seen = materialize(_sum_by(terms.fillna(0), ["history"], [*MODELS, *_names("kept_")]))
-    tokens = seen.selectExpr(*[f"coalesce(sum({m}), 0) AS {m}" for m in MODELS]).head()
-    words = seen.selectExpr(
-        "history AS id",
-        *[f"({m} + 1) / {tokens[m] + size}D AS unigram_{m}" for m in MODELS],
-        *[f"1 - kept_{m} / greatest({m}, 1) AS backoff_{m}" for m in MODELS],
-        *[f"greatest({m}, 1) - kept_{m} AS spare_{m}" for m in MODELS],
-    )
-    in_head, tail = words.where("id >= 0"), words.where("id < 0")
-
-    def of_head(side: str, prefix: str) -> DataFrame:
-        columns = [f"{name} AS head_{name}" for name in _names(prefix)]
-        return F.broadcast(in_head.selectExpr(f"id AS {side}", *columns))
-
-    def gain(m: str) -> str:
-        spare, unigram = (f"coalesce(head_{of}_{m}, {of}_{m})" for of in ("spare", "unigram"))
-        return f"log2(1 + kept_{m} / ({spare} * {unigram})) AS {m}"
-
-    gains = (
-        _join_tail(kept.where(f"NOT {_IN_HEAD}"), tail, _names("spare_"), _names("unigram_"))
-        .unionByName(kept.where(_IN_HEAD), allowMissingColumns=True)
-        .join(of_head("history", "spare_"), "history", "left")
-        .join(of_head("word", "unigram_"), "word", "left")
-        .selectExpr(*_PAIR, "target + background AS count", *map(gain, MODELS))
-    )
-
-    table = in_head.toArrow()
-    # A reserved id that never occurred has no row, and keeps these values.
-    backoff = np.ones((len(head) + RESERVED_IDS, len(MODELS)))
-    unigram, spare = backoff / (np.array(tokens) + size), backoff.copy()
-    for prefix, values in {"unigram_": unigram, "backoff_": backoff, "spare_": spare}.items():
-        values[table["id"].to_numpy()] = _by_model(table, prefix)
-    return MatchedModels(
-        head, unigram, backoff, spare, tail, head_pairs, materialize(gains), sum(tokens), discount
-    )
-
-
-def _score_rare(scored: DataFrame, kept: DataFrame, gains_of: Broadcast, size: int) -> DataFrame:
-    """What each ``row`` gains from those of its ``rare`` pairs that were kept, bucket by bucket."""
-    uses = scored.selectExpr("coalesce(sum(n_tokens), 0)").head()[0]
-    buckets = bucket_count(uses + kept.count(), shuffle_partitions(scored), size)
-    wanted = map_batches(scored.select("row", "rare"), partial(_pack_uses, buckets), PARCEL_SCHEMA)
-    known = map_batches(kept.select("pair", *MODELS), partial(_pack_rows, buckets), PARCEL_SCHEMA)
-
-    def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
-        (pairs, rows), counts = unpack(buckets, wanted, 2), unpack(buckets, known, 3)
-        counts = counts[:, np.argsort(counts[0])]
-        found = find_sorted(counts[0], pairs)
-        is_kept = found < len(counts[0])
-        gains = gains_of.value(counts[0], counts[1:].T)[found[is_kept]]
-        rows, codes = np.unique(rows[is_kept], return_inverse=True)
-        sums = [np.bincount(codes, gain).astype(float) for gain in gains.T]
-        return pa.table([rows, *sums], ["row", *MODELS])
-
-    both = wanted.groupBy("bucket").cogroup(known.groupBy("bucket"))
-    return both.applyInArrow(look_up, "row long, target double, background double")
-
-
-def _head_gains(
-    spare: np.ndarray, unigram: np.ndarray, discount: float, pairs: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    history, word = np.divmod(pairs, len(unigram))
-    kept = np.where(counts >= _MIN_COUNT, counts - discount, 0)
-    return np.log2(1 + kept / (spare[history] * unigram[word]))
-
-
-def _score_outside(pairs: DataFrame, models: MatchedModels, common: DataFrame) -> DataFrame:
-    """What pairs gain from the tail and from ``common``. One that this lacks ``is_rare``."""
-
-    def gain(column: int, m: str) -> str:
-        unknown = {"backoff": models.backoff[UNKNOWN], "unigram": models.unigram[UNKNOWN]}
-        terms = [m, *[f"log2({name}_{m} / {value[column]}D)" for name, value in unknown.items()]]
-        return f"{' + '.join(f'coalesce({term}, 0)' for term in terms)} AS {m}"
-
-    gains = [gain(column, model) for column, model in enumerate(MODELS)]
-    return (
-        _join_tail(pairs, models.tail, _names("backoff_"), _names("unigram_"))
-        .join(F.broadcast(common), _PAIR, "left")
-        .selectExpr("row", *_PAIR, "count IS NULL AS is_rare", *gains)
+    is_frequent = F.col("uses") > int(beyond.max(initial=0))
+    # With ids in order of frequency, the keys of most pairs lie close together and compress well.
+    head = words.where(is_frequent).toArrow()
+    head = head.sort_by([("uses", "descending"), ("hash", "ascending")])
+    lanes = shuffle_partitions(vocabulary)
+    lane = F.col("hash") % lanes
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("uses"), "hash")) - 1
+    ids = turn.cast("long") * lanes + lane + (len(head) + RESERVED_IDS)
+    return head, words.where(~is_frequent).select("hash", ids.alias("id"), *MODELS)
+
+
+def _layout(
+    blocks: DataFrame, head: np.ndarray, tail: DataFrame, stride: int, known_pairs: int = 0
+) -> tuple[Numbering, int]:
+    """The numbering of these blocks' words, and the number of buckets for their pairs."""
+    words, pairs = _totals(blocks, "sum(n_words)", "sum(n_pairs)")
+    at_least, shared = shuffle_partitions(blocks), blocks.sparkSession.sparkContext.broadcast(head)
+    word_buckets = bucket_count(words + tail.count(), at_least)
+    numbering = Numbering(shared, stride, word_buckets, len(tail.columns) - 1)
+    return numbering, bucket_count(pairs + known_pairs, at_least, stride)
+
+
+def _count_pairs(blocks: DataFrame, head: np.ndarray, tail: DataFrame, stride: int) -> DataFrame:
+    numbering, buckets = _layout(blocks, head, tail, stride)
+    counted = numbering.send_pairs(
+        blocks,
+        numbering.ask_tail(blocks, tail),
+        lambda keys: pack(buckets, *np.unique(keys, return_counts=True)),
     )
-
-
-def _names(prefix: str) -> list[str]:
-    return [prefix + model for model in MODELS]
-
-
-def _by_model(table: pa.Table, prefix: str = "") -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in _names(prefix)])
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
-    return (hashes | np.uint64(1 << 63)).view(np.int64)
-
-
-def _ids(hashes: np.ndarray, head: np.ndarray) -> np.ndarray:
-    found = find_sorted(head, hashes)
-    return np.where(found < len(head), found + RESERVED_IDS, hashes)
-
-
-def _bigrams(texts: pa.Array, head: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word and text end the id before it and its own, and the texts' offsets."""
-    words = Words.of(texts, verbatim=True)
-    hashes, codes = np.unique(_hashes(words.distinct), return_inverse=True)
-    ids = _ids(hashes, head)[codes]
-    ids = np.insert(ids[words.codes], words.offsets, BOUNDARY)
-    return ids[:-1], ids[1:], words.offsets + np.arange(len(words.offsets))
-
-
-def _count_words(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches):
-        words = Words.of(chunk["text"], verbatim=True)
-        yield pa.record_batch({"id": _hashes(words.distinct), "count": np.bincount(words.codes)})
-
-
-def _number_words(head: Broadcast, batches: Batches) -> Batches:
-    for batch in batches:
-        yield batch.set_column(0, "id", pa.array(_ids(batch["id"].to_numpy(), head.value)))
-
-
-def _count_pairs(head: Broadcast, buckets: int, model: str, batches: Batches) -> Batches:
-    size, waiting, outside = len(head.value) + RESERVED_IDS, [], []
-
-    def count_waiting() -> list[pa.RecordBatch]:
-        pairs = np.concatenate(waiting)
-        waiting.clear()
-        pairs, counts = np.unique(pairs, return_counts=True)
-        parcels = pack(buckets, pairs, *[counts * (each == model) for each in MODELS])
-        rows = pa.concat_tables([pa.table(parcels), *outside], promote_options="default")
-        outside.clear()
-        return rows.to_batches()
-
-    for chunk in text_chunks(batches):
-        history, word, _ = _bigrams(chunk["text"], head.value)
-        is_outside = np.minimum(history, word) < 0
-        outside.append(pa.table([history[is_outside], word[is_outside]], _PAIR))
-        waiting.append(history[~is_outside] * size + word[~is_outside])
-        if sum(map(len, [*waiting, *outside])) >= _PAIRS_AT_ONCE:
-            yield from count_waiting()
-    if waiting:
-        yield from count_waiting()
+    by_bucket = counted.groupBy("bucket")
+    return by_bucket.applyInArrow(lambda parcels: _keep_repeated(buckets, parcels), _PAIR_SCHEMA)
 
 
 def _keep_repeated(buckets: int, parcels: pa.Table) -> pa.Table:
-    pairs, *counts = unpack(buckets, parcels, 1 + len(MODELS))
-    order = np.argsort(pairs)
-    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-    totals = np.array([np.add.reduceat(count[order], starts) for count in counts])
-    is_kept = totals.max(axis=0) >= _MIN_COUNT
-    return pa.table([pairs[order[starts[is_kept]]], *totals[:, is_kept]], ["pair", *MODELS])
-
-
-def _pack_rows(buckets: int, batches: Batches) -> Batches:
-    for batch in batches:
-        yield pack(buckets, *[column.to_numpy() for column in batch.columns])
-
-
-def _pack_uses(buckets: int, batches: Batches) -> Batches:
-    pairs, rows = [], []
-    for batch in batches:
-        pairs.append(batch["rare"].flatten().to_numpy())
-        rows.append(np.repeat(batch["row"].to_numpy(), batch["rare"].value_lengths().to_numpy()))
-        if sum(map(len, pairs)) >= _PAIRS_AT_ONCE // 2:
-            yield pack(buckets, np.concatenate(pairs), np.concatenate(rows))
-            pairs, rows = [], []
-    if pairs:
-        yield pack(buckets, np.concatenate(pairs), np.concatenate(rows))
-
-
-def _score_common(tables: Broadcast, batches: Batches) -> Batches:
-    """Each text's total losses as far as the broadcast tables go, and the pairs that they lack.
-
-    A word outside the head is charged as unknown here. The join with the tail corrects that.
-    """
-    head, unigram_loss, backoff_loss, common, gains = tables.value
-    for chunk in text_chunks(batches):
-        history, word, offsets = _bigrams(chunk["text"], head)
-        is_outside = np.minimum(history, word) < 0
-        outside = pa.StructArray.from_arrays([history[is_outside], word[is_outside]], _PAIR)
-        pairs = np.maximum(history, UNKNOWN) * len(unigram_loss) + np.maximum(word, UNKNOWN)
-        distinct, codes = np.unique(pairs, return_inverse=True)
-        history, word = np.divmod(distinct, len(unigram_loss))
-        found = find_sorted(common, distinct)
-        losses = backoff_loss[history] + unigram_loss[word] - gains[found]
-        target, background = (np.add.reduceat(loss[codes], offsets[:-1]) for loss in losses.T)
-        is_rare = (found == len(common))[codes] & ~is_outside
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": np.diff(offsets),
-                "target": target,
-                "background": background,
-                "rare": pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], pairs[is_rare]),
-                "outside": pa.ListArray.from_arrays(offsets_of(is_outside)[offsets], outside),
-            }
-        )
+    keys, counts = unpack(buckets, parcels, 2)
+    corpora = np.repeat(parcels["corpus"].to_numpy(), parcels["n_rows"].to_numpy())
+    pairs, codes = np.unique(keys, return_inverse=True)
+    totals = np.zeros(len(MODELS) * len(pairs), np.int64)
+    np.add.at(totals, corpora * len(pairs) + codes, counts)
+    totals = np.where(totals >= _MIN_COUNT, totals, 0).reshape(len(MODELS), -1)
+    is_kept = totals.any(axis=0)
+    return pa.table([pairs[is_kept], *totals[:, is_kept]], ["pair", *MODELS])
+
+
+def _totals(rows: DataFrame, *aggregates: str) -> list[int]:
+    return [value or 0 for value in rows.selectExpr(*aggregates).head()]

@@ -1,7 +1,7 @@
-"""Shuffling many rows of a few integers as one compressed value per task and bucket.
+"""Shuffling many rows of a few integers as one compressed value per sender and bucket.
 
-A row's bucket is its key, which is not negative, modulo the number of buckets. Within a parcel the
-keys are sorted and stored as differences, so that a row takes a few bytes and not a few dozen.
+No integer is negative, and a row's bucket is its key modulo the number of buckets. Within a parcel
+the keys are sorted and stored as differences, so that a row takes a few bytes and not a few dozen.
 """
 
 from collections.abc import Iterator
@@ -10,8 +10,9 @@ from math import gcd
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from ordermill.llm.batches import offsets_of
+from ordermill.llm.batches import Batches, find_sorted, gathered, map_batches, offsets_of
 
 PARCEL_SCHEMA = "bucket long, n_rows long, parcel binary"
 
@@ -19,23 +20,42 @@ _ROWS_PER_BUCKET = 2_000_000
 _INTEGER = np.dtype("<i8")
 
 
-def bucket_count(rows: int, at_least: int, stride: int) -> int:
+def bucket_count(rows: int, at_least: int, stride: int = 1) -> int:
     """Enough buckets that a task can hold one. Keys that lie ``stride`` apart reach all of them."""
     needed = max(at_least, rows // _ROWS_PER_BUCKET + 1)
     return next(buckets for buckets in count(needed) if gcd(buckets, stride) == 1)
 
 
+def compress(values: np.ndarray) -> bytes:
+    """The integers in few bytes. Bytes of equal significance are alike, so they lie together."""
+    used = int(values.max(initial=0)).bit_length() // 8 + 1
+    planes = np.ascontiguousarray(values, _INTEGER).reshape(-1, 1).view(np.uint8).T[:used]
+    return bytes([used]) + pa.compress(planes.flatten(), "zstd", asbytes=True)
+
+
+def decompress(data: bytes, *shape: int) -> np.ndarray:
+    """The array of this shape that ``compress`` was given."""
+    values, used = np.zeros(shape, _INTEGER), data[0]
+    planes = np.frombuffer(pa.decompress(data[1:], used * values.size, "zstd"), np.uint8)
+    places = values.reshape(-1, 1).view(np.uint8).T
+    for place, plane in enumerate(planes.reshape(used, values.size)):
+        places[place] = plane
+    return values
+
+
+def parcel_order(buckets: int, keys: np.ndarray) -> np.ndarray:
+    """The positions of sorted keys in the order in which they are packed, and answered."""
+    return np.argsort((keys % buckets).astype(np.min_scalar_type(buckets)), kind="stable")
+
+
 def pack(buckets: int, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """A parcel for each bucket that has rows."""
-    order = np.argsort(keys % buckets * (keys.max(initial=0) // buckets + 1) + keys // buckets)
-    sizes = np.bincount(keys % buckets)
+    """A parcel for each bucket that has rows. The keys of a bucket must come in rising order."""
+    order, sizes = parcel_order(buckets, keys), np.bincount(keys % buckets)
+    rows = np.array([column[order] for column in (keys // buckets, *columns)], _INTEGER)
     filled, parcels = np.flatnonzero(sizes), []
     for first, stop in pairwise(offsets_of(sizes[filled])):
-        rows = np.array([column[order[first:stop]] for column in (keys, *columns)], _INTEGER)
-        rows[0] = np.diff(rows[0] // buckets, prepend=0)
-        # Bytes of equal significance are laid together, as most of the high ones are zero.
-        planes = rows.view(np.uint8).reshape(-1, _INTEGER.itemsize).T.tobytes()
-        parcels.append(pa.compress(planes, "zstd", asbytes=True))
+        rows[0, first + 1 : stop] = np.diff(rows[0, first:stop])
+        parcels.append(compress(rows[:, first:stop]))
     return pa.record_batch(
         {"bucket": filled, "n_rows": sizes[filled], "parcel": pa.array(parcels, pa.binary())}
     )
@@ -46,10 +66,41 @@ def unpack(buckets: int, parcels: pa.Table, width: int) -> np.ndarray:
     return np.hstack([np.zeros((width, 0), _INTEGER), *_contents(buckets, parcels, width)])
 
 
+def look_up(requests: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
+    """Replace each parcel of keys by one of their values, and keep the requests' other columns.
+
+    The first column of ``table`` is its unique key. The values of a key that it lacks are zero.
+    """
+    width = len(table.columns)
+
+    def pack_table(batches: Batches) -> Batches:
+        for some in gathered(batches, _ROWS_PER_BUCKET):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(some).columns]
+            order = np.argsort(columns[0])
+            yield pack(buckets, *[column[order] for column in columns])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        rows = unpack(buckets, known, width)
+        rows = rows.take(np.argsort(rows[0]), axis=1)
+        values = np.pad(rows[1:], [(0, 0), (0, 1)])
+        found = (find_sorted(rows[0], keys) for (keys,) in _contents(buckets, asked, 1))
+        answers = pa.array([compress(values.take(each, axis=1)) for each in found], pa.binary())
+        return asked.set_column(asked.column_names.index("parcel"), "parcel", answers)
+
+    known = map_batches(table, pack_table, PARCEL_SCHEMA)
+    both = requests.groupBy("bucket").cogroup(known.groupBy("bucket"))
+    return both.applyInArrow(answer, requests.schema)
+
+
+def read_answers(answers: pa.Table, width: int) -> np.ndarray:
+    """The ``width`` arrays of values for keys that were packed together, in ``parcel_order``."""
+    parcels = answers.sort_by("bucket").to_pylist()
+    values = (decompress(each["parcel"], width, each["n_rows"]) for each in parcels)
+    return np.hstack([np.zeros((width, 0), _INTEGER), *values])
+
+
 def _contents(buckets: int, parcels: pa.Table, width: int) -> Iterator[np.ndarray]:
-    for each in parcels.to_pylist():
-        planes = pa.decompress(each["parcel"], width * each["n_rows"] * _INTEGER.itemsize, "zstd")
-        values = np.frombuffer(planes, np.uint8).reshape(_INTEGER.itemsize, -1).T.copy()
-        rows = values.view(_INTEGER).reshape(width, -1)
+    for each in parcels.select(["bucket", "n_rows", "parcel"]).to_pylist():
+        rows = decompress(each["parcel"], width, each["n_rows"])
         rows[0] = np.cumsum(rows[0]) * buckets + each["bucket"]
         yield rows

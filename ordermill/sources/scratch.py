@@ -7,7 +7,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from ordermill.sources.files import NO_SUCCESS_MARKER, Files
 _SCOPE = "ordermill.scratch.scope"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For rows of megabytes. Parquet would otherwise hold a hundred before it checks their size.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+
 
 def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """An unused path in the shared folder. A ``lasting`` one lies outside any ``scratch_scope``."""
@@ -70,15 +73,18 @@ class Succession:
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def materialized(
+    rows: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> Iterator[DataFrame]:
     """Like ``materialize``, but the rows are freed at the end of the block.
 
     They are read back in ``spark``, if given: a micro-batch's session may lack adaptive execution.
+    ``options`` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
     parent = _scope_folder(spark)
     with Files(spark, parent).temporary_folder(parent) as folder:
-        yield _stored(rows, f"{folder}/rows", spark)
+        yield _stored(rows, f"{folder}/rows", spark, **(options or {}))
 
 
 @contextmanager
@@ -101,8 +107,8 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+def _stored(rows: DataFrame, path: str, spark: SparkSession, **options: str) -> DataFrame:
+    rows.write.options(**NO_SUCCESS_MARKER, **options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -128,6 +128,30 @@ def test_pairs_of_frequent_words_are_not_shuffled_one_by_one(spark):
     assert 0 < traffic["shuffled_rows"] < 20_000
 
 
+@pytest.mark.parametrize("head", [0, 100])
+def test_short_texts_shuffle_no_row_per_text_or_use_of_a_pair(spark, as_if_large, head):
+    chance = random.Random(4)
+    texts = [" ".join(f"w{chance.randrange(60)}" for _ in range(20)) for _ in range(5_000)]
+    target, corpus = (documents(spark, list(enumerate(side))) for side in (texts[:900], texts))
+    with traffic_of(spark) as traffic:
+        models = train_models(target, corpus, broadcast_words=head)
+        scores = score_documents(corpus, models, broadcast_pairs=0).collect()
+
+    losses = [_plain_model(side, _repeated(texts)) for side in (texts[:900], texts)]
+    expected = [pytest.approx(tuple(loss(text) for loss in losses)) for text in texts]
+    assert [row[2:4] for row in sorted(scores)] == expected
+    assert 0 < traffic["shuffled_rows"] < len(texts)
+
+
+def test_a_corpus_without_words_is_scored_by_its_text_ends(spark):
+    texts = [None, "", " \n"]
+    corpus = documents(spark, list(enumerate(texts)))
+    scores = score_documents(corpus, train_models(corpus, corpus)).collect()
+
+    loss = _plain_model(texts, set())("")
+    assert sorted(scores) == [pytest.approx((n, 1, loss, loss, 0)) for n in range(3)]
+
+
 def test_text_like_the_target_scores_lowest(spark):
     def reversed_prose(seed):
         return prose(seed)[::-1]
